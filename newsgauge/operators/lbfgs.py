@@ -12,6 +12,8 @@ import numpy as np
 
 _MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
+# A point has settled once the next step would move a typical coordinate by less than this.
+_SETTLED_STEP = 2e-4
 
 # Multiplies a vector by an estimate of the inverse Hessian.
 Preconditioner = Callable[[np.ndarray], np.ndarray]
@@ -47,18 +49,19 @@ class Lbfgs:
 
         self.point, self.value, self._gradient = self.trial, value, gradient
         self._recent.append(value)
+        step = self._step(precondition)
+        self.trial = self.point - step
         # The penalty keeps the minimum within half the squared gradient of the value. On large
         # data that bound is far too cautious, and the lack of progress ends the search first.
-        proven = _dot(gradient, gradient) / 2 <= self._tolerance * value
+        near_minimum = _dot(gradient, gradient) / 2 <= self._tolerance * value
+        settled = _dot(step, step) <= len(step) * _SETTLED_STEP**2
         stalled = self._recent[0] - value <= self._tolerance * value / 10
-        self.converged = bool(proven or stalled)
-        if not self.converged:
-            self.trial = self.point - self._step(precondition)
+        self.converged = bool((near_minimum and settled) or stalled)
 
     def _step(self, precondition: Preconditioner) -> np.ndarray:
         if not self._moves:
             step = precondition(self._gradient)
-            return step * min(1.0, self.value / _dot(self._gradient, step))
+            return step * self.value / max(self.value, _dot(self._gradient, step))
 
         step, shares = self._gradient.copy(), []
         for move, change, curvature in reversed(self._moves):

@@ -12,6 +12,7 @@ CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "enforceSchema": False,

@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             if (path := Path(data_dir, f"{name}.parquet")).exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _kinds(table: pa.Table) -> list[tuple[str, pa.DataType]]:
