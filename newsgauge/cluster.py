@@ -66,14 +66,19 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def bytes_per_core(rows: DataFrame) -> float:
+    """Spark's rough estimate, from file sizes, of each core's share of the rows."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size / rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
     An input that already has a file or a split for each core is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size >= cores * _SPLIT_BYTES or len(rows.inputFiles()) >= cores:
+    if bytes_per_core(rows) >= _SPLIT_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores)
 

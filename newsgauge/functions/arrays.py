@@ -26,13 +26,16 @@ def regroup(rows: np.ndarray, values: pa.Array, row_count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(row_count + 1)), values)
 
 
-def term_occurrences(texts: pa.Array, max_words: int) -> tuple[np.ndarray, pa.Array]:
-    """Every run of 1 to ``max_words`` consecutive words of each text, with its row."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     spaced = pc.replace_substring_regex(texts.cast(pa.string()), f"[^{WORD_CHARACTERS} ]+", " ")
     rows, words = flatten(pc.ascii_split_whitespace(spaced))
     is_word = pc.utf8_length(words).to_numpy() >= MIN_WORD_CHARACTERS
-    rows, words = rows[is_word], words.filter(is_word)
+    return rows[is_word], words.filter(is_word)
 
+
+def term_occurrences(texts: pa.Array, max_words: int) -> tuple[np.ndarray, pa.Array]:
+    """Every run of 1 to ``max_words`` consecutive words of each text, with its row."""
+    rows, words = _words(texts)
     term_rows, terms, runs = [rows], [words], words
     for extra in range(1, min(max_words, len(words))):
         runs = pc.binary_join_element_wise(runs[:-1], words[extra:], " ")
@@ -42,10 +45,42 @@ def term_occurrences(texts: pa.Array, max_words: int) -> tuple[np.ndarray, pa.Ar
     return np.concatenate(term_rows), pa.concat_arrays(terms)
 
 
+def coded_terms(texts: pa.Array, max_words: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The same occurrences as rows and codes, with the distinct terms that the codes index.
+
+    Only single words are hashed as strings. Longer runs are told apart as pairs of numbers, which
+    takes half the time.
+    """
+    rows, words = _words(texts)
+    coded = words.dictionary_encode()
+    word_codes = coded.indices.to_numpy().astype(np.int64)
+    continues = np.append(rows[1:] == rows[:-1], False)
+
+    ends, codes = np.arange(len(words)), word_codes
+    all_rows, all_codes, terms = [rows], [codes], [coded.dictionary]
+    for _ in range(1, max_words):
+        extendable = continues[ends]
+        ends = ends[extendable] + 1
+        runs, codes = np.unique(_pack(codes[extendable], word_codes[ends]), return_inverse=True)
+        shorter, last = _unpack(runs)
+        all_rows.append(rows[ends])
+        all_codes.append(codes + sum(map(len, terms)))
+        terms.append(pc.binary_join_element_wise(terms[-1].take(shorter), terms[0].take(last), " "))
+    return np.concatenate(all_rows), np.concatenate(all_codes), pa.concat_arrays(terms)
+
+
 def count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (row, code) pairs in ascending order, and how often each occurs."""
-    pairs, counts = np.unique(rows << 32 | codes, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+    pairs, counts = np.unique(_pack(rows, codes), return_counts=True)
+    return *_unpack(pairs), counts
+
+
+def _pack(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first << 32 | second
+
+
+def _unpack(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 class FeatureRows:

@@ -33,6 +33,9 @@ TOLERANCE = 1e-5
 # diagonal overcorrects (Hsia, Chiang and Lin, 2018).
 _DIAGONAL_SHARE = 0.2
 
+# Every task sends back whole gradients, so a further task must have this much more to read.
+_WEIGHTS_PER_GRADIENT_ENTRY = 20
+
 # A loss, its slope and its curvature, for margins that are signed to be positive when right.
 LossTerms = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -96,31 +99,32 @@ def training_passes(
     uses_folds = any(fit.held_out_fold is not None for fit in fits)
     fold = F.col("fold") if uses_folds else F.lit(0)
     with TrainingSet(examples.select("label", "features", fold.alias("fold"))) as training_set:
-        mean, variance = _term_moments(training_set, width)
+        nonzeros, mean, variance = _term_moments(training_set, width)
+        tasks = 2 + nonzeros // (_WEIGHTS_PER_GRADIENT_ENTRY * (width + 1))
         searches = [_Search(fit, mean, variance) for fit in fits]
         unfinished = searches
         while unfinished:
             measure = _loss_sums([search.fit for search in unfinished])
-            totals = training_set.total(measure, [search.trial for search in unfinished])
+            totals = training_set.total(measure, [search.trial for search in unfinished], tasks)
             for search, sums in zip(unfinished, totals):
                 search.advance(sums)
             unfinished = [search for search in unfinished if not search.finished]
             yield [search.model() for search in searches]
 
 
-def _term_moments(training_set: TrainingSet, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the variance of each term's weight."""
+def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of weights in all examples, and the mean and variance of each term's weight."""
 
     def power_sums(examples: pa.RecordBatch, _: None) -> np.ndarray:
         rows = FeatureRows(examples["features"])
-        sums = (np.bincount(rows.term_ids, rows.weights**power, width) for power in (1, 2))
+        sums = (np.bincount(rows.term_ids, rows.weights**power, width) for power in range(3))
         return np.array([np.append(per_term, len(examples)) for per_term in sums], dtype=float)
 
     totals = training_set.total(power_sums, None)
     if not totals.size:
         raise ValueError("training needs examples of both labels")
-    mean, mean_square = totals[:, :-1] / totals[:, -1:]
-    return mean, np.maximum(mean_square - mean**2, 0)
+    mean, mean_square = totals[1:, :-1] / totals[1:, -1:]
+    return int(totals[0, :-1].sum()), mean, np.maximum(mean_square - mean**2, 0)
 
 
 def _loss_sums(fits: Sequence[Fit]) -> Measure:

@@ -36,8 +36,8 @@ class Vectorizer:
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: TermSettings = BIGRAMS) -> Vectorizer:
-        """Fit the vocabulary and its idf on the column ``clean_text``."""
-        return cls(fit_vocabulary(documents, settings))
+        """Fit the vocabulary and its idf on the column ``clean_text`` of a stored corpus."""
+        return cls(fit_vocabulary(documents, settings, is_stored=True))
 
     def vocabulary(self, **per_term: np.ndarray) -> DataFrame:
         """The vocabulary as a table, with further columns given as arrays indexed by term id."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -37,7 +38,7 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    def total(self, measure: Measure, argument: Any) -> np.ndarray:
+    def total(self, measure: Measure, argument: Any, max_tasks: float = math.inf) -> np.ndarray:
         """The sum of ``measure`` over all batches; an empty array if there are no examples.
 
         Each task sums its own batches. The partial sums are then added in a tree, so that no
@@ -51,12 +52,12 @@ class TrainingSet:
             for row, values in enumerate(sums if np.ndim(sums) else []):
                 yield _partial_sum(row, part, values)
 
-        parts = _TASKS_PER_CORE * self._context.defaultParallelism
+        parts = min(_TASKS_PER_CORE * self._context.defaultParallelism, max_tasks)
         partial = self._blocks.coalesce(parts).mapInArrow(sum_blocks, _PARTIAL_SUMS)
         while parts > self._fan_in:
             merged = partial.withColumn("part", F.floor(F.col("part") / self._fan_in))
             partial = merged.groupBy("row", "part").applyInArrow(_add_group, _PARTIAL_SUMS)
-            parts = -(-parts // self._fan_in)
+            parts = math.ceil(parts / self._fan_in)
         try:
             table = partial.toArrow()
         finally:

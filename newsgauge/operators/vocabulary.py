@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import MAX_BROADCAST_ROWS, parallelism
-from newsgauge.functions.arrays import count_pairs, regroup, term_occurrences
+from newsgauge.cluster import MAX_BROADCAST_ROWS, bytes_per_core, materialize, parallelism
+from newsgauge.functions.arrays import coded_terms, count_pairs, regroup
+from newsgauge.operators.ranking import sum_before
 
 # In a table of term totals, this row stands for the corpus: its df is the number of documents and
 # its cf the number of all term occurrences. One pass and one table thus hold all that idf needs.
@@ -20,6 +21,11 @@ WHOLE_CORPUS = ""
 # The most rows that one task is asked to merge for a top-k.
 _MAX_MERGED_ROWS = 10_000_000
 
+# From this much stored text per core, a second pass costs less than shuffling the rare terms.
+_SCREENING_BYTES_PER_CORE = 64 * 1024 * 1024
+# Hash buckets per place in the vocabulary: in all, and those whose terms are counted exactly.
+_BUCKETS_PER_TERM, _HEAVY_BUCKETS_PER_TERM = 64, 2
+
 
 @dataclass(frozen=True)
 class TermSettings:
@@ -43,10 +49,9 @@ def term_counts(text: Column, max_words: int = BIGRAMS.max_words) -> Column:
 
     @F.arrow_udf("array<struct<term: string, tf: bigint>>")
     def count_terms(texts: pa.Array) -> pa.Array:
-        rows, terms = term_occurrences(texts, max_words)
-        coded = terms.dictionary_encode()
-        rows, codes, counts = count_pairs(rows, coded.indices.to_numpy())
-        counted = pa.StructArray.from_arrays([coded.dictionary.take(codes), counts], ["term", "tf"])
+        rows, codes, terms = coded_terms(texts, max_words)
+        rows, codes, counts = count_pairs(rows, codes)
+        counted = pa.StructArray.from_arrays([terms.take(codes), counts], ["term", "tf"])
         return regroup(rows, counted, len(texts))
 
     return count_terms(text)
@@ -61,13 +66,11 @@ def partial_term_totals(documents: DataFrame, max_words: int, min_share: float =
 
     def total_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, terms = term_occurrences(batch["clean_text"], max_words)
-            coded = terms.dictionary_encode()
-            codes = coded.indices.to_numpy()
+            rows, codes, terms = coded_terms(batch["clean_text"], max_words)
             df, cf = np.bincount(count_pairs(rows, codes)[1]), np.bincount(codes)
-            totals = pa.record_batch({"term": coded.dictionary, "df": df, "cf": cf})
-            yield totals.filter(cf >= min_share * len(terms))
-            yield pa.record_batch({"term": [WHOLE_CORPUS], "df": [len(batch)], "cf": [len(terms)]})
+            totals = pa.record_batch({"term": terms, "df": df, "cf": cf})
+            yield totals.filter(cf >= min_share * len(codes))
+            yield pa.record_batch({"term": [WHOLE_CORPUS], "df": [len(batch)], "cf": [len(codes)]})
 
     return documents.select("clean_text").mapInArrow(total_batches, "term string, df long, cf long")
 
@@ -83,10 +86,18 @@ def term_totals(documents: DataFrame, max_words: int = BIGRAMS.max_words) -> Dat
 
 
 def _lowest_kept_frequency(totals: DataFrame, places: int) -> Column:
-    higher_first = Window.orderBy(F.desc("cf"))
     frequencies = totals.groupBy("cf").count().orderBy(F.desc("cf")).limit(places)
-    taken = frequencies.withColumn("taken", F.sum("count").over(higher_first) - F.col("count"))
-    return taken.where(F.col("taken") < places).agg(F.min("cf")).scalar()
+    taken = sum_before(F.col("count"), Window.orderBy(F.desc("cf")))
+    reached = frequencies.withColumn("taken", taken).where(F.col("taken") < places)
+    return reached.agg(F.min("cf")).scalar()
+
+
+def _highest_cf(totals: DataFrame, places: int, then_by: str) -> DataFrame:
+    # A top-k ends in one task that merges k rows per partition. With very many partitions, a
+    # histogram of the frequencies first rules out the rows that cannot make it.
+    if parallelism(totals.sparkSession) * places > _MAX_MERGED_ROWS:
+        totals = totals.where(F.col("cf") >= _lowest_kept_frequency(totals, places))
+    return totals.orderBy(F.desc("cf"), then_by).limit(places)
 
 
 def most_frequent(totals: DataFrame, max_terms: int) -> DataFrame:
@@ -94,13 +105,7 @@ def most_frequent(totals: DataFrame, max_terms: int) -> DataFrame:
 
     The totals of the whole corpus come along as ``documents`` and ``occurrences``.
     """
-    places = max_terms + 1
-    # A top-k ends in one task that merges k rows per partition. With very many partitions, a
-    # histogram of the frequencies first rules out the terms that cannot make it.
-    if parallelism(totals.sparkSession) * places > _MAX_MERGED_ROWS:
-        totals = totals.where(F.col("cf") >= _lowest_kept_frequency(totals, places))
-    kept = totals.orderBy(F.desc("cf"), "term").limit(places)
-    all_kept = Window.partitionBy()
+    kept, all_kept = _highest_cf(totals, max_terms + 1, "term"), Window.partitionBy()
     corpus = {"documents": F.max("df").over(all_kept), "occurrences": F.max("cf").over(all_kept)}
     return kept.withColumns(corpus).where(F.col("term") != WHOLE_CORPUS)
 
@@ -117,6 +122,42 @@ def choose_vocabulary(totals: DataFrame, settings: TermSettings = BIGRAMS) -> Da
     )
 
 
-def fit_vocabulary(documents: DataFrame, settings: TermSettings = BIGRAMS) -> DataFrame:
-    """Fit a vocabulary on the column ``clean_text``, in one pass and one shuffle."""
-    return choose_vocabulary(term_totals(documents, settings.max_words), settings)
+def contending_totals(documents: DataFrame, settings: TermSettings = BIGRAMS) -> DataFrame:
+    """Exact totals of every term that can enter the vocabulary, while shuffling few of the rest.
+
+    Most word pairs are rare, and together they outweigh the corpus itself. A first pass sums cf
+    into a fixed number of hash buckets (Park, Chen and Yu, 1995), and a second counts only the
+    terms of the heaviest buckets. No other term can be more frequent than the lightest of those
+    buckets. If too few counted terms beat that ceiling, all terms are counted after all.
+    """
+    partial = partial_term_totals(documents, settings.max_words)
+    bucket = F.pmod(F.xxhash64("term"), F.lit(_BUCKETS_PER_TERM * settings.max_terms))
+    hashed = partial.withColumn("bucket", bucket)
+    # One task per core keeps this shuffle at cores times buckets, whatever the size of the corpus.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    weights = hashed.coalesce(cores).groupBy("bucket").agg(F.sum("cf").alias("cf"))
+    places = _HEAVY_BUCKETS_PER_TERM * (settings.max_terms + 1)
+    heavy = materialize(_highest_cf(weights, places, "bucket"), "heavy-buckets")
+    (ceiling,) = heavy.agg(F.when(F.count("*") < places, 0).otherwise(F.min("cf"))).first()
+
+    counted = sum_term_totals(hashed.join(F.broadcast(heavy), "bucket", "left_semi"))
+    is_contender = (F.col("df") >= settings.min_documents) & (F.col("cf") > ceiling)
+    contenders = materialize(counted.where(is_contender), "contending-terms")
+    if ceiling < settings.min_documents or contenders.count() > settings.max_terms:
+        return contenders
+    return sum_term_totals(partial)
+
+
+def fit_vocabulary(
+    documents: DataFrame, settings: TermSettings = BIGRAMS, is_stored: bool = False
+) -> DataFrame:
+    """Fit a vocabulary on the column ``clean_text``.
+
+    A small corpus is counted in one pass. A large one is screened and so read twice; unless
+    ``is_stored`` says that reading it is cheap, it is first stored. The result is the same.
+    """
+    texts = documents.select("clean_text")
+    if bytes_per_core(documents) < _SCREENING_BYTES_PER_CORE:
+        return choose_vocabulary(term_totals(texts, settings.max_words), settings)
+    stored = texts if is_stored else materialize(texts, "texts")
+    return choose_vocabulary(contending_totals(stored, settings), settings)

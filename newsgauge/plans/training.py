@@ -130,8 +130,8 @@ def resume_svm_training(
 def multiclass_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the news sections by naive Bayes, and predict one for every article."""
     examples, vectorizer = inputs.corpus_features(spark, data_dir)
-    section = F.nullif(F.trim(F.lower("subject")), F.lit(""))
-    predicted = predict_classes(examples.withColumn("class", section), vectorizer.width, ARTICLE_KEY)
+    sections = examples.withColumn("class", F.nullif(F.trim(F.lower("subject")), F.lit("")))
+    predicted = predict_classes(sections, vectorizer.width, ARTICLE_KEY)
     return predicted.withColumnRenamed("predicted_class", "predicted_subject")
 
 

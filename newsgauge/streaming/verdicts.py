@@ -20,6 +20,7 @@ from newsgauge.operators.release import Release
 from newsgauge.streaming.base import MergedTable, StreamJob
 
 _VERDICT = ("margin", "verdict", "confidence")
+_LOG_SCHEMA = "submission_id long, story_id long, margin double, verdict string, confidence double"
 
 
 class VerdictLog(StreamJob):
@@ -34,8 +35,7 @@ class VerdictLog(StreamJob):
 
     def read(self) -> DataFrame:
         """The verdicts of all finished batches."""
-        columns = "submission_id long, story_id long, margin double, verdict string, confidence double"
-        return self.spark.read.schema(columns).parquet(self._output)
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._output)
 
 
 class DailyVerdicts(StreamJob):

@@ -127,7 +127,8 @@ def evaluate_models(
 
     Given ``train_rows``, the summary also states the sizes of both sides.
     """
-    scores = materialize(score_models(examples, models).select("model", "label", "margin"), "scores")
+    margins = score_models(examples, models).select("model", "label", "margin")
+    scores = materialize(margins, "scores")
 
     def write_summary() -> DataFrame:
         summary = roc.model_summary(scores)

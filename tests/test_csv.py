@@ -44,7 +44,8 @@ def test_every_awkward_cell_survives_a_round_trip(spark, frame, tmp_path):
 
 def test_a_source_without_ids_is_numbered_in_file_order(spark, tmp_path):
     path = tmp_path / "articles.csv"
-    path.write_bytes(b'title,text\r\n"Budget, again","He said ""no"""\r\n,Body\r\nTitle,NA\r\n,\r\n')
+    lines = ["title,text", '"Budget, again","He said ""no"""', ",Body", "Title,NA", ",", ""]
+    path.write_bytes("\r\n".join(lines).encode())
     assert read_csv_articles(spark, str(path)).collect() == [
         ("Budget, again", 'He said "no"', 0),
         (None, "Body", 1),
@@ -92,7 +93,7 @@ def test_validation_quarantines_bad_files_and_long_records(spark, frame, tmp_pat
         (6, "ok", 1, 0, 0, 1),
     ]
     rejected = workspace.table(REJECTED_FILES).read().select("file_id", "reason", "csv_text")
-    reasons = ["empty", "empty", None, "unknown_name", "missing_column"]
-    assert sorted(rejected.collect()) == [(n, why, rows[n][2]) for n, why in enumerate(reasons) if why]
-    too_long = workspace.table(REJECTED_RECORDS).read().where("file_id < 7")
-    assert sorted(too_long.select("file_id", "record").collect()) == [(3, "way,too,long"), (5, ",,,")]
+    reasons = {0: "empty", 1: "empty", 3: "unknown_name", 4: "missing_column"}
+    assert sorted(rejected.collect()) == [(n, why, rows[n][2]) for n, why in reasons.items()]
+    too_long = workspace.table(REJECTED_RECORDS).read().select("file_id", "record")
+    assert sorted(too_long.where("file_id < 7").collect()) == [(3, "way,too,long"), (5, ",,,")]

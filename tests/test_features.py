@@ -1,5 +1,7 @@
 """Terms, vocabularies and TF-IDF weights."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,32 @@ def test_the_cap_cuts_ties_alike_on_small_and_large_clusters(documents, monkeypa
     assert_same_rows(fit_vocabulary(documents(TRAINING), settings), direct)
 
 
+def skewed_texts():
+    draw, words = random.Random(3), [f"w{rank}" for rank in range(1, 3000)]
+    shares = [1 / rank for rank in range(1, 3000)]
+    return [" ".join(draw.choices(words, shares, k=80)) for _ in range(300)]
+
+
+@pytest.mark.parametrize(
+    "texts, max_terms, is_screened",
+    [
+        (skewed_texts() + ODD, 100, True),
+        (TRAINING, 50, True),
+        ([" ".join(f"w{n}" for n in range(200))] * 3, 20, False),
+        ([f"burst{n} " * 50 for n in range(20)] + TRAINING, 3, False),
+    ],
+    ids=["skewed", "under the cap", "all tied", "frequent in one text only"],
+)
+def test_screening_changes_no_vocabulary(documents, monkeypatch, texts, max_terms, is_screened):
+    corpus, settings = documents(texts), TermSettings(max_terms=max_terms)
+    counted = vocabulary.contending_totals(corpus, settings).count()
+    assert (counted < vocabulary.term_totals(corpus).count()) == is_screened
+
+    direct = fit_vocabulary(corpus, settings).toArrow()
+    monkeypatch.setattr(vocabulary, "bytes_per_core", lambda _: 10**12)
+    assert_same_rows(fit_vocabulary(corpus, settings), direct)
+
+
 @pytest.mark.parametrize("max_words", [2, 3])
 def test_weights_match_brute_force(documents, configure, max_words):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

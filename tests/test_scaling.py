@@ -56,7 +56,8 @@ def test_a_vocabulary_cleans_once_and_shuffles_once(corpus, plan):
 
 
 def test_splitting_and_parsing_move_no_text(spark, data_dir, plan):
-    assert "Exchange" not in plan(stratified_folds(stratified_split(read_articles(spark, data_dir))))
+    articles = read_articles(spark, data_dir)
+    assert "Exchange" not in plan(stratified_folds(stratified_split(articles)))
     parsing = plan(delivered_articles(read_table(spark, data_dir, "article_files")))
     assert "Exchange" not in parsing and "Python" not in parsing
     assert parsing.count("regexp_replace(csv_text") == 1

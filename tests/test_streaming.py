@@ -118,7 +118,7 @@ def test_metrics_count_repeated_rows_but_no_replay(spark, frame, feed, job_path)
 
 
 def test_a_term_seen_once_per_batch_qualifies(spark, frame, feed, job_path, cleaner):
-    batches = [[(0, "rare", "twice")], [(1, "rare", "twice"), (0, None, "the")], [(0, "rare", None)]]
+    batches = [[(0, "rare", "twice")], [(1, "rare", "twice"), (0, None, "the")], [(0, "rare", "")]]
     job = TermStatistics(spark, job_path)
     feed(lambda rows: job.start(rows, cleaner), batches, ARTICLES)
     corpus = clean_articles(frame(sum(batches, []), ARTICLES), cleaner)
