@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +34,21 @@ class Cleaner:
         self._replacements = replacements(word_lists)
         table = collect_if_small(self._replacements, max_broadcast_rows)
         context = self._replacements.sparkSession.sparkContext
-        self._lookup = None if table is None else _lemmatize_by_lookup(context.broadcast(table))
+        self._shared = None if table is None else context.broadcast(table)
 
     def clean(self, rows: DataFrame, text: Column, output: str = "clean_text") -> DataFrame:
         """Add the cleaned form of ``text``. It is empty, never null, if nothing is left."""
-        lemmatized = self.lemmatize(rows, letter_tokens(text))
-        return lemmatized.withColumn(output, F.col("lemmas.text")).drop("lemmas")
+        tokens, shared = letter_tokens(text), self._shared
+        if shared is None:
+            lemmatized = self.lemmatize(rows, tokens)
+            return lemmatized.withColumn(output, F.col("lemmas.text")).drop("lemmas")
+
+        # A plain string result lets Spark chain this with weighting and scoring in one stage.
+        @F.arrow_udf("string")
+        def join_lemmas(token_lists: pa.Array) -> pa.Array:
+            return _look_up(token_lists, shared.value).field("text")
+
+        return rows.withColumn(output, join_lemmas(tokens))
 
     def lemmatize(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Drop the stop words among ``tokens`` and replace the others by their lemmas.
@@ -50,32 +56,33 @@ class Cleaner:
         Adds the struct ``lemmas``: ``text`` holds the lemmas in order, separated by spaces,
         ``kept`` counts them, and ``changed`` counts those that differ from their token.
         """
-        if self._lookup is not None:
-            return rows.withColumn("lemmas", self._lookup(tokens))
-        if rows.isStreaming:
-            raise ValueError("the word lists are too large to broadcast; clean in foreachBatch")
-        return _lemmatize_by_join(rows, tokens, self._replacements)
-
-
-def _lemmatize_by_lookup(shared: Broadcast) -> Callable[[Column], Column]:
-    @F.arrow_udf(_LEMMATIZED)
-    def lemmatize(token_lists: pa.Array) -> pa.Array:
-        table, row_count = shared.value, len(token_lists)
-        rows, tokens = flatten(token_lists)
-        found = pc.index_in(tokens, table["token"])
-        replaced = table["lemma"].combine_chunks().take(found)
-        lemmas = pc.if_else(found.is_valid(), replaced, tokens).cast(pa.string())
-        kept = regroup(rows[np.asarray(lemmas.is_valid())], lemmas.drop_null(), row_count)
-        changed = np.bincount(rows[np.asarray(replaced.is_valid())], minlength=row_count)
-        return pa.StructArray.from_arrays(
-            [pc.binary_join(kept, " "), kept.value_lengths(), changed.astype(np.int32)],
-            ["text", "kept", "changed"],
-        )
-
-    return lemmatize
+        shared = self._shared
+        if shared is None:
+            return _lemmatize_by_join(rows, tokens, self._replacements)
+
+        @F.arrow_udf(_LEMMATIZED)
+        def count_lemmas(token_lists: pa.Array) -> pa.Array:
+            return _look_up(token_lists, shared.value)
+
+        return rows.withColumn("lemmas", count_lemmas(tokens))
+
+
+def _look_up(token_lists: pa.ListArray, table: pa.Table) -> pa.StructArray:
+    rows, tokens = flatten(token_lists)
+    found = pc.index_in(tokens, table["token"])
+    replaced = table["lemma"].combine_chunks().take(found)
+    lemmas = pc.if_else(found.is_valid(), replaced, tokens).cast(pa.string())
+    kept = regroup(rows[np.asarray(lemmas.is_valid())], lemmas.drop_null(), len(token_lists))
+    changed = np.bincount(rows[np.asarray(replaced.is_valid())], minlength=len(token_lists))
+    return pa.StructArray.from_arrays(
+        [pc.binary_join(kept, " "), kept.value_lengths(), changed.astype(np.int32)],
+        ["text", "kept", "changed"],
+    )
 
 
 def _lemmatize_by_join(rows: DataFrame, tokens: Column, table: DataFrame) -> DataFrame:
+    if rows.isStreaming:
+        raise ValueError("the word lists are too large to broadcast; clean in foreachBatch")
     # The row numbers are stored first, so that both sides of the last join see the same ones.
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
     occurrences = numbered.select("_row", F.posexplode_outer(tokens).alias("position", "token"))

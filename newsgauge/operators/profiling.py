@@ -60,10 +60,8 @@ def length_counts(articles: DataFrame) -> DataFrame:
 
 def length_stats(counts: DataFrame) -> DataFrame:
     """Per label, the count, mean, sample deviation, extremes and quartiles of ``length_counts``."""
-    length, articles = F.col("text_len"), F.col("articles")
-    mean = F.sum(length * articles).over(Window.partitionBy("label")) / F.sum(articles).over(
-        Window.partitionBy("label")
-    )
+    length, articles, label = F.col("text_len"), F.col("articles"), Window.partitionBy("label")
+    mean = F.sum(length * articles).over(label) / F.sum(articles).over(label)
     squares = F.sum(articles * (length - F.col("mean")) ** 2)
     q1, median, q3 = (F.percentile(length, quartile, articles) for quartile in QUARTILES)
     return (
@@ -94,28 +92,16 @@ def length_histogram(counts: DataFrame, bins: int = 60) -> DataFrame:
     ranged = counts.withColumns(
         {"low": 2 * shortest - padding, "span": 2 * (longest - shortest + padding)}
     )
-    low, span = F.col("low"), F.col("span")
-    own_bin = F.least(F.expr(f"(2 * text_len - low) * {bins} div span"), F.lit(bins - 1))
-    filled = ranged.select("label", low, span, own_bin.cast("int").alias("bin"), "articles")
-    empty = (
-        ranged.select("label", low, span)
-        .distinct()
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .withColumn("articles", F.lit(0))
-    )
-
-    def edge(index: Column) -> Column:
-        return (low * bins + span * index) / (2 * bins)
-
+    low, span, number = F.col("low"), F.col("span"), F.col("bin")
+    own_bin = F.least(F.expr(f"int((2 * text_len - low) * {bins} div span)"), F.lit(bins - 1))
+    # The row of the shortest length also stands in for the bins that stay empty.
+    is_shortest = F.col("text_len") == F.ceil(low / 2)
+    listed = F.when(is_shortest, F.sequence(F.lit(0), F.lit(bins - 1))).otherwise(F.array(own_bin))
+    lower, upper = ((low * bins + span * edge) / (2 * bins) for edge in (number, number + 1))
     return (
-        filled.unionByName(empty)
-        .groupBy(
-            "label",
-            "bin",
-            edge(F.col("bin")).alias("lower_edge"),
-            edge(F.col("bin") + 1).alias("upper_edge"),
-        )
-        .agg(F.sum("articles").alias("articles"))
+        ranged.withColumn("bin", F.explode(listed))
+        .groupBy("label", "bin", lower.alias("lower_edge"), upper.alias("upper_edge"))
+        .agg(F.sum(F.when(number == own_bin, F.col("articles")).otherwise(0)).alias("articles"))
     )
 
 

@@ -45,7 +45,7 @@ def number_rows(
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
     return (
         rows.withColumn(output, within)
-        .join(offsets, keys)
+        .join(offsets.hint("shuffle_hash"), keys)
         .withColumn(output, F.col("_offset") + F.col(output))
         .drop("_offset")
     )

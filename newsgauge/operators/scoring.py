@@ -62,17 +62,19 @@ def score(examples: DataFrame, model: LinearModel) -> DataFrame:
     return scored.withColumn("predicted", predicted_label(F.col("margin"))).drop("features")
 
 
+def unfold_margins(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Turn the array ``margins`` into a row per ``model``, with ``margin`` and ``predicted``."""
+    named = F.arrays_zip(F.lit(list(names)), "margins")
+    unfolded = rows.select("*", F.inline(named).alias("model", "margin")).drop("margins")
+    return unfolded.withColumn("predicted", predicted_label(F.col("margin")))
+
+
 def score_models(examples: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """One row per example and ``model``, with ``margin``, ranking ``score`` and ``predicted``.
+    """One row per example and ``model``, with ``margin``, ``predicted`` and ranking ``score``.
 
     The ranking score is the probability of class 1 for naive Bayes and the margin otherwise.
     """
-    names = F.lit(list(models)).cast("array<string>")
-    named = F.arrays_zip(names, margins(F.col("features"), models.values()))
+    scored = examples.withColumn("margins", margins(F.col("features"), models.values()))
     margin = F.col("margin")
     ranking = F.when(F.col("model") == NAIVE_BAYES, probability(margin)).otherwise(margin)
-    return (
-        examples.select("*", F.inline(named).alias("model", "margin"))
-        .withColumns({"score": ranking, "predicted": predicted_label(margin)})
-        .drop("features")
-    )
+    return unfold_margins(scored.drop("features"), models).withColumn("score", ranking)

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import concurrently
-from newsgauge.functions.verdicts import predicted_label
 from newsgauge.operators.linear import Fit, LinearSvm, LogisticRegression, fit_linear
 from newsgauge.operators.naive_bayes import NaiveBayes, class_sums, collect_sums
 from newsgauge.operators.sampling import FOLDS
-from newsgauge.operators.scoring import LOGISTIC, NAIVE_BAYES, SVM, LinearModel, margins
+from newsgauge.operators.scoring import (
+    LOGISTIC,
+    NAIVE_BAYES,
+    SVM,
+    LinearModel,
+    margins,
+    unfold_margins,
+)
 
 Trainer = LogisticRegression | NaiveBayes | LinearSvm
 
@@ -60,12 +66,7 @@ def cross_validate(
     held_out = F.slice(
         margins(F.col("features"), by_fold), F.col("fold") * len(trainers) + 1, len(trainers)
     )
-    named = F.arrays_zip(F.lit(list(trainers)), held_out)
-    scores = (
-        examples.select("*", F.inline(named).alias("model", "margin"))
-        .withColumn("predicted", predicted_label(F.col("margin")))
-        .drop("features")
-    )
+    scores = unfold_margins(examples.withColumn("margins", held_out).drop("features"), trainers)
     return CrossValidation(scores, {name: fitted[name, None] for name in trainers})
 
 

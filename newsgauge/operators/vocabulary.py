@@ -19,7 +19,7 @@ from newsgauge.operators.ranking import sum_before
 WHOLE_CORPUS = ""
 
 # The most rows that one task is asked to merge for a top-k.
-_MAX_MERGED_ROWS = 10_000_000
+_MAX_MERGED_ROWS = 25_000_000
 
 # From this much stored text per core, a second pass costs less than shuffling the rare terms.
 _SCREENING_BYTES_PER_CORE = 64 * 1024 * 1024

@@ -46,7 +46,7 @@ def test_classifying_needs_no_shuffle_and_reads_only_the_text(spark, data_dir, r
     described = plan(verdicts.select("margin", "verdict", "confidence"))
     assert "Exchange" not in described
     assert "ReadSchema: struct<text:string>" in described
-    assert described.count("regexp_extract_all") == described.count("linear_margins(") == 1
+    assert described.count("regexp_extract_all") == described.count("ArrowEvalPython") == 1
 
 
 def test_a_vocabulary_cleans_once_and_shuffles_once(corpus, plan):

@@ -28,12 +28,12 @@ def rule_by_rule(value):
 
 
 def test_merge_keeps_the_space_and_counts_words(frame):
-    rows = [("Budget, again", 'He said "no"\nand left'), (None, "Body only"), ("A", None), (None,) * 2]
+    rows = [("Budget, again", 'He said "no"\nand left'), (None, "Body"), ("A", None), (None, None)]
     merged = text.merge_text(F.col("title"), F.col("text"))
     result = frame(rows, "title string, text string").select(merged, text.word_count(merged))
     assert result.collect() == [
         ('Budget, again He said "no"\nand left', 7),
-        (" Body only", 2),
+        (" Body", 1),
         ("A ", 1),
         (" ", 0),
     ]
