@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-_MEMORY = 10
+_MEMORY = 25
 _SUFFICIENT_DECREASE = 1e-4
 # A point has settled once the next step would move a typical coordinate by less than this.
 _SETTLED_STEP = 2e-4

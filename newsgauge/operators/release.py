@@ -24,7 +24,8 @@ class Release:
 
     def featurize(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the ``features`` of a raw text."""
-        return self.vectorizer.transform(self.cleaner.clean(rows, text)).drop("clean_text")
+        cleaned = self.cleaner.clean(rows, text, output="features")
+        return cleaned.withColumn("features", self.vectorizer.features(F.col("features")))
 
     def classify(self, rows: DataFrame, text: str = "text", model: str = SVM) -> DataFrame:
         """Add ``margin``, ``predicted``, ``verdict`` and ``confidence`` for a raw text column.

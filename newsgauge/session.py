@@ -10,6 +10,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run has hundreds of small stages; keep their compiled code, and build their plans quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Counting terms takes about twenty times a batch's size in Python worker memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder; an absent folder has none."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -28,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error, never overwritten."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -38,7 +40,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file whole."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -49,7 +51,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder in ``parent`` that goes away when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return folder

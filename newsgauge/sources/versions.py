@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old output before the new one exists. Here each save goes to a
 new folder and is then marked complete, and readers take the newest complete one. A failed save
-thus leaves the earlier output in use, and nothing is ever deleted.
+thus leaves the earlier output in use, and what earlier runs saved is never deleted.
 """
 
 from __future__ import annotations
@@ -23,10 +23,16 @@ _SCHEMA_FILE = "_schema.json"
 
 
 class Versions:
-    """The numbered versions of one output, in the folder ``path``. One writer at a time."""
+    """The numbered versions of one output, in the folder ``path``. One writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A writer that saves again and again, as a stream does, can set ``keep`` to retain only so many
+    of the versions that it made itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = None):
         self.spark, self.path = spark, path
+        self._keep = keep
+        self._own_folders: list[str] = []
 
     def complete(self) -> dict[int, str]:
         """The folder of each complete version, by number."""
@@ -49,13 +55,23 @@ class Versions:
         folder = f"{self.path}/{number:06d}-{uuid.uuid4().hex[:8]}"
         yield folder
         files.write_text(self.spark, folder + _MARK, "")
+        self._own_folders.append(folder)
+        if self._keep and len(self._own_folders) > self._keep:
+            self._remove_oldest_own_version()
+
+    def _remove_oldest_own_version(self) -> None:
+        system, folder = files.locate(self.spark, self._own_folders.pop(0))
+        system.delete(folder.suffix(_MARK), False)
+        system.delete(folder, True)
 
 
 class Table(Versions):
     """A versioned table in Parquet or headed CSV, stored together with its schema."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", keep: int | None = None
+    ):
+        super().__init__(spark, path, keep)
         self._format = file_format
         self._options = CSV_OPTIONS if file_format == "csv" else {}
 

@@ -25,8 +25,10 @@ class CorpusIngest(StreamJob):
     """The cleaned articles of all delivered CSV files, each file taken exactly once."""
 
     def start(self, deliveries: DataFrame, cleaner: Cleaner) -> StreamingQuery:
-        """Parse and clean a stream of deliveries. This needs neither state nor a shuffle."""
-        corpus = clean_articles(delivered_articles(deliveries), cleaner)
+        """Parse and clean a stream of deliveries."""
+        # One large file can make up most of a batch, so its records are dealt out for cleaning.
+        cores = self.spark.sparkContext.defaultParallelism
+        corpus = clean_articles(delivered_articles(deliveries).repartition(cores), cleaner)
         return self._append(corpus.select("file_id", "label", "clean_text"))
 
     def read(self) -> DataFrame:

@@ -12,6 +12,9 @@ from newsgauge.sources.versions import Table
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A reader has this many batches' time before the version that it opened goes away.
+_VERSIONS_FOR_READERS = 16
+
 
 class StreamJob:
     """A job that keeps its progress and its output under ``path``; a restart continues there.
@@ -33,9 +36,10 @@ class StreamJob:
 
     def _keep_current(self, totals: DataFrame) -> StreamingQuery:
         """Store a small aggregate whole after each batch; a replay stores the same rows again."""
+        table = Table(self.spark, self._output, keep=_VERSIONS_FOR_READERS)
 
         def store(batch: DataFrame, _: int) -> None:
-            Table(self.spark, self._output).write(batch)
+            table.write(batch)
 
         return self._start(totals.writeStream.outputMode("complete").foreachBatch(store))
 
@@ -70,12 +74,14 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = 16,
     ):
-        self._base, self._batches = Table(spark, f"{path}/base"), Table(spark, f"{path}/batches")
+        # The previous base and its batches stay, for readers that began before the last fold.
+        self._base = Table(spark, f"{path}/base", keep=2)
+        self._batches = Table(spark, f"{path}/batches", keep=2 * (fold_every + 1))
         self._merge, self._fold_every = merge, fold_every
 
     def apply(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge in a batch. Ids must ascend, and a batch whose id is already stored is ignored."""
-        if batch_id not in self._batches.complete():
+        """Merge in a batch. Ids must ascend; one that does not is a replay and is ignored."""
+        if batch_id is None or batch_id > max(self._batches.complete(), default=-1):
             self._batches.write(self._merge(rows), batch_id)
         if len(self._parts()) > self._fold_every:
             self._base.write(self.read(), max(self._batches.complete()))

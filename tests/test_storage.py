@@ -45,6 +45,16 @@ def test_a_save_replaces_the_table_and_deletes_nothing(spark, frame, tmp_path, f
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_writer_prunes_only_its_own_versions(spark, tmp_path):
+    Table(spark, str(tmp_path)).write(spark.range(1))
+    stream = Table(spark, str(tmp_path), keep=2)
+    for size in range(2, 6):
+        stream.write(spark.range(size))
+    assert list(stream.complete()) == [0, 3, 4]
+    assert sum(path.is_dir() for path in tmp_path.iterdir()) == 3
+    assert stream.read().count() == 5
+
+
 def test_an_unfinished_save_is_never_read(spark, tmp_path):
     table = Table(spark, str(tmp_path))
 

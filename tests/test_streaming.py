@@ -135,10 +135,11 @@ def test_naive_bayes_learns_from_one_label_at_a_time(spark, feed, job_path, rele
     assert [*job.model().coef, job.model().intercept] == pytest.approx([*coef.values(), intercept])
 
 
-def test_folding_batches_into_the_base_changes_no_total(spark, frame, job_path):
+def test_folding_and_pruning_batches_changes_no_total(spark, frame, job_path):
     table = MergedTable(spark, job_path, sum_term_totals, fold_every=2)
     batch = frame([("term", 1, 2)], "term string, df long, cf long")
-    for batch_id, count in [(0, 1), (1, 2), (2, 3), (2, 3), (3, 4), (4, 5), (1, 5)]:
-        table.apply(batch, batch_id)
-        assert table.read().collect() == [("term", count, 2 * count)]
+    for batch_id in range(7):
+        for delivered in (batch_id, batch_id, 0):
+            table.apply(batch, delivered)
+        assert table.read().collect() == [("term", batch_id + 1, 2 * batch_id + 2)]
     assert len(table.read().inputFiles()) == 1

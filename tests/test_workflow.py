@@ -1,6 +1,7 @@
 """The six steps and the command line, on two small CSV files of made-up articles."""
 
 import csv
+import dataclasses
 from pathlib import Path
 
 import pytest
@@ -125,8 +126,9 @@ def test_a_failed_run_resumes_without_redoing_finished_steps(workflow, finished,
     resumed, undisturbed = (load_examples(w.spark, w.features_path) for w in (workspace, finished))
     assert sorted(resumed.collect()) == sorted(undisturbed.collect())
 
-    workflow.run(["preprocess_corpus"])
-    assert workflow.finished_steps() == list(STEPS[:2])
+    dataclasses.replace(workflow, seed=7).run(["preprocess_corpus"], resume=True)
+    assert outcomes(workspace) == ["done"]
+    assert tuple(workflow.finished_steps()) == STEPS[:2]
 
 
 def test_a_step_needs_the_steps_before_it(workflow):
