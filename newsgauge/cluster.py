@@ -83,6 +83,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read rows in about one task per core, without a shuffle.
+
+    Use it before an aggregate whose partial results are large, such as a sketch. What is then
+    shuffled and merged depends on the size of the cluster and not on that of the data.
+    """
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute.
 

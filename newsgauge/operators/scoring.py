@@ -56,6 +56,19 @@ def margins(features: Column, models: Iterable[LinearModel]) -> Column:
     return linear_margins(features)
 
 
+def contributions(features: Column, model: LinearModel) -> Column:
+    """Weight * coef for each of a document's terms. With the intercept, they sum to its margin."""
+    coef = model.coef
+
+    @F.arrow_udf("array<double>")
+    def weigh_terms(batch: pa.Array) -> pa.Array:
+        rows = FeatureRows(batch)
+        offsets = np.append(0, np.cumsum(rows.sizes))
+        return pa.ListArray.from_arrays(offsets, rows.weights * coef[rows.term_ids])
+
+    return weigh_terms(features)
+
+
 def score(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Replace ``features`` by one model's ``margin`` and ``predicted`` label."""
     scored = examples.withColumn("margin", margins(F.col("features"), [model])[0])

@@ -7,7 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import MAX_BROADCAST_ROWS, collect_if_small, materialize, salted_join
+from newsgauge.cluster import (
+    MAX_BROADCAST_ROWS,
+    collect_if_small,
+    in_few_tasks,
+    materialize,
+    salted_join,
+)
 from newsgauge.functions.verdicts import FAKE, REAL
 from newsgauge.operators.metrics import is_usable
 from newsgauge.operators.profiling import QUARTILES
@@ -30,7 +36,8 @@ def length_quartiles(articles: DataFrame) -> DataFrame:
     """The quartiles of ``text_len`` per label, each within 0.05% of its true rank."""
     estimates = F.percentile_approx("text_len", QUARTILES, _QUANTILE_ACCURACY)
     return (
-        articles.groupBy("label")
+        in_few_tasks(articles)
+        .groupBy("label")
         .agg(F.count("*").alias("articles"), estimates.alias("estimates"))
         .select("label", "articles", F.posexplode("estimates").alias("index", "length_estimate"))
         .select("label", (F.col("index") + 1).alias("quartile"), "articles", "length_estimate")
@@ -50,7 +57,8 @@ def distinct_terms(documents: DataFrame, max_words: int) -> DataFrame:
     )
     sketch = F.hll_sketch_agg(term, _HLL_REGISTER_BITS)
     return (
-        counted.withColumn("term_words", words)
+        in_few_tasks(counted)
+        .withColumn("term_words", words)
         .unionByName(every_length, allowMissingColumns=True)
         .groupBy("term_words")
         .agg(
@@ -85,7 +93,7 @@ def _margin_quantiles(scores: DataFrame, shares: Iterable[float]) -> DataFrame:
     listed = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
     quantiles = F.percentile_approx("margin", listed, _QUANTILE_ACCURACY)
     return (
-        scores.where(is_usable())
+        in_few_tasks(scores.where(is_usable()))
         .groupBy("model", "label")
         .agg(F.count("*").alias("rows"), quantiles.alias("quantiles"))
     )

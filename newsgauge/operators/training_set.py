@@ -12,11 +12,12 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.cluster import parallelism
+
 # Computes an array of fixed shape (rows, length) from a batch of examples and a shared argument.
 Measure = Callable[[pa.RecordBatch, Any], np.ndarray]
 
 _PARTIAL_SUMS = "row long, part long, sums binary"
-_TASKS_PER_CORE = 2
 
 
 class TrainingSet:
@@ -27,7 +28,7 @@ class TrainingSet:
     """
 
     def __init__(self, examples: DataFrame, fan_in: int = 32):
-        self._context = examples.sparkSession.sparkContext
+        self._spark = examples.sparkSession
         self._blocks = examples.mapInArrow(_pack, "block binary")
         self._fan_in = fan_in
 
@@ -44,7 +45,7 @@ class TrainingSet:
         Each task sums its own batches. The partial sums are then added in a tree, so that no
         process receives more than ``fan_in`` of them per row.
         """
-        shared = self._context.broadcast(argument)
+        shared = self._spark.sparkContext.broadcast(argument)
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = sum(measure(examples, shared.value) for examples in _unpack(batches))
@@ -52,7 +53,7 @@ class TrainingSet:
             for row, values in enumerate(sums if np.ndim(sums) else []):
                 yield _partial_sum(row, part, values)
 
-        parts = min(_TASKS_PER_CORE * self._context.defaultParallelism, max_tasks)
+        parts = min(parallelism(self._spark), max_tasks)
         partial = self._blocks.coalesce(parts).mapInArrow(sum_blocks, _PARTIAL_SUMS)
         while parts > self._fan_in:
             merged = partial.withColumn("part", F.floor(F.col("part") / self._fan_in))

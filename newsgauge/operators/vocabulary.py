@@ -10,7 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import MAX_BROADCAST_ROWS, bytes_per_core, materialize, parallelism
+from newsgauge.cluster import (
+    MAX_BROADCAST_ROWS,
+    bytes_per_core,
+    in_few_tasks,
+    materialize,
+    parallelism,
+)
 from newsgauge.functions.arrays import coded_terms, count_pairs, regroup
 from newsgauge.operators.ranking import sum_before
 
@@ -133,9 +139,7 @@ def contending_totals(documents: DataFrame, settings: TermSettings = BIGRAMS) ->
     partial = partial_term_totals(documents, settings.max_words)
     bucket = F.pmod(F.xxhash64("term"), F.lit(_BUCKETS_PER_TERM * settings.max_terms))
     hashed = partial.withColumn("bucket", bucket)
-    # One task per core keeps this shuffle at cores times buckets, whatever the size of the corpus.
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    weights = hashed.coalesce(cores).groupBy("bucket").agg(F.sum("cf").alias("cf"))
+    weights = in_few_tasks(hashed).groupBy("bucket").agg(F.sum("cf").alias("cf"))
     places = _HEAVY_BUCKETS_PER_TERM * (settings.max_terms + 1)
     heavy = materialize(_highest_cf(weights, places, "bucket"), "heavy-buckets")
     (ceiling,) = heavy.agg(F.when(F.count("*") < places, 0).otherwise(F.min("cf"))).first()

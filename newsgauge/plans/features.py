@@ -40,7 +40,7 @@ def raw_text_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved vocabulary beside one refitted on the current articles."""
     release = read_release(spark, data_dir, models=())
-    corpus = inputs.corpus(spark, data_dir, release.cleaner)
+    corpus = inputs.stored_corpus(spark, data_dir, release.cleaner)
     return monitoring.vocabulary_drift(corpus, release.vectorizer)
 
 

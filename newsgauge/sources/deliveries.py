@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import filter_computed
-from newsgauge.functions.csv_text import cells, null_if_missing, records, unquote
+from newsgauge.functions.csv_text import cells, header, null_if_missing, records, unquote
 from newsgauge.functions.verdicts import FAKE, REAL
 
 # The file names that are accepted, with the label that each gives to its records.
@@ -29,25 +29,28 @@ def _position(name: str) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def split_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record, with its file's ``status`` and ``header``.
-
-    ``record`` is the raw text, ``cells`` its still quoted cells and ``surplus`` how many more of
-    them there are than in the header. A file without records has one row where these are null.
-    """
-    lines = F.col("lines")
+def check_headers(deliveries: DataFrame) -> DataFrame:
+    """Add each file's column names as ``header``, and 'ok' or why it is rejected as ``status``."""
     status = (
         F.when(_label().isNull(), "unknown_name")
         .when(F.col("header").isNull(), "empty")
         .when((_position("title") < 0) | (_position("text") < 0), "missing_column")
         .otherwise(OK)
     )
+    names = F.transform(cells(header(F.col("csv_text"))), unquote)
+    return deliveries.withColumn("header", names).withColumn("status", status)
+
+
+def split_records(deliveries: DataFrame) -> DataFrame:
+    """One row per record, with its file's ``status`` and ``header``.
+
+    ``record`` is the raw text, ``cells`` its still quoted cells and ``surplus`` how many more of
+    them there are than in the header. A file without records has one row where these are null.
+    """
     return (
-        deliveries.select("file_id", "file_name", records(F.col("csv_text")).alias("lines"))
-        .withColumn("header", F.transform(cells(F.get(lines, 0)), unquote))
-        .withColumn("status", status)
-        .withColumn("record", F.explode_outer(F.slice(lines, 2, F.size(lines))))
-        .drop("lines")
+        check_headers(deliveries)
+        .withColumn("record", F.explode_outer(records(F.col("csv_text"))))
+        .drop("csv_text")
         .withColumn("cells", cells(F.col("record")))
         .withColumn("surplus", F.array_size("cells") - F.array_size("header"))
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import concurrently, materialize, spread
-from newsgauge.sources.deliveries import OK, file_report, split_records
+from newsgauge.cluster import concurrently, filter_computed, materialize, spread
+from newsgauge.sources.deliveries import OK, check_headers, file_report, split_records
 from newsgauge.workflow.workspace import Workspace
 
 REJECTED_FILES, REJECTED_RECORDS = "quarantined_files", "quarantined_records"
@@ -15,18 +15,19 @@ REJECTED_FILES, REJECTED_RECORDS = "quarantined_files", "quarantined_records"
 def validate_deliveries(workspace: Workspace, deliveries: DataFrame) -> DataFrame:
     """Report on every file, and quarantine the rejected files and the records that are too long.
 
-    The files are parsed once. Only the text of the records to be quarantined is kept from that.
+    The records are parsed once, and only those to be quarantined keep their text.
     """
     too_long = F.col("surplus") > 0
     checked = split_records(spread(deliveries)).select(
         "file_id", "status", "surplus", F.when(too_long, F.col("record")).alias("record")
     )
     checked = materialize(checked, "records")
-    report = file_report(checked)
-    reasons = report.where(F.col("status") != OK).select("file_id", F.col("status").alias("reason"))
+    rejected = filter_computed(check_headers(deliveries), F.col("status") != OK).select(
+        *deliveries.columns, F.col("status").alias("reason")
+    )
     concurrently(
         workspace.spark,
-        lambda: workspace.table(REJECTED_FILES).write(reasons.join(deliveries, "file_id")),
+        lambda: workspace.table(REJECTED_FILES).write(rejected),
         lambda: workspace.table(REJECTED_RECORDS).write(checked.where(too_long).drop("status")),
     )
-    return report
+    return file_report(checked)

@@ -16,6 +16,7 @@ from newsgauge.operators.inspection import top_terms
 from newsgauge.operators.release import Release
 from newsgauge.operators.sampling import (
     SEED,
+    TEST,
     TRAIN,
     random_order,
     side,
@@ -82,10 +83,14 @@ def preprocess_corpus(workspace: Workspace, articles: DataFrame, cleaner: Cleane
 def vectorize_corpus(
     workspace: Workspace, corpus: DataFrame, settings: TermSettings = BIGRAMS, seed: int = SEED
 ) -> FeatureSet:
-    """Split the corpus, fit the vocabulary on the training side, and save both sides' features."""
+    """Split the corpus, fit the vocabulary on the training side, and save both sides' features.
+
+    Test rows keep their text, so that the error analysis need not join the whole corpus.
+    """
     split = stratified_split(corpus, seed=seed)
     vectorizer = Vectorizer.fit(side(split, TRAIN), settings)
-    examples = vectorizer.transform(split).select(*ARTICLE_KEY, "split", "features")
+    test_text = F.when(F.col("split") == TEST, F.col("clean_text")).alias("clean_text")
+    examples = vectorizer.transform(split).select(*ARTICLE_KEY, "split", "features", test_text)
     concurrently(
         workspace.spark,
         lambda: save_features(FeatureSet(examples, vectorizer), workspace.features_path),
@@ -157,21 +162,14 @@ def analyze_errors(
     workspace: Workspace,
     examples: DataFrame,
     release: Release,
-    corpus: DataFrame | None = None,
     model: str = SVM,
     explained_model: str = LOGISTIC,
 ) -> DataFrame:
-    """Export the examples that ``model`` gets wrong, and the top terms of ``explained_model``.
-
-    If the examples do not carry their ``clean_text``, it is fetched from ``corpus``, for the
-    errors only.
-    """
-    scores = score(examples, release.models[model])
-    own_text = F.when(errors.is_error(), F.col("clean_text")).alias("clean_text")
-    kept = [*ARTICLE_KEY, "predicted", *([own_text] if corpus is None else [])]
-    scores = materialize(scores.select(*kept), "scores")
-    wrong = errors.error_list(scores if corpus is None else errors.attach_text(scores, corpus))
-    saved = workspace.report("errors").write(wrong)
+    """Export the examples that ``model`` gets wrong, and the top terms of ``explained_model``."""
+    wrong_text = F.when(errors.is_error(), F.col("clean_text")).alias("clean_text")
+    judged = score(examples, release.models[model]).select(*ARTICLE_KEY, "predicted", wrong_text)
+    scores = materialize(judged, "scores")
+    saved = workspace.report("errors").write(errors.error_list(scores))
     workspace.summarize(
         error_directions=errors.error_breakdown(scores),
         error_sample=profiling.preview(saved, rows=5, characters=140, extra=["pred_label"]),

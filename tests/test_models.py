@@ -119,7 +119,9 @@ def test_without_terms_only_the_intercept_is_learned(frame):
     assert {name: m.intercept for name, m in models.items()} == pytest.approx(expected, abs=1e-2)
 
 
-def test_partial_sums_add_up_through_a_deep_tree(spark):
+def test_partial_sums_add_up_through_a_deep_tree(spark, configure):
+    configure("spark.sql.shuffle.partitions", 9)
+
     def measure(batch, factor):
         return factor * np.array([[len(batch), 0.0], [1.0, np.sum(batch["id"].to_numpy())]])
 

@@ -60,7 +60,7 @@ def test_splitting_and_parsing_move_no_text(spark, data_dir, plan):
     assert "Exchange" not in plan(stratified_folds(stratified_split(articles)))
     parsing = plan(delivered_articles(read_table(spark, data_dir, "article_files")))
     assert "Exchange" not in parsing and "Python" not in parsing
-    assert parsing.count("regexp_replace(csv_text") == 1
+    assert parsing.count("regexp_extract_all(csv_text") == 1
 
 
 def test_margins_are_never_sorted_by_model_alone(spark, data_dir, plan):
