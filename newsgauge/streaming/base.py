@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,14 +50,25 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/progress")
-        if not self.has_large_state or self.spark.conf.get(_STATE_STORE_SETTING, None):
+        # State partitions are never coalesced, and each one costs a commit in every batch.
+        defaults = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        if self.has_large_state:
+            defaults[_STATE_STORE_SETTING] = _ROCKSDB
+        with _default_settings(self.spark, defaults):
             return writer.start()
-        # A query copies the session's settings when it starts.
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in what the session leaves unset, for as long as a starting query needs to copy it."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
 
 
 class MergedTable:

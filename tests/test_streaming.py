@@ -77,6 +77,8 @@ def test_each_submission_gets_one_verdict(spark, feed, job_path, release):
         (4, 30, 1.5, "REAL", 0.5),
         (5, 30, 0.0, "FAKE", 0.0),
     ]
+    assert list(Path(job_path, "progress", "state").rglob("*.sst"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_late_rows_correct_their_utc_day(spark, feed, job_path, release, configure):
