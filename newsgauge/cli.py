@@ -24,6 +24,7 @@ from newsgauge.plans import (
     training,
 )
 from newsgauge.session import build_session
+from newsgauge.sources.csv_files import write_csv
 from newsgauge.sources.english import english_word_lists
 from newsgauge.sources.releases import load_release, read_release
 from newsgauge.sources.tables import read_word_lists
@@ -100,10 +101,12 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
-    else:
+    if not output:
         rows.show(_SHOWN_ROWS, truncate=60)
+    elif output.endswith(".csv"):
+        write_csv(rows, output)
+    else:
+        rows.write.parquet(output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
     parser.add_argument("--quiet", action="store_true", help="do not log steps and reports")
     commands = parser.add_subparsers(required=True, metavar="command")
-    output_help = "new Parquet folder for the result; without it the first rows are shown"
+    output_help = "new folder for the result: CSV if it ends in .csv, else Parquet"
 
     run = commands.add_parser("run", help="go from two CSV sources to judged models")
     run.set_defaults(command=_run)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import collect_bounded
+from newsgauge.cluster import collect_bounded, in_few_tasks
 from newsgauge.operators.corpus import ARTICLE_KEY
 from newsgauge.operators.ranking import number_rows
 
@@ -121,9 +121,8 @@ def _deal(rows: DataFrame, order: Sequence[Column], sizes: PartSizes) -> Column:
 
 def _rows_at_cuts(placed: DataFrame, sizes: PartSizes) -> list[Row]:
     """The first row after each cut. Cuts that coincide repeat it; those at the end have none."""
-    histogram = collect_bounded(
-        placed.groupBy("label", "bucket").count(), _MAX_LABELS << _BUCKET_BITS, "label buckets"
-    )
+    counted = in_few_tasks(placed).groupBy("label", "bucket").count()
+    histogram = collect_bounded(counted, _MAX_LABELS << _BUCKET_BITS, "label buckets")
     if histogram["label"].null_count:
         raise ValueError("cannot stratify rows without a label")
     strata = dict(iter(histogram.sort_by("bucket").to_pandas().groupby("label")))

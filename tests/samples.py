@@ -15,6 +15,15 @@ from pyspark.sql.types import StructType
 
 from newsgauge.sources.tables import SCHEMAS
 
+# Three fake and two real texts, few enough to work out the features and models by hand.
+TRAINING = [
+    "shock claim shock claim vote",
+    "shock claim secret",
+    "shock claim senate vote",
+    "senate vote budget",
+    "senate vote senate",
+]
+
 ODD_TEXTS = [
     None,
     "",

@@ -11,15 +11,9 @@ from newsgauge.operators.tfidf import Vectorizer
 from newsgauge.operators.vocabulary import TermSettings, fit_vocabulary, term_counts
 from tests import brute_force, samples
 from tests.comparison import assert_same_rows
+from tests.samples import TRAINING
 
 ODD = [None, "", "x", "ab", "ab x cd", "man-of-war o'clock a_b 42", "ab ab ab ab", "слово слово"]
-TRAINING = [
-    "shock claim shock claim vote",
-    "shock claim secret",
-    "shock claim senate vote",
-    "senate vote budget",
-    "senate vote senate",
-]
 
 
 @pytest.fixture

@@ -22,7 +22,7 @@ from newsgauge.sources.versions import Table
 from newsgauge.workflow.experiments import fit_resumably
 from tests import brute_force, samples
 from tests.comparison import assert_same_rows
-from tests.test_features import TRAINING
+from tests.samples import TRAINING
 
 SCHEMA = "label int, doc_id bigint, clean_text string"
 ROWS = [*samples.labelled_texts(120), (0, 200, "unknown"), (1, 200, "x")]

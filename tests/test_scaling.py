@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-import newsgauge
 from newsgauge import cluster
 from newsgauge.operators import errors, roc
 from newsgauge.operators.corpus import clean_articles
@@ -108,23 +107,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
-SEPARATE_EXECUTORS = """
-import sys
-sys.path.insert(0, sys.argv[1])
-from newsgauge.operators.linear import Fit, LinearSvm, training_passes
-from newsgauge.plans import inputs
-from newsgauge.session import build_session
-
-spark = build_session(2)
-examples, vectorizer = inputs.corpus_features(spark, sys.argv[2])
-*_, (model,) = training_passes(examples, vectorizer.width, [Fit(LinearSvm())])
-sys.exit(not model.details["converged"])
-"""
-
-
-def test_executors_do_not_need_the_package_installed(tmp_path):
-    project = Path(newsgauge.__file__).parents[1]
+def test_training_survives_failed_tasks_on_executors_without_the_package(tmp_path):
+    script = Path(__file__).with_name("train_with_failures.py")
     tables = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", SEPARATE_EXECUTORS, project, tables]
+    # Python workers inherit PYTHONPATH and the working folder, but not sys.path.
+    launch = (
+        f"import runpy, sys; sys.path.insert(0, {str(script.parents[1])!r}); "
+        f"runpy.run_path({str(script)!r}, run_name='__main__')"
+    )
+    command = [sys.executable, "-c", launch, tables]
     subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)

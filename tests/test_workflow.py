@@ -98,11 +98,12 @@ def test_new_texts_are_classified_with_the_saved_release(spark, finished, tmp_pa
     assert [row.verdict for row in sorted(spark.read.parquet(output).collect())] == ["FAKE", "REAL"]
 
 
-def test_reports_and_jobs_are_shown(finished, data_dir, capsys):
+def test_reports_are_shown_and_jobs_exported(spark, finished, data_dir, tmp_path, capsys):
     cli.main(["--quiet", "report", steps.SUMMARY, f"--workspace={finished.root}"])
     assert SVM in capsys.readouterr().out
-    cli.main(["--quiet", "job", "null_profile", f"--data={data_dir}"])
-    assert "text_full" in capsys.readouterr().out
+    output = str(tmp_path / "profile.csv")
+    cli.main(["--quiet", "job", "null_profile", f"--data={data_dir}", f"--output={output}"])
+    assert "text_full" in [row.column_name for row in spark.read.csv(output, header=True).collect()]
 
 
 def test_a_failed_run_resumes_without_redoing_finished_steps(workflow, finished, monkeypatch):
