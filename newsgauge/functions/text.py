@@ -20,9 +20,9 @@ NON_SPACE_RUN = rf"[^{WHITE_SPACE}]+"
 URL = rf"(?:http|www\.){NON_SPACE_RUN}"
 TAG = r"<[^>\n]*>"
 
-# URLs and then tags in one scan: a URL inside a tag hides any '>' that it runs over. The
-# lookahead only lets the matcher skip ordinary characters quickly.
-_URL_OR_TAG = rf"(?=[hw<])(?:{URL}|<(?:{URL}|[^>\n])*+>)"
+# Everything from the last tag up to the next. It passes an unclosed '<' together with the rest of
+# its line; trying each '<' of such a line anew would take quadratic time.
+_UP_TO_TAG = r"\G((?:[^<]++|<[^>\n]*+(?!>))*+)"
 
 
 def _or_empty(text: Column) -> Column:
@@ -46,12 +46,14 @@ def lowercase(text: Column) -> Column:
 
 def strip_urls(text: Column) -> Column:
     """Replace 'http' or 'www.' and the non-white-space after it with a space."""
-    return F.regexp_replace(text, URL, " ")
+    # The lookahead only lets the matcher skip ordinary characters quickly.
+    return F.regexp_replace(text, f"(?=[hw]){URL}", " ")
 
 
 def strip_tags(text: Column) -> Column:
     """Replace each span from '<' to the next '>' on the same line with a space."""
-    return F.regexp_replace(text, TAG, " ")
+    stripped = F.regexp_replace(text, _UP_TO_TAG + TAG, "$1 ")
+    return F.when(text.contains("<"), stripped).otherwise(text)
 
 
 def letters_only(text: Column) -> Column:
@@ -82,10 +84,10 @@ def drop_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:
 def letter_tokens(text: Column, min_letters: int = MIN_TOKEN_LETTERS) -> Column:
     """The runs of a-z that are left of a raw text once it is lower-cased and free of markup.
 
-    This equals the rules from ``lowercase`` to ``drop_short_tokens`` applied in turn, but scans
-    the text twice instead of five times.
+    URLs go before tags. One scan then does the work of the rules from ``letters_only`` to
+    ``drop_short_tokens``.
     """
-    plain = F.regexp_replace(lowercase(text), _URL_OR_TAG, " ")
+    plain = strip_tags(strip_urls(lowercase(text)))
     return F.regexp_extract_all(plain, F.lit(f"[a-z]{{{min_letters},}}"), 0)
 
 

@@ -69,8 +69,11 @@ def replacements(word_lists: WordLists) -> DataFrame:
 
 def token_lemmas(texts: DataFrame, text: Column, word_lists: WordLists) -> DataFrame:
     """Each distinct token that cleaning keeps, with its lemma and its number of occurrences."""
+    # For a plain explode, Spark would tokenize each text once more to see if it has any token.
     counted = (
-        texts.select(F.explode(letter_tokens(text)).alias("token"))
+        texts.select(letter_tokens(text).alias("tokens"))
+        .select(F.explode_outer("tokens").alias("token"))
+        .dropna()
         .groupBy("token")
         .agg(F.count("*").alias("occurrences"))
     )

@@ -43,6 +43,7 @@ def number_rows(
     earlier = sum_before(F.col("count"), Window.partitionBy(*groups).orderBy("bucket"))
     offsets = rows.groupBy(*keys).count().select(*keys, earlier.alias("_offset"))
     within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    # The window has already shuffled the rows by these keys, so only the offsets move.
     return (
         rows.withColumn(output, within)
         .join(offsets.hint("shuffle_hash"), keys)

@@ -139,6 +139,7 @@ def _rows_at_cuts(placed: DataFrame, sizes: PartSizes) -> list[Row]:
     if not wanted:
         return []
 
+    # Only the few buckets that hold a cut are sorted, and only the wanted ranks are fetched.
     _, buckets, ranks = zip(*wanted)
     rank = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("place")) - 1
     candidates = placed.where(F.col("bucket").isin(*buckets)).withColumn("rank", rank)

@@ -19,6 +19,10 @@ Measure = Callable[[pa.RecordBatch, Any], np.ndarray]
 
 _PARTIAL_SUMS = "row long, part long, sums binary"
 
+# Blocks of this size, sent one by one, reach Python twice as fast as Spark's 64 MB batches.
+_BLOCK_BYTES = 2 * 1024 * 1024
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class TrainingSet:
     """Caches examples as packed Arrow batches, and sums a measure over them on request.
@@ -31,6 +35,7 @@ class TrainingSet:
         self._spark = examples.sparkSession
         self._blocks = examples.mapInArrow(_pack, "block binary")
         self._fan_in = fan_in
+        self._is_filled = False
 
     def __enter__(self) -> TrainingSet:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -60,7 +65,7 @@ class TrainingSet:
             partial = merged.groupBy("row", "part").applyInArrow(_add_group, _PARTIAL_SUMS)
             parts = math.ceil(parts / self._fan_in)
         try:
-            table = partial.toArrow()
+            table = self._fetch(partial)
         finally:
             shared.destroy()
 
@@ -69,13 +74,31 @@ class TrainingSet:
             totals[row] = totals.get(row, 0.0) + np.frombuffer(sums.as_buffer())
         return np.array([totals[row] for row in sorted(totals)])
 
+    def _fetch(self, partial: DataFrame) -> pa.Table:
+        # A local property holds for this pass alone, and gives way to the session's own setting.
+        context = self._spark.sparkContext
+        if self._is_filled:
+            context.setLocalProperty(_BATCH_SIZE_SETTING, str(_BLOCK_BYTES // 2))
+        try:
+            table = partial.toArrow()
+        finally:
+            context.setLocalProperty(_BATCH_SIZE_SETTING, None)
+        self._is_filled = True
+        return table
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        block = pa.BufferOutputStream()
-        with pa.ipc.new_stream(block, batch.schema) as writer:
-            writer.write_batch(batch)
-        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+        rows = math.ceil(len(batch) / math.ceil(batch.nbytes / _BLOCK_BYTES))
+        blocks = [_serialize(batch.slice(start, rows)) for start in range(0, len(batch), rows)]
+        yield pa.record_batch({"block": blocks})
+
+
+def _serialize(batch: pa.RecordBatch) -> bytes:
+    block = pa.BufferOutputStream()
+    with pa.ipc.new_stream(block, batch.schema) as writer:
+        writer.write_batch(batch)
+    return block.getvalue().to_pybytes()
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -117,7 +117,10 @@ def most_frequent(totals: DataFrame, max_terms: int) -> DataFrame:
 
 
 def choose_vocabulary(totals: DataFrame, settings: TermSettings = BIGRAMS) -> DataFrame:
-    """Turn term totals into a vocabulary: term, term_id, df, cf and smoothed idf."""
+    """Turn term totals into a vocabulary: term, term_id, df, cf and smoothed idf.
+
+    The terms are numbered after the cap, so that window never sees more than ``max_terms`` rows.
+    """
     common = totals.where(F.col("df") >= settings.min_documents)
     return most_frequent(common, settings.max_terms).select(
         "term",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,8 +14,6 @@ _SETTINGS = {
     # A run has hundreds of small stages; keep their compiled code, and build their plans quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Counting terms takes about twenty times a batch's size in Python worker memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -28,4 +27,5 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config("spark.python.unix.domain.socket.enabled", os.name == "posix")
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from newsgauge.operators.lexicon import WordLists
 from newsgauge.sources.tables import SCHEMAS
 
-# Words on Spark's English stop list that stay in the text, because they mark hedged claims.
+# Two changes make Spark's English stop list act like NLTK's: these modal verbs stay in the text,
+# and what the apostrophe leaves of negations such as "wouldn't" is dropped.
 KEPT_MODALS = ("cannot", "could", "ought", "would")
-
-# What is left of negated verbs such as "wouldn't" once the apostrophe has split them.
 NEGATION_STEMS = (
     "ain aren couldn didn doesn hadn hasn haven isn mightn mustn needn shan shouldn wasn weren won "
     "wouldn"

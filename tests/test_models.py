@@ -129,6 +129,16 @@ def test_partial_sums_add_up_through_a_deep_tree(spark, configure):
         assert numbers.total(measure, 2).tolist() == [[2000, 0], [40, 999_000]]
 
 
+def test_large_batches_are_cut_into_blocks_without_loss(spark):
+    def measure(batch, _):
+        return np.array([[1.0, len(batch), np.sum(batch["id"].to_numpy())]])
+
+    rows = spark.range(5001, numPartitions=1).withColumn("filler", F.repeat(F.lit("x"), 1000))
+    with TrainingSet(rows) as padded:
+        for _ in range(2):
+            assert padded.total(measure, None).tolist() == [[3, 5001, sum(range(5001))]]
+
+
 def test_training_continues_from_stored_progress(spark, frame, features, tmp_path):
     progress = Table(spark, str(tmp_path))
     paused = fit_resumably(progress, features, LinearSvm(), save_every=2, max_passes=3)

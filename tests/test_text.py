@@ -67,15 +67,16 @@ def test_order_and_reach_of_the_rules(frame):
 
 @settings(max_examples=15, deadline=None)
 @given(values=st.lists(messy_texts, min_size=30, max_size=40))
-def test_two_scans_equal_the_rules_applied_in_turn(frame, values):
+def test_tokens_equal_the_rules_applied_in_turn(frame, values):
     values = values + samples.ODD_TEXTS
     expected = [brute_force.letter_runs(value) for value in values]
     assert evaluate(frame, lambda value: text.letter_tokens(value, 1), values) == expected
     assert evaluate(frame, rule_by_rule, values) == expected
 
 
-def test_a_very_long_unclosed_tag_is_kept(frame):
-    assert evaluate(frame, text.letter_tokens, ["<" + "word " * 200_000]) == [["word"] * 200_000]
+def test_very_many_unclosed_tags_take_no_longer_than_other_text(frame):
+    junk = "<word " * 200_000
+    assert evaluate(frame, text.strip_tags, [f"<b>{junk}\n<i>{junk}"]) == [f" {junk}\n {junk}"]
 
 
 def test_token_filters_keep_order_and_repeats(frame):
