@@ -35,7 +35,7 @@ ODD_TEXTS = [
     'He said "no",\r\nand\rleft \\" \\',
     '<a href="http://x.example">link</a> <b\n>bold<i\r> www. www.x httpd xhttp',
     "İstanbul Kelvin café café ﬁnal \U0001f525 слово",
-    "http://x\xa0one http://x\x1ftwo http://x​three",
+    "http://x\xa0one http://x\x1ftwo http://x\u200bthree",
     "palpemae rilkkromae palpemae",
     "long" * 3000,
     "again and again " * 4000,
@@ -47,11 +47,14 @@ ODD_TEXTS = [
 
 ODD_FILES = [
     ("Fake.csv", ""),
-    ("True.csv", "﻿\r\n\n"),
+    ("True.csv", "\ufeff\r\n\n"),
     ("True.csv", "title,text"),
     ("fake.csv", "title,text\nwrong,name\nway,too,long\n"),
     ("Fake.csv", "title,Text\nwrong,case\nshort\n"),
-    ("Fake.csv", '﻿"text",x,title\r\n\r\n"a ""b"",\r\n\r\nc",1,\\\r\n""\r\n \r\n,,,\r\n"NA",,z'),
+    (
+        "Fake.csv",
+        '\ufeff"text",x,title\r\n\r\n"a ""b"",\r\n\r\nc",1,\\\r\n""\r\n \r\n,,,\r\n"NA",,z',
+    ),
     ("True.csv", 'title,text\nlone\rreturn,"' + 'very ""long"" cell\n' * 5000 + '"\n'),
 ]
 

@@ -17,7 +17,7 @@ from newsgauge.workflow.intake import REJECTED_FILES, REJECTED_RECORDS, validate
 from newsgauge.workflow.workspace import Workspace
 from tests import samples
 
-PIECES = ['"', ",", "\\", "\n", "\r", " ", "a", "#", "NA", "\x00", "﻿"]
+PIECES = ['"', ",", "\\", "\n", "\r", " ", "a", "#", "NA", "\x00", "\ufeff"]
 cells = st.lists(st.sampled_from(PIECES), max_size=4).map("".join)
 headers = st.sampled_from([["title", "text"], ["site", "text", "subject", "title", "published"]])
 files = st.tuples(
@@ -62,6 +62,13 @@ def test_absent_sources_and_columns_are_errors(spark, tmp_path):
         read_csv_articles(spark, str(tmp_path / "other.csv"))
 
 
+@pytest.mark.parametrize("record", ["short", "way,too,long"])
+def test_a_record_that_does_not_fit_stops_the_load(spark, tmp_path, record):
+    (tmp_path / "articles.csv").write_text(f"title,text\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_csv_articles(spark, str(tmp_path)).collect()
+
+
 @settings(max_examples=10, deadline=None)
 @given(delivered=st.lists(files, min_size=10, max_size=15))
 def test_deliveries_give_back_what_was_written(frame, delivered):

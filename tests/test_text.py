@@ -12,7 +12,7 @@ from tests import brute_force, samples
 
 PIECES = [
     *("http", "HTTP", "www.", "www", "h", "w", "<", ">", "<b>", "&amp;", "word", "ab", "7", "'"),
-    *(" ", "\n", "\r", "\t", "\xa0", "\x1f", "\x85", " ", "​", "é", "İ", "K", "🔥"),
+    *(" ", "\n", "\r", "\t", "\xa0", "\x1f", "\x85", " ", "\u200b", "é", "İ", "K", "🔥"),
 ]
 messy_texts = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 
