@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -28,22 +30,43 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="newsgauge-"))
-        shared = context.getCheckpointDir()
+        shared = Path(tempfile.gettempdir()).as_uri()
     return files.temporary_folder(spark, shared, f"newsgauge-{name}")
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once into shared scratch space and continue from there.
 
-    The copy outlives any executor, and later passes read only the columns they need.
+    The copy outlives any executor, and later passes read only the columns they need. It stays
+    until the application ends; use ``Scratch`` for a table that the job's result does not read.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, name)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, name))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Scratch(AbstractContextManager):
+    """The intermediate tables of one job. They are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``, for a table that is read only inside the block."""
+        folder = scratch_folder(self._spark, name)
+        self._folders.append(folder)
+        return _write_and_read(rows, folder)
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            system, location = files.locate(self._spark, self._folders.pop())
+            system.delete(location, True)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
