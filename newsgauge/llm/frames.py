@@ -47,11 +47,9 @@ def salts_in_group(salt: Column) -> Column:
 
 def copy_per_salt(groups: DataFrame) -> DataFrame:
     """Replace the mask ``salts`` by one row for each ``salt`` in it."""
-    return (
-        groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.getbit("salts", "salt") == 1)
-        .drop("salts")
-    )
+    every = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    present = F.filter(every, lambda salt: F.getbit("salts", salt) == 1)
+    return groups.withColumn("salt", F.explode(present)).drop("salts")
 
 
 def with_group_values(
