@@ -33,6 +33,8 @@ class ChainCrf:
         cls, features: np.ndarray, states: np.ndarray, starts: np.ndarray, max_steps: int = 200
     ) -> ChainCrf:
         """Maximize the likelihood of the given states, under a standard normal prior."""
+        if not len(states):
+            return cls(np.zeros(features.shape[1]), np.zeros((2, 2)))
         follows = np.flatnonzero(~starts)
         pairs = np.bincount(2 * states[follows - 1] + states[follows], minlength=4)
         observed = np.concatenate([np.einsum("ij,i", features, states.astype(float)), pairs])
@@ -50,7 +52,7 @@ class ChainCrf:
             expected = np.append(np.einsum("ij,i", features, found.states), found.transitions)
             value = found.log_partition - point @ observed + point @ point / 2
             search.advance(value, expected - observed + point, inverse.dot)
-            if search.converged:
+            if search.converged or search.stalled:
                 break
         return model(search.point)
 

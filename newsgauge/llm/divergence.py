@@ -43,12 +43,13 @@ class LanguageProfile:
 class DivergenceLimits:
     """The largest distances that pass, and the lengths below which a test is skipped.
 
-    A short text strays from its language by chance alone, so each limit is widened by the distance
-    that a random sample of the text's length would have.
+    A short text strays from its language by chance alone, so only the distance beyond that of a
+    random sample of its length counts. Each limit holds when the other distance is zero; a text
+    that is odd in both ways must stay within the ellipse between them.
     """
 
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.27
+    max_word_distance: float = 0.32
     min_chars: int = 50
     min_words: int = 25
 
@@ -189,8 +190,8 @@ def _judge(
     words, classes = Words(texts), class_counts(texts)
     forms, n_chars = _word_forms(words), classes.sum(axis=1)
 
-    nearest = np.full(len(texts), None, object)
-    by_chars, by_words, word_bins = np.full((3, len(texts)), np.inf)
+    nearest, word_bins = np.full(len(texts), None, object), np.ones(len(texts))
+    by_chars, by_words = np.full((2, len(texts)), np.inf)
     for profile in profiles:
         expected = np.array([profile.classes.get(name, 0) for name in CHARACTER_CLASSES])
         char_distance = jensen_shannon_distance(classes, expected)
@@ -201,16 +202,16 @@ def _judge(
 
     skip_chars = (n_chars < max(limits.min_chars, 1)) | (not profiles)
     skip_words = (words.counts < max(limits.min_words, 1)) | (not profiles)
-    char_limit = np.hypot(limits.max_char_distance, _by_chance(len(CHARACTER_CLASSES), n_chars))
-    word_limit = np.hypot(limits.max_word_distance, _by_chance(word_bins, words.counts))
-    passed = (skip_chars | (by_chars <= char_limit)) & (skip_words | (by_words <= word_limit))
+    odd_chars = np.where(skip_chars, 0, _beyond_chance(by_chars, len(CHARACTER_CLASSES), n_chars))
+    odd_words = np.where(skip_words, 0, _beyond_chance(by_words, word_bins, words.counts))
+    oddness = np.hypot(odd_chars / limits.max_char_distance, odd_words / limits.max_word_distance)
 
     fields = base_statistics(texts, words)
     fields |= {
         "reference_lang": pa.array(nearest, pa.string(), mask=skip_chars & skip_words),
         "char_distance": pa.array(by_chars, mask=skip_chars),
         "word_distance": pa.array(by_words, mask=skip_words),
-        "kept": passed & ~fields["base_failed"],
+        "kept": (oddness <= 1) & ~fields["base_failed"],
     }
     return pa.record_batch(fields).to_struct_array()
 
@@ -226,6 +227,7 @@ def _word_distance(words: Words, forms: pa.Array, profile: LanguageProfile) -> n
     return jensen_shannon_distance(found.reshape(-1, len(expected)), expected)
 
 
-def _by_chance(bins: np.ndarray | int, draws: np.ndarray) -> np.ndarray:
-    """The typical distance between a histogram and a sample of it, by the chi-squared law."""
-    return np.sqrt((bins - 1) / (8 * np.log(2) * np.maximum(draws, 1)))
+def _beyond_chance(distance: np.ndarray, bins: np.ndarray | int, draws: np.ndarray) -> np.ndarray:
+    """Take off what a sample of a histogram typically differs from it, by the chi-squared law."""
+    by_chance = (bins - 1) / (8 * np.log(2) * np.maximum(draws, 1))
+    return np.sqrt(np.maximum(distance**2 - by_chance, 0))
