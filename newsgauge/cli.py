@@ -50,7 +50,10 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if missing := _missing_choice(options):
+        parser.error(missing)
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
@@ -61,16 +64,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+def _missing_choice(options: argparse.Namespace) -> str | None:
+    """What a command must be told because any default would silently cost results."""
+    if options.command is _run and "preprocess_corpus" in (options.step or STEPS):
+        if not _names_word_lists(options):
+            return "cleaning needs --wordnet or --word-lists, or --no-lemmas to go without"
+    if options.command is _job and _saves(options.name) and not options.workspace:
+        return f"{options.name} saves tables or models, so it needs --workspace"
+    return None
+
+
+def _names_word_lists(options: argparse.Namespace) -> bool:
+    return bool(options.word_lists or options.wordnet or options.no_lemmas)
+
+
+def _saves(job: str) -> bool:
+    return "output_dir" in inspect.signature(available_jobs()[job]).parameters
+
+
+def _cleaner(spark: SparkSession, options: argparse.Namespace) -> Cleaner:
     if options.word_lists:
         word_lists = read_word_lists(spark, options.word_lists)
     else:
         word_lists = english_word_lists(spark, options.wordnet)
+    return Cleaner(word_lists.without_lemmas() if options.no_lemmas else word_lists)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     workflow = Workflow(
         Workspace(spark, options.workspace),
         CsvSource(options.fake),
         CsvSource(options.real),
-        Cleaner(word_lists),
+        _cleaner(spark, options) if _names_word_lists(options) else None,
         TermSettings(options.max_words, options.min_documents, options.max_terms),
         options.seed,
     )
@@ -96,8 +121,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = available_jobs()[options.name]
-    saves = "output_dir" in inspect.signature(job).parameters
-    _deliver(job(spark, options.data, *([options.workspace] if saves else [])), options.output)
+    saved_to = [options.workspace] if _saves(options.name) else []
+    _deliver(job(spark, options.data, *saved_to), options.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -124,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     language = run.add_mutually_exclusive_group()
     language.add_argument("--word-lists", help="folder with the three word list tables")
     language.add_argument("--wordnet", help="WordNet database folder, for English lemmas")
+    run.add_argument("--no-lemmas", action="store_true", help="only drop stop words")
     run.add_argument("--step", action="append", choices=STEPS, help="run only these steps")
     run.add_argument("--resume", action="store_true", help="reuse the steps that have finished")
     run.add_argument("--max-words", type=int, default=BIGRAMS.max_words, help="words per term")
@@ -152,6 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     job.set_defaults(command=_job)
     job.add_argument("name", choices=sorted(available_jobs()), metavar="name", help="%(choices)s")
     job.add_argument("--data", required=True, help="folder of input tables")
-    job.add_argument("--workspace", help="where a job keeps the tables and models that it saves")
+    job.add_argument("--workspace", help="required by the jobs that save tables or models")
     job.add_argument("--output", help=output_help)
     return parser

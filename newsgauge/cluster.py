@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextvars
+import math
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -22,8 +24,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 2_000_000
 
 _SPLIT_BYTES = 128 * 1024 * 1024
+_SPLITS_PER_LARGER_TASK = 8
+_MAX_TASKS = 2**31 - 1
 _SALTS = 4096
 
+# The folders that the innermost ``releasing_tables`` block has to remove.
+_HELD_FOLDERS: contextvars.ContextVar[list[tuple[SparkSession, str]]] = contextvars.ContextVar(
+    "held_folders"
+)
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder that all executors can reach and that lasts as long as the application."""
@@ -36,13 +45,39 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return files.temporary_folder(spark, shared, f"newsgauge-{name}")
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """A scratch folder that an enclosing ``releasing_tables`` block removes when it ends."""
+    folder = scratch_folder(spark, name)
+    _HELD_FOLDERS.get([]).append((spark, folder))
+    return folder
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once into shared scratch space and continue from there.
 
     The copy outlives any executor, and later passes read only the columns they need. It stays
-    until the application ends; use ``Scratch`` for a table that the job's result does not read.
+    until the enclosing ``releasing_tables`` block ends, or else the application.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, name))
+    return _write_and_read(rows, table_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove all that a block or decorated function materializes. Its result must not read that."""
+    folders: list[tuple[SparkSession, str]] = []
+    token = _HELD_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _HELD_FOLDERS.reset(token)
+        for spark, folder in folders:
+            _remove_scratch_folder(spark, folder)
+
+
+def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -65,8 +100,23 @@ class Scratch(AbstractContextManager):
 
     def __exit__(self, *_: object) -> None:
         while self._folders:
-            system, location = files.locate(self._spark, self._folders.pop())
-            system.delete(location, True)
+            _remove_scratch_folder(self._spark, self._folders.pop())
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the actions in a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -106,13 +156,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read rows in about one task per core, without a shuffle.
+def in_larger_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read up to eight splits of the input instead of one, without a shuffle.
 
-    Use it before an aggregate whose partial results are large, such as a sketch. What is then
-    shuffled and merged depends on the size of the cluster and not on that of the data.
+    Use it before an aggregate whose partial results are large, such as a sketch. A task's share is
+    bounded whatever the size of the data, and no core is left without work.
     """
-    return rows.coalesce(parallelism(rows.sparkSession))
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = math.ceil(scanned / (_SPLITS_PER_LARGER_TASK * split_bytes))
+    return rows.coalesce(min(max(tasks, parallelism(spark)), _MAX_TASKS))
 
 
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -135,8 +190,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, by: Column, how: st
     return salted.join(shares, [key, "_salt"], how).drop("_salt")
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

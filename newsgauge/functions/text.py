@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import sys
 import unicodedata
-from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -76,11 +75,6 @@ def drop_short_tokens(tokens: Column, min_letters: int = MIN_TOKEN_LETTERS) -> C
     return F.filter(tokens, lambda token: F.length(token) >= min_letters)
 
 
-def drop_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:
-    """Remove the words of a short list, keeping the order and repeats of the others."""
-    return F.filter(tokens, lambda token: ~token.isin(sorted(stop_words)))
-
-
 def letter_tokens(text: Column, min_letters: int = MIN_TOKEN_LETTERS) -> Column:
     """The runs of a-z that are left of a raw text once it is lower-cased and free of markup.
 

@@ -25,8 +25,9 @@ _LEMMATIZED = "struct<text: string, kept: int, changed: int>"
 class Cleaner:
     """Cleans text columns with one set of word lists.
 
-    Word lists of ordinary size are broadcast, which makes cleaning a step without a shuffle that
-    also runs on streams. Lists beyond ``max_broadcast_rows`` are joined instead, in batch jobs.
+    Word lists of ordinary size are broadcast, which makes cleaning a step without a shuffle. Lists
+    beyond ``max_broadcast_rows`` are joined instead, with the same result. Streams are cleaned
+    batch by batch, as the jobs in ``newsgauge.streaming`` do, and so can use lists of any size.
     """
 
     def __init__(self, word_lists: WordLists, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
@@ -81,8 +82,6 @@ def _look_up(token_lists: pa.ListArray, table: pa.Table) -> pa.StructArray:
 
 
 def _lemmatize_by_join(rows: DataFrame, tokens: Column, table: DataFrame) -> DataFrame:
-    if rows.isStreaming:
-        raise ValueError("the word lists are too large to broadcast; clean in foreachBatch")
     # The row numbers are stored first, so that both sides of the last join see the same ones.
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
     occurrences = numbered.select("_row", F.posexplode_outer(tokens).alias("position", "token"))

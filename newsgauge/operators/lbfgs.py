@@ -14,33 +14,75 @@ _MEMORY = 25
 _SUFFICIENT_DECREASE = 1e-4
 # A point has settled once the next step would move a typical coordinate by less than this.
 _SETTLED_STEP = 2e-4
+# Relative differences below this may be rounding noise.
+_ROUNDING = 1e-14
 
 # Multiplies a vector by an estimate of the inverse Hessian.
 Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
 class Lbfgs:
-    """Minimizes a positive convex function that includes half the squared length of its argument.
+    """Minimizes a positive convex function, and proves how close to the minimum it has come.
 
-    Evaluate the function at ``trial`` and call ``advance`` until ``converged``. ``point`` and
-    ``value`` hold the best result so far.
+    Evaluate the function at ``trial`` and call ``advance`` until ``converged`` or ``stalled``.
+    ``point`` and ``value`` hold the best result so far.
     """
 
     def __init__(self, start: np.ndarray, tolerance: float):
         self.point = self.trial = start
         self.value = np.inf
-        self.converged = False
         self._tolerance = tolerance
+        self._lower_bound = 0.0
+        self._is_settled = False
+        self._idle_steps = 0
         self._gradient: np.ndarray | None = None
         self._moves: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_MEMORY)
-        self._recent = deque([np.inf], maxlen=_MEMORY + 1)
 
-    def advance(self, value: float, gradient: np.ndarray, precondition: Preconditioner) -> None:
-        """Take in the value and gradient at ``trial``, and choose the next trial point."""
+    @property
+    def excess(self) -> float:
+        """A proven bound on how far ``value`` lies above the minimum, as a share of the minimum."""
+        if self._lower_bound <= 0:
+            return np.inf
+        return max(self.value / self._lower_bound - 1, _ROUNDING)
+
+    @property
+    def is_proven(self) -> bool:
+        """Whether ``value`` is known to lie within the tolerance of the minimum."""
+        return bool(self.excess <= self._tolerance)
+
+    @property
+    def stalled(self) -> bool:
+        """Whether rounding keeps both the value and its lower bound from improving any further."""
+        return self._idle_steps >= _MEMORY
+
+    @property
+    def converged(self) -> bool:
+        """Whether the value is proven, and the point has come to rest as well."""
+        return self.is_proven and (self._is_settled or self.stalled)
+
+    def advance(
+        self,
+        value: float,
+        gradient: np.ndarray,
+        precondition: Preconditioner,
+        gap: float | None = None,
+    ) -> None:
+        """Take in the value and gradient at ``trial``, and choose the next trial point.
+
+        The minimum must lie no more than ``gap`` below the value. The default, half the squared
+        gradient, is right for a function that includes half the squared length of its argument.
+        """
+        lower_bound = value - (_dot(gradient, gradient) / 2 if gap is None else gap)
+        gain = max(self.value - value, lower_bound - self._lower_bound)
+        self._idle_steps = 0 if gain > _ROUNDING * value else self._idle_steps + 1
+        self._lower_bound = max(self._lower_bound, lower_bound)
+
         if self._gradient is not None:
             move, change = self.trial - self.point, gradient - self._gradient
             promised = _dot(self._gradient, move)
-            if value > self.value + _SUFFICIENT_DECREASE * promised:
+            # Sums over many rows can round a small decrease away; a falling slope still proves it.
+            overshot = _dot(gradient, move) > 0
+            if overshot and value > self.value + _SUFFICIENT_DECREASE * promised:
                 parabola_minimum = promised / (2 * (self.value + promised - value))
                 self.trial = self.point + np.clip(parabola_minimum, 0.1, 0.5) * move
                 return
@@ -48,15 +90,9 @@ class Lbfgs:
                 self._moves.append((move, change, curvature))
 
         self.point, self.value, self._gradient = self.trial, value, gradient
-        self._recent.append(value)
         step = self._step(precondition)
         self.trial = self.point - step
-        # The penalty keeps the minimum within half the squared gradient of the value. On large
-        # data that bound is far too cautious, and the lack of progress ends the search first.
-        near_minimum = _dot(gradient, gradient) / 2 <= self._tolerance * value
-        settled = _dot(step, step) <= len(step) * _SETTLED_STEP**2
-        stalled = self._recent[0] - value <= self._tolerance * value / 10
-        self.converged = bool((near_minimum and settled) or stalled)
+        self._is_settled = _dot(step, step) <= len(step) * _SETTLED_STEP**2
 
     def _step(self, precondition: Preconditioner) -> np.ndarray:
         if not self._moves:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,19 @@ class WordLists(NamedTuple):
     noun_lemmas: DataFrame
     lemma_exceptions: DataFrame
 
+    def without_lemmas(self) -> WordLists:
+        """The same stop words, with lemmatizing switched off."""
+        return WordLists(self.stop_words, self.noun_lemmas.limit(0), self.lemma_exceptions.limit(0))
+
+    def digest(self) -> str:
+        """A fingerprint of the entries, whatever their order and however often they repeat."""
+        entries = (
+            rows.select(F.xxhash64(F.lit(name), *rows.columns).alias("entry"))
+            for name, rows in self._asdict().items()
+        )
+        distinct = functools.reduce(DataFrame.union, entries).distinct()
+        return "{}:{}".format(*distinct.agg(F.count("*"), F.bit_xor("entry")).first())
+
 
 def _regular_forms(lemma: Column) -> Column:
     def inflected(ending: str, base: str) -> Column:

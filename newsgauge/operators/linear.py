@@ -7,7 +7,6 @@ about as often as a single fit does.
 
 from __future__ import annotations
 
-import logging
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,9 +23,7 @@ from newsgauge.operators.lbfgs import Lbfgs, Preconditioner
 from newsgauge.operators.scoring import MAX_BROADCAST_COEFFICIENTS, LinearModel
 from newsgauge.operators.training_set import Measure, TrainingSet
 
-logger = logging.getLogger(__name__)
-
-# How far above its minimum, relatively, the objective of a finished fit may lie.
+# How far above its minimum, relatively, the objective of a finished fit is proven to lie at most.
 TOLERANCE = 1e-5
 
 # The share of the Hessian's diagonal used for scaling. Terms are correlated, and the full
@@ -40,6 +37,10 @@ _WEIGHTS_PER_GRADIENT_ENTRY = 20
 LossTerms = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class NotConverged(RuntimeError):
+    """A fit stalled or used up its iterations before it was proven to be near its minimum."""
+
+
 @dataclass(frozen=True)
 class LogisticRegression:
     """Minimizes |coef|^2 / 2 + cost * sum of ln(1 + exp(-z * margin)), with z = -1 or 1."""
@@ -56,6 +57,18 @@ class LogisticRegression:
         slopes = np.expm1(-losses)
         return losses, slopes, -slopes * (1 + slopes)
 
+    def duality_gap(self, gradient: np.ndarray, loss: float, pull: float) -> float:
+        """How far above its minimum the objective can be, given the summed losses and slopes.
+
+        The slopes are a feasible dual point once those of the heavier label are scaled down to
+        balance the free intercept. That moves the dual's coefficients by at most the intercept's
+        gradient, and by convexity costs at most the scaled-off share of the loss.
+        """
+        imbalance = abs(gradient[-1])
+        scaled_off = 2 * imbalance / (self.cost * pull + imbalance) if imbalance else 0.0
+        distance = np.sqrt((gradient[:-1] ** 2).sum()) + imbalance
+        return distance**2 / 2 + scaled_off * self.cost * loss
+
 
 @dataclass(frozen=True)
 class LinearSvm:
@@ -72,6 +85,10 @@ class LinearSvm:
         shortfall = np.maximum(0, 1 - signed_margins)
         return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
 
+    def duality_gap(self, gradient: np.ndarray, loss: float, pull: float) -> float:
+        """How far above its minimum the objective can be. Every parameter is penalized here."""
+        return (gradient**2).sum() / 2
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -83,16 +100,21 @@ class Fit:
 
 
 def fit_linear(examples: DataFrame, width: int, fits: Sequence[Fit]) -> list[LinearModel]:
-    """Train each fit to the end on the columns ``label``, ``features`` and, if used, ``fold``."""
+    """Train each fit on the columns ``label``, ``features`` and, if used, ``fold``.
+
+    Rows of features must be of length 1 at most, as TF-IDF rows are. Every returned model is proven
+    to lie within its tolerance of the minimum; otherwise NotConverged is raised.
+    """
     return deque(training_passes(examples, width, fits), maxlen=1).pop()
 
 
 def training_passes(
     examples: DataFrame, width: int, fits: Sequence[Fit]
 ) -> Iterator[list[LinearModel]]:
-    """Yield the best models so far after every pass, until all fits are finished.
+    """Yield the best models so far after every pass, until all fits have converged.
 
-    Their details hold ``cost``, ``objective``, ``iterations`` and ``converged`` (0 or 1).
+    Their details hold ``cost``, ``objective``, ``iterations``, the proven relative ``excess`` over
+    the minimum, and ``converged`` (0 or 1). A fit that cannot get there raises NotConverged.
     """
     if len(fits) * width > MAX_BROADCAST_COEFFICIENTS:
         raise ValueError("too many coefficients to broadcast; train fewer models at a time")
@@ -108,8 +130,8 @@ def training_passes(
             totals = training_set.total(measure, [search.trial for search in unfinished], tasks)
             for search, sums in zip(unfinished, totals):
                 search.advance(sums)
-            unfinished = [search for search in unfinished if not search.finished]
             yield [search.model() for search in searches]
+            unfinished = [search for search in unfinished if search.needs_another_pass()]
 
 
 def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -117,6 +139,9 @@ def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarra
 
     def power_sums(examples: pa.RecordBatch, _: None) -> np.ndarray:
         rows = FeatureRows(examples["features"])
+        documents = np.repeat(np.arange(len(examples)), rows.sizes)
+        if (np.bincount(documents, rows.weights**2) > 1 + 1e-9).any():
+            raise ValueError("rows of features must be scaled to length 1 at most")
         sums = (np.bincount(rows.term_ids, rows.weights**power, width) for power in range(3))
         return np.array([np.append(per_term, len(examples)) for per_term in sums], dtype=float)
 
@@ -128,7 +153,7 @@ def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarra
 
 
 def _loss_sums(fits: Sequence[Fit]) -> Measure:
-    """Per fit: the examples of each label, the summed loss and curvature, then the gradient."""
+    """Per fit: the examples of each label, the summed loss, pull and curvature, the gradient."""
     problems = [(fit.trainer.loss, fit.held_out_fold) for fit in fits]
 
     def measure(examples: pa.RecordBatch, points: Sequence[np.ndarray]) -> np.ndarray:
@@ -144,7 +169,8 @@ def _loss_sums(fits: Sequence[Fit]) -> Measure:
             pull = signs * slopes * used
             counts = np.bincount(labels[used], minlength=2)
             gradient = rows.sum_per_term(pull, len(point) - 1), pull.sum()
-            sums.append(np.hstack([counts, losses[used].sum(), curvatures[used].sum(), *gradient]))
+            totals = (terms[used].sum() for terms in (losses, -slopes, curvatures))
+            sums.append(np.hstack([counts, *totals, *gradient]))
         return np.array(sums)
 
     return measure
@@ -164,25 +190,30 @@ class _Search:
     def trial(self) -> np.ndarray:
         return self._lbfgs.trial
 
-    @property
-    def finished(self) -> bool:
-        return self._lbfgs.converged or self._iterations >= self.fit.trainer.max_iterations
+    def needs_another_pass(self) -> bool:
+        lbfgs, trainer = self._lbfgs, self.fit.trainer
+        if not lbfgs.stalled and self._iterations < trainer.max_iterations:
+            return not lbfgs.converged
+        if not lbfgs.is_proven:
+            ending = "stalled" if lbfgs.stalled else "reached its iteration limit"
+            raise NotConverged(f"{trainer} {ending} with a proven excess of {lbfgs.excess:.2g}")
+        return False
 
     def advance(self, sums: np.ndarray) -> None:
         trainer = self.fit.trainer
-        (fake, real, loss, curvature), loss_gradient = sums[:4], sums[4:]
+        (fake, real, loss, pull, curvature), loss_gradient = sums[:5], sums[5:]
         if not (fake and real):
             raise ValueError("training needs examples of both labels")
         penalized = self.trial.copy()
         penalized[-1] *= trainer.penalizes_intercept
+        gradient = penalized + trainer.cost * loss_gradient
         self._lbfgs.advance(
             (penalized**2).sum() / 2 + trainer.cost * loss,
-            penalized + trainer.cost * loss_gradient,
+            gradient,
             self._preconditioner(_DIAGONAL_SHARE * trainer.cost * curvature),
+            trainer.duality_gap(gradient, loss, pull),
         )
         self._iterations += 1
-        if self.finished and not self._lbfgs.converged:
-            logger.warning("%s reached its iteration limit before converging", trainer)
 
     def _preconditioner(self, curvature: float) -> Preconditioner:
         """Search as if the features were centred and scaled, without changing the objective.
@@ -202,7 +233,8 @@ class _Search:
             "cost": self.fit.trainer.cost,
             "objective": self._lbfgs.value,
             "iterations": self._iterations,
-            "converged": self._lbfgs.converged,
+            "excess": self._lbfgs.excess,
+            "converged": self._lbfgs.is_proven,
         }
         point = self._lbfgs.point
         return LinearModel(

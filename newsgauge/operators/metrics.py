@@ -5,6 +5,9 @@ Each metric starts with one partial aggregation, so a model that holds most rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +60,21 @@ def outcome_metrics(scores: DataFrame, *groups: str) -> DataFrame:
             for outcome, (actual, said) in OUTCOMES.items()
         ),
     )
+    return _with_rates(counted)
+
+
+def model_outcomes(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """``outcome_metrics`` for exactly the named models, computed now; zeros for one without rows."""
+    names = ["rows", *OUTCOMES]
+    counted = outcome_metrics(scores.where(F.col("model").isin(*models)), "model")
+    counted = counted.withColumn("rows", F.col("scored") + F.col("skipped"))
+    found = {row.model: row[1:] for row in counted.select("model", *names).collect()}
+    rows = [(model, *found.get(model, [0] * len(names))) for model in models]
+    table = pa.table(list(zip(*rows)), names=["model", *names])
+    return _with_rates(scores.sparkSession.createDataFrame(table))
+
+
+def _with_rates(counted: DataFrame) -> DataFrame:
     tn, fp, fn, tp = map(F.col, OUTCOMES)
     scored = tn + fp + fn + tp
     totals = {"scored": scored, "skipped": F.col("rows") - scored}
@@ -71,23 +89,33 @@ def binary_metrics(scores: DataFrame) -> DataFrame:
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
     """The four counts of actual against predicted label per model, empty cells included."""
+    return confusion_cells(outcome_metrics(scores.where(is_usable()), "model"))
+
+
+def confusion_cells(outcomes: DataFrame) -> DataFrame:
+    """``confusion_matrix`` from each model's ``outcome_metrics``."""
     cells = (
         F.struct(F.lit(actual), F.lit(said), F.col(outcome).alias("articles"))
         for outcome, (actual, said) in OUTCOMES.items()
     )
-    return outcome_metrics(scores.where(is_usable()), "model").select(
+    return outcomes.select(
         "model", F.inline(F.array(*cells)).alias("actual", "predicted", "articles")
     )
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
     """Per model: the rates and support of each class, the accuracy, and two kinds of average."""
+    return class_entries(outcome_metrics(scores.where(is_usable()), "model"))
+
+
+def class_entries(outcomes: DataFrame) -> DataFrame:
+    """``classification_report`` from each model's ``outcome_metrics``."""
     tn, fp, fn, tp = map(F.col, OUTCOMES)
     scored, fakes, reals = F.col("scored"), tn + fp, fn + tp
     fake, real = _class_rates(tn, fn, fp), _class_rates(tp, fp, fn)
     accuracy = dict.fromkeys(real, F.lit(None).cast("double")) | {"f1": F.col("accuracy")}
     macro = {rate: (fake[rate] + real[rate]) / 2 for rate in real}
-    weighted = {rate: (fake[rate] * fakes + real[rate] * reals) / scored for rate in real}
+    weighted = {rate: _ratio(fake[rate] * fakes + real[rate] * reals, scored) for rate in real}
 
     def entry(name: str, rates: dict[str, Column], support: Column) -> Column:
         named = (value.alias(rate) for rate, value in rates.items())
@@ -100,7 +128,7 @@ def classification_report(scores: DataFrame) -> DataFrame:
         entry("macro avg", macro, scored),
         entry("weighted avg", weighted, scored),
     )
-    return outcome_metrics(scores.where(is_usable()), "model").select("model", F.inline(entries))
+    return outcomes.select("model", F.inline(entries))
 
 
 def fold_metrics(scores: DataFrame) -> DataFrame:

@@ -1,23 +1,29 @@
-"""Naive Bayes for any number of classes."""
+"""Naive Bayes for any number of classes.
+
+Every term that a class never saw has the same smoothed probability there. A class is therefore
+held as that floor plus the lift of each term that it did see, and a rare class costs almost nothing.
+"""
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import MAX_BROADCAST_ROWS, collect_bounded, materialize
-from newsgauge.operators.naive_bayes import DOCUMENTS, NaiveBayes, class_sums, collect_sums
-from newsgauge.operators.scoring import MAX_BROADCAST_COEFFICIENTS, LinearModel, margins
+from newsgauge.cluster import collect_bounded, materialize
+from newsgauge.functions.arrays import FeatureRows
+from newsgauge.operators.naive_bayes import DOCUMENTS, NaiveBayes, class_sums
 
 # Scores this close to the highest count as tied with it.
 TIE_TOLERANCE = 1e-9
 
-_MAX_CLASSES_PER_PASS = 256
+_SUMS_PER_PASS = 2_000_000
+_CONTENDERS = "leaders array<struct<class: string, score: double>>, masses array<double>"
 
 
 def predict_classes(
@@ -25,78 +31,91 @@ def predict_classes(
     width: int,
     key: Sequence[str],
     trainer: NaiveBayes = NaiveBayes(),
-    classes_per_pass: int = _MAX_CLASSES_PER_PASS,
+    sums_per_pass: int = _SUMS_PER_PASS,
 ) -> DataFrame:
     """Learn the string column ``class`` where it is not null, and predict it for every example.
 
     Returns the key, ``predicted_class`` and its ``probability``; both are null if no example has
-    a class. Ties go to the first class in code point order. The data decides how many classes
-    there are, so their models are broadcast a bounded group at a time.
+    a class. Ties go to the first class in code point order. The classes are dealt into groups of
+    about ``sums_per_pass`` pairs of class and term, and the stored features are read once per group.
     """
-    per_pass = min(classes_per_pass, MAX_BROADCAST_COEFFICIENTS // (width + 1))
+    examples = materialize(examples.select(*key, "class", "features"), "features")
     sums = materialize(class_sums(examples.dropna(subset=["class"]), "class"), "class-sums")
-    documents = sums.where(F.col("term_id") == DOCUMENTS)
-    classes = collect_bounded(documents, MAX_BROADCAST_ROWS, "classes").sort_by("class")
-    if not classes.num_rows:
+    documents = F.when(F.col("term_id") == DOCUMENTS, F.col("total"))
+    size, trained = sums.agg(F.count("*"), F.sum(documents)).first()
+    if not size:
         return examples.select(
             *key,
             F.lit(None).cast("string").alias("predicted_class"),
             F.lit(None).cast("double").alias("probability"),
         )
 
-    groups = _model_groups(sums, classes, width, trainer, per_pass)
-    passes = (_contenders(examples, key, models) for models in groups)
-    if classes.num_rows <= per_pass:
-        merged = next(passes)
+    group_of_class = F.pmod(F.xxhash64("class"), F.lit(math.ceil(size / sums_per_pass)))
+
+    def contenders(group: int) -> DataFrame:
+        own = sums.where(group_of_class == group)
+        table = collect_bounded(own, 2 * sums_per_pass + 16 * (width + 1), "class sums")
+        classes = _sparse_classes(table, width, trained, trainer.smoothing)
+        shared = examples.sparkSession.sparkContext.broadcast(classes)
+
+        @F.arrow_udf(_CONTENDERS)
+        def leading_classes(features: pa.Array) -> pa.Array:
+            return _contenders(FeatureRows(features), shared.value)
+
+        return examples.select(*key, leading_classes("features").alias("of")).select(*key, "of.*")
+
+    if size <= sums_per_pass:
+        merged = contenders(0)
     else:
-        stored = [materialize(part, "contenders") for part in passes]
+        groups = sums.select(group_of_class).distinct().collect()
+        stored = [materialize(contenders(group), "contenders") for (group,) in groups]
         gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("leaders", "masses"))
         merged = functools.reduce(DataFrame.union, stored).groupBy(*key).agg(*gathered)
 
+    best = F.col("best")
+    tied = F.filter("leaders", lambda leader: leader["score"] >= best - TIE_TOLERANCE)
+    mass = F.aggregate("masses", F.lit(0.0), lambda total, one: total + F.exp(one - best))
     return (
         merged.withColumn("best", F.array_max("leaders.score"))
-        .withColumn("winner", F.array_min(_near_best(F.col("leaders"))))
+        .withColumn("winner", F.array_min(tied))
         .select(
             *key,
             F.col("winner.class").alias("predicted_class"),
-            F.exp(F.col("winner.score") - _log_sum_exp(F.col("masses"))).alias("probability"),
+            (F.exp(F.col("winner.score") - best) / mass).alias("probability"),
         )
     )
 
 
-def _model_groups(
-    sums: DataFrame, classes: pa.Table, width: int, trainer: NaiveBayes, size: int
-) -> Iterator[dict[str, LinearModel]]:
-    trained = classes["total"].to_numpy().sum()
-    for start in range(0, classes.num_rows, size):
-        names = classes["class"][start : start + size].to_pylist()
-        index = F.array_position(F.lit(names), F.col("class")) - 1
-        group = sums.where(F.col("class").isin(names)).withColumn("class", index)
-        totals = collect_sums(group, width, **{"class": len(names)})
-        priors = np.log(totals[:, DOCUMENTS] / trained)
-        yield dict(zip(names, map(LinearModel, trainer.log_probabilities(totals), priors)))
+def _sparse_classes(sums: pa.Table, width: int, trained: float, smoothing: float) -> tuple:
+    """The names, log priors and log floors of some classes, and their lifts sorted by term."""
+    sums = sums.sort_by("term_id")
+    coded = sums["class"].combine_chunks().dictionary_encode()
+    classes, count = coded.indices.to_numpy(), len(coded.dictionary)
+    term_ids, totals = sums["term_id"].to_numpy(), sums["total"].to_numpy()
+    # Each class has one document count. Those rows sort first, and so number the classes.
+    priors = np.log(totals[:count] / trained)
+    masses = np.bincount(classes[count:], totals[count:], count) + smoothing * max(width, 1)
+    starts = np.searchsorted(term_ids, np.arange(width + 1))
+    floors, lifts = np.log(smoothing / masses), np.log1p(totals / smoothing)
+    return coded.dictionary, priors, floors, starts, classes, lifts
 
 
-def _contenders(
-    examples: DataFrame, key: Sequence[str], models: Mapping[str, LinearModel]
-) -> DataFrame:
+def _contenders(rows: FeatureRows, sparse_classes: tuple) -> pa.StructArray:
     """Per example, the classes of a group that could still win, and the group's log mass."""
-    named = F.arrays_zip(F.lit(list(models)), "scores")
-    return (
-        examples.select(*key, margins(F.col("features"), models.values()).alias("scores"))
-        .withColumn("best", F.array_max("scores"))
-        .select(
-            *key,
-            _near_best(named.cast("array<struct<class: string, score: double>>")).alias("leaders"),
-            F.array(_log_sum_exp(F.col("scores"))).alias("masses"),
-        )
-    )
-
-
-def _near_best(scored_classes: Column) -> Column:
-    return F.filter(scored_classes, lambda item: item["score"] >= F.col("best") - TIE_TOLERANCE)
-
-
-def _log_sum_exp(scores: Column) -> Column:
-    best = F.col("best")
-    return best + F.log(F.aggregate(scores, F.lit(0.0), lambda mass, s: mass + F.exp(s - best)))
+    names, priors, floors, starts, classes, lifts = sparse_classes
+    leaders, top_scores, masses = [], [], []
+    borders = np.cumsum(rows.sizes)[:-1]
+    for term_ids, weights in zip(np.split(rows.term_ids, borders), np.split(rows.weights, borders)):
+        sizes = starts[term_ids + 1] - starts[term_ids]
+        cells = np.arange(sizes.sum()) + np.repeat(starts[term_ids + 1] - np.cumsum(sizes), sizes)
+        lifted = np.bincount(classes[cells], lifts[cells] * np.repeat(weights, sizes), len(names))
+        scores = priors + weights.sum() * floors + lifted
+        best = scores.max()
+        leaders.append(np.flatnonzero(scores >= best - TIE_TOLERANCE))
+        top_scores.append(scores[leaders[-1]])
+        masses.append([best + np.log(np.exp(scores - best).sum())])
+
+    fields = [names.take(np.concatenate(leaders)), np.concatenate(top_scores)]
+    scored = pa.StructArray.from_arrays(fields, ["class", "score"])
+    listed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, leaders)]), scored)
+    return pa.StructArray.from_arrays([listed, pa.array(masses)], ["leaders", "masses"])

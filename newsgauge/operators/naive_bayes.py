@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import collect_bounded, in_few_tasks
+from newsgauge.cluster import collect_bounded, in_larger_tasks
 from newsgauge.functions.verdicts import FAKE, REAL
 from newsgauge.operators.scoring import LinearModel
 
@@ -28,7 +28,7 @@ def class_sums(examples: DataFrame, *classes: str) -> DataFrame:
         F.concat("features.weights", F.lit([1.0])),
     )
     weights = examples.select(*classes, F.inline(weighted).alias("term_id", "weight"))
-    return in_few_tasks(weights).groupBy(*classes, "term_id").agg(F.sum("weight").alias("total"))
+    return in_larger_tasks(weights).groupBy(*classes, "term_id").agg(F.sum("weight").alias("total"))
 
 
 def collect_sums(sums: DataFrame, width: int, **axes: int) -> np.ndarray:

@@ -30,8 +30,7 @@ class Release:
     def classify(self, rows: DataFrame, text: str = "text", model: str = SVM) -> DataFrame:
         """Add ``margin``, ``predicted``, ``verdict`` and ``confidence`` for a raw text column.
 
-        No row is dropped: a null or empty text is judged by the intercept. There is no shuffle,
-        and ``rows`` may be a stream.
+        No row is dropped: a null or empty text is judged by the intercept.
         """
         scored = score(self.featurize(rows, F.col(text)), self.models[model])
         return scored.withColumns(verdict_columns(F.col("margin")))

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import collect_bounded, in_few_tasks
+from newsgauge.cluster import collect_bounded, in_larger_tasks
 from newsgauge.operators.corpus import ARTICLE_KEY
 from newsgauge.operators.ranking import number_rows
 
@@ -47,6 +47,19 @@ def shuffle_rows(rows: DataFrame, key: Sequence[str] = ARTICLE_KEY, seed: int =
     return number_rows(bucketed, [], order, "row_no").drop("bucket")
 
 
+def in_random_order(
+    rows: DataFrame, partitions: int, key: Sequence[str] = ARTICLE_KEY, seed: int = SEED
+) -> DataFrame:
+    """Sort rows into the order of ``shuffle_rows``, across and within partitions.
+
+    The sort key is a uniform hash, so its ranges are known and the rows need not be sampled first.
+    """
+    order = random_order(key, seed)
+    share = F.shiftright(order[0], 32) + 2**31
+    partition = F.shiftright(share * partitions, 32).cast("int")
+    return rows.repartitionById(partitions, partition).sortWithinPartitions(*order)
+
+
 def split_sizes(
     counts: Mapping[int, int], test_share: float = TEST_SHARE
 ) -> dict[int, tuple[int, int]]:
@@ -121,7 +134,7 @@ def _deal(rows: DataFrame, order: Sequence[Column], sizes: PartSizes) -> Column:
 
 def _rows_at_cuts(placed: DataFrame, sizes: PartSizes) -> list[Row]:
     """The first row after each cut. Cuts that coincide repeat it; those at the end have none."""
-    counted = in_few_tasks(placed).groupBy("label", "bucket").count()
+    counted = in_larger_tasks(placed).groupBy("label", "bucket").count()
     histogram = collect_bounded(counted, _MAX_LABELS << _BUCKET_BITS, "label buckets")
     if histogram["label"].null_count:
         raise ValueError("cannot stratify rows without a label")

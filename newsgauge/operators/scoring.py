@@ -17,6 +17,7 @@ from newsgauge.operators.tfidf import Vectorizer
 # The names under which the three standard models are saved.
 LOGISTIC, NAIVE_BAYES, SVM = "Logistic Regression", "Naive Bayes", "Linear SVM"
 MODEL_NAMES = (LOGISTIC, NAIVE_BAYES, SVM)
+MARGIN_COLUMNS = {NAIVE_BAYES: "nb_margin", LOGISTIC: "lr_margin", SVM: "svm_margin"}
 
 # The most coefficients, over all models, that are sent to the executors at once (256 MB).
 MAX_BROADCAST_COEFFICIENTS = 32_000_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsgauge.cluster import (
     MAX_BROADCAST_ROWS,
     collect_if_small,
-    in_few_tasks,
+    in_larger_tasks,
     materialize,
     salted_join,
 )
@@ -36,7 +36,7 @@ def length_quartiles(articles: DataFrame) -> DataFrame:
     """The quartiles of ``text_len`` per label, each within 0.05% of its true rank."""
     estimates = F.percentile_approx("text_len", QUARTILES, _QUANTILE_ACCURACY)
     return (
-        in_few_tasks(articles)
+        in_larger_tasks(articles)
         .groupBy("label")
         .agg(F.count("*").alias("articles"), estimates.alias("estimates"))
         .select("label", "articles", F.posexplode("estimates").alias("index", "length_estimate"))
@@ -57,7 +57,7 @@ def distinct_terms(documents: DataFrame, max_words: int) -> DataFrame:
     )
     sketch = F.hll_sketch_agg(term, _HLL_REGISTER_BITS)
     return (
-        in_few_tasks(counted)
+        in_larger_tasks(counted)
         .withColumn("term_words", words)
         .unionByName(every_length, allowMissingColumns=True)
         .groupBy("term_words")
@@ -93,7 +93,7 @@ def _margin_quantiles(scores: DataFrame, shares: Iterable[float]) -> DataFrame:
     listed = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
     quantiles = F.percentile_approx("margin", listed, _QUANTILE_ACCURACY)
     return (
-        in_few_tasks(scores.where(is_usable()))
+        in_larger_tasks(scores.where(is_usable()))
         .groupBy("model", "label")
         .agg(F.count("*").alias("rows"), quantiles.alias("quantiles"))
     )

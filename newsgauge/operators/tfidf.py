@@ -20,24 +20,25 @@ class Vectorizer:
     """Weights cleaned texts with a vocabulary that has at least the columns ``term`` and ``idf``.
 
     A vocabulary is capped when it is fitted, so it does not grow with the corpus. Its size is
-    checked and it is broadcast, which leaves every method here free of shuffles.
+    checked and it is broadcast, which leaves every method here free of shuffles. The terms of a
+    text are its runs of up to ``max_words`` words; longer vocabulary entries never match.
     """
 
-    def __init__(self, vocabulary: DataFrame):
+    def __init__(self, vocabulary: DataFrame, max_words: int = BIGRAMS.max_words):
         self.spark = vocabulary.sparkSession
         table = collect_bounded(vocabulary.drop("term_id"), MAX_BROADCAST_ROWS, "vocabulary")
         self.width = table.num_rows
         term_ids = pa.array(np.arange(self.width, dtype=np.int32))
         self._table = table.sort_by("term").add_column(1, "term_id", term_ids)
         self.terms = self._table["term"].combine_chunks()
-        self.max_words = 1 + (pc.max(pc.count_substring(self.terms, " ")).as_py() or 0)
+        self.max_words = max_words
         idf = self._table["idf"].to_numpy()
         self._shared = self.spark.sparkContext.broadcast((self.terms, idf))
 
     @classmethod
     def fit(cls, documents: DataFrame, settings: TermSettings = BIGRAMS) -> Vectorizer:
         """Fit the vocabulary and its idf on the column ``clean_text`` of a stored corpus."""
-        return cls(fit_vocabulary(documents, settings, is_stored=True))
+        return cls(fit_vocabulary(documents, settings, is_stored=True), settings.max_words)
 
     def vocabulary(self, **per_term: np.ndarray) -> DataFrame:
         """The vocabulary as a table, with further columns given as arrays indexed by term id."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsgauge.cluster import (
     MAX_BROADCAST_ROWS,
     bytes_per_core,
-    in_few_tasks,
+    in_larger_tasks,
     materialize,
     parallelism,
 )
@@ -25,12 +25,12 @@ from newsgauge.operators.ranking import sum_before
 WHOLE_CORPUS = ""
 
 # The most rows that one task is asked to merge for a top-k.
-_MAX_MERGED_ROWS = 25_000_000
+_MAX_MERGED_ROWS = 500_000
 
 # From this much stored text per core, a second pass costs less than shuffling the rare terms.
 _SCREENING_BYTES_PER_CORE = 64 * 1024 * 1024
-# Hash buckets per place in the vocabulary: in all, and those whose terms are counted exactly.
-_BUCKETS_PER_TERM, _HEAVY_BUCKETS_PER_TERM = 64, 2
+# Hash buckets per place in the vocabulary: in all, and those counted exactly in each attempt.
+_BUCKETS_PER_TERM, _HEAVY_BUCKETS_PER_TERM = 64, (2, 16)
 
 
 @dataclass(frozen=True)
@@ -91,18 +91,19 @@ def term_totals(documents: DataFrame, max_words: int = BIGRAMS.max_words) -> Dat
     return sum_term_totals(partial_term_totals(documents, max_words))
 
 
-def _lowest_kept_frequency(totals: DataFrame, places: int) -> Column:
+def top_candidates(totals: DataFrame, places: int) -> DataFrame:
+    """The ``places`` rows of highest cf and their ties, found from a histogram of cf."""
     frequencies = totals.groupBy("cf").count().orderBy(F.desc("cf")).limit(places)
     taken = sum_before(F.col("count"), Window.orderBy(F.desc("cf")))
     reached = frequencies.withColumn("taken", taken).where(F.col("taken") < places)
-    return reached.agg(F.min("cf")).scalar()
+    return totals.where(F.col("cf") >= reached.agg(F.min("cf")).scalar())
 
 
 def _highest_cf(totals: DataFrame, places: int, then_by: str) -> DataFrame:
-    # A top-k ends in one task that merges k rows per partition. With very many partitions, a
-    # histogram of the frequencies first rules out the rows that cannot make it.
+    # A top-k ends in one task that merges k rows per partition. Where that is much, the rows that
+    # cannot make it are ruled out first.
     if parallelism(totals.sparkSession) * places > _MAX_MERGED_ROWS:
-        totals = totals.where(F.col("cf") >= _lowest_kept_frequency(totals, places))
+        totals = top_candidates(materialize(totals, "totals"), places)
     return totals.orderBy(F.desc("cf"), then_by).limit(places)
 
 
@@ -137,21 +138,26 @@ def contending_totals(documents: DataFrame, settings: TermSettings = BIGRAMS) ->
     Most word pairs are rare, and together they outweigh the corpus itself. A first pass sums cf
     into a fixed number of hash buckets (Park, Chen and Yu, 1995), and a second counts only the
     terms of the heaviest buckets. No other term can be more frequent than the lightest of those
-    buckets. If too few counted terms beat that ceiling, all terms are counted after all.
+    buckets. If too few counted terms beat that ceiling, more buckets are taken, and only as a last
+    resort are all terms counted.
     """
     partial = partial_term_totals(documents, settings.max_words)
     bucket = F.pmod(F.xxhash64("term"), F.lit(_BUCKETS_PER_TERM * settings.max_terms))
     hashed = partial.withColumn("bucket", bucket)
-    weights = in_few_tasks(hashed).groupBy("bucket").agg(F.sum("cf").alias("cf"))
-    places = _HEAVY_BUCKETS_PER_TERM * (settings.max_terms + 1)
-    heavy = materialize(_highest_cf(weights, places, "bucket"), "heavy-buckets")
-    (ceiling,) = heavy.agg(F.when(F.count("*") < places, 0).otherwise(F.min("cf"))).first()
-
-    counted = sum_term_totals(hashed.join(F.broadcast(heavy), "bucket", "left_semi"))
-    is_contender = (F.col("df") >= settings.min_documents) & (F.col("cf") > ceiling)
-    contenders = materialize(counted.where(is_contender), "contending-terms")
-    if ceiling < settings.min_documents or contenders.count() > settings.max_terms:
-        return contenders
+    weights = in_larger_tasks(hashed).groupBy("bucket").agg(F.sum("cf").alias("cf"))
+    weights = materialize(weights, "bucket-weights")
+
+    for per_term in _HEAVY_BUCKETS_PER_TERM:
+        places = min(per_term * (settings.max_terms + 1), 2 * MAX_BROADCAST_ROWS)
+        heavy = top_candidates(weights, places).orderBy(F.desc("cf"), "bucket").limit(places)
+        heavy = materialize(heavy, "heavy-buckets")
+        (ceiling,) = heavy.agg(F.when(F.count("*") < places, 0).otherwise(F.min("cf"))).first()
+
+        counted = sum_term_totals(hashed.join(F.broadcast(heavy), "bucket", "left_semi"))
+        is_contender = (F.col("df") >= settings.min_documents) & (F.col("cf") > ceiling)
+        contenders = materialize(counted.where(is_contender), "contending-terms")
+        if ceiling < settings.min_documents or contenders.count() > settings.max_terms:
+            return contenders
     return sum_term_totals(partial)
 
 

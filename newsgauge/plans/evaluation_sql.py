@@ -17,7 +17,9 @@ SELECT model, label, doc_id, margin,
 FROM usable""",
 )
 
-SAVED_MODEL_SUMMARY = statement(_SCORED, SUMMARY, "FROM summary")
+SAVED_MODEL_SUMMARY = statement(
+    _SCORED, "models AS (SELECT model FROM saved_models)", SUMMARY, "FROM summary"
+)
 
 ERROR_LIST = statement(
     _SCORED,

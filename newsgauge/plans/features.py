@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.cluster import releasing_tables
 from newsgauge.functions.text import lowercase, strip_accents
 from newsgauge.operators import monitoring, profiling, sketches, vocabulary
 from newsgauge.operators.corpus import ARTICLE_KEY
@@ -66,6 +67,7 @@ def matrix_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.matrix_shapes(examples, vectorizer.width)
 
 
+@releasing_tables()
 def vectorize_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +84,7 @@ def vectorize_corpus(
     )
 
 
+@releasing_tables()
 def feature_store_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,8 +92,8 @@ def feature_store_reload(
     path = Workspace(spark, output_dir).features_path
     examples, vectorizer = inputs.corpus_features(spark, data_dir)
     features = FeatureSet(examples.select(*ARTICLE_KEY, "features"), vectorizer)
-    for _ in range(2):
-        save_features(features, path)
+    save_features(features, path)
+    save_features(load_features(spark, path), path)
 
     stored = load_features(spark, path)
     return stored.examples.select(

@@ -54,6 +54,11 @@ def split_features(spark: SparkSession, data_dir: str, rules: Cleaner | None = N
     return FeatureSet(vectorizer.transform(split).drop("clean_text"), vectorizer)
 
 
+def stored(features: FeatureSet) -> FeatureSet:
+    """The same features, weighted once, for jobs that read them several times."""
+    return FeatureSet(materialize(features.examples, "features"), features.vectorizer)
+
+
 def released_features(spark: SparkSession, data_dir: str, release: Release) -> DataFrame:
     """The corpus with its ``features`` under a release's frozen vocabulary."""
     return release.vectorizer.transform(corpus(spark, data_dir, release.cleaner))

@@ -53,8 +53,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A leaderboard: each model's outcome counts, four rates and ROC area in one row."""
-    return roc.model_summary(_scores(spark, data_dir))
+    """A leaderboard: each model's outcome counts, four rates, ROC area and rank by F1."""
+    return roc.leaderboard(roc.model_summary(_scores(spark, data_dir)))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,4 +100,11 @@ cuts AS (
     "FROM cuts QUALIFY row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold DESC) = 1",
 )
 
-MODEL_SUMMARY = statement(_USABLE, SUMMARY, "FROM summary")
+MODEL_SUMMARY = statement(
+    _USABLE,
+    "models AS (SELECT DISTINCT model FROM holdout_scores)",
+    SUMMARY,
+    """
+SELECT *, row_number() OVER (ORDER BY f1 DESC, roc_auc DESC NULLS LAST, model)::INT AS rank
+FROM summary""",
+)

@@ -162,7 +162,9 @@ areas AS (
 
 SUMMARY = f"""{outcomes("model")},{areas("round(margin, 9)")},
 summary AS (
-    SELECT model, tn, fp, fn, tp,
-           round_even(COLUMNS('^(accuracy|precision|recall|f1)$')::DECIMAL(18, 14), 4)::DOUBLE,
+    SELECT model, coalesce(COLUMNS('^(tn|fp|fn|tp)$'), 0),
+           round_even(
+               coalesce(COLUMNS('^(accuracy|precision|recall|f1)$'), 0)::DECIMAL(18, 14), 4
+           )::DOUBLE,
            round_even(auc::DECIMAL(18, 14), 4)::DOUBLE AS roc_auc
-    FROM outcomes JOIN areas USING (model))"""
+    FROM models LEFT JOIN outcomes USING (model) LEFT JOIN areas USING (model))"""

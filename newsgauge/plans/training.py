@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import materialize
+from newsgauge.cluster import materialize, releasing_tables
+from newsgauge.functions.dates import publication_day
 from newsgauge.functions.verdicts import FAKE, REAL, probability
 from newsgauge.operators import inspection, metrics
 from newsgauge.operators.corpus import ARTICLE_KEY
@@ -20,12 +21,14 @@ from newsgauge.operators.training import Trainer, cross_validate, fit_model
 from newsgauge.operators.vocabulary import BIGRAMS, TRIGRAMS
 from newsgauge.plans import inputs
 from newsgauge.sources.feature_store import FeatureSet
-from newsgauge.sources.releases import read_release, save_release
+from newsgauge.sources.releases import load_release, read_release, save_release
 from newsgauge.sources.tables import read_table
-from newsgauge.workflow import experiments, steps
+from newsgauge.sources.versions import Versions
+from newsgauge.workflow import experiments, promotion, steps
 from newsgauge.workflow.workspace import Workspace
 
 
+@releasing_tables()
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on the whole corpus: log probabilities and coefficient per term."""
     examples, vectorizer = inputs.corpus_features(spark, data_dir)
@@ -37,6 +40,7 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("term", *columns, F.lit(model.intercept).alias("intercept"))
 
 
+@releasing_tables()
 def _fit_on_corpus(spark: SparkSession, data_dir: str, trainer: Trainer) -> DataFrame:
     examples, vectorizer = inputs.corpus_features(spark, data_dir)
     model = fit_model(examples, vectorizer.width, trainer)
@@ -58,12 +62,13 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.top_terms(fit_logistic(spark, data_dir))
 
 
+@releasing_tables()
 def holdout_naive_bayes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A quick baseline: fit naive Bayes on 80% of the corpus, score all, report on the rest."""
     workspace = Workspace(spark, output_dir)
-    examples, vectorizer = inputs.split_features(spark, data_dir)
+    examples, vectorizer = inputs.stored(inputs.split_features(spark, data_dir))
     model = NaiveBayes().fit(side(examples, TRAIN), vectorizer.width)
     scores = score(examples, model).select(*ARTICLE_KEY, "split", "margin", "predicted")
     saved = workspace.table("baseline_scores").write(scores)
@@ -71,12 +76,13 @@ def holdout_naive_bayes(
     return saved
 
 
+@releasing_tables()
 def cross_validate_naive_bayes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score each article by naive Bayes as fitted without its fold, and report F1 per fold."""
     workspace = Workspace(spark, output_dir)
-    examples, vectorizer = inputs.corpus_features(spark, data_dir)
+    examples, vectorizer = inputs.stored(inputs.corpus_features(spark, data_dir))
     trainers = {NAIVE_BAYES: NaiveBayes()}
     scores = cross_validate(stratified_folds(examples), vectorizer.width, trainers).scores
     saved = workspace.table("fold_scores").write(
@@ -86,6 +92,7 @@ def cross_validate_naive_bayes(
     return saved.drop("model")
 
 
+@releasing_tables()
 def train_and_compare(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -95,11 +102,12 @@ def train_and_compare(
     return steps.train_and_compare(workspace, features, cleaner)
 
 
+@releasing_tables()
 def tune_svm_cost(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the SVM's cost by five-fold F1 on the training side, and save the winning model."""
     cleaner = inputs.cleaner(spark, data_dir)
     examples, vectorizer = inputs.split_features(spark, data_dir, cleaner)
-    training = FeatureSet(side(examples, TRAIN), vectorizer)
+    training = inputs.stored(FeatureSet(side(examples, TRAIN), vectorizer))
     return experiments.tune_svm_cost(Workspace(spark, output_dir), training, cleaner)
 
 
@@ -110,6 +118,7 @@ def compare_feature_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_term_settings(split, settings)
 
 
+@releasing_tables()
 def resume_svm_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_after: int = 4
 ) -> DataFrame:
@@ -127,6 +136,38 @@ def resume_svm_training(
     return coefficient_table(model, saved.vectorizer, "objective")
 
 
+@releasing_tables()
+def backtest_by_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How well the SVM judges later news: each month is tested on a fit to all earlier months.
+
+    Articles without a valid publication day are left out, and their number is reported.
+    """
+    month = F.left(publication_day(F.col("published")).cast("string"), F.lit(7)).alias("month")
+    corpus = inputs.corpus(spark, data_dir).select("label", "clean_text", month)
+    corpus = materialize(corpus, "corpus")
+    undated = F.count_if(F.col("month").isNull()).alias("undated")
+    counts = corpus.agg(F.count("*").alias("articles"), undated)
+    Workspace(spark, output_dir).summarize(undated_articles=counts)
+    return experiments.backtest(corpus)
+
+
+def promote_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train a candidate SVM, and put it in service only if it beats the SVM in service.
+
+    A workspace that serves no release yet starts with the data folder's saved one.
+    """
+    workspace = Workspace(spark, output_dir)
+    if Versions(spark, workspace.release_path).complete():
+        serving = load_release(spark, workspace.release_path, [SVM])
+    else:
+        serving = read_release(spark, data_dir, [SVM])
+        save_release(serving, workspace.release_path)
+    split = stratified_split(inputs.stored_corpus(spark, data_dir, serving.cleaner))
+    return promotion.challenge_release(workspace, serving, split)
+
+
 def multiclass_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the news sections by naive Bayes, and predict one for every article."""
     examples, vectorizer = inputs.corpus_features(spark, data_dir)

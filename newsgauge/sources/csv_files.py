@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
+
+from newsgauge.cluster import collect_bounded, filter_computed
+from newsgauge.functions.csv_text import cells, null_if_missing, unquote
+from newsgauge.sources import files
+from newsgauge.sources.csv_records import read_records
+
+# Where an article came from: its file's name within the source, and its place there from 1.
+ORIGIN_COLUMNS = ("source_file", "record_no")
 
-from newsgauge.functions.csv_text import null_if_missing
+_RESERVED_COLUMNS = ("", "label", *ORIGIN_COLUMNS)
+_MAX_DISTINCT_HEADERS = 10_000
 
-# Quotes are doubled, nothing is trimmed, and a header or record that does not fit is an error.
+# For reports: quotes are doubled, nothing is trimmed, and a record that does not fit is an error.
 CSV_OPTIONS = {
     "header": True,
     "multiLine": True,
@@ -25,19 +37,69 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_articles(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a file or folder of articles; cells that only mark a missing value become null.
+class LoadedSource(NamedTuple):
+    """The accepted ``articles``, and the origin of what was ``skipped`` with its ``reason``."""
+
+    articles: DataFrame
+    skipped: DataFrame
+
 
-    Without a schema, the header names the columns and they are strings. A source without a
-    ``doc_id`` column is numbered in file order, so save it before relying on those numbers.
-    Multi-line files cannot be split: deliver a large source as many files.
+def read_csv_source(spark: SparkSession, path: str, schema: str | None = None) -> LoadedSource:
+    """Read a file or folder of articles, each file by its own header.
+
+    Absent cells and columns are null, and so are cells that only mark a missing value. Without a
+    schema, the columns are those of all headers, as strings. Skipped are 'empty' files, files with
+    a 'missing_column' (title or text), and each 'long_record' with more cells than its header. A
+    source that consists of one unusable file is an error.
+
+    Unless every file has a ``doc_id`` column, ids are made from the order of the file names and
+    the record numbers. They are the same wherever the source lies and however it is read. Files
+    are streamed but never split, so deliver a large source as many files.
     """
-    articles = spark.read.options(**CSV_OPTIONS).csv(path, schema=schema)
-    if absent := {"title", "text"}.difference(articles.columns):
-        raise ValueError(f"{path} lacks the column {' and '.join(sorted(absent))}")
-    strings = (name for name, kind in articles.dtypes if kind == "string")
-    numbered = "doc_id" in articles.columns
-    return articles.withColumns(
-        {name: null_if_missing(F.col(f"`{name}`")) for name in strings}
-        | {"doc_id": F.col("doc_id").cast("long") if numbered else F.monotonically_increasing_id()}
+    records = read_records(spark, path)
+    records = records.withColumn("names", F.transform(cells(F.col("header")), unquote))
+    is_header = F.col("record_no") == 0
+    is_usable = F.coalesce((_place("title") >= 0) & (_place("text") >= 0), F.lit(False))
+
+    usable = records.where(is_header & is_usable).groupBy("names").agg(F.min("file_no"))
+    usable = collect_bounded(usable.toDF("names", "first"), _MAX_DISTINCT_HEADERS, "headers")
+    headers = usable.sort_by("first")["names"].to_pylist()
+    if not headers and files.is_file(spark, path):
+        raise ValueError(f"{path} lacks the column text or title")
+
+    split = records.where(~is_header).withColumn("cells", cells(F.col("record")))
+    fits = F.size("cells") <= F.size("names")
+    columns = {name: _cell(name).cast(kind) for name, kind in _columns(headers, schema).items()}
+    numbered = F.shiftleft("file_no", 32) + F.col("record_no") - 1
+    has_ids = all("doc_id" in names for names in headers)
+    columns["doc_id"] = _cell("doc_id").cast("long") if has_ids else numbered
+    articles = filter_computed(split, is_usable & fits).select(
+        *(value.alias(name) for name, value in columns.items()), *ORIGIN_COLUMNS
     )
+
+    fault = F.when(F.col("header").isNull(), "empty").otherwise("missing_column")
+    bad_files = records.where(is_header & ~is_usable).select("source_file", fault.alias("reason"))
+    long_records = filter_computed(split, is_usable & ~fits).select(
+        *ORIGIN_COLUMNS, F.lit("long_record").alias("reason"), "record"
+    )
+    return LoadedSource(articles, long_records.unionByName(bad_files, allowMissingColumns=True))
+
+
+def _place(name: str) -> Column:
+    """Where the header has a column, from 0; -1 if it lacks it."""
+    return (F.array_position("names", name) - 1).cast("int")
+
+
+def _cell(name: str) -> Column:
+    # Each step is a function of its own, so that the cell is looked up and unquoted only once.
+    raw = F.array(F.get("cells", _place(name)))
+    return F.transform(F.transform(raw, unquote), null_if_missing)[0]
+
+
+def _columns(headers: list[list[str]], schema: str | None) -> dict[str, DataType]:
+    if schema:
+        return {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    # Spark cannot hold two names that differ only in case.
+    spellings = {name.lower(): name for names in headers for name in names}
+    spellings |= {"title": "title", "text": "text", "doc_id": "doc_id"}
+    return {name: StringType() for key, name in spellings.items() if key not in _RESERVED_COLUMNS}

@@ -19,10 +19,10 @@ NEGATION_STEMS = (
 ).split()
 
 
-def english_word_lists(spark: SparkSession, wordnet_dir: str | None = None) -> WordLists:
+def english_word_lists(spark: SparkSession, wordnet_dir: str | None) -> WordLists:
     """English stop words, and the nouns of a WordNet database folder.
 
-    The folder must hold ``index.noun`` and ``noun.exc``. Without one, no token is lemmatized.
+    The folder must hold ``index.noun`` and ``noun.exc``. None switches lemmas off.
     """
     stock = set(StopWordsRemover.loadDefaultStopWords("english"))
     words = sorted(stock.difference(KEPT_MODALS).union(NEGATION_STEMS))

@@ -10,6 +10,7 @@ from newsgauge.cluster import concurrently
 from newsgauge.operators.tfidf import Vectorizer
 from newsgauge.sources import files
 from newsgauge.sources.versions import Versions
+from newsgauge.sources.vocabularies import load_vectorizer, save_vectorizer
 
 
 class FeatureSet(NamedTuple):
@@ -29,15 +30,14 @@ def save_features(features: FeatureSet, path: str) -> None:
         concurrently(
             spark,
             lambda: examples.write.parquet(f"{folder}/examples", partitionBy=sides),
-            lambda: vectorizer.vocabulary().coalesce(1).write.parquet(f"{folder}/vocabulary"),
+            lambda: save_vectorizer(vectorizer, f"{folder}/vocabulary"),
         )
 
 
 def load_features(spark: SparkSession, path: str) -> FeatureSet:
     """Load the examples and the vocabulary of the newest complete save."""
     folder = Versions(spark, path).latest()
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    return FeatureSet(_read_examples(spark, folder), Vectorizer(vocabulary))
+    return FeatureSet(_read_examples(spark, folder), load_vectorizer(spark, f"{folder}/vocabulary"))
 
 
 def load_examples(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a single file."""
+    system, location = locate(spark, path)
+    return system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names directly inside a folder; an absent folder has none."""
     system, location = locate(spark, folder)
@@ -28,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error, never overwritten."""
     system, location = locate(spark, path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,8 +15,11 @@ from newsgauge.operators.cleaning import Cleaner
 from newsgauge.operators.release import Release
 from newsgauge.operators.scoring import MAX_BROADCAST_COEFFICIENTS, MODEL_NAMES, LinearModel
 from newsgauge.operators.tfidf import Vectorizer
-from newsgauge.sources.tables import SCHEMAS, read_table, read_word_lists, table_path
+from newsgauge.sources.tables import SCHEMAS, read_table, read_word_lists, table_path, write_tables
 from newsgauge.sources.versions import Versions
+from newsgauge.sources.vocabularies import load_vectorizer, save_vectorizer
+
+_VOCABULARY = "saved_vocabulary"
 
 
 def read_release(
@@ -27,8 +29,11 @@ def read_release(
 
     An absent table or model is an error. A term without a coefficient counts as 0.
     """
-    vocabulary = read_table(spark, data_dir, "saved_vocabulary")
-    loaders = [lambda: Cleaner(read_word_lists(spark, data_dir)), lambda: Vectorizer(vocabulary)]
+    vocabulary = read_table(spark, data_dir, _VOCABULARY)
+    loaders = [
+        lambda: Cleaner(read_word_lists(spark, data_dir)),
+        lambda: load_vectorizer(spark, table_path(data_dir, _VOCABULARY), SCHEMAS[_VOCABULARY]),
+    ]
     if not models:
         return Release(*concurrently(spark, *loaders), {})
 
@@ -56,15 +61,18 @@ def _assemble(head: dict, coefficients: pa.Table, vectorizer: Vectorizer) -> Lin
 
 
 def save_release(release: Release, path: str) -> None:
-    """Replace the release at ``path``, all tables at once."""
+    """Replace the release at ``path``, all tables at once. An unfinished model is refused."""
+    for name, model in release.models.items():
+        if not model.details.get("converged", True):
+            raise ValueError(f"the model {name!r} has not converged")
     spark = release.vectorizer.spark
     tables = release.cleaner.word_lists._asdict() | _model_tables(release)
     with Versions(spark, path).publish() as folder:
-        writes = (
-            functools.partial(rows.write.parquet, table_path(folder, name))
-            for name, rows in tables.items()
+        concurrently(
+            spark,
+            lambda: write_tables(spark, tables, folder),
+            lambda: save_vectorizer(release.vectorizer, table_path(folder, _VOCABULARY)),
         )
-        concurrently(spark, *writes)
 
 
 def _model_tables(release: Release) -> dict[str, DataFrame]:
@@ -82,11 +90,10 @@ def _model_tables(release: Release) -> dict[str, DataFrame]:
             "coef": np.concatenate([model.coef for model in models.values()]),
         },
     }
-    tables = {"saved_vocabulary": vectorizer.vocabulary()} | {
-        name: vectorizer.spark.createDataFrame(pa.table(values), SCHEMAS[name])
+    return {
+        name: vectorizer.spark.createDataFrame(pa.table(values), SCHEMAS[name]).coalesce(1)
         for name, values in columns.items()
     }
-    return {name: rows.coalesce(1) for name, rows in tables.items()}
 
 
 def load_release(spark: SparkSession, path: str, models: Sequence[str] = MODEL_NAMES) -> Release:

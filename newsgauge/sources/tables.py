@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from newsgauge.cluster import concurrently
 from newsgauge.operators.corpus import combine_sources
 from newsgauge.operators.lexicon import WordLists
 
@@ -49,3 +53,12 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_word_lists(spark: SparkSession, data_dir: str) -> WordLists:
     """The three tables that the cleaning rules need."""
     return WordLists(*(read_table(spark, data_dir, name) for name in WordLists._fields))
+
+
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str) -> None:
+    """Write new tables side by side, as ``read_table`` expects them."""
+    writes = (
+        functools.partial(rows.write.parquet, table_path(data_dir, name))
+        for name, rows in tables.items()
+    )
+    concurrently(spark, *writes)

@@ -56,13 +56,15 @@ class Versions:
         yield folder
         files.write_text(self.spark, folder + _MARK, "")
         self._own_folders.append(folder)
-        if self._keep and len(self._own_folders) > self._keep:
-            self._remove_oldest_own_version()
-
-    def _remove_oldest_own_version(self) -> None:
-        system, folder = files.locate(self.spark, self._own_folders.pop(0))
-        system.delete(folder.suffix(_MARK), False)
-        system.delete(folder, True)
+        if self._keep:
+            self.remove_own_versions(keep=self._keep)
+
+    def remove_own_versions(self, keep: int) -> None:
+        """Remove all but the newest ``keep`` of the versions that this object published."""
+        while len(self._own_folders) > keep:
+            system, folder = files.locate(self.spark, self._own_folders.pop(0))
+            system.delete(folder.suffix(_MARK), False)
+            system.delete(folder, True)
 
 
 class Table(Versions):

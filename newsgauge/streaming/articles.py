@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsgauge.operators.cleaning import Cleaner
@@ -18,7 +19,7 @@ from newsgauge.operators.vocabulary import (
     sum_term_totals,
 )
 from newsgauge.sources.deliveries import delivered_articles
-from newsgauge.streaming.base import MergedTable, StreamJob
+from newsgauge.streaming.base import STATE_PARTITIONS, BatchLog, MergedTable, StreamJob
 
 
 class CorpusIngest(StreamJob):
@@ -26,15 +27,18 @@ class CorpusIngest(StreamJob):
 
     def start(self, deliveries: DataFrame, cleaner: Cleaner) -> StreamingQuery:
         """Parse and clean a stream of deliveries."""
-        # One large file can make up most of a batch, so its records are dealt out for cleaning.
-        cores = self.spark.sparkContext.defaultParallelism
-        corpus = clean_articles(delivered_articles(deliveries).repartition(cores), cleaner)
-        return self._append(corpus.select("file_id", "label", "clean_text"))
+
+        def clean(batch: DataFrame) -> DataFrame:
+            # One large file can make up most of a batch, so its records are dealt out for cleaning.
+            cores = self.spark.sparkContext.defaultParallelism
+            corpus = clean_articles(delivered_articles(batch).repartition(cores), cleaner)
+            return corpus.select("file_id", "label", "clean_text")
+
+        return self._start(deliveries, clean, BatchLog(self.spark, self._output).append)
 
     def read(self) -> DataFrame:
         """The articles of all finished batches."""
-        columns = "file_id long, label int, clean_text string"
-        return self.spark.read.schema(columns).parquet(self._output)
+        return BatchLog(self.spark, self._output).read_all()
 
 
 class TermStatistics(StreamJob):
@@ -48,20 +52,20 @@ class TermStatistics(StreamJob):
         spark: SparkSession,
         path: str,
         interval: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
         settings: TermSettings = BIGRAMS,
     ):
-        super().__init__(spark, path, interval)
+        super().__init__(spark, path, interval, state_partitions)
         self._settings = settings
         self._totals = MergedTable(spark, self._output, sum_term_totals)
 
     def start(self, articles: DataFrame, cleaner: Cleaner) -> StreamingQuery:
         """Count the terms of a stream of raw articles."""
-        corpus = clean_articles(articles, cleaner).select("clean_text")
-        return self._start(corpus.writeStream.foreachBatch(self.add_batch))
 
-    def add_batch(self, corpus: DataFrame, batch_id: int) -> None:
-        """Add the terms and the number of cleaned articles; a replayed batch is ignored."""
-        self._totals.apply(partial_term_totals(corpus, self._settings.max_words), batch_id)
+        def count(batch: DataFrame) -> DataFrame:
+            return partial_term_totals(clean_articles(batch, cleaner), self._settings.max_words)
+
+        return self._start(articles, count, self._totals.apply)
 
     def vocabulary(self) -> DataFrame:
         """The vocabulary that a fit on all articles so far would give."""
@@ -69,19 +73,32 @@ class TermStatistics(StreamJob):
 
 
 class OnlineNaiveBayes(StreamJob):
-    """Naive Bayes under a frozen vocabulary. The whole state is two sums per term."""
+    """Naive Bayes under a frozen vocabulary. All that it keeps is two sums per term."""
 
     def __init__(
-        self, spark: SparkSession, path: str, vectorizer: Vectorizer, interval: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        vectorizer: Vectorizer,
+        interval: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
     ):
-        super().__init__(spark, path, interval)
+        super().__init__(spark, path, interval, state_partitions)
         self._vectorizer = vectorizer
+        self._sums = MergedTable(spark, self._output, _add_class_sums)
 
     def start(self, articles: DataFrame, cleaner: Cleaner) -> StreamingQuery:
         """Learn from a stream of raw, labelled articles."""
-        examples = self._vectorizer.transform(clean_articles(articles, cleaner))
-        return self._keep_current(class_sums(examples, "label"))
+
+        def count(batch: DataFrame) -> DataFrame:
+            return class_sums(self._vectorizer.transform(clean_articles(batch, cleaner)), "label")
+
+        return self._start(articles, count, self._sums.apply)
 
     def model(self, trainer: NaiveBayes = NaiveBayes()) -> LinearModel:
         """The model of all articles so far. Both labels must have occurred."""
-        return trainer.from_sums(collect_sums(self._current(), self._vectorizer.width, label=2))
+        return trainer.from_sums(collect_sums(self._sums.read(), self._vectorizer.width, label=2))
+
+
+def _add_class_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("label", "term_id").agg(F.sum("total").alias("total"))

@@ -1,20 +1,26 @@
-"""What the streaming jobs share: one folder each, exactly-once sinks and running totals."""
+"""What the streaming jobs share: one folder each, exactly-once sinks and running totals.
+
+Texts are cleaned and scored inside each micro-batch, by the same code as in a batch job.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from newsgauge.cluster import releasing_tables, session_settings
+from newsgauge.sources import files
 from newsgauge.sources.versions import Table
 
+STATE_PARTITIONS = 200
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A reader has this many batches' time before the version that it opened goes away.
-_VERSIONS_FOR_READERS = 16
+# Stores a batch under its id, and tells whether it did: a replayed batch is not stored again.
+Sink = Callable[[DataFrame, int], bool]
 
 
 class StreamJob:
@@ -22,53 +28,60 @@ class StreamJob:
 
     With an ``interval`` such as '1 minute' it runs until stopped. Without one it works through
     what has arrived, in as many batches as the source makes, and then ends.
+
+    ``state_partitions`` divides the job's state and its shuffles. Spark fixes the state's count at
+    the first start, so choose it for the size that the state will reach.
     """
 
     # Set by jobs whose state grows with the stream and so has to be kept on disk.
     has_large_state = False
 
-    def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        interval: str | None = None,
+        state_partitions: int = STATE_PARTITIONS,
+    ):
         self.spark, self.path, self.interval = spark, path, interval
+        self.state_partitions = state_partitions
         self._output = f"{path}/output"
 
-    def _append(self, rows: DataFrame) -> StreamingQuery:
-        """Add each batch to a Parquet table whose commit log hides unfinished batches."""
-        return self._start(rows.writeStream.format("parquet").option("path", self._output))
-
-    def _keep_current(self, totals: DataFrame) -> StreamingQuery:
-        """Store a small aggregate whole after each batch; a replay stores the same rows again."""
-        table = Table(self.spark, self._output, keep=_VERSIONS_FOR_READERS)
-
-        def store(batch: DataFrame, _: int) -> None:
-            table.write(batch)
-
-        return self._start(totals.writeStream.outputMode("complete").foreachBatch(store))
-
-    def _current(self) -> DataFrame:
-        return Table(self.spark, self._output).read()
+    def _start(
+        self,
+        rows: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame],
+        sink: Sink,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        @releasing_tables()
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if not sink(prepare(batch), batch_id):
+                # State only advances when a batch is read, even if its output is already stored.
+                batch.write.format("noop").mode("append").save()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.path}/progress")
-        # State partitions are never coalesced, and each one costs a commit in every batch.
-        defaults = {"spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+        settings = {"spark.sql.shuffle.partitions": self.state_partitions}
         if self.has_large_state:
-            defaults[_STATE_STORE_SETTING] = _ROCKSDB
-        with _default_settings(self.spark, defaults):
-            return writer.start()
+            settings[_STATE_STORE_SETTING] = self.spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
+        with session_settings(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.path}/progress")
+
 
+class BatchLog(Table):
+    """A table that grows by whole batches. Readers never see an unfinished one."""
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
-    """Fill in what the session leaves unset, for as long as a starting query needs to copy it."""
-    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, defaults[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Add a batch. Ids must ascend; one that does not is a replay and is ignored."""
+        is_new = batch_id is None or batch_id > max(self.complete(), default=-1)
+        if is_new:
+            self.write(rows, batch_id)
+        return is_new
+
+    def read_all(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.read(list(self.complete().values()))
 
 
 class MergedTable:
@@ -76,7 +89,8 @@ class MergedTable:
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped.
     Each batch is reduced and stored alone, and readers merge the stored batches into the base.
-    Every ``fold_every`` batches that merge is stored as the new base.
+    That merge becomes the new base once at least ``min_batches`` batches together outweigh the old
+    one, so the bytes written stay within a fixed multiple of the bytes that arrived.
     """
 
     def __init__(
@@ -84,28 +98,38 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 16,
+        min_batches: int = 16,
     ):
-        # The previous base and its batches stay, for readers that began before the last fold.
         self._base = Table(spark, f"{path}/base", keep=2)
-        self._batches = Table(spark, f"{path}/batches", keep=2 * (fold_every + 1))
-        self._merge, self._fold_every = merge, fold_every
+        self._batches = BatchLog(spark, f"{path}/batches")
+        self._merge, self._min_batches = merge, min_batches
+        self._sizes: dict[str, int] = {}
 
-    def apply(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def apply(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Merge in a batch. Ids must ascend; one that does not is a replay and is ignored."""
-        if batch_id is None or batch_id > max(self._batches.complete(), default=-1):
-            self._batches.write(self._merge(rows), batch_id)
-        if len(self._parts()) > self._fold_every:
+        is_new = self._batches.append(self._merge(rows), batch_id)
+        base, pending = self._parts()
+        if len(pending) >= self._min_batches and self._bytes(pending) >= self._bytes(base):
             self._base.write(self.read(), max(self._batches.complete()))
+            # The previous base and its batches stay, for readers that began before this fold.
+            self._batches.remove_own_versions(keep=len(pending))
+            self._sizes.clear()
+        return is_new
 
     def read(self) -> DataFrame:
         """The table with every stored batch merged in."""
-        parts = self._parts()
-        rows = self._batches.read(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
+        base, pending = self._parts()
+        rows = self._batches.read(base + pending)
+        return self._merge(rows) if len(base + pending) > 1 else rows
 
-    def _parts(self) -> list[str]:
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """The folder of the base, if there is one, and those of the later batches."""
         bases = self._base.complete()
         folded = max(bases, default=-1)
         later = [folder for number, folder in self._batches.complete().items() if number > folded]
-        return [bases[folded], *later] if bases else later
+        return [bases[folded]] if bases else [], later
+
+    def _bytes(self, folders: list[str]) -> int:
+        for folder in set(folders).difference(self._sizes):
+            self._sizes[folder] = files.total_bytes(self._base.spark, folder)
+        return sum(self._sizes[folder] for folder in folders)

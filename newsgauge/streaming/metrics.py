@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from newsgauge.operators.metrics import binary_metrics
-from newsgauge.streaming.base import StreamJob
+from newsgauge.sources.versions import Table
+from newsgauge.streaming.base import BatchLog, StreamJob
+
+# A reader has this many batches' time before the version that it opened goes away.
+_VERSIONS_FOR_READERS = 16
 
 
 class LiveMetrics(StreamJob):
@@ -14,8 +18,9 @@ class LiveMetrics(StreamJob):
 
     def start(self, scores: DataFrame) -> StreamingQuery:
         """Count a stream of rows with ``model``, ``label`` and ``margin``."""
-        return self._keep_current(binary_metrics(scores))
+        versions = BatchLog(self.spark, self._output, keep=_VERSIONS_FOR_READERS)
+        return self._start(binary_metrics(scores), lambda whole: whole, versions.append, "complete")
 
     def read(self) -> DataFrame:
         """The metrics after the last finished batch."""
-        return self._current()
+        return Table(self.spark, self._output).read()

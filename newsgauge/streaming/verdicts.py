@@ -17,10 +17,9 @@ from newsgauge.operators.monitoring import (
     verdict_totals,
 )
 from newsgauge.operators.release import Release
-from newsgauge.streaming.base import MergedTable, StreamJob
+from newsgauge.streaming.base import BatchLog, MergedTable, StreamJob
 
 _VERDICT = ("margin", "verdict", "confidence")
-_LOG_SCHEMA = "submission_id long, story_id long, margin double, verdict string, confidence double"
 
 
 class VerdictLog(StreamJob):
@@ -30,12 +29,16 @@ class VerdictLog(StreamJob):
 
     def start(self, submissions: DataFrame, release: Release) -> StreamingQuery:
         """Judge a stream of submissions."""
-        verdicts = release.classify(submissions).select("submission_id", "story_id", *_VERDICT)
-        return self._append(drop_redeliveries(verdicts))
+
+        def judge(batch: DataFrame) -> DataFrame:
+            return release.classify(batch).select("submission_id", "story_id", *_VERDICT)
+
+        unseen = drop_redeliveries(submissions.select("submission_id", "story_id", "text"))
+        return self._start(unseen, judge, BatchLog(self.spark, self._output).append)
 
     def read(self) -> DataFrame:
         """The verdicts of all finished batches."""
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._output)
+        return BatchLog(self.spark, self._output).read_all()
 
 
 class DailyVerdicts(StreamJob):
@@ -45,15 +48,26 @@ class DailyVerdicts(StreamJob):
 
     def start(self, submissions: DataFrame, release: Release) -> StreamingQuery:
         """Count a stream of submissions, leaving out those without a ``sent_at``."""
+
+        def count(batch: DataFrame) -> DataFrame:
+            return verdict_totals(release.classify(batch), F.col("sent_day"))
+
         dated = submissions.where(F.col("sent_at").isNotNull())
-        verdicts = release.classify(dated).select(
-            "submission_id", sent_day(), "predicted", "confidence"
-        )
-        return self._keep_current(verdict_totals(drop_redeliveries(verdicts), F.col("sent_day")))
+        unseen = drop_redeliveries(dated.select("submission_id", sent_day(), "text"))
+        return self._start(unseen, count, self._totals().apply)
 
     def read(self) -> DataFrame:
         """The totals after the last finished batch."""
-        return self._current()
+        return self._totals().read()
+
+    def _totals(self) -> MergedTable:
+        return MergedTable(self.spark, self._output, _add_daily_totals)
+
+
+def _add_daily_totals(totals: DataFrame) -> DataFrame:
+    confidence = F.sum(F.col("mean_confidence") * F.col("submitted")) / F.sum("submitted")
+    counts = (F.sum(name).alias(name) for name in ("submitted", "judged_fake", "judged_real"))
+    return totals.groupBy("sent_day").agg(*counts, confidence.alias("mean_confidence"))
 
 
 class StoryVerdicts:

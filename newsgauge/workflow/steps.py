@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import concurrently, materialize
+from newsgauge.cluster import bytes_per_core, concurrently, materialize, releasing_tables
 from newsgauge.operators import errors, metrics, profiling, roc
 from newsgauge.operators.cleaning import Cleaner
 from newsgauge.operators.corpus import ARTICLE_KEY, clean_articles, combine_sources, with_full_text
@@ -18,7 +19,7 @@ from newsgauge.operators.sampling import (
     SEED,
     TEST,
     TRAIN,
-    random_order,
+    in_random_order,
     side,
     stratified_folds,
     stratified_split,
@@ -34,12 +35,15 @@ from newsgauge.operators.scoring import (
 from newsgauge.operators.tfidf import Vectorizer
 from newsgauge.operators.training import STANDARD_TRAINERS, Trainer, cross_validate
 from newsgauge.operators.vocabulary import BIGRAMS, TermSettings
-from newsgauge.sources.csv_files import read_csv_articles
+from newsgauge.sources.csv_files import ORIGIN_COLUMNS, read_csv_source
 from newsgauge.sources.feature_store import FeatureSet, load_features, save_features
 from newsgauge.sources.releases import save_release
 from newsgauge.workflow.workspace import Workspace
 
 COMBINED, CLEANED, SUMMARY = "combined", "cleaned", "model_summary"
+SKIPPED_INPUT = "skipped_input"
+
+_STORED_BYTES_PER_FILE = 64 * 1024 * 1024
 
 
 class CsvSource(NamedTuple):
@@ -49,23 +53,36 @@ class CsvSource(NamedTuple):
     schema: str | None = None
 
 
+@releasing_tables()
 def load_and_explore(
     workspace: Workspace, fake: CsvSource, real: CsvSource, seed: int = SEED
 ) -> DataFrame:
-    """Label, combine and shuffle the two sources, save them, and profile the saved table."""
-    sources = (read_csv_articles(workspace.spark, *source) for source in (fake, real))
-    shuffled = combine_sources(*sources).orderBy(*random_order(ARTICLE_KEY, seed))
-    combined = workspace.table(COMBINED).write(with_full_text(shuffled))
+    """Label, combine and shuffle the two sources, save them, and profile the saved table.
+
+    The files and records that could not be loaded are reported with the reason.
+    """
+    spark = workspace.spark
+    sources = [read_csv_source(spark, *source) for source in (fake, real)]
+    articles, skipped = (combine_sources(*both) for both in zip(*sources))
+    files_per_core = max(math.ceil(bytes_per_core(articles) / _STORED_BYTES_PER_FILE), 1)
+    partitions = files_per_core * spark.sparkContext.defaultParallelism
+    shuffled = with_full_text(in_random_order(articles, partitions, seed=seed))
+    combined, _ = concurrently(
+        spark,
+        lambda: workspace.table(COMBINED).write(shuffled),
+        lambda: workspace.report(SKIPPED_INPUT).write(skipped),
+    )
     lengths = profiling.length_counts(combined)
     workspace.summarize(
         class_counts=profiling.class_balance(combined),
-        missing_values=profiling.null_profile(combined.drop("text_len")),
+        missing_values=profiling.null_profile(combined.drop("text_len", *ORIGIN_COLUMNS)),
         length_stats=profiling.length_stats(lengths),
         length_histogram=profiling.length_histogram(lengths),
     )
     return combined
 
 
+@releasing_tables()
 def preprocess_corpus(workspace: Workspace, articles: DataFrame, cleaner: Cleaner) -> DataFrame:
     """Clean the articles, save those of which something is left, and report the loss."""
     corpus = clean_articles(articles, cleaner).select(*ARTICLE_KEY, "clean_text")
@@ -80,6 +97,7 @@ def preprocess_corpus(workspace: Workspace, articles: DataFrame, cleaner: Cleane
     return cleaned
 
 
+@releasing_tables()
 def vectorize_corpus(
     workspace: Workspace, corpus: DataFrame, settings: TermSettings = BIGRAMS, seed: int = SEED
 ) -> FeatureSet:
@@ -122,6 +140,7 @@ def train_and_compare(
     return folds
 
 
+@releasing_tables()
 def evaluate_models(
     workspace: Workspace,
     examples: DataFrame,
@@ -134,9 +153,14 @@ def evaluate_models(
     """
     margins = score_models(examples, models).select("model", "label", "margin")
     scores = materialize(margins, "scores")
+    outcomes, tallies = concurrently(
+        workspace.spark,
+        lambda: metrics.model_outcomes(scores, list(models)),
+        lambda: materialize(roc.margin_tallies(roc.merge_near_ties(scores)), "tallies"),
+    )
 
     def write_summary() -> DataFrame:
-        summary = roc.model_summary(scores)
+        summary = roc.summary_rows(outcomes, tallies)
         if train_rows is not None:
             summary = summary.select(
                 "model",
@@ -149,15 +173,16 @@ def evaluate_models(
     summary, *_ = concurrently(
         workspace.spark,
         write_summary,
-        lambda: workspace.report("roc_points").write(roc.roc_curve(roc.merge_near_ties(scores))),
+        lambda: workspace.report("roc_points").write(roc.curve_points(tallies)),
         lambda: workspace.summarize(
-            class_reports=metrics.classification_report(scores),
-            confusion_matrices=metrics.confusion_matrix(scores),
+            class_reports=metrics.class_entries(outcomes),
+            confusion_matrices=metrics.confusion_cells(outcomes),
         ),
     )
     return summary
 
 
+@releasing_tables()
 def analyze_errors(
     workspace: Workspace,
     examples: DataFrame,

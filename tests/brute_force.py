@@ -8,8 +8,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from newsgauge.operators.lexicon import NOUN_ENDINGS
-
+# Regular English plural endings, each with the ending of its singular.
+NOUN_ENDINGS = [
+    ("s", ""),
+    ("ses", "s"),
+    ("ves", "f"),
+    ("xes", "x"),
+    ("zes", "z"),
+    ("ches", "ch"),
+    ("shes", "sh"),
+    ("men", "man"),
+    ("ies", "y"),
+]
 STOP_WORDS = ["the", "and", "they", "but", "wouldn", "wouldn't", "will", "does", "we", "the"]
 NOUNS = (
     "ad axe axis base basis box church city doe glass glasses mouse tower will wolf woman x "

@@ -6,7 +6,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from newsgauge.cluster import SHARED_FOLDER_SETTING
 from newsgauge.operators.cleaning import Cleaner
 from newsgauge.operators.lexicon import WordLists
 from newsgauge.session import build_session
@@ -15,8 +17,10 @@ from tests import brute_force, samples
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    shared = str(tmp_path_factory.mktemp("shared"))
+    settings = {"spark.driver.memory": "4g", SHARED_FOLDER_SETTING: shared}
+    session = SparkSession.getActiveSession() or build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

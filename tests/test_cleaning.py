@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsgauge.operators.cleaning import Cleaner, cleaning_losses, drop_empty
-from newsgauge.operators.lexicon import NOUN_ENDINGS, token_lemmas
+from newsgauge.operators.lexicon import token_lemmas
 from newsgauge.sources.english import english_word_lists
 from tests import brute_force, samples
 
@@ -40,7 +40,7 @@ def test_lemma_rules(either_cleaner, frame):
 
 
 def test_odd_texts_and_every_inflection_match_brute_force(either_cleaner, frame):
-    endings = [ending for ending, _ in NOUN_ENDINGS]
+    endings = [ending for ending, _ in brute_force.NOUN_ENDINGS]
     stems = [noun[:cut] for noun in brute_force.NOUNS for cut in (None, -1, -2, -3)]
     texts = samples.ODD_TEXTS * 2 + [" ".join(stem + end for end in endings) for stem in stems]
     assert cleaned(either_cleaner, frame, texts) == [brute_force.clean(text) for text in texts]
@@ -69,7 +69,7 @@ def test_english_lists_with_and_without_wordnet(spark, frame, tmp_path):
     (tmp_path / "index.noun").write_text("  1 notice\ngoose n 1 0 1 0 01  \ntower n 1 0 1 0 02  \n")
     (tmp_path / "noun.exc").write_text("geese gander goose\n")
     texts = ["They wouldn't, but those geese would see the towers"]
-    plain, full = english_word_lists(spark), english_word_lists(spark, str(tmp_path))
+    plain, full = english_word_lists(spark, None), english_word_lists(spark, str(tmp_path))
     assert plain.stop_words.where(F.col("word").rlike("^[a-z]{3,}$")).count() == 119
     assert cleaned(Cleaner(plain), frame, texts) == ["geese would see towers"]
     assert cleaned(Cleaner(full), frame, texts) == ["goose would see tower"]

@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from newsgauge.functions.csv_text import MISSING_MARKERS
-from newsgauge.sources.csv_files import read_csv_articles, write_csv
+from newsgauge.operators.corpus import tag_label
+from newsgauge.operators.sampling import stratified_split
+from newsgauge.sources.csv_files import ORIGIN_COLUMNS, read_csv_source, write_csv
 from newsgauge.sources.deliveries import ARTICLE_COLUMNS, delivered_articles
 from newsgauge.sources.tables import SCHEMAS
 from newsgauge.workflow.intake import REJECTED_FILES, REJECTED_RECORDS, validate_deliveries
@@ -32,6 +34,10 @@ def present(cell):
     return None if cell in MISSING_MARKERS else cell
 
 
+def read_csv_articles(spark, path, schema=None):
+    return read_csv_source(spark, path, schema).articles.drop(*ORIGIN_COLUMNS)
+
+
 def test_every_awkward_cell_survives_a_round_trip(spark, frame, tmp_path):
     values = ["".join(mix) for size in range(5) for mix in itertools.product(PIECES, repeat=size)]
     rows = [(n, value, value) for n, value in enumerate(values + samples.ODD_TEXTS)]
@@ -62,27 +68,64 @@ def test_absent_sources_and_columns_are_errors(spark, tmp_path):
         read_csv_articles(spark, str(tmp_path / "other.csv"))
 
 
-@pytest.mark.parametrize("record", ["short", "way,too,long"])
-def test_a_record_that_does_not_fit_stops_the_load(spark, tmp_path, record):
-    (tmp_path / "articles.csv").write_text(f"title,text\n{record}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        read_csv_articles(spark, str(tmp_path)).collect()
+def test_each_file_is_read_by_its_own_header_and_misfits_are_reported(spark, tmp_path):
+    contents = {
+        "a b.csv": "title,text,subject\nd,e\n\nway,too,long,\nf,g,h",
+        "more/b.csv": '\ufeffsite,text,title\r\n5" disk,"i\r\n\r\nj",k\r\n',
+        "empty.csv": "",
+        "blank.csv": "\r\n\n",
+        "other.csv": "title,Text\nl,m\n",
+    }
+    (tmp_path / "more").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    articles, skipped = read_csv_source(spark, str(tmp_path))
+    assert sorted(articles.drop("doc_id").collect()) == [
+        ("d", "e", None, None, "a b.csv", 1),
+        ("f", "g", "h", None, "a b.csv", 3),
+        ("k", "i\r\n\r\nj", None, '5" disk', "more/b.csv", 1),
+    ]
+    assert sorted(skipped.collect()) == [
+        ("a b.csv", 2, "long_record", "way,too,long,"),
+        ("blank.csv", None, "empty", None),
+        ("empty.csv", None, "empty", None),
+        ("other.csv", None, "missing_column", None),
+    ]
+    assert not any(name.endswith(".csv") for name in articles.inputFiles() + skipped.inputFiles())
+
+
+def test_ids_and_split_do_not_depend_on_place_or_partitioning(spark, tmp_path, monkeypatch):
+    found = []
+    for place, task_bytes in [("here", 32), ("there", 2**24)]:
+        monkeypatch.setattr("newsgauge.sources.csv_records._TASK_BYTES", task_bytes)
+        (tmp_path / place).mkdir()
+        for number in range(12):
+            content = "title,text\n" + 'a,"same\ntext"\n' * (10 * number)
+            (tmp_path / place / f"{number}.csv").write_text(content)
+        articles = tag_label(read_csv_source(spark, str(tmp_path / place)).articles, 0)
+        found.append(sorted(stratified_split(articles).collect()))
+    assert found[0] == found[1]
+    assert len({row.doc_id for row in found[0]}) == 660
 
 
 @settings(max_examples=10, deadline=None)
 @given(delivered=st.lists(files, min_size=10, max_size=15))
-def test_deliveries_give_back_what_was_written(frame, delivered):
-    rows, expected = [], []
+def test_files_give_back_what_was_written(spark, frame, tmp_path_factory, delivered):
+    rows, expected, folder = [], [], tmp_path_factory.mktemp("source")
     for file_id, (header, records, line_end, quoting) in enumerate(delivered):
         content = io.StringIO()
         csv.writer(content, lineterminator=line_end, quoting=quoting).writerows([header, *records])
         rows.append((file_id, "True.csv", content.getvalue()))
+        (folder / f"{file_id:02}").write_bytes(content.getvalue().encode())
         for record in records:
             if 0 < len(record) <= len(header):
                 named = dict(zip(header, record))
                 expected.append((file_id, 1, *(present(named.get(c)) for c in ARTICLE_COLUMNS)))
     articles = delivered_articles(frame(rows, SCHEMAS["article_files"]))
     assert articles.collect() == expected
+    schema = ", ".join(f"{name} string" for name in ARTICLE_COLUMNS)
+    loaded = sorted(read_csv_articles(spark, str(folder), schema).collect(), key=lambda r: r.doc_id)
+    assert [row[:-1] for row in loaded] == [row[2:] for row in expected]
 
 
 def test_validation_quarantines_bad_files_and_long_records(spark, frame, tmp_path):

@@ -52,6 +52,19 @@ def test_the_cap_cuts_ties_alike_on_small_and_large_clusters(documents, monkeypa
     assert_same_rows(fit_vocabulary(documents(TRAINING), settings), direct)
 
 
+def test_only_the_cap_and_its_ties_reach_the_final_merge(spark):
+    totals = spark.range(100_000).select(F.floor(F.col("id") / 10).alias("cf"))
+    assert vocabulary.top_candidates(totals, 95).count() == 100
+
+
+def test_overlong_vocabulary_entries_change_no_weight(documents, frame):
+    entries = [("aa", 1.0), ("aa bb", 2.0), ("aa bb cc", 3.0), ("z" + " " * 60, 4.0)]
+    vectorizer = Vectorizer(frame(entries, "term string, idf double"))
+    weights = vectorizer.term_weights(vectorizer.transform(documents(["aa bb cc"])))
+    expected = {"aa": 1 / 5**0.5, "aa bb": 2 / 5**0.5}
+    assert dict(weights.select("term", "weight").collect()) == pytest.approx(expected)
+
+
 def skewed_texts():
     draw, words = random.Random(3), [f"w{rank}" for rank in range(1, 3000)]
     shares = [1 / rank for rank in range(1, 3000)]
@@ -64,9 +77,10 @@ def skewed_texts():
         (skewed_texts() + ODD, 100, True),
         (TRAINING, 50, True),
         ([" ".join(f"w{n}" for n in range(200))] * 3, 20, False),
-        ([f"burst{n} " * 50 for n in range(20)] + TRAINING, 3, False),
+        ([f"burst{n} " * 50 for n in range(200)] + TRAINING, 3, False),
+        ([f"burst{n} " * 50 for n in range(20)] + TRAINING, 3, True),
     ],
-    ids=["skewed", "under the cap", "all tied", "frequent in one text only"],
+    ids=["skewed", "under the cap", "all tied", "frequent in one text only", "second attempt"],
 )
 def test_screening_changes_no_vocabulary(documents, monkeypatch, texts, max_terms, is_screened):
     corpus, settings = documents(texts), TermSettings(max_terms=max_terms)

@@ -1,16 +1,20 @@
 """The jobs that draw at random, search for a minimum or estimate, compared with plain Python."""
 
 import bisect
+import dataclasses
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from newsgauge.operators.sampling import fold_sizes, split_sizes
-from newsgauge.operators.scoring import MODEL_NAMES, SVM
+from newsgauge.operators.scoring import MODEL_NAMES, SVM, LinearModel
 from newsgauge.plans import exploration, features, scorecards, serving, shared_sql, training
+from newsgauge.plans.evaluation_sql import DECISION_SCORES
 from newsgauge.plans.preparation_sql import CLEANED_CORPUS
-from newsgauge.sources.releases import load_release
+from newsgauge.sources.releases import load_release, read_release, save_release
+from newsgauge.sources.versions import Versions
 from newsgauge.workflow.workspace import Workspace
 from tests import brute_force
 from tests.comparison import run_sql
@@ -208,6 +212,75 @@ def test_feature_settings_are_judged_on_the_same_test_side(spark, data_dir, corp
         assert results[name][1:-1] == (len(train), len(test), len(idf), *outcomes)
 
 
+def test_each_month_is_judged_by_a_fit_to_the_earlier_ones(spark, data_dir, corpus, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(1000)]
+    layouts = ["%B {}, %Y", "%b {}, %Y", "{}-%b-%y", "%Y-%m-%d"]
+    month_of = {
+        day.strftime(layout.format(number)): f"{day:%Y-%m}"
+        for day in days
+        for layout in layouts
+        for number in (day.day, "%d")
+    }
+    query = "SELECT label, doc_id, published FROM articles"
+    published = sql_rows(data_dir, shared_sql.ARTICLES, query)
+    months = {row[:2]: month_of.get((row[2] or "").strip(" ")) for row in published}
+
+    rows = sorted(training.backtest_by_month(spark, data_dir, str(tmp_path)).collect())
+    assert [row.month for row in rows] == sorted({months[key] for key in corpus} - {None})[1:]
+    undated = sum(months[key] is None for key in corpus)
+    reported = Workspace(spark, str(tmp_path)).report("undated_articles").read()
+    assert reported.collect() == [(len(corpus), undated)]
+    for row in rows:
+        train = {key: text for key, text in corpus.items() if (months[key] or "9") < row.month}
+        test = {key: text for key, text in corpus.items() if months[key] == row.month}
+        idf = brute_force.fit_idf(list(train.values()))
+        examples = weighted(train, idf)
+        model = brute_force.exact_fit(examples, idf, hinge=True, cost=1)
+        minimum, _ = brute_force.objective(examples, *model, hinge=True, cost=1)
+        assert row[1:5] == (len(train), len(test), len(idf), pytest.approx(minimum, rel=1e-5))
+        judged = [(label, brute_force.margin(one, *model)) for label, one in weighted(test, idf)]
+        for label, said_real in enumerate([row.fp, row.tp]):
+            margins = np.array([margin for actual, margin in judged if actual == label])
+            assert (margins > 0.01).sum() <= said_real <= (margins > -0.01).sum()
+
+
+def test_a_candidate_enters_service_only_if_it_is_better(spark, data_dir, corpus, train, tmp_path):
+    path = Workspace(spark, str(tmp_path)).release_path
+    saved = read_release(spark, data_dir, [SVM])
+    always_real = {SVM: LinearModel(np.zeros(saved.vectorizer.width), 1.0)}
+    save_release(dataclasses.replace(saved, models=always_real), path)
+
+    idf = brute_force.fit_idf(list(train.values()))
+    model = brute_force.exact_fit(weighted(train, idf), idf, hinge=True, cost=1)
+    real, tested = sum(key[0] for key in corpus if key not in train), len(corpus) - len(train)
+    rows = by_key(training.promote_release(spark, data_dir, str(tmp_path)))
+    assert rows.keys() == corpus.keys()
+    for key, row in rows.items():
+        expected = brute_force.margin(brute_force.weigh(corpus[key], idf), *model)
+        assert row.served_margin == row.candidate_margin == pytest.approx(expected, abs=0.01)
+        assert (row.saved_margin, row.saved_f1, row.promoted) == (1, 2 * real / (real + tested), 1)
+
+    tie = training.promote_release(spark, data_dir, str(tmp_path)).first()
+    assert tie.saved_f1 == tie.candidate_f1 and not tie.promoted
+    assert tie.served_margin == tie.saved_margin
+    assert len(Versions(spark, path).complete()) == 2
+
+
+def test_calibrated_probabilities_minimize_the_cross_entropy(spark, data_dir):
+    scores = run_sql(DECISION_SCORES, data_dir).to_pandas()
+    found = serving.calibrate_confidence(spark, data_dir).toPandas()
+    submissions = sql_rows(data_dir, "SELECT DISTINCT submission_id FROM submissions")
+    for model, own in scores.groupby("model"):
+        rows = found[found.model == model]
+        assert sorted(zip(rows.submission_id)) == sorted(submissions)
+        ((slope, shift),) = set(zip(rows["slope"], rows["shift"]))
+        chances, fitted = (1 / (1 + np.exp(-slope * one.margin - shift)) for one in (rows, own))
+        np.testing.assert_allclose(rows.probability, chances)
+        fake, real = np.bincount(own.label)
+        misses = fitted - np.where(own.label, (real + 1) / (real + 2), 1 / (fake + 2))
+        assert (misses.mean(), (misses * own.margin).mean()) == pytest.approx((0, 0), abs=1e-7)
+
+
 def test_estimated_quartiles_lie_near_their_rank(spark, data_dir, articles):
     rows = exploration.approx_length_quartiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == [(label, q) for label in (0, 1) for q in (1, 2, 3)]

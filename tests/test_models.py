@@ -10,7 +10,13 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import materialize
-from newsgauge.operators.linear import LinearSvm, LogisticRegression
+from newsgauge.operators.linear import (
+    Fit,
+    LinearSvm,
+    LogisticRegression,
+    NotConverged,
+    training_passes,
+)
 from newsgauge.operators.multiclass import predict_classes
 from newsgauge.operators.naive_bayes import NaiveBayes
 from newsgauge.operators.scoring import LOGISTIC, NAIVE_BAYES, SVM, score_models
@@ -146,7 +152,8 @@ def test_training_continues_from_stored_progress(spark, frame, features, tmp_pat
     assert len(progress.complete()) == 2
 
     reloaded = fit_resumably(progress, features, LinearSvm(), max_passes=1)
-    assert reloaded.details == pytest.approx(paused.details)
+    for name in ("cost", "objective", "iterations", "converged"):
+        assert reloaded.details[name] == pytest.approx(paused.details[name])
     finished = fit_resumably(progress, features, LinearSvm())
     undisturbed = fit_model(features.examples, features.vectorizer.width, LinearSvm())
     assert finished.details["objective"] == pytest.approx(undisturbed.details["objective"], 1e-5)
@@ -156,16 +163,34 @@ def test_training_continues_from_stored_progress(spark, frame, features, tmp_pat
         fit_resumably(progress, FeatureSet(features.examples, other), LinearSvm())
 
 
-def test_the_iteration_limit_ends_a_fit(features, caplog):
-    model = fit_model(features.examples, features.vectorizer.width, LinearSvm(max_iterations=2))
-    assert (model.details["iterations"], model.details["converged"]) == (2, 0)
-    assert "iteration limit" in caplog.text
+@pytest.mark.parametrize(
+    "trainer, ending",
+    [(LinearSvm(max_iterations=2), "iteration limit"), (LinearSvm(0.01, tolerance=0), "stalled")],
+)
+def test_an_unproven_fit_is_an_error(features, trainer, ending):
+    with pytest.raises(NotConverged, match=ending):
+        fit_model(features.examples, features.vectorizer.width, trainer)
+
+
+def test_the_proven_excess_holds_after_every_pass(features):
+    trainers = [LogisticRegression(), LogisticRegression(cost=500), LinearSvm()]
+    examples, minima = weighted(ROWS), []
+    for trainer in trainers:
+        problem = isinstance(trainer, LinearSvm), trainer.cost
+        exact = brute_force.exact_fit(examples, IDF, *problem)
+        minima.append(brute_force.objective(examples, *exact, *problem)[0])
+    fits = [Fit(trainer) for trainer in trainers]
+    for models in training_passes(features.examples, features.vectorizer.width, fits):
+        for model, minimum in zip(models, minima):
+            assert model.details["objective"] / minimum - 1 <= model.details["excess"]
+            assert model.details["converged"] == (model.details["excess"] <= 1e-5)
+    assert all(model.details["converged"] for model in models)
 
 
 def test_many_classes_are_scored_a_group_at_a_time(features):
     examples = features.examples.withColumn("class", F.expr("nullif(string(doc_id % 6), '0')"))
     arguments = examples, features.vectorizer.width, ["label", "doc_id"]
-    assert_same_rows(predict_classes(*arguments, classes_per_pass=2), predict_classes(*arguments))
+    assert_same_rows(predict_classes(*arguments, sums_per_pass=200), predict_classes(*arguments))
 
 
 @pytest.mark.parametrize("classes, expected", [("bca", ("a", 1 / 3)), ([None] * 3, (None, None))])

@@ -16,6 +16,7 @@ from newsgauge.operators.sampling import stratified_folds, stratified_split
 from newsgauge.operators.scoring import score_models
 from newsgauge.operators.vocabulary import fit_vocabulary
 from newsgauge.sources.deliveries import delivered_articles
+from newsgauge.sources.files import exists
 from newsgauge.sources.releases import read_release
 from newsgauge.sources.tables import read_articles, read_table
 
@@ -99,14 +100,36 @@ def test_a_salted_join_divides_a_hot_key(spark, configure):
     assert max(sizes) < 1.2 * 30_000 / cluster.parallelism(spark)
 
 
+def test_larger_tasks_still_grow_in_number_with_the_input(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+    tasks = []
+    for rows in (50_000, 200_000):
+        spark.range(rows).select(F.xxhash64("id").alias("draw")).write.parquet(f"{tmp_path}/{rows}")
+        scan = spark.read.parquet(f"{tmp_path}/{rows}")
+        tasks.append(cluster.in_larger_tasks(scan).rdd.getNumPartitions())
+        assert 7 < scan.rdd.getNumPartitions() / tasks[-1] < 9
+    assert tasks[1] > 3 * tasks[0]
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     stored = cluster.materialize(spark.range(3), "numbers")
-    setting = spark.conf.get(cluster.SHARED_FOLDER_SETTING, None)
-    shared = (setting or spark.sparkContext.getCheckpointDir()).removeprefix("file:")
     assert stored.count() == 3
+    shared = spark.conf.get(cluster.SHARED_FOLDER_SETTING).removeprefix("file:")
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_finished_intermediates_are_released(spark):
+    def store():
+        return cluster.materialize(spark.range(3), "numbers").inputFiles()[0]
+
+    kept = store()
+    with cluster.releasing_tables(), cluster.Scratch(spark) as scratch:
+        released = [store(), *cluster.concurrently(spark, store)]
+        released += scratch.store(spark.range(3), "numbers").inputFiles()
+        assert all(exists(spark, path) for path in released)
+    assert exists(spark, kept) and not any(exists(spark, path) for path in released)
+
+
 def test_training_survives_failed_tasks_on_executors_without_the_package(tmp_path):
     script = Path(__file__).with_name("train_with_failures.py")
     tables = Path(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -98,6 +98,21 @@ def test_a_reloaded_release_scores_exactly_as_before(spark, release, texts, tmp_
     assert reloaded.models[SVM].details == {"cost": 10.0}
 
 
+def test_word_triples_still_count_after_reloading(spark, frame, cleaner, tmp_path):
+    vectorizer = Vectorizer(frame([("city city mouse", 1.0)], "term string, idf double"), 3)
+    save_release(Release(cleaner, vectorizer, {SVM: LinearModel(np.ones(1), 0.0)}), f"{tmp_path}/r")
+    text = frame([("cities, city, mice",)], "text string")
+    assert load_release(spark, f"{tmp_path}/r", [SVM]).classify(text).first().margin == 1
+    save_features(FeatureSet(text, vectorizer), f"{tmp_path}/f")
+    assert load_features(spark, f"{tmp_path}/f").vectorizer.max_words == 3
+
+
+def test_an_unfinished_model_is_never_released(release, tmp_path):
+    paused = {SVM: LinearModel(np.zeros(3), 0.0, {"converged": 0.0})}
+    with pytest.raises(ValueError, match="has not converged"):
+        save_release(Release(release.cleaner, release.vectorizer, paused), str(tmp_path))
+
+
 def test_an_absent_model_or_table_is_an_error(spark, release, tmp_path):
     path = str(tmp_path / "release")
     with pytest.raises(FileNotFoundError):

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from newsgauge.operators.cleaning import Cleaner
 from newsgauge.operators.corpus import clean_articles
 from newsgauge.operators.metrics import binary_metrics
 from newsgauge.operators.release import Release
@@ -32,8 +34,9 @@ SUBMISSIONS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def release(frame, cleaner):
+@pytest.fixture(scope="module", params=[1000, 0], ids=["broadcast lists", "joined lists"])
+def release(request, frame, word_lists):
+    cleaner = Cleaner(word_lists, max_broadcast_rows=request.param)
     vectorizer = Vectorizer(frame(list(IDF.items()), "term string, idf double"))
     return Release(cleaner, vectorizer, {SVM: LinearModel(np.array([-6.0, 0.0, 1.5]), 0.0)})
 
@@ -67,7 +70,7 @@ def feed(spark, frame, tmp_path, job_path):
 
 
 def test_each_submission_gets_one_verdict(spark, feed, job_path, release):
-    job = VerdictLog(spark, job_path)
+    job = VerdictLog(spark, job_path, state_partitions=3)
     feed(lambda rows: job.start(rows, release), SUBMISSIONS, SCHEMAS["submissions"])
     assert sorted(job.read().collect()) == [
         (0, 20, 1.5, "REAL", 0.5),
@@ -78,12 +81,13 @@ def test_each_submission_gets_one_verdict(spark, feed, job_path, release):
         (5, 30, 0.0, "FAKE", 0.0),
     ]
     assert list(Path(job_path, "progress", "state").rglob("*.sst"))
+    assert len(list(Path(job_path, "progress", "state", "0").glob("[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_late_rows_correct_their_utc_day(spark, feed, job_path, release, configure):
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    job = DailyVerdicts(spark, job_path)
+    job = DailyVerdicts(spark, job_path, state_partitions=3)
     feed(lambda rows: job.start(rows, release), SUBMISSIONS, SCHEMAS["submissions"])
     assert sorted(job.read().collect()) == [
         (date(2025, 1, 1), 2, 1, 1, 0.75),
@@ -103,25 +107,25 @@ def test_the_newest_submission_decides_a_story(spark, frame, job_path, release,
     ]
 
 
-def test_each_file_is_ingested_once(spark, feed, job_path, cleaner):
+def test_each_file_is_ingested_once(spark, feed, job_path, release):
     content = "title,text\nMice,cities\nMice,cities\nthe,NA\n"
     files = [[(1, "Fake.csv", content)], [(2, "True.csv", content)], [(3, "other.csv", content)]]
-    job = CorpusIngest(spark, job_path)
-    feed(lambda rows: job.start(rows, cleaner), files, SCHEMAS["article_files"])
+    job = CorpusIngest(spark, job_path, state_partitions=3)
+    feed(lambda rows: job.start(rows, release.cleaner), files, SCHEMAS["article_files"])
     assert sorted(job.read().collect()) == [(1, 0, "mouse city")] * 2 + [(2, 1, "mouse city")] * 2
 
 
 def test_metrics_count_repeated_rows_but_no_replay(spark, frame, feed, job_path):
     schema = "model string, label int, margin double"
     batches = [[("a", 1, 1.0)] * 2, [("a", 0, 1.0), ("b", None, 1.0)], [("a", 1, 1.0)]]
-    job = LiveMetrics(spark, job_path)
+    job = LiveMetrics(spark, job_path, state_partitions=3)
     feed(job.start, batches, schema)
     assert_same_rows(job.read(), binary_metrics(frame(sum(batches, []), schema)))
 
 
 def test_a_term_seen_once_per_batch_qualifies(spark, frame, feed, job_path, cleaner):
     batches = [[(0, "rare", "twice")], [(1, "rare", "twice"), (0, None, "the")], [(0, "rare", "")]]
-    job = TermStatistics(spark, job_path)
+    job = TermStatistics(spark, job_path, state_partitions=3)
     feed(lambda rows: job.start(rows, cleaner), batches, ARTICLES)
     corpus = clean_articles(frame(sum(batches, []), ARTICLES), cleaner)
     assert job.vocabulary().collect() == [("rare", 0, 3, 3, 1.0)]
@@ -130,7 +134,7 @@ def test_a_term_seen_once_per_batch_qualifies(spark, frame, feed, job_path, clea
 
 def test_naive_bayes_learns_from_one_label_at_a_time(spark, feed, job_path, release):
     batches = [[(0, "hoax", "hoax vote")], [(0, "hoax", ""), (0, "new", "")], [(1, "vote", "")]]
-    job = OnlineNaiveBayes(spark, job_path, release.vectorizer)
+    job = OnlineNaiveBayes(spark, job_path, release.vectorizer, state_partitions=3)
     feed(lambda rows: job.start(rows, release.cleaner), batches, ARTICLES)
     examples = [(label, brute_force.weigh(f"{a} {b}", IDF)) for label, a, b in sum(batches, [])]
     coef, intercept = brute_force.fit_naive_bayes(examples, IDF)
@@ -138,10 +142,22 @@ def test_naive_bayes_learns_from_one_label_at_a_time(spark, feed, job_path, rele
 
 
 def test_folding_and_pruning_batches_changes_no_total(spark, frame, job_path):
-    table = MergedTable(spark, job_path, sum_term_totals, fold_every=2)
+    table = MergedTable(spark, job_path, sum_term_totals, min_batches=2)
     batch = frame([("term", 1, 2)], "term string, df long, cf long")
-    for batch_id in range(7):
+    for batch_id in range(6):
         for delivered in (batch_id, batch_id, 0):
             table.apply(batch, delivered)
         assert table.read().collect() == [("term", batch_id + 1, 2 * batch_id + 2)]
     assert len(table.read().inputFiles()) == 1
+
+
+def test_the_bytes_written_follow_the_bytes_that_arrived(spark, job_path):
+    table = MergedTable(spark, job_path, lambda rows: rows.distinct(), min_batches=1)
+    written = {"base": {}, "batches": {}}
+    for batch in range(24):
+        table.apply(spark.range(5000).select(F.xxhash64("id", F.lit(batch)).alias("new_key")))
+        for part, sizes in written.items():
+            sizes |= {path: path.stat().st_size for path in Path(job_path, part).rglob("*.parquet")}
+    assert table.read().count() == 24 * 5000
+    assert sum(written["base"].values()) < 2 * sum(written["batches"].values())
+    assert not all(path.exists() for path in written["batches"])

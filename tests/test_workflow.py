@@ -4,14 +4,18 @@ import csv
 import dataclasses
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from newsgauge import cli
+from newsgauge.operators.cleaning import Cleaner
+from newsgauge.operators.sampling import shuffle_rows
 from newsgauge.operators.scoring import MODEL_NAMES, SVM
 from newsgauge.sources.feature_store import load_examples
+from newsgauge.sources.releases import load_release
 from newsgauge.sources.tables import table_path
-from newsgauge.workflow import steps
+from newsgauge.workflow import audits, steps
 from newsgauge.workflow.runner import RUN_REPORT, STEPS, StepFailed, Workflow
 from newsgauge.workflow.workspace import Workspace
 from tests import brute_force, samples
@@ -132,6 +136,56 @@ def test_a_failed_run_resumes_without_redoing_finished_steps(workflow, finished,
     assert tuple(workflow.finished_steps()) == STEPS[:2]
 
 
+def test_a_release_gets_the_word_lists_that_cleaned_its_corpus(workflow, finished):
+    plain = dataclasses.replace(
+        workflow, cleaner=Cleaner(workflow.cleaner.word_lists.without_lemmas())
+    )
+    plain.run(STEPS[:3])
+    with pytest.raises(StepFailed) as failure:
+        workflow.run(["train_and_compare"])
+    assert "word lists have changed" in str(failure.value.__cause__)
+
+    workflow.run(STEPS[:3], resume=True)
+    assert outcomes(workflow.workspace) == ["reused", "done", "done"]
+    dataclasses.replace(workflow, cleaner=None).run(STEPS[:4], resume=True)
+    assert outcomes(workflow.workspace) == ["reused", "reused", "reused", "done"]
+
+    rebuilt, fresh = (
+        sorted(audits.rescore_loaded_articles(one).collect())
+        for one in (workflow.workspace, finished)
+    )
+    expected = sorted(brute_force.clean(f"Today {text}") for *_, text in ARTICLES)
+    assert sorted(row.clean_text for row in rebuilt) == expected
+    assert [tuple(row) for row in rebuilt] == [pytest.approx(row, abs=1e-4) for row in fresh]
+
+
+def test_the_combined_table_is_stored_in_shuffled_order(finished):
+    table = finished.table(steps.COMBINED)
+    stored = pq.read_table(table.latest(), columns=["label", "doc_id"]).to_pylist()
+    shuffled = shuffle_rows(table.read()).orderBy("row_no").select("label", "doc_id")
+    assert stored == [row.asDict() for row in shuffled.collect()]
+
+
+def test_an_empty_test_side_gives_every_model_a_row_of_zeros(spark, finished):
+    nothing = load_examples(spark, finished.features_path).where("false")
+    models = load_release(spark, finished.release_path).models
+    summary = steps.evaluate_models(Workspace(spark), nothing, models)
+    assert summary.collect() == [(model, *[0] * 8, None) for model in sorted(MODEL_NAMES)]
+
+
+@pytest.mark.parametrize(
+    "command, needed",
+    [
+        ("run --fake=a --real=b --workspace=c", "--no-lemmas to go without"),
+        ("job train_and_compare --data=a", "needs --workspace"),
+    ],
+)
+def test_lemmas_and_models_are_never_dropped_silently(capsys, command, needed):
+    with pytest.raises(SystemExit):
+        cli.main(command.split())
+    assert needed in capsys.readouterr().err
+
+
 def test_a_step_needs_the_steps_before_it(workflow):
     with pytest.raises(StepFailed) as failure:
         workflow.run(["vectorize_corpus"])
@@ -139,7 +193,7 @@ def test_a_step_needs_the_steps_before_it(workflow):
 
 
 def test_an_absent_source_ends_the_command_with_an_error(spark, sources, tmp_path, caplog):
-    inputs = [f"--fake={sources}/absent.csv", f"--real={sources}/real.csv"]
+    inputs = [f"--fake={sources}/absent.csv", f"--real={sources}/real.csv", "--no-lemmas"]
     assert cli.main(["--quiet", "run", *inputs, f"--workspace={tmp_path}"]) == 1
     assert "step load_and_explore failed" in caplog.text
     assert outcomes(Workspace(spark, str(tmp_path))) == ["failed"] + ["not_run"] * 5
