@@ -49,6 +49,11 @@ class PassageRules:
         if not 0 < self.window < self.seed_words <= self.min_words - self.window + 1:
             raise ValueError("seeds must overlap, and the shortest passage must hold a window")
 
+    @property
+    def min_seeded_words(self) -> int:
+        """How much of a passage seeds must cover. Any verbatim passage has at least this much."""
+        return min(self.min_words // 2, self.min_words - 2 * (self.window - 1))
+
 
 def find_repeated_passages(
     docs: DataFrame,
@@ -73,7 +78,8 @@ def find_repeated_passages(
     with frames.phases(docs.sparkSession) as scratch:
         sources = scratch.store(_first_occurrences(seeds), "seed-sources")
         anchors = seeds.join(frames.copy_per_salt(sources), ["seed", "salt"])
-        chains = scratch.store(_chains(anchors.where("id != source_id"), rules), "chains")
+        anchors = _in_dense_stretches(anchors.where("id != source_id"), rules)
+        chains = scratch.store(_chains(anchors, rules), "chains")
         passages = _passages(_alignments(chains, rows, rules), rules)
         return materialize(passages.withColumnRenamed("id", id_column), "passages")
 
@@ -145,6 +151,10 @@ def _window_minima(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndar
         least = sliding_window_view(hashes, window).argmin(axis=1)
         within_text = np.flatnonzero(rows[: len(least)] == rows[window - 1 :])
         chosen[within_text + least[within_text]] = True
+        # Inside a run of one repeated word all k-mers tie, and one seed per window is enough.
+        is_tied = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1]) & chosen[1:] & chosen[:-1]
+        inner = 1 + np.flatnonzero(is_tied[1:] & is_tied[:-1])
+        chosen[inner] = (inner - np.searchsorted(rows, rows[inner])) % window == 0
     return chosen
 
 
@@ -164,6 +174,21 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     )
 
 
+def _in_dense_stretches(anchors: DataFrame, rules: PassageRules) -> DataFrame:
+    """Drop the anchors of stock phrases, which lie too far from any others to make a passage."""
+    in_order = Window.partitionBy("id").orderBy("position")
+    step = F.col("position") - F.lag("position").over(in_order)
+    covered = F.sum("new_words").over(Window.partitionBy("id", "stretch"))
+    return (
+        anchors.select("id", "position", "source_id", "source_position")
+        .withColumn("step", step)
+        .withColumn("new_words", F.least("step", F.lit(rules.seed_words)))
+        .withColumn("stretch", F.count_if(F.col("step") > rules.max_gap).over(in_order))
+        .withColumn("covered", covered)
+        .where(F.col("covered") >= rules.min_seeded_words)
+    )
+
+
 def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per ``chain`` of matches between a document and a source."""
 
