@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import Scratch, salted_join
+from newsgauge.cluster import Scratch, salted_join, session_settings
 
 # The most that is ever broadcast for a join: the values' text, plus an allowance for each row.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -26,13 +26,8 @@ def phases(spark: SparkSession) -> Iterator[Scratch]:
     A phase's shuffle files are freed as soon as its table is written, so the job needs the disk of
     its largest phase and not that of all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with Scratch(spark) as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with session_settings(spark, {_SHUFFLE_CLEANUP: "true"}), Scratch(spark) as scratch:
+        yield scratch
 
 
 def salt_of(column: Column | str) -> Column:
