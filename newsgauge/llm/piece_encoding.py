@@ -8,6 +8,7 @@ most widespread words return to the blocks by a bounded broadcast, and all other
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +19,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from newsgauge.cluster import collect_bounded, materialize, parallelism, scratch_folder, spread
+from newsgauge.cluster import (
+    collect_bounded,
+    materialize,
+    parallelism,
+    session_settings,
+    spread,
+    table_folder,
+)
 from newsgauge.llm import frames
 from newsgauge.llm.piece_lattice import segment_words
-from newsgauge.llm.piece_model import PieceModel, WordSplitter
+from newsgauge.llm.piece_model import PieceModel, Speller, WordSplitter
 from newsgauge.llm.texts import offsets_of, slices
 
 _BLOCK_BYTES = 16 * 1024 * 1024
-_WORDS_PER_TASK = 20_000
+# The lattices of so many words fit a task's memory, so grouping their edges needs no sort.
+_WORDS_PER_TASK = 10_000
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 12_000}
 
 
 def encode_pieces(
-    docs: DataFrame, model: PieceModel, *, text: str = "text", max_broadcast_words: int = 500_000
+    docs: DataFrame,
+    model: PieceModel,
+    *,
+    text: str = "text",
+    verify: bool = False,
+    max_broadcast_words: int = 500_000,
 ) -> DataFrame:
     """Replace the text of each row by ``ids``, its array of piece ids.
 
@@ -38,21 +53,26 @@ def encode_pieces(
     which may choose other pieces at the cuts but decodes to the same text.
 
     Whole texts of any length are encoded, and null and empty texts give no ids. Every row comes
-    back, repeated ones too, and an empty table stays empty. Other columns pass through, except that
-    one named ``ids`` is replaced. The session must be allowed to create a table.
+    back, repeated ones too, and an empty table stays empty. Other columns pass through unless they
+    are named like an added one. The session must be allowed to create a table.
+
+    With ``verify``, all ids are decoded again, and ``round_trip`` tells if that gave the text.
     """
     spark = docs.sparkSession
-    others = [name for name in docs.columns if name != text]
     rows = frames.packed(spread(docs), F.col(text).alias("text"))
-    rows = rows.withColumn("row", F.col("row").withField(text, F.lit(False)))
+    # Within the carried row, a checksum takes the place of the text.
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    rows = rows.withColumn("row", F.col("row").withField(text, checksum))
 
     with frames.phases(spark) as scratch:
         blocks = _store_by_block(_cut_into_blocks(rows, model.splitter()))
         words = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
         words = scratch.store(words, "words")
         least, n_words = _widespread_count(words, max_broadcast_words)
-        tasks = max(n_words // _WORDS_PER_TASK, spark.sparkContext.defaultParallelism)
-        lexicon = scratch.store(segment_words(words.repartition(tasks, "word"), model), "lexicon")
+        tasks = max(n_words // _WORDS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        with session_settings(spark, _GROUP_IN_MEMORY):
+            lexicon = segment_words(words.repartition(tasks, "word"), model)
+            lexicon = scratch.store(lexicon, "lexicon")
 
         widespread = lexicon.where(F.col("count") >= least).select("word", "ids")
         widespread = collect_bounded(widespread, max_broadcast_words, "widespread words")
@@ -61,14 +81,17 @@ def encode_pieces(
         answers = _rare_words(blocks, widespread).join(rare, "word").select("block", "code", "ids")
         answers = materialize(answers, "rare-words")
 
+    speller = model.speller()
+
     def assemble(block: pa.Table, rare_words: pa.Table) -> pa.Table:
-        return _assemble(block, widespread.value, rare_words)
+        encoded = _assemble(block, widespread.value, rare_words)
+        return _with_round_trip(encoded, text, speller) if verify else encoded
 
-    schema = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType())).toNullable()
+    schema = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType()))
+    schema = schema.add("round_trip", "boolean") if verify else schema
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    encoded = together.applyInArrow(assemble, schema)
-    kept = [F.col("row")[name].alias(name) for name in others if name.lower() != "ids"]
-    return encoded.select(*kept, "ids")
+    encoded = together.applyInArrow(assemble, schema.toNullable())
+    return frames.unpacked(encoded, *schema.names[1:]).drop(text)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -77,13 +100,13 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
     It equals the normalized text that was encoded, in which U+2581 counts as a space. Control and
     unknown ids add nothing, and bytes that form no character become U+FFFD.
     """
-    spellings = {one: piece.encode() for one, piece in model.pieces.items()}
-    spellings |= {model.first_byte_id + byte: bytes([byte]) for byte in range(256)}
-    listed = ",".join(spellings.get(one, b"").hex() for one in range(max(spellings) + 1))
-    table = F.split(F.lit(listed), ",")
-    raw = F.unhex(F.array_join(F.transform(ids, lambda one: F.get(table, one)), ""))
-    decoded = F.make_valid_utf8(raw.cast("string"))
-    return F.regexp_replace(decoded, r"\A ", "") if model.adds_space() else decoded
+    speller = model.speller()
+
+    @F.arrow_udf("binary")
+    def spell(id_lists: pa.Array) -> pa.Array:
+        return pc.if_else(id_lists.is_valid(), speller.spell(id_lists), None)
+
+    return F.make_valid_utf8(spell(ids).cast("string"))
 
 
 def _cut_into_blocks(rows: DataFrame, splitter: WordSplitter) -> DataFrame:
@@ -121,7 +144,7 @@ def _unpack_codes(packed: pa.Buffer) -> np.ndarray:
 def _store_by_block(blocks: DataFrame) -> DataFrame:
     """Store the blocks in buckets, so that words can later be brought to them without a shuffle."""
     spark, name = blocks.sparkSession, f"newsgauge_blocks_{uuid.uuid4().hex}"
-    path = f"{scratch_folder(spark, 'word-blocks')}/rows"
+    path = f"{table_folder(spark, 'word-blocks')}/rows"
     writer = blocks.write.bucketBy(min(parallelism(spark), 100_000), "block")
     writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
     try:
@@ -169,3 +192,10 @@ def _assemble(block: pa.Table, widespread: pa.Table, rare: pa.Table) -> pa.Table
     in_order = per_word.take(_unpack_codes(block["codes"][0].as_buffer()))
     offsets = in_order.offsets.take(offsets_of(sizes.to_numpy()))
     return pa.table({"row": rows, "ids": pa.ListArray.from_arrays(offsets, in_order.values)})
+
+
+def _with_round_trip(encoded: pa.Table, checksum_field: str, speller: Speller) -> pa.Table:
+    parts = (speller.spell(part["ids"]) for part in encoded.to_batches(max_chunksize=256))
+    checksums = [zlib.crc32(text) for part in parts for text in part.to_pylist()]
+    restored = pc.equal(pc.struct_field(encoded["row"], [checksum_field]), pa.array(checksums))
+    return encoded.append_column("round_trip", restored)

@@ -1,7 +1,7 @@
 """Viterbi segmentation of words over a relational lattice, in built-in functions only.
 
 A word's substrings are joined to the piece table, the matches are grouped into that word's edges,
-and ``aggregate`` folds over them from left to right, keeping the best path to each position.
+and ``aggregate`` folds over them from left to right, keeping the best edge into each position.
 
 A unigram model scores a path by its pieces. A BPE model has no such scores, but its result is the
 only path on which no two neighbours would have been merged across their border. Viterbi therefore
@@ -10,85 +10,121 @@ runs with those transitions forbidden, and gives the model's own ids for both ki
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import MAX_BROADCAST_ROWS
 from newsgauge.llm.piece_model import RANK_STEP, PieceModel
 
 _UNKNOWN_PENALTY = 10.0
-# An edge is known by start * _SPAN_STEP + end.
-_SPAN_STEP = 4096
+# An edge is known by its span: end * 2**_SPAN_BITS + start.
+_SPAN_BITS = 12
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to a table of distinct, non-empty ``word`` of at most a few thousand characters.
+    """Add ``ids`` to a table of distinct, non-empty ``word`` of under 4,096 characters.
 
     If the table is partitioned by ``word``, no edge is shuffled. A character that is no piece
-    becomes the pieces of its UTF-8 bytes.
+    becomes the pieces of its UTF-8 bytes. The piece table is bounded when the model is made.
     """
-    if len(model.pieces) > MAX_BROADCAST_ROWS:
-        raise ValueError(f"a model may have at most {MAX_BROADCAST_ROWS:,} pieces")
     pieces = words.sparkSession.createDataFrame(model.table())
     longest = max(map(len, model.pieces.values()))
-    unknown_score = 0.0 if model.by_merges else min(model.scores.values()) - _UNKNOWN_PENALTY
-
     start, end = F.col("start"), F.col("end")
-    score = F.coalesce("score", F.lit(unknown_score).cast("float")).alias("score")
-    span = (start * _SPAN_STEP + end).alias("span")
-    edge = F.struct(end, start, span, "id", score, "rank", "heads", "tails")
+    edge = F.struct(_span(start, end).alias("span"), start, end, *pieces.drop("piece").columns)
+    edges = F.array_sort(F.collect_list("edge"), lambda one, other: one["span"] - other["span"])
     lattices = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
+        # Exploding makes generated code build each edge; the aggregate would interpret that.
+        .select(*words.columns, F.explode(F.array(edge)).alias("edge"))
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        .agg(edges.alias("edges"))
     )
-    # Passing the map through a function builds it once per word and not once per use.
-    ranks = F.array(F.map_from_arrays("edges.span", "edges.rank"))
-    ids = F.transform(ranks, lambda rank_of: _viterbi(F.col("edges"), rank_of, model))[0]
-    return lattices.select(*words.columns, ids.alias("ids"))
+    edges, unknown_score = F.col("edges"), min(model.scores.values()) - _UNKNOWN_PENALTY
+    chosen = _allowed_edges(edges) if model.by_merges else _best_edges(edges, unknown_score)
+    return lattices.select(*words.columns, _trace_back(edges, chosen, model).alias("ids"))
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.shiftleft(end, _SPAN_BITS).bitwiseOR(start)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row, however often a function of it reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _best_edges(edges: Column, unknown_score: float) -> Column:
+    """For each position, the index of the last edge on the path of highest score."""
 
+    def path(score: Column, index: Column) -> Column:
+        return F.struct(score.cast("float").alias("score"), index.alias("edge"))
 
-def _viterbi(edges: Column, rank_of: Column, model: PieceModel) -> Column:
-    """The ids on the best path. Edges come by their end, and the state is a path per position."""
+    def relax(paths: Column, index: Column) -> Column:
+        edge = edges[index]
+        score = paths[edge["start"]]["score"] + F.coalesce(edge["score"], F.lit(unknown_score))
+        better = F.array_append(F.slice(paths, 1, edge["end"]), path(score, index))
+        return F.when(F.get(paths, edge["end"])["score"] >= score, paths).otherwise(better)
 
-    def relax(paths: Column, edge: Column) -> Column:
-        before = paths[edge["start"]]
-        score = before["score"] + edge["score"]
-        keep = F.when(F.get(paths, edge["end"])["score"] >= score, paths)
-        if model.by_merges:
+    start = F.array(path(F.lit(0), F.lit(-1)))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), start, relax)["edge"]
+
+
+def _allowed_edges(edges: Column) -> Column:
+    """For each position, the index of the last edge on the one path without a forbidden step."""
+
+    def fold(rank_of: Column) -> Column:
+        def relax(chosen: Column, index: Column) -> Column:
+            edge = edges[index]
             # One edge into each position is allowed, so the last and shortest needs no test.
             is_long = edge["end"] - edge["start"] > 1
-            keep = keep.when(is_long & _merges_across(before["tails"], edge, rank_of), paths)
-        as_bytes = _byte_ids(F.substring("word", edge["end"], 1), model.first_byte_id)
-        ids = F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"]))
-        path = _path(score, F.concat(before["ids"], ids), edge["tails"])
-        earlier = paths if model.by_merges else F.slice(paths, 1, edge["end"])
-        return keep.otherwise(F.concat(earlier, F.array(path)))
-
-    nothing = F.array().cast("array<int>")
-    start = F.array(_path(F.lit(0).cast("float"), nothing, nothing))
-    return F.aggregate(edges, start, relax, lambda paths: F.element_at(paths, -1)["ids"])
+            previous = F.get(edges, chosen[edge["start"]])
+            return (
+                F.when(F.size(chosen) > edge["end"], chosen)
+                .when(is_long & _merges_across(previous, edge, rank_of), chosen)
+                .otherwise(F.array_append(chosen, index))
+            )
 
+        return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), F.lit([-1]), relax)
 
-def _path(score: Column, ids: Column, tails: Column) -> Column:
-    return F.struct(score.alias("score"), ids.alias("ids"), tails.alias("tails"))
+    return _once(F.map_from_arrays(edges["span"], edges["rank"]), fold)
 
 
-def _merges_across(tails: Column, edge: Column, rank_of: Column) -> Column:
+def _merges_across(previous: Column, edge: Column, rank_of: Column) -> Column:
     """Whether a tail of the previous piece and a head of this one merge while both still exist."""
 
-    def merges(tail: Column, head: Column) -> Column:
-        back, ahead = tail.bitwiseAND(RANK_STEP - 1), head.bitwiseAND(RANK_STEP - 1)
-        span = edge["start"] * (_SPAN_STEP + 1) - back * _SPAN_STEP + ahead
-        return rank_of[span] < F.least(tail, head)
+    def at(border: Column) -> Column:
+        def merges(tail: Column, head: Column) -> Column:
+            back, ahead = tail.bitwiseAND(RANK_STEP - 1), head.bitwiseAND(RANK_STEP - 1)
+            return rank_of[_span(border - back, border + ahead)] < F.least(tail, head)
+
+        return F.exists(
+            previous["tails"], lambda tail: F.exists(edge["heads"], lambda head: merges(tail, head))
+        )
+
+    return _once(previous["end"], at)
+
+
+def _trace_back(edges: Column, chosen: Column, model: PieceModel) -> Column:
+    """Follow the chosen edges from the end of the word to its start, and list their ids."""
 
-    return F.exists(tails, lambda tail: F.exists(edge["heads"], lambda head: merges(tail, head)))
+    def follow(path: Column, index: Column) -> Column:
+        joins = (F.size(path) == 0) | (F.get(edges, index)["end"] == edges[path[0]]["start"])
+        return F.when(joins, F.array_prepend(path, index)).otherwise(path)
 
+    def with_bytes(index: Column) -> Column:
+        edge = edges[index]
+        codes = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
+        as_bytes = F.transform(
+            codes, lambda code: F.conv(code, 16, 10).cast("int") + model.first_byte_id
+        )
+        return F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"]))
 
-def _byte_ids(character: Column, first_byte_id: int) -> Column:
-    codes = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-    return F.transform(codes, lambda code: F.conv(code, 16, 10).cast("int") + first_byte_id)
+    path = F.aggregate(F.reverse(chosen), F.array().cast("array<int>"), follow)
+    spelled_out = F.flatten(F.transform(path, with_bytes))
+    ids = F.transform(path, lambda index: edges[index]["id"])
+    return _once(ids, lambda ids: F.when(F.exists(ids, F.isnull), spelled_out).otherwise(ids))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,18 +19,19 @@ MAX_WORD_BYTES = 1024
 
 # A merge's rank and a length share one integer: rank * RANK_STEP + length.
 RANK_STEP = 1024
-_NEVER = 2**20
-
-PIECE_SCHEMA = pa.schema(
-    {
-        "piece": pa.string(),
-        "id": pa.int32(),
-        "score": pa.float32(),
-        "rank": pa.int32(),
-        "heads": pa.list_(pa.int32()),
-        "tails": pa.list_(pa.int32()),
-    }
+_MAX_IDS = 2**20
+
+_NEVER_JOINED, _JOINED_IN_CONTEXT, _ALWAYS_JOINED = range(3)
+# The two bytes on either side of a border, and the same without the first or the last.
+_CONTEXT_MASKS = (0xFFFFFFFF, 0x00FFFFFF, 0xFFFFFF00)
+
+_SCORED_PIECES = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float32()})
+_MERGED_PIECES = pa.schema(
+    {"piece": pa.string(), "id": pa.int32(), "rank": pa.int32()}
+    | dict.fromkeys(["heads", "tails"], pa.list_(pa.int32()))
 )
+# Any normalization other than marking spaces changes this text.
+_NORMALIZATION_PROBE = " A  \tﬁ e\u0301 "
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,10 @@ class PieceModel:
     by_merges: bool
     definition: bytes
 
+    def __post_init__(self) -> None:
+        if max(self.pieces) >= _MAX_IDS - 1:
+            raise ValueError(f"a model must have fewer than {_MAX_IDS:,} ids")
+
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """Read a unigram or BPE model with byte fallback from where the job is submitted."""
@@ -62,66 +68,105 @@ class PieceModel:
         by_merges = all(score.is_integer() for score in scores.values())
         return cls(pieces, scores, first_byte_id, by_merges, definition)
 
-    def table(self) -> pa.Table:
-        """One row per piece that can occur, in the form that the lattice joins.
-
-        For a BPE model the scores are 0, and the other columns say which pieces may be neighbours.
-        ``rank`` tells when a piece is complete. ``heads`` and ``tails`` list the parts that were at
-        its start and end on the way, each as its length and the rank of the merge that ended it.
-        """
+    @cached_property
+    def merges(self) -> dict[int, list[tuple[int, int]]]:
+        """For each piece that can occur, the rank and place of the merges that lead to it."""
         if not self.by_merges:
-            rows = [
-                {"piece": piece, "id": one, "score": self.scores[one]}
-                for one, piece in self.pieces.items()
-            ]
-            return pa.Table.from_pylist(rows, PIECE_SCHEMA)
-
+            return {one: [] for one in self.pieces}
         order = {score: rank for rank, score in enumerate(sorted({*self.scores.values()})[::-1])}
         ranks = {piece: order[self.scores[one]] for one, piece in self.pieces.items()}
+        replayed = {one: _replay_merges(piece, ranks) for one, piece in self.pieces.items()}
+        return {one: merges for one, merges in replayed.items() if merges is not None}
+
+    def table(self) -> pa.Table:
+        """One row per ``piece`` that can occur, with its ``id`` and its ``score``.
+
+        Instead of a score, a BPE piece has what decides which pieces may be its neighbours.
+        ``rank`` tells when it is complete. ``heads`` and ``tails`` list the parts that were at its
+        start and end on the way, each as its length and the rank of the merge that ended it.
+        """
         rows = [
-            {"piece": piece, "id": one, "score": 0.0, **history}
-            for one, piece in self.pieces.items()
-            if (history := _merge_history(piece, ranks))
+            {"piece": self.pieces[one], "id": one, "score": self.scores[one]}
+            | _ends_over_time(len(self.pieces[one]), merges)
+            for one, merges in self.merges.items()
         ]
-        return pa.Table.from_pylist(rows, PIECE_SCHEMA)
+        return pa.Table.from_pylist(rows, _MERGED_PIECES if self.by_merges else _SCORED_PIECES)
 
     def splitter(self) -> WordSplitter:
         """The rule that cuts texts into words which can be encoded on their own."""
-        can_cut = np.ones((256, 256), bool)
-        can_cut[:, 0x80:0xC0] = False
-        for piece in self.pieces.values():
-            for pair in pairwise(piece.encode()):
-                can_cut[pair] = False
-        return WordSplitter(can_cut.ravel(), self.definition)
+        pairs, contexts = np.full(2**16, _NEVER_JOINED, np.uint8), set()
+        for one, merges in self.merges.items():
+            piece = self.pieces[one]
+            for place in [merges[-1][1]] if merges else range(1, len(piece)):
+                left, right = piece[:place].encode()[-2:], piece[place:].encode()[:2]
+                pair = left[-1] << 8 | right[0]
+                joined = _ALWAYS_JOINED if len(left + right) == 2 else _JOINED_IN_CONTEXT
+                pairs[pair] = max(pairs[pair], joined)
+                contexts.add(int.from_bytes(left.rjust(2, b"\0") + right.ljust(2, b"\0"), "big"))
+        return WordSplitter(pairs, pa.array(contexts, pa.uint32()), self.definition)
+
+    def speller(self) -> Speller:
+        """The table that turns ids back into text."""
+        spellings = {one: piece.encode() for one, piece in self.pieces.items()}
+        spellings |= {self.first_byte_id + byte: bytes([byte]) for byte in range(256)}
+        model = SentencePieceProcessor(model_proto=self.definition)
+        by_id = pa.array([spellings.get(one, b"") for one in range(len(model))])
+        return Speller(by_id, adds_space=model.normalize("a") != "a")
+
+
+@dataclass(frozen=True)
+class Speller:
+    """The bytes of each id, and whether the model puts a space before every text."""
+
+    by_id: pa.BinaryArray
+    adds_space: bool
 
-    def adds_space(self) -> bool:
-        """Whether the model puts a space before every text."""
-        return SentencePieceProcessor(model_proto=self.definition).normalize("a") != "a"
+    def spell(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The UTF-8 bytes of the text of each list of ids."""
+        data, ends = arrays.raw_bytes(self.by_id.take(ids.flatten()))
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        texts = arrays.from_bytes(data, ends[arrays.offsets_of(sizes)], pa.binary())
+        if not self.adds_space:
+            return texts
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
 
 @dataclass(frozen=True)
 class WordSplitter:
-    """Normalizes texts as the model does, and cuts them between bytes that no piece joins."""
+    """Normalizes texts as the model does, and cuts them at borders that no piece can join.
 
-    can_cut: np.ndarray
+    ``pairs`` tells for any two bytes whether pieces join them never, always, or only in one of the
+    ``contexts`` of three or four bytes.
+    """
+
+    pairs: np.ndarray
+    contexts: pa.UInt32Array
     definition: bytes
 
     def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         """The number of words in each text, and all the words."""
-        normalize = SentencePieceProcessor(model_proto=self.definition).normalize
-        sizes, words = [], []
+        model, sizes, words = SentencePieceProcessor(model_proto=self.definition), [], []
         for _, part in arrays.slices(texts):
-            marked = pa.array(normalize(part.to_pylist()), pa.string())
-            normalized = pc.replace_substring(marked, SPACE_MARK, " ")
+            normalized = _normalize(part, model)
             offsets, found = arrays.cut_texts(normalized, self._word_starts(normalized))
             sizes.append(np.diff(offsets))
             words.append(found)
         return np.concatenate(sizes), pa.chunked_array(words).unify_dictionaries().combine_chunks()
 
+    def _can_cut(self, data: np.ndarray) -> np.ndarray:
+        """Whether no piece joins each byte with the next."""
+        joined = self.pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        unsure = np.flatnonzero(joined == _JOINED_IN_CONTEXT)
+        around = np.pad(data, 1)[unsure[:, None] + np.arange(4)].view(">u4").ravel()
+        for mask in _CONTEXT_MASKS:
+            joined[unsure[np.asarray(pc.is_in(around & mask, self.contexts))]] = _ALWAYS_JOINED
+        return joined != _ALWAYS_JOINED
+
     def _word_starts(self, texts: pa.Array) -> np.ndarray:
         data, offsets = arrays.raw_bytes(texts)
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = self.can_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[1:-1] = self._can_cut(data) & (data[1:] & 0xC0 != 0x80)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         for word in np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES):
@@ -132,22 +177,41 @@ class WordSplitter:
         return is_start[:-1]
 
 
-def _merge_history(piece: str, ranks: dict[str, int]) -> dict[str, object] | None:
-    """Replay the merges within one piece. None if they never lead to it."""
-    parts, heads, tails, now = list(piece), [], [], 0
+def _normalize(texts: pa.Array, model: SentencePieceProcessor) -> pa.Array:
+    """Normalize as the model does, but leave spaces as spaces."""
+    if model.normalize(_NORMALIZATION_PROBE).replace(SPACE_MARK, " ") == f" {_NORMALIZATION_PROBE}":
+        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+    else:
+        texts = pa.array(model.normalize(texts.to_pylist()), pa.string())
+    has_marks = SPACE_MARK.encode() in arrays.raw_bytes(texts)[0].tobytes()
+    return pc.replace_substring(texts, SPACE_MARK, " ") if has_marks else texts
+
+
+def _replay_merges(piece: str, ranks: dict[str, int]) -> list[tuple[int, int]] | None:
+    """The rank and place of each merge within one piece. None if they never lead to it."""
+    parts, merges, now = list(piece), [], 0
     while len(parts) > 1:
-        rank, place = min(
-            (ranks.get(left + right, _NEVER), place)
-            for place, (left, right) in enumerate(pairwise(parts))
+        rank, left = min(
+            (ranks.get(first + second, _MAX_IDS), left)
+            for left, (first, second) in enumerate(pairwise(parts))
         )
-        if rank == _NEVER:
+        if rank == _MAX_IDS:
             return None
+        # A merge cannot come before those that made its two parts.
         now = max(now, rank)
-        if place == 0:
-            # Of merges with equal ranks the leftmost goes first, so a head lasts one step longer.
-            heads.append((now + 1) * RANK_STEP + len(parts[0]))
-        if place == len(parts) - 2:
-            tails.append(now * RANK_STEP + len(parts[-1]))
-        parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    whole = _NEVER * RANK_STEP + len(piece)
-    return {"rank": (now + 1) * RANK_STEP, "heads": [*heads, whole], "tails": [*tails, whole]}
+        merges.append((now, sum(map(len, parts[: left + 1]))))
+        parts[left : left + 2] = [parts[left] + parts[left + 1]]
+    return merges
+
+
+def _ends_over_time(length: int, merges: list[tuple[int, int]]) -> dict[str, int | list[int]]:
+    heads, tails, rank = [], [], 0
+    for step, (rank, place) in enumerate(merges):
+        still_open = [border for _, border in merges[step:]]
+        if place == min(still_open):
+            # Of merges with equal ranks the leftmost goes first, so a head lasts one rank longer.
+            heads.append((rank + 1) * RANK_STEP + place)
+        if place == max(still_open):
+            tails.append(rank * RANK_STEP + length - place)
+    whole = _MAX_IDS * RANK_STEP + length
+    return {"rank": (rank + 1) * RANK_STEP, "heads": [*heads, whole], "tails": [*tails, whole]}

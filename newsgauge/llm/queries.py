@@ -144,13 +144,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, and check that its ids decode to its text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
-    )
-    restored = F.xxhash64(decode_pieces(F.col("ids"), model)) == F.col("text_hash")
-    return encode_pieces(docs, model).select(
-        "doc_id", "ids", F.size("ids").alias("n_tokens"), restored.alias("round_trip")
-    )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, model, verify=True).withColumn("n_tokens", F.size("ids"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
