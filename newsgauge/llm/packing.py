@@ -28,7 +28,7 @@ ID_BYTES = 4
 
 # Copies share a key. A hash of the id divides them, and key and hash together still fit a double.
 _TIE_BREAKS = 2**16
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 4 * 1024 * 1024
 
 
 def pack_documents(
@@ -98,13 +98,14 @@ def assemble_sequences(
 
 
 def _encode(rows: DataFrame, tokenizer_file: str, end_id: int, curve: CurveOrder) -> DataFrame:
-    context = rows.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A Python worker keeps its copy of a broadcast, so the remembered words outlast a task.
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = rows.sparkSession.sparkContext.broadcast(WordwiseEncoder(definition))
     schema = StructType([rows.schema["id"]])
     schema.add("curve_key", "long").add("doc_tokens", "long").add("ids", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, projection = WordwiseEncoder(definition.value), curve.projection()
+        encoder, projection = shared.value, curve.projection()
         for batch in batches:
             for first, texts in arrays.slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder.encode(texts)

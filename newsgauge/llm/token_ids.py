@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per task."""
+"""Token ids from a ``tokenizers`` file, with a bounded memory of the words already encoded."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from newsgauge.llm import texts as arrays
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 256
+_SPACE_AND_LETTERS = r"\A \pL+\z"
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -30,16 +31,19 @@ class WordwiseEncoder:
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _is_plain_byte_level(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, offsets = arrays.raw_bytes(texts)
         starts = _word_starts(data, offsets) if self._cuts_at_words else np.zeros(len(data), bool)
         for token in self._tokenizer.get_added_tokens_decoder().values():
@@ -56,18 +60,31 @@ class WordwiseEncoder:
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
 
-        unknown = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        encoded = [
-            self._encode_each(unknown[first : first + _WORDS_PER_CALL].to_pylist())
-            for first in range(0, len(unknown), _WORDS_PER_CALL)
-        ]
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        # Words that start with a space can be run together, which saves the tokenizer a third.
+        can_join = np.asarray(pc.match_substring_regex(words, _SPACE_AND_LETTERS))
+        can_join = can_join & self._cuts_at_words
+        for encode, chosen in [(self._encode_joined, can_join), (self._encode_each, ~can_join)]:
+            unknown = np.flatnonzero(chosen & (places < 0))
+            places[unknown] = len(self._words) + np.arange(len(unknown))
+            encoded = [
+                encode(words.take(unknown[first : first + _WORDS_PER_CALL]))
+                for first in range(0, len(unknown), _WORDS_PER_CALL)
+            ]
+            self._words = pa.concat_arrays([self._words, words.take(unknown)])
+            self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _encode_each(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = arrays.raw_bytes(words)
+        text = data.tobytes().decode()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        token_starts = arrays.offsets_of(self._token_bytes[ids])
+        return pa.ListArray.from_arrays(np.searchsorted(token_starts, offsets), ids)
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        listed = words.to_pylist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
 
