@@ -39,7 +39,7 @@ def find_near_duplicates(
     text: str = "text",
     band_rows: int = 5,
     miss_chance: float = 1e-6,
-    block_bytes: int = 512 * 1024,
+    block_bytes: int = 128 * 1024,
     seed: int = 42,
 ) -> DataFrame:
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
