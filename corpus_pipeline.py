@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import Scratch, materialize
+from newsgauge.cluster import Scratch, materialize, releasing_tables
 from newsgauge.llm.divergence import drop_divergent, fit_profiles
 from newsgauge.llm.exact_dedup import drop_exact_duplicates
 from newsgauge.llm.near_dedup import drop_near_duplicates
@@ -61,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (last_name, last_stage) = STAGES
     with Scratch(spark) as scratch:
         for name, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir), name)
+            with releasing_tables():
+                docs = scratch.store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
