@@ -62,11 +62,11 @@ def domain_and_suffix(host: Column, public_suffixes: Collection[str]) -> tuple[C
     name = F.regexp_replace(host, r"(?s)\A.*@|\.?(?::\d*)?\z", "")
     labels = F.lit(1)
     for count in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
-        listed = F.substring_index(name, ".", count).isin(*public_suffixes)
+        listed = F.substring_index(name, ".", -count).isin(*public_suffixes)
         labels = F.when(listed, count).otherwise(labels)
 
     def last(count: Column) -> Column:
-        return F.call_function("substring_index", name, F.lit("."), count)
+        return F.call_function("substring_index", name, F.lit("."), -count)
 
     is_address = name.rlike(_IP_ADDRESS)
     domain = F.when(is_address, name).otherwise(last(labels + 1))
