@@ -139,7 +139,7 @@ def _link_nodes(
     members = scratch.store(members.where("node != leader"), "bucket-members")
     involved = members.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     texts = rows.toDF("node", "text").join(frames.broadcast_if_small(involved), "node", "left_semi")
-    texts = scratch.store(texts.where(F.col("text").rlike(WORD)), "candidate-texts")
+    texts = scratch.store(texts.where(F.col("text").rlike(WORD)).distinct(), "candidate-texts")
     components = connected_components(_links_to_leaders(members, texts, similarity), scratch)
 
     crowded = members.where(F.col("count") > 2).select("bucket", "node", "size", "bytes")
