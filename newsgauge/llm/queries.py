@@ -14,7 +14,7 @@ from newsgauge.llm.line_quality import LineQualityModel
 from newsgauge.llm.near_dedup import find_near_duplicates
 from newsgauge.llm.packing import pack_documents
 from newsgauge.llm.passage_dedup import remove_repeated_passages
-from newsgauge.llm.piece_encoding import decode_pieces, encode_pieces
+from newsgauge.llm.piece_encoding import encode_pieces
 from newsgauge.llm.piece_model import PieceModel
 from newsgauge.llm.secret_scan import SecretScanner, find_candidates, fit_dictionary
 from newsgauge.llm.sharding import assign_shards, shard_of

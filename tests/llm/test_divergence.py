@@ -28,7 +28,7 @@ CLEAN = [
     for n in range(40)
 ]
 MISTAGGED = [(corpora.prose(200, "a", "de"), "xx"), (corpora.prose(200, "b"), None)]
-REJECTED = [(text, "en") for text in [*(corpora.junk(150, n) for n in range(8)), *corpora.ODD_TEXTS]]
+REJECTED = [(text, "en") for text in [corpora.junk(150, n) for n in range(8)] + corpora.ODD_TEXTS]
 ROWS = [(n, *row) for n, row in enumerate(CLEAN + MISTAGGED + REJECTED)]
 
 
