@@ -29,13 +29,14 @@ from newsgauge.cluster import (
 )
 from newsgauge.llm import frames
 from newsgauge.llm.piece_lattice import segment_words
-from newsgauge.llm.piece_model import PieceModel, Speller, WordSplitter
+from newsgauge.llm.piece_model import PieceModel, Speller
+from newsgauge.llm.piece_words import WordSplitter
 from newsgauge.llm.texts import offsets_of, slices
 
-_BLOCK_BYTES = 16 * 1024 * 1024
+_BLOCK_BYTES = 8 * 1024 * 1024
 # The lattices of so many words fit a task's memory, so grouping their edges needs no sort.
-_WORDS_PER_TASK = 10_000
-_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 12_000}
+_WORDS_PER_TASK = 5000
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 6000}
 
 
 def encode_pieces(
@@ -119,9 +120,9 @@ def _cut_into_blocks(rows: DataFrame, splitter: WordSplitter) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, texts in slices(batch["text"], _BLOCK_BYTES):
-                sizes, words = splitter.split(texts)
-                distinct, codes = _pack_codes(words)
-                lists = [batch["row"].slice(first, len(texts)), sizes.astype(np.int32), distinct]
+                sizes, codes, words = splitter.split(texts)
+                codes, words = _pack_codes(codes, words)
+                lists = [batch["row"].slice(first, len(texts)), sizes, words]
                 lists = [pa.ListArray.from_arrays([0, len(items)], items) for items in lists]
                 block += 1
                 yield pa.record_batch([[block], *lists, [codes]], names=schema.names)
@@ -129,12 +130,11 @@ def _cut_into_blocks(rows: DataFrame, splitter: WordSplitter) -> DataFrame:
     return rows.mapInArrow(cut, schema)
 
 
-def _pack_codes(words: pa.DictionaryArray) -> tuple[pa.Array, bytes]:
+def _pack_codes(codes: np.ndarray, words: pa.Array) -> tuple[bytes, pa.Array]:
     """Number the words by frequency and store the codes byte by byte, which compresses well."""
-    codes = words.indices.to_numpy()
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     renumbered = np.argsort(by_frequency).astype("<u4")[codes]
-    return words.dictionary.take(by_frequency), renumbered.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return renumbered.view(np.uint8).reshape(-1, 4).T.tobytes(), words.take(by_frequency)
 
 
 def _unpack_codes(packed: pa.Buffer) -> np.ndarray:

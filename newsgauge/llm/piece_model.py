@@ -13,25 +13,17 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from newsgauge.llm import texts as arrays
-
-SPACE_MARK = "▁"
-MAX_WORD_BYTES = 1024
+from newsgauge.llm.piece_words import SPACE_MARK, Joint, WordSplitter
 
 # A merge's rank and a length share one integer: rank * RANK_STEP + length.
 RANK_STEP = 1024
 _MAX_IDS = 2**20
 
-_NEVER_JOINED, _JOINED_IN_CONTEXT, _ALWAYS_JOINED = range(3)
-# The two bytes on either side of a border, and the same without the first or the last.
-_CONTEXT_MASKS = (0xFFFFFFFF, 0x00FFFFFF, 0xFFFFFF00)
-
 _SCORED_PIECES = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float32()})
 _MERGED_PIECES = pa.schema(
     {"piece": pa.string(), "id": pa.int32(), "rank": pa.int32()}
     | dict.fromkeys(["heads", "tails"], pa.list_(pa.int32()))
 )
-# Any normalization other than marking spaces changes this text.
-_NORMALIZATION_PROBE = " A  \tﬁ e\u0301 "
 
 
 @dataclass(frozen=True)
@@ -94,16 +86,13 @@ class PieceModel:
 
     def splitter(self) -> WordSplitter:
         """The rule that cuts texts into words which can be encoded on their own."""
-        pairs, contexts = np.full(2**16, _NEVER_JOINED, np.uint8), set()
+        joints = []
         for one, merges in self.merges.items():
             piece = self.pieces[one]
-            for place in [merges[-1][1]] if merges else range(1, len(piece)):
-                left, right = piece[:place].encode()[-2:], piece[place:].encode()[:2]
-                pair = left[-1] << 8 | right[0]
-                joined = _ALWAYS_JOINED if len(left + right) == 2 else _JOINED_IN_CONTEXT
-                pairs[pair] = max(pairs[pair], joined)
-                contexts.add(int.from_bytes(left.rjust(2, b"\0") + right.ljust(2, b"\0"), "big"))
-        return WordSplitter(pairs, pa.array(contexts, pa.uint32()), self.definition)
+            # A BPE piece only ever forms by its last merge. A unigram piece joins all its borders.
+            ways = merges[-1:] if self.by_merges else [(0, place) for place in range(1, len(piece))]
+            joints += [Joint(piece[:place], piece[place:], rank) for rank, place in ways]
+        return WordSplitter(joints, self.definition)
 
     def speller(self) -> Speller:
         """The table that turns ids back into text."""
@@ -132,61 +121,6 @@ class Speller:
         return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
 
-@dataclass(frozen=True)
-class WordSplitter:
-    """Normalizes texts as the model does, and cuts them at borders that no piece can join.
-
-    ``pairs`` tells for any two bytes whether pieces join them never, always, or only in one of the
-    ``contexts`` of three or four bytes.
-    """
-
-    pairs: np.ndarray
-    contexts: pa.UInt32Array
-    definition: bytes
-
-    def split(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-        """The number of words in each text, and all the words."""
-        model, sizes, words = SentencePieceProcessor(model_proto=self.definition), [], []
-        for _, part in arrays.slices(texts):
-            normalized = _normalize(part, model)
-            offsets, found = arrays.cut_texts(normalized, self._word_starts(normalized))
-            sizes.append(np.diff(offsets))
-            words.append(found)
-        return np.concatenate(sizes), pa.chunked_array(words).unify_dictionaries().combine_chunks()
-
-    def _can_cut(self, data: np.ndarray) -> np.ndarray:
-        """Whether no piece joins each byte with the next."""
-        joined = self.pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        unsure = np.flatnonzero(joined == _JOINED_IN_CONTEXT)
-        around = np.pad(data, 1)[unsure[:, None] + np.arange(4)].view(">u4").ravel()
-        for mask in _CONTEXT_MASKS:
-            joined[unsure[np.asarray(pc.is_in(around & mask, self.contexts))]] = _ALWAYS_JOINED
-        return joined != _ALWAYS_JOINED
-
-    def _word_starts(self, texts: pa.Array) -> np.ndarray:
-        data, offsets = arrays.raw_bytes(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = self._can_cut(data) & (data[1:] & 0xC0 != 0x80)
-        is_start[offsets] = True
-        starts = np.flatnonzero(is_start)
-        for word in np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES):
-            start, end = starts[word : word + 2]
-            characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-            part = (characters - start) // MAX_WORD_BYTES
-            is_start[characters[1:][np.diff(part) > 0]] = True
-        return is_start[:-1]
-
-
-def _normalize(texts: pa.Array, model: SentencePieceProcessor) -> pa.Array:
-    """Normalize as the model does, but leave spaces as spaces."""
-    if model.normalize(_NORMALIZATION_PROBE).replace(SPACE_MARK, " ") == f" {_NORMALIZATION_PROBE}":
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-    else:
-        texts = pa.array(model.normalize(texts.to_pylist()), pa.string())
-    has_marks = SPACE_MARK.encode() in arrays.raw_bytes(texts)[0].tobytes()
-    return pc.replace_substring(texts, SPACE_MARK, " ") if has_marks else texts
-
-
 def _replay_merges(piece: str, ranks: dict[str, int]) -> list[tuple[int, int]] | None:
     """The rank and place of each merge within one piece. None if they never lead to it."""
     parts, merges, now = list(piece), [], 0
