@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,17 @@ _WEIGHTS_PER_GRADIENT_ENTRY = 20
 LossTerms = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class LossSums(NamedTuple):
+    """Sums over a fit's examples. ``pull`` is the negated slope, and ``odds`` is exp(loss) - 1."""
+
+    fake: float
+    real: float
+    loss: float
+    pull: float
+    curvature: float
+    odds: float
+
+
 class NotConverged(RuntimeError):
     """A fit stalled or used up its iterations before it was proven to be near its minimum."""
 
@@ -57,17 +68,18 @@ class LogisticRegression:
         slopes = np.expm1(-losses)
         return losses, slopes, -slopes * (1 + slopes)
 
-    def duality_gap(self, gradient: np.ndarray, loss: float, pull: float) -> float:
-        """How far above its minimum the objective can be, given the summed losses and slopes.
+    def duality_gap(self, gradient: np.ndarray, sums: LossSums) -> float:
+        """How far above its minimum the objective can be.
 
         The slopes are a feasible dual point once those of the heavier label are scaled down to
         balance the free intercept. That moves the dual's coefficients by at most the intercept's
-        gradient, and by convexity costs at most the scaled-off share of the loss.
+        gradient. It also costs a Kullback-Leibler divergence, which is bounded both by convexity
+        and by the chi-squared divergence.
         """
         imbalance = abs(gradient[-1])
-        scaled_off = 2 * imbalance / (self.cost * pull + imbalance) if imbalance else 0.0
+        scaled_off = 2 * imbalance / (self.cost * sums.pull + imbalance) if imbalance else 0.0
         distance = np.sqrt((gradient[:-1] ** 2).sum()) + imbalance
-        return distance**2 / 2 + scaled_off * self.cost * loss
+        return distance**2 / 2 + self.cost * scaled_off * min(sums.loss, scaled_off * sums.odds)
 
 
 @dataclass(frozen=True)
@@ -85,7 +97,7 @@ class LinearSvm:
         shortfall = np.maximum(0, 1 - signed_margins)
         return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
 
-    def duality_gap(self, gradient: np.ndarray, loss: float, pull: float) -> float:
+    def duality_gap(self, gradient: np.ndarray, sums: LossSums) -> float:
         """How far above its minimum the objective can be. Every parameter is penalized here."""
         return (gradient**2).sum() / 2
 
@@ -153,7 +165,7 @@ def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarra
 
 
 def _loss_sums(fits: Sequence[Fit]) -> Measure:
-    """Per fit: the examples of each label, the summed loss, pull and curvature, the gradient."""
+    """Per fit: its ``LossSums``, followed by the gradient of the loss."""
     problems = [(fit.trainer.loss, fit.held_out_fold) for fit in fits]
 
     def measure(examples: pa.RecordBatch, points: Sequence[np.ndarray]) -> np.ndarray:
@@ -169,7 +181,9 @@ def _loss_sums(fits: Sequence[Fit]) -> Measure:
             pull = signs * slopes * used
             counts = np.bincount(labels[used], minlength=2)
             gradient = rows.sum_per_term(pull, len(point) - 1), pull.sum()
-            totals = (terms[used].sum() for terms in (losses, -slopes, curvatures))
+            with np.errstate(over="ignore"):
+                per_example = losses, -slopes, curvatures, np.expm1(losses)
+                totals = [terms[used].sum() for terms in per_example]
             sums.append(np.hstack([counts, *totals, *gradient]))
         return np.array(sums)
 
@@ -199,19 +213,20 @@ class _Search:
             raise NotConverged(f"{trainer} {ending} with a proven excess of {lbfgs.excess:.2g}")
         return False
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, totals: np.ndarray) -> None:
         trainer = self.fit.trainer
-        (fake, real, loss, pull, curvature), loss_gradient = sums[:5], sums[5:]
-        if not (fake and real):
+        count = len(LossSums._fields)
+        sums, loss_gradient = LossSums(*totals[:count]), totals[count:]
+        if not (sums.fake and sums.real):
             raise ValueError("training needs examples of both labels")
         penalized = self.trial.copy()
         penalized[-1] *= trainer.penalizes_intercept
         gradient = penalized + trainer.cost * loss_gradient
         self._lbfgs.advance(
-            (penalized**2).sum() / 2 + trainer.cost * loss,
+            (penalized**2).sum() / 2 + trainer.cost * sums.loss,
             gradient,
-            self._preconditioner(_DIAGONAL_SHARE * trainer.cost * curvature),
-            trainer.duality_gap(gradient, loss, pull),
+            self._preconditioner(_DIAGONAL_SHARE * trainer.cost * sums.curvature),
+            trainer.duality_gap(gradient, sums),
         )
         self._iterations += 1
 

@@ -64,7 +64,7 @@ def outcome_metrics(scores: DataFrame, *groups: str) -> DataFrame:
 
 
 def model_outcomes(scores: DataFrame, models: Sequence[str]) -> DataFrame:
-    """``outcome_metrics`` for exactly the named models, computed now; zeros for one without rows."""
+    """``outcome_metrics`` for the named models, computed now; zeros for one without rows."""
     names = ["rows", *OUTCOMES]
     counted = outcome_metrics(scores.where(F.col("model").isin(*models)), "model")
     counted = counted.withColumn("rows", F.col("scored") + F.col("skipped"))

@@ -1,7 +1,7 @@
 """Naive Bayes for any number of classes.
 
 Every term that a class never saw has the same smoothed probability there. A class is therefore
-held as that floor plus the lift of each term that it did see, and a rare class costs almost nothing.
+held as that floor plus the lift of each term that it did see, so a rare class costs very little.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def predict_classes(
 
     Returns the key, ``predicted_class`` and its ``probability``; both are null if no example has
     a class. Ties go to the first class in code point order. The classes are dealt into groups of
-    about ``sums_per_pass`` pairs of class and term, and the stored features are read once per group.
+    about ``sums_per_pass`` pairs of class and term, and each group reads the features once.
     """
     examples = materialize(examples.select(*key, "class", "features"), "features")
     sums = materialize(class_sums(examples.dropna(subset=["class"]), "class"), "class-sums")
