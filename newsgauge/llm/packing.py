@@ -98,14 +98,16 @@ def assemble_sequences(
 
 
 def _encode(rows: DataFrame, tokenizer_file: str, end_id: int, curve: CurveOrder) -> DataFrame:
-    # A Python worker keeps its copy of a broadcast, so the remembered words outlast a task.
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = rows.sparkSession.sparkContext.broadcast(WordwiseEncoder(definition))
+    shared = rows.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = StructType([rows.schema["id"]])
     schema.add("curve_key", "long").add("doc_tokens", "long").add("ids", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, projection = shared.value, curve.projection()
+        # A Python worker keeps its copy of a broadcast, so the remembered words outlast a task.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordwiseEncoder(shared.value["definition"])
+        encoder, projection = shared.value["encoder"], curve.projection()
         for batch in batches:
             for first, texts in arrays.slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder.encode(texts)

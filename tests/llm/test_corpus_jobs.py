@@ -1,6 +1,8 @@
 """The ready-made corpus jobs on the sample tables, and the pipeline on planted cases."""
 
 import os
+import subprocess
+import sys
 import zlib
 from pathlib import Path
 
@@ -92,3 +94,15 @@ def test_an_empty_table_with_extra_columns_passes_every_stage(spark, documents):
         result = stage(spark, docs, "")
         assert result.dtypes == docs.dtypes and result.count() == 0
     assert packing(spark, docs, "").count() == 0
+
+
+def test_operators_survive_failed_tasks_on_executors_without_the_package(tmp_path):
+    script = Path(__file__).with_name("prepare_with_failures.py")
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    # Python workers inherit PYTHONPATH and the working folder, but not sys.path.
+    launch = (
+        f"import runpy, sys; sys.path.insert(0, {str(script.parents[2])!r}); "
+        f"runpy.run_path({str(script)!r}, run_name='__main__')"
+    )
+    command = [sys.executable, "-c", launch]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
