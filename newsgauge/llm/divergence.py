@@ -50,7 +50,7 @@ class DivergenceLimits:
 
     max_char_distance: float = 0.27
     max_word_distance: float = 0.32
-    min_chars: int = 50
+    min_chars: int = 150
     min_words: int = 25
 
 

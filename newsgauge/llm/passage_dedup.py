@@ -67,7 +67,8 @@ def find_repeated_passages(
     The columns are the id, ``start`` and ``end`` in words from 0, ``source_id`` and ``identity``.
     Overlapping alignments make one passage, named after the source of the longest; ``identity`` is
     that alignment's share of unchanged words. The first holder of a passage is not reported, and
-    neither are repeats within one document.
+    neither are repeats within one document. If the seed nearest to an end of a passage first occurs
+    in other surroundings, up to ``window - 1`` words at that end can be missed.
 
     Whole texts of any length are searched. Null and empty texts and rows with a null id take no
     part. Rows that share an id are one document, and should have the same text. An empty table
