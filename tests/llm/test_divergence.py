@@ -98,12 +98,14 @@ def test_prose_stays_and_junk_goes(documents, profiles):
     by_lang = {profile.lang: profile for profile in profiles}
     for row, (_, text, _) in zip(found, ROWS):
         assert (row.word_distance is None) == (row.n_words < 25)
+        assert (row.char_distance is None) == (len(text or "") < 150)
+        profile = by_lang.get(row.reference_lang)
         if row.word_distance is not None:
-            profile = by_lang[row.reference_lang]
             common = Counter(profile.common_words)
             ours = Counter(form if form in common else None for form in forms(text))
             common[None] = profile.n_words - common.total()
             assert row.word_distance == pytest.approx(plain_distance(ours, common))
+        if row.char_distance is not None:
             expected = plain_distance(classes(text), Counter(profile.classes))
             assert row.char_distance == pytest.approx(expected)
 
