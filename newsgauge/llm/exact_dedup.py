@@ -67,9 +67,11 @@ def drop_exact_duplicates(
     """
     rows, groups = _rows_and_groups(docs, id_column, text, digest)
     winners = groups.select(F.struct("group", F.col("keep_id").alias("id")).alias("member"))
+    # With one type on both sides, the window and the join share a single shuffle of the rows.
+    member = F.struct("group", "id").cast(winners.schema["member"].dataType)
     repeats = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
     kept = (
-        rows.select("row", F.struct("group", "id").alias("member"))
+        rows.select("row", member.alias("member"))
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .join(winners, "member")

@@ -38,9 +38,11 @@ def test_every_row_names_the_first_of_its_copies(documents, digest, plan):
 
 
 @pytest.mark.parametrize("digest", DIGESTS)
-def test_exactly_one_whole_row_of_each_group_stays(documents, digest):
+def test_exactly_one_whole_row_of_each_group_stays(documents, digest, configure, plan):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(ROWS)
     kept = drop_exact_duplicates(docs, digest=DIGESTS[digest])
+    assert len(re.findall("Exchange hashpartitioning.*member", plan(kept))) == 2
     rows = kept.collect()
     assert kept.columns == docs.columns and set(rows) <= set(docs.collect())
     expected = {(keep, text) for _, keep, _, _, text in expected_rows()}
