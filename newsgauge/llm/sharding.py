@@ -31,7 +31,8 @@ def jump_hash(key: Column, shards: int) -> Column:
 
     start = F.struct(F.lit(0).cast("long").alias("shard"), _next_random(key).alias("random"))
     steps = F.sequence(F.lit(1), F.lit(min(shards, _MAX_JUMPS)))
-    return F.aggregate(steps, start, jump)["shard"].cast("int")
+    # Spark cannot see that this is never null, and before a join would compute it again to check.
+    return F.coalesce(F.aggregate(steps, start, jump)["shard"].cast("int"), F.lit(0))
 
 
 def _next_random(state: Column) -> Column:
