@@ -81,7 +81,8 @@ def find_repeated_passages(
         anchors = seeds.join(frames.copy_per_salt(sources), ["seed", "salt"])
         anchors = _in_dense_stretches(anchors.where("id != source_id"), rules)
         chains = scratch.store(_chains(anchors, rules), "chains")
-        passages = _passages(_alignments(chains, rows, rules), rules)
+        excerpts = scratch.store(_with_excerpts(chains, rows, rules), "excerpts")
+        passages = _passages(_alignments(excerpts, rules), rules)
         return materialize(passages.withColumnRenamed("id", id_column), "passages")
 
 
@@ -216,65 +217,67 @@ def _matches(starts: np.ndarray, source_starts: np.ndarray, seed_words: int) ->
     starts, shifts = starts[order], (source_starts - starts)[order]
     breaks = np.flatnonzero((np.diff(shifts) != 0) | (np.diff(starts) > seed_words)).tolist()
     starts, shifts = starts.tolist(), shifts.tolist()
+    runs = zip([0, *(last + 1 for last in breaks)], [*breaks, len(starts) - 1])
     return [
-        Match(starts[before + 1], starts[before + 1] + shifts[last], length)
-        for before, last in zip([-1, *breaks], [*breaks, len(starts) - 1])
-        for length in [starts[last] - starts[before + 1] + 1]
+        Match(starts[first], starts[first] + shifts[first], starts[last] - starts[first] + 1)
+        for first, last in runs
     ]
 
 
-def _alignments(chains: DataFrame, rows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Fetch the words around each chain from both texts, and align them."""
-    first, last = F.col("chain")[0], F.element_at("chain", -1)
+def _excerpt_start(side: str, rules: PassageRules) -> Column:
+    """The first word of a chain's excerpt; ``side`` is 'start' or 'source_start'."""
+    return F.greatest(F.col("chain")[0][side] - rules.max_gap, F.lit(0))
 
-    def offset(side: str) -> Column:
-        return F.greatest(first[side] - rules.max_gap, F.lit(0))
+
+def _with_excerpts(chains: DataFrame, rows: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add the words around each chain in both texts. Each text is split into words only once."""
 
     def excerpt(side: str) -> Column:
+        start, last = _excerpt_start(side, rules), F.element_at("chain", -1)
         end = last[side] + last["length"] + rules.seed_words + rules.max_gap
-        return F.array_join(F.slice("words", offset(side) + 1, end - offset(side)), " ")
+        return F.array_join(F.slice("words", start + 1, end - start), " ")
 
     def words_of(wanted: DataFrame) -> DataFrame:
         texts = rows.join(frames.broadcast_if_small(wanted), "id")
         once = texts.groupBy(*wanted.columns).agg(F.min("text").alias("text"))
         return once.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0)).drop("text")
 
-    @F.arrow_udf("array<struct<start: int, end: int, edits: int>>")
-    def align(chain: pa.Array, excerpts: pa.Array, source_excerpts: pa.Array) -> pa.Array:
-        aligned = []
-        for matches, *sides in zip(chain.to_pylist(), excerpts, source_excerpts):
-            words, source = (side.as_py().split(" ") for side in sides)
-            matches = [Match(**match) for match in matches]
-            aligned.append(list(align_chain(matches, words, source, rules.max_edits)))
-        return pa.array(aligned, pa.list_(_ALIGNMENT))
-
     chains = chains.withColumn("salt", frames.salt_of("id"))
     sources = chains.groupBy(F.col("source_id").alias("id")).agg(
         frames.salts_in_group(F.col("salt")).alias("salts")
     )
     sources = frames.copy_per_salt(words_of(sources)).withColumnRenamed("id", "source_id")
-    in_excerpts = F.transform(
-        "chain",
-        lambda match: F.struct(
-            *((match[side] - offset(side)).alias(side) for side in ("start", "source_start")),
-            match["length"].alias("length"),
-        ),
-    )
     return (
         chains.join(words_of(chains.select("id").distinct()), "id")
         .withColumn("excerpt", excerpt("start"))
         .drop("words")
         .join(sources, ["source_id", "salt"])
-        .select(
-            "id",
-            "source_id",
-            offset("start").alias("offset"),
-            in_excerpts.alias("chain"),
-            "excerpt",
-            excerpt("source_start").alias("source_excerpt"),
-        )
-        .select("id", "source_id", "offset", F.inline(align("chain", "excerpt", "source_excerpt")))
-        .withColumns({name: F.col(name) + F.col("offset") for name in ("start", "end")})
+        .withColumn("source_excerpt", excerpt("source_start"))
+        .drop("words", "salt")
+    )
+
+
+def _alignments(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Align each chain within its excerpts, and give the positions in the whole text."""
+
+    @F.arrow_udf("array<struct<start: int, end: int, edits: int>>")
+    def align(chains: pa.Array, own_excerpts: pa.Array, source_excerpts: pa.Array) -> pa.Array:
+        aligned = []
+        for matches, *sides in zip(chains.to_pylist(), own_excerpts, source_excerpts):
+            words, source = (side.as_py().split(" ") for side in sides)
+            matches = [Match(**match) for match in matches]
+            aligned.append(list(align_chain(matches, words, source, rules.max_edits)))
+        return pa.array(aligned, pa.list_(_ALIGNMENT))
+
+    def within_excerpts(match: Column) -> Column:
+        for side in ("start", "source_start"):
+            match = match.withField(side, match[side] - _excerpt_start(side, rules))
+        return match
+
+    aligned = align(F.transform("chain", within_excerpts), "excerpt", "source_excerpt")
+    offset = _excerpt_start("start", rules).alias("offset")
+    return excerpts.select("id", "source_id", offset, F.inline(aligned)).withColumns(
+        {name: F.col(name) + F.col("offset") for name in ("start", "end")}
     )
 
 

@@ -94,5 +94,11 @@ def test_edited_and_pieced_passages_are_cut_from_later_texts(documents, monkeypa
     assert passages[11] == [(2, 123, 10, pytest.approx(1 - 4 / 121))]
 
 
+def test_a_very_long_text_may_borrow_from_thousands_of_sources(documents):
+    sources = [" ".join(own_words(100, number)) for number in range(4000)]
+    found = find_repeated_passages(documents(enumerate([*sources, " ".join(sources)])))
+    assert sorted(found.collect()) == [(4000, 100 * n, 100 * n + 100, n, 1) for n in range(4000)]
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).count() == 0
