@@ -124,7 +124,7 @@ def line_features(rows: np.ndarray, lines: pa.Array) -> np.ndarray:
         1 - distinct / words.counts,
         np.log(words.counts / distinct) / 2,
         words.per_text(stutters) / words.counts,
-        arrays.seen_before(rows, lines),
+        arrays.times_seen_before(rows, lines) > 0,
         pc.is_in(last_character, pa.array(list(".?!\"'"))).to_numpy(zero_copy_only=False),
     ]
     return np.column_stack(features).astype(np.float32)

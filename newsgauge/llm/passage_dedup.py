@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from newsgauge.cluster import materialize, spread
 from newsgauge.llm import frames
 from newsgauge.llm.chaining import Match, align_chain, find_chains
-from newsgauge.llm.texts import WORD, Words, seen_before, slices
+from newsgauge.llm.texts import WORD, Words, slices, times_seen_before
 
 _MATCH = pa.struct({"start": pa.int32(), "source_start": pa.int32(), "length": pa.int32()})
 _ALIGNMENT = pa.struct({"start": pa.int32(), "end": pa.int32(), "edits": pa.int32()})
@@ -128,25 +128,38 @@ def remove_repeated_passages(
 
 
 def _seeds(rows: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``seed`` and ``position`` of every k-mer that has the least hash of some window."""
+    """The ``seed`` and ``position`` of every k-mer that has the least hash of some window.
+
+    A k-mer's n-th occurrence in a text is a seed of its own, so that copies of repetitive text
+    match along one diagonal. In case no earlier text has n of them, it also gets the seed of the
+    first occurrence as a fallback.
+    """
     schema = StructType([rows.schema["id"]])
-    schema.add("position", "integer").add("seed", "long").add("is_repeat", "boolean")
+    schema.add("position", "integer").add("seed", "long").add("is_fallback", "boolean")
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                words = Words(texts)
-                starts, hashes = words.windows(rules.seed_words)
-                chosen = _window_minima(hashes, words.rows[starts], rules.window)
-                owners, seeds = words.rows[starts[chosen]], pa.array(hashes[chosen].view(np.int64))
-                positions = (starts[chosen] - words.offsets[owners]).astype(np.int32)
+                owners, *columns = _winnow(Words(texts), rules)
                 ids = batch["id"].take(first + owners)
-                columns = [ids, positions, seeds, seen_before(owners, seeds)]
-                yield pa.record_batch(columns, names=schema.names)
+                yield pa.record_batch([ids, *columns], names=schema.names)
 
     return rows.mapInArrow(winnow, schema)
 
 
+def _winnow(words: Words, rules: PassageRules) -> tuple[np.ndarray, ...]:
+    """The row, position, hash and fallback flag of each seed."""
+    starts, hashes = words.windows(rules.seed_words)
+    chosen = _window_minima(hashes, words.rows[starts], rules.window)
+    rows, hashes = words.rows[starts[chosen]], hashes[chosen].view(np.int64)
+    positions = (starts[chosen] - words.offsets[rows]).astype(np.int32)
+
+    repeats = times_seen_before(rows, pa.array(hashes))
+    both = np.append(np.arange(len(rows)), np.flatnonzero(repeats))
+    seeds = np.append(hashes + repeats, hashes[repeats > 0])
+    return rows[both], positions[both], seeds, np.arange(len(both)) >= len(rows)
+
+
 def _window_minima(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) >= window:
@@ -163,7 +176,7 @@ def _window_minima(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndar
 def _first_occurrences(seeds: DataFrame) -> DataFrame:
     """Where each seed that several documents hold occurs first."""
     return (
-        seeds.where(~F.col("is_repeat"))
+        seeds.where(~F.col("is_fallback"))
         .groupBy("seed")
         .agg(
             F.min("id").alias("source_id"),
@@ -177,13 +190,14 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
 
 
 def _in_dense_stretches(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """Drop the anchors of stock phrases, which lie too far from any others to make a passage."""
-    in_order = Window.partitionBy("id").orderBy("position")
+    """Keep one anchor per position, and none that lie too far from others to make a passage."""
+    in_order = Window.partitionBy("id").orderBy("position", "is_fallback")
     step = F.col("position") - F.lag("position").over(in_order)
     covered = F.sum("new_words").over(Window.partitionBy("id", "stretch"))
     return (
-        anchors.select("id", "position", "source_id", "source_position")
+        anchors.select("id", "position", "is_fallback", "source_id", "source_position")
         .withColumn("step", step)
+        .where(~F.col("step").eqNullSafe(0))
         .withColumn("new_words", F.least("step", F.lit(rules.seed_words)))
         .withColumn("stretch", F.count_if(F.col("step") > rules.max_gap).over(in_order))
         .withColumn("covered", covered)

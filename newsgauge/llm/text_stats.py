@@ -28,7 +28,7 @@ def base_statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     than ten words, or with more than a fifth of its words repeated.
     """
     line_rows, lines = arrays.lines_with_words(texts)
-    repeated_lines = line_rows[arrays.seen_before(line_rows, lines)]
+    repeated_lines = line_rows[arrays.times_seen_before(line_rows, lines) > 0]
     repeats = words.per_text(_in_repeated_window(words))
     return {
         "n_words": words.counts,

@@ -149,12 +149,14 @@ def lines_with_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return rows[filled], lines.filter(filled)
 
 
-def seen_before(rows: np.ndarray, values: pa.Array) -> np.ndarray:
-    """Whether each value equals an earlier one of the same row."""
-    codes = values.dictionary_encode().indices.to_numpy()
-    seen = np.ones(len(rows), bool)
-    seen[np.unique(rows << 32 | codes, return_index=True)[1]] = False
-    return seen
+def times_seen_before(rows: np.ndarray, values: pa.Array) -> np.ndarray:
+    """How many earlier values of the same row each value equals."""
+    keys = rows << 32 | values.dictionary_encode().indices.to_numpy()
+    order, index = np.argsort(keys, kind="stable"), np.arange(len(keys))
+    firsts = np.maximum.accumulate(np.where(np.diff(keys[order], prepend=-1), index, 0))
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = index - firsts
+    return counts
 
 
 def character_class(character: str) -> int:
