@@ -123,7 +123,8 @@ def test_metrics_count_repeated_rows_but_no_replay(spark, frame, feed, job_path)
     assert_same_rows(job.read(), binary_metrics(frame(sum(batches, []), schema)))
 
 
-def test_a_term_seen_once_per_batch_qualifies(spark, frame, feed, job_path, cleaner):
+def test_a_term_seen_once_per_batch_qualifies(spark, frame, feed, job_path, release):
+    cleaner = release.cleaner
     batches = [[(0, "rare", "twice")], [(1, "rare", "twice"), (0, None, "the")], [(0, "rare", "")]]
     job = TermStatistics(spark, job_path, state_partitions=3)
     feed(lambda rows: job.start(rows, cleaner), batches, ARTICLES)
