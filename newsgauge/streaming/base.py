@@ -72,12 +72,19 @@ class StreamJob:
 class BatchLog(Table):
     """A table that grows by whole batches. Readers never see an unfinished one."""
 
+    # The newest batch, so that a running stream need not list its whole history for every batch.
+    _newest: int | None = None
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Add a batch. Ids must ascend; one that does not is a replay and is ignored."""
-        is_new = batch_id is None or batch_id > max(self.complete(), default=-1)
-        if is_new:
-            self.write(rows, batch_id)
-        return is_new
+        if self._newest is None or batch_id is None:
+            self._newest = max(self.complete(), default=-1)
+        number = self._newest + 1 if batch_id is None else batch_id
+        if number <= self._newest:
+            return False
+        self.write(rows, number)
+        self._newest = number
+        return True
 
     def read_all(self) -> DataFrame:
         """The rows of all batches."""

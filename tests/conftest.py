@@ -65,3 +65,15 @@ def configure(spark):
     yield change
     for setting, value in before.items():
         spark.conf.set(setting, value)
+
+
+@pytest.fixture
+def plan(capsys):
+    """Gives the physical plan of a DataFrame as text."""
+
+    def describe(rows):
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return describe

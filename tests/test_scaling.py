@@ -21,16 +21,6 @@ from newsgauge.sources.releases import read_release
 from newsgauge.sources.tables import read_articles, read_table
 
 
-@pytest.fixture
-def plan(capsys):
-    def describe(rows):
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return describe
-
-
 @pytest.fixture(scope="module")
 def release(spark, data_dir):
     return read_release(spark, data_dir)
