@@ -15,15 +15,3 @@ def documents(frame):
         return frame(list(rows), schema).select("*", *extra)
 
     return build
-
-
-@pytest.fixture
-def plan(capsys):
-    """Gives the physical plan of a DataFrame as text."""
-
-    def describe(rows):
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return describe
