@@ -36,11 +36,14 @@ class PassageRules:
     A seed has ``seed_words`` words, and one of every ``window`` consecutive k-mers is a seed.
     Chains pay ``gap_cost`` per skipped word and never skip more than ``max_gap``. A passage goes on
     across up to ``max_edits`` changes between two matches, and needs ``min_words`` in all.
+
+    The defaults follow from the lowest identity that is sure to be seeded, 7 in 8: a passage with
+    every eighth word edited keeps runs of only seven words, so each such run must be a seed.
     """
 
     min_words: int = 50
-    seed_words: int = 9
-    window: int = 8
+    seed_words: int = 7
+    window: int = 1
     gap_cost: float = 0.25
     max_gap: int = 48
     max_edits: int = 6
@@ -50,9 +53,9 @@ class PassageRules:
             raise ValueError("seeds must overlap, and the shortest passage must hold a window")
 
     @property
-    def min_seeded_words(self) -> int:
-        """How much of a passage seeds must cover. Any verbatim passage has at least this much."""
-        return min(self.min_words // 2, self.min_words - 2 * (self.window - 1))
+    def min_run(self) -> int:
+        """So many unchanged words in a row are sure to share a seed with their source."""
+        return self.seed_words + self.window - 1
 
 
 def find_repeated_passages(
@@ -79,7 +82,7 @@ def find_repeated_passages(
     with frames.phases(docs.sparkSession) as scratch:
         sources = scratch.store(_first_occurrences(seeds), "seed-sources")
         anchors = seeds.join(frames.copy_per_salt(sources), ["seed", "salt"])
-        anchors = _in_dense_stretches(anchors.where("id != source_id"), rules)
+        anchors = _one_per_position(anchors.where("id != source_id"))
         chains = scratch.store(_chains(anchors, rules), "chains")
         excerpts = scratch.store(_with_excerpts(chains, rows, rules), "excerpts")
         passages = _passages(_alignments(excerpts, rules), rules)
@@ -189,19 +192,14 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     )
 
 
-def _in_dense_stretches(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """Keep one anchor per position, and none that lie too far from others to make a passage."""
+def _one_per_position(anchors: DataFrame) -> DataFrame:
+    """Drop the fallback of a k-mer whose own seed has a source."""
     in_order = Window.partitionBy("id").orderBy("position", "is_fallback")
     step = F.col("position") - F.lag("position").over(in_order)
-    covered = F.sum("new_words").over(Window.partitionBy("id", "stretch"))
     return (
         anchors.select("id", "position", "is_fallback", "source_id", "source_position")
         .withColumn("step", step)
         .where(~F.col("step").eqNullSafe(0))
-        .withColumn("new_words", F.least("step", F.lit(rules.seed_words)))
-        .withColumn("stretch", F.count_if(F.col("step") > rules.max_gap).over(in_order))
-        .withColumn("covered", covered)
-        .where(F.col("covered") >= rules.min_seeded_words)
     )
 
 

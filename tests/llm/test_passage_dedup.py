@@ -1,6 +1,7 @@
 """Chaining against quadratic search, and passage removal against all 50-word windows."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,20 @@ def own_words(count, name):
     return [f"{name}x{at}" for at in range(count)]
 
 
+def edited(words, every, kind):
+    """Replace, drop or add one word after each run of ``every - 1``, but not in the last run."""
+    result, rest = [], list(words)
+    while len(rest) >= 2 * every - 1:
+        result += rest[: every - 1] + ([] if kind == "drop" else [f"new{rest[0]}"])
+        rest = rest[every - (kind == "add") :]
+    return result + rest
+
+
+def spans(documents, texts):
+    found = find_repeated_passages(documents(enumerate(map(" ".join, texts))))
+    return sorted(row[:4] for row in found.collect())
+
+
 def quadratic_scores(matches, bonus, gap_cost):
     scores = []
     for match in matches:
@@ -94,6 +109,18 @@ def test_edited_and_pieced_passages_are_cut_from_later_texts(documents, monkeypa
     assert passages[11] == [(2, 123, 10, pytest.approx(1 - 4 / 121))]
 
 
+def test_passages_edited_every_8_to_12_words_are_found_whole(documents):
+    texts, expected = [], []
+    for every, size, kind in product(range(8, 13), (50, 59, 99), ("replace", "drop", "add")):
+        number = len(texts)
+        source = own_words(size, number)
+        copy = edited(source, every, kind)
+        texts += [source, own_words(20, f"{number}a") + copy + own_words(20, f"{number}b")]
+        if len(copy) >= 50:
+            expected.append((number + 1, 20, 20 + len(copy), number))
+    assert spans(documents, texts) == expected
+
+
 def test_a_very_long_text_may_borrow_from_thousands_of_sources(documents):
     sources = [" ".join(own_words(100, number)) for number in range(4000)]
     found = find_repeated_passages(documents(enumerate([*sources, " ".join(sources)])))
