@@ -4,13 +4,17 @@ Seeds are word k-mers chosen by winnowing (Schleimer et al., 2003). Each seed is
 occurrence in the corpus, so a passage that a million documents share makes a million matches and
 not their pairs. The matches of a document with one source are chained in order, and each chain is
 aligned on the words themselves. Only the excerpts around chains are ever brought together.
+
+A first occurrence may hold only a part of a passage. Where shared seeds run on for a passage's
+length and words are still left, all earlier holders of both ends of that span are aligned as well.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import chain as concatenated
 
 import numpy as np
@@ -20,13 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsgauge.cluster import materialize, spread
+from newsgauge.cluster import Scratch, materialize, spread
 from newsgauge.llm import frames
 from newsgauge.llm.chaining import Match, align_chain, find_chains
 from newsgauge.llm.texts import WORD, Words, slices, times_seen_before
 
 _MATCH = pa.struct({"start": pa.int32(), "source_start": pa.int32(), "length": pa.int32()})
 _ALIGNMENT = pa.struct({"start": pa.int32(), "end": pa.int32(), "edits": pa.int32()})
+# Seeds outweigh their texts, so they are divided by hash and shuffled one part after the other.
+_SEED_PARTS = 3
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,17 @@ class PassageRules:
         """So many unchanged words in a row are sure to share a seed with their source."""
         return self.seed_words + self.window - 1
 
+    @property
+    def max_step(self) -> int:
+        """How far apart the shared seeds on either side of one edited word can start."""
+        return self.min_run + self.window
+
+    @property
+    def span_distances(self) -> range:
+        """Every seed of a passage lies between two shared ones that start so far apart."""
+        least = self.min_words - self.seed_words - 2 * (self.window - 1)
+        return range(max(least, 0), max(least, 0) + self.max_step)
+
 
 def find_repeated_passages(
     docs: DataFrame,
@@ -70,22 +87,30 @@ def find_repeated_passages(
     The columns are the id, ``start`` and ``end`` in words from 0, ``source_id`` and ``identity``.
     Overlapping alignments make one passage, named after the source of the longest; ``identity`` is
     that alignment's share of unchanged words. The first holder of a passage is not reported, and
-    neither are repeats within one document. If the seed nearest to an end of a passage first occurs
-    in other surroundings, up to ``window - 1`` words at that end can be missed.
+    neither are repeats within one document.
+
+    A passage is found, whichever earlier document holds it, if it is verbatim or consists of runs
+    of at least ``rules.min_run`` unchanged words with one edited word between them. Denser edits
+    are followed as far as an alignment carries. With a ``window`` above 1, up to ``window - 1``
+    words at an end of a passage can be missed.
 
     Whole texts of any length are searched. Null and empty texts and rows with a null id take no
     part. Rows that share an id are one document, and should have the same text. An empty table
     gives an empty result, and other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).dropna()
-    seeds = _seeds(spread(rows), rules).withColumn("salt", frames.salt_of("id"))
     with frames.phases(docs.sparkSession) as scratch:
-        sources = scratch.store(_first_occurrences(seeds), "seed-sources")
-        anchors = seeds.join(frames.copy_per_salt(sources), ["seed", "salt"])
-        anchors = _one_per_position(anchors.where("id != source_id"))
-        chains = scratch.store(_chains(anchors, rules), "chains")
-        excerpts = scratch.store(_with_excerpts(chains, rows, rules), "excerpts")
-        passages = _passages(_alignments(excerpts, rules), rules)
+        parts = (_shared_seeds(rows, rules, part, scratch) for part in range(_SEED_PARTS))
+        shared = reduce(DataFrame.unionByName, parts)
+        anchors = _one_per_position(shared.where("id != source_id"))
+        with_first = _align_anchors(anchors, rows, rules, scratch)
+
+        dense = scratch.store(_in_long_stretches(shared, rules), "stretches")
+        spans = scratch.store(_open_spans(dense, _passages(with_first, rules), rules), "open-spans")
+        # Only the ends of a span are anchors, so an excerpt must reach from one to the other.
+        wide = replace(rules, max_gap=max(rules.max_gap, rules.span_distances[-1]))
+        with_others = _align_anchors(_other_holders(spans, dense, rules), rows, wide, scratch)
+        passages = _passages(with_first.unionByName(with_others), rules)
         return materialize(passages.withColumnRenamed("id", id_column), "passages")
 
 
@@ -130,20 +155,32 @@ def remove_repeated_passages(
     return frames.unpacked(cleaned, text, "removed_words", "passages")
 
 
-def _seeds(rows: DataFrame, rules: PassageRules) -> DataFrame:
+def _shared_seeds(rows: DataFrame, rules: PassageRules, part: int, scratch: Scratch) -> DataFrame:
+    """The seeds of one part that several documents hold, each with its first occurrence."""
+    seeds = _seeds(spread(rows), rules, part).withColumn("salt", frames.salt_of("id"))
+    with Scratch(rows.sparkSession) as short_lived:
+        sources = short_lived.store(_first_occurrences(seeds), "seed-sources")
+        shared = seeds.join(frames.copy_per_salt(sources), ["seed", "salt"])
+        return scratch.store(shared.drop("salt"), "shared-seeds")
+
+
+def _seeds(rows: DataFrame, rules: PassageRules, part: int) -> DataFrame:
     """The ``seed`` and ``position`` of every k-mer that has the least hash of some window.
 
     A k-mer's n-th occurrence in a text is a seed of its own, so that copies of repetitive text
     match along one diagonal. In case no earlier text has n of them, it also gets the seed of the
-    first occurrence as a fallback.
+    first occurrence as a fallback. ``is_plain`` marks the seeds that the words alone decide.
     """
     schema = StructType([rows.schema["id"]])
     schema.add("position", "integer").add("seed", "long").add("is_fallback", "boolean")
+    schema.add("is_plain", "boolean")
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch["text"]):
-                owners, *columns = _winnow(Words(texts), rules)
+                owners, positions, seeds, *flags = _winnow(Words(texts), rules)
+                in_part = np.flatnonzero(seeds % _SEED_PARTS == part)
+                owners, *columns = (one[in_part] for one in (owners, positions, seeds, *flags))
                 ids = batch["id"].take(first + owners)
                 yield pa.record_batch([ids, *columns], names=schema.names)
 
@@ -151,7 +188,7 @@ def _seeds(rows: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _winnow(words: Words, rules: PassageRules) -> tuple[np.ndarray, ...]:
-    """The row, position, hash and fallback flag of each seed."""
+    """The row, position, hash, fallback flag and plain flag of each seed."""
     starts, hashes = words.windows(rules.seed_words)
     chosen = _window_minima(hashes, words.rows[starts], rules.window)
     rows, hashes = words.rows[starts[chosen]], hashes[chosen].view(np.int64)
@@ -160,7 +197,8 @@ def _winnow(words: Words, rules: PassageRules) -> tuple[np.ndarray, ...]:
     repeats = times_seen_before(rows, pa.array(hashes))
     both = np.append(np.arange(len(rows)), np.flatnonzero(repeats))
     seeds = np.append(hashes + repeats, hashes[repeats > 0])
-    return rows[both], positions[both], seeds, np.arange(len(both)) >= len(rows)
+    is_fallback = np.arange(len(both)) >= len(rows)
+    return rows[both], positions[both], seeds, is_fallback, seeds == hashes[both]
 
 
 def _window_minima(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
@@ -203,6 +241,84 @@ def _one_per_position(anchors: DataFrame) -> DataFrame:
     )
 
 
+def _in_long_stretches(shared: DataFrame, rules: PassageRules) -> DataFrame:
+    """The shared seeds that follow each other closely for the length of a passage's source."""
+    in_order = Window.partitionBy("id").orderBy("position")
+    stretch = Window.partitionBy("id", "stretch")
+    step = F.col("position") - F.lag("position").over(in_order)
+    return (
+        shared.where("is_plain")
+        .select("id", "position", "seed", (F.col("source_id") < F.col("id")).alias("is_repeat"))
+        .withColumn("step", step)
+        .withColumn("stretch", F.count_if(F.col("step") > rules.max_step).over(in_order))
+        .withColumn("length", F.max("position").over(stretch) - F.min("position").over(stretch))
+        .where(F.col("length") >= _source_distances(rules)[0])
+        .where(~F.col("step").eqNullSafe(0))
+        .drop("step", "length")
+    )
+
+
+def _source_distances(rules: PassageRules) -> range:
+    """How far apart the ends of a span can be in its source, after added and dropped words."""
+    own = rules.span_distances
+    drift = own[-1] // rules.min_run + 1
+    return range(max(own.start - drift, 0), own.stop + drift)
+
+
+def _spans(firsts: DataFrame, lasts: DataFrame, distances: range) -> DataFrame:
+    """Pair each first seed with each ``last_seed`` of its stretch at one of the distances."""
+    ahead = F.sequence(F.col("position") + distances[0], F.col("position") + distances[-1])
+    lasts = lasts.selectExpr("id", "stretch", "position AS last", "seed AS last_seed")
+    return firsts.withColumn("last", F.explode(ahead)).join(lasts, ["id", "stretch", "last"])
+
+
+def _open_spans(dense: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
+    """The spans between two repeated seeds that lie within none of the passages."""
+    repeats = dense.where("is_repeat")
+    borders = passages.select("id", F.col("start").alias("position"), "end")
+    reach = F.max("end").over(Window.partitionBy("id").orderBy("position"))
+    firsts = (
+        repeats.unionByName(borders, allowMissingColumns=True)
+        .withColumn("last_covered", F.coalesce(reach, F.lit(0)) - rules.seed_words)
+        .where(F.col("seed").isNotNull())
+        .where(F.col("position") + rules.span_distances[-1] > F.col("last_covered"))
+    )
+    spans = _spans(firsts, repeats, rules.span_distances).where("last > last_covered")
+    return spans.select("id", "position", "last", "seed", "last_seed")
+
+
+def _other_holders(spans: DataFrame, dense: DataFrame, rules: PassageRules) -> DataFrame:
+    """Anchors at both ends of each span, in every earlier document that holds both."""
+
+    def holders_of(column: str) -> DataFrame:
+        wanted = spans.select(F.col(column).alias("seed")).distinct()
+        return dense.join(frames.broadcast_if_small(wanted), "seed", "left_semi")
+
+    def anchor(end: str) -> Column:
+        in_source = F.col(f"source_{end}").alias("source_position")
+        return F.struct(F.col(end).alias("position"), in_source)
+
+    held = _spans(holders_of("seed"), holders_of("last_seed"), _source_distances(rules)).selectExpr(
+        "seed", "last_seed", "id AS source_id", "position AS source_position", "last AS source_last"
+    )
+    return (
+        spans.join(held, ["seed", "last_seed"])
+        .where("source_id < id")
+        .select("id", "source_id", F.inline(F.array(anchor("position"), anchor("last"))))
+        .distinct()
+    )
+
+
+def _align_anchors(
+    anchors: DataFrame, rows: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
+    """Chain the anchors, and align each chain on the words."""
+    chains = scratch.store(_chains(anchors, rules), "chains")
+    with Scratch(rows.sparkSession) as short_lived:
+        excerpts = _with_excerpts(chains, rows, rules, short_lived)
+        return scratch.store(_alignments(excerpts, rules), "alignments")
+
+
 def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
     """One row per ``chain`` of matches between a document and a source."""
 
@@ -215,7 +331,6 @@ def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
         pairs = zip(*(side.to_numpy(zero_copy_only=False) for side in (starts, source_starts)))
         return pa.array([chain_pair(*pair) for pair in pairs], pa.list_(pa.list_(_MATCH)))
 
-    # A document has at most one anchor per word, so these lists are no longer than its text.
     pairs = anchors.groupBy("id", "source_id").agg(
         F.collect_list(F.struct("position", "source_position")).alias("anchors")
     )
@@ -241,32 +356,33 @@ def _excerpt_start(side: str, rules: PassageRules) -> Column:
     return F.greatest(F.col("chain")[0][side] - rules.max_gap, F.lit(0))
 
 
-def _with_excerpts(chains: DataFrame, rows: DataFrame, rules: PassageRules) -> DataFrame:
-    """Add the words around each chain in both texts. Each text is split into words only once."""
+def _with_excerpts(
+    chains: DataFrame, rows: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
+    """Store the chains with the words around them in both texts. No whole text is ever copied."""
 
-    def excerpt(side: str) -> Column:
+    def bounds(side: str) -> dict[str, Column]:
         start, last = _excerpt_start(side, rules), F.element_at("chain", -1)
         end = last[side] + last["length"] + rules.seed_words + rules.max_gap
-        return F.array_join(F.slice("words", start + 1, end - start), " ")
-
-    def words_of(wanted: DataFrame) -> DataFrame:
-        texts = rows.join(frames.broadcast_if_small(wanted), "id")
-        once = texts.groupBy(*wanted.columns).agg(F.min("text").alias("text"))
-        return once.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0)).drop("text")
-
-    chains = chains.withColumn("salt", frames.salt_of("id"))
-    sources = chains.groupBy(F.col("source_id").alias("id")).agg(
-        frames.salts_in_group(F.col("salt")).alias("salts")
-    )
-    sources = frames.copy_per_salt(words_of(sources)).withColumnRenamed("id", "source_id")
-    return (
-        chains.join(words_of(chains.select("id").distinct()), "id")
-        .withColumn("excerpt", excerpt("start"))
-        .drop("words")
-        .join(sources, ["source_id", "salt"])
-        .withColumn("source_excerpt", excerpt("source_start"))
-        .drop("words", "salt")
-    )
+        return {"first": start + 1, "size": end - start}
+
+    def with_excerpt(wanted: DataFrame, key: str, name: str) -> DataFrame:
+        ids = frames.broadcast_if_small(wanted.select(key).distinct())
+        texts = rows.withColumnRenamed("id", key).join(ids, key)
+        once = texts.groupBy(key).agg(F.min("text").alias("text"))
+        words = once.select(key, F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+        excerpt = F.array_join(F.slice("words", "first", "size"), " ")
+        return wanted.join(words, key).withColumn(name, excerpt).drop("words")
+
+    # An excerpt that many chains need from one source is cut only once.
+    place = ["source_id", "first", "size"]
+    chains = chains.withColumns({"salt": frames.salt_of("id"), **bounds("source_start")})
+    sources = chains.groupBy(*place).agg(frames.salts_in_group(F.col("salt")).alias("salts"))
+    sources = frames.copy_per_salt(with_excerpt(sources, "source_id", "source_excerpt"))
+    with Scratch(rows.sparkSession) as short_lived:
+        chains = chains.join(sources, [*place, "salt"]).drop("salt").withColumns(bounds("start"))
+        chains = with_excerpt(short_lived.store(chains, "source-excerpts"), "id", "excerpt")
+        return scratch.store(chains.drop("first", "size"), "excerpts")
 
 
 def _alignments(excerpts: DataFrame, rules: PassageRules) -> DataFrame:

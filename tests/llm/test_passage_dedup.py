@@ -121,6 +121,29 @@ def test_passages_edited_every_8_to_12_words_are_found_whole(documents):
     assert spans(documents, texts) == expected
 
 
+def test_an_earlier_holder_of_a_part_does_not_hide_the_whole(documents):
+    texts, expected = [], []
+    for (core, size), _ in product([(48, 52), (49, 51), (49, 55), (49, 50)], range(10)):
+        number = len(texts)
+        whole = own_words(size, number)
+        texts += [whole[(size - core) // 2 :][:core], whole, whole]
+        expected.append((number + 2, 0, size, number + 1))
+    assert spans(documents, texts) == expected
+
+
+def test_an_edited_copy_is_found_when_all_its_seeds_first_occur_elsewhere(documents):
+    texts, expected = [], []
+    for kind in ("replace", "drop", "add"):
+        left, right = own_words(30, f"{kind}l"), own_words(30, f"{kind}r")
+        # These hold both ends of the passage at the right distance, but not its middle.
+        decoys = [left[:20] + own_words(21, f"{kind}{n}") + right[10:] for n in range(3)]
+        source = left + ["old"] * (kind != "add") + right
+        copy = left + ["new"] * (kind != "drop") + right
+        texts += [left, right, *(decoy[20:41] for decoy in decoys), *decoys, source, copy]
+        expected.append((len(texts) - 1, 0, len(copy), len(texts) - 2))
+    assert spans(documents, texts) == expected
+
+
 def test_a_very_long_text_may_borrow_from_thousands_of_sources(documents):
     sources = [" ".join(own_words(100, number)) for number in range(4000)]
     found = find_repeated_passages(documents(enumerate([*sources, " ".join(sources)])))
