@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.cluster import table_folder
 from newsgauge.llm.divergence import fit_profiles, measure_divergence
 from newsgauge.llm.exact_dedup import find_exact_duplicates
 from newsgauge.llm.host_reputation import judge_urls
@@ -17,7 +18,7 @@ from newsgauge.llm.passage_dedup import remove_repeated_passages
 from newsgauge.llm.piece_encoding import encode_pieces
 from newsgauge.llm.piece_model import PieceModel
 from newsgauge.llm.secret_scan import SecretScanner, find_candidates, fit_dictionary
-from newsgauge.llm.sharding import assign_shards, shard_of
+from newsgauge.llm.sharding import assign_shards, shard_of, write_shards
 from newsgauge.llm.shingles import Similarity
 from newsgauge.llm.urls import UrlRule
 from newsgauge.sources.tables import table_path
@@ -117,16 +118,24 @@ def packed_pieces(
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of eight shards by its id, and show where nine would put it."""
+    """Write every document to one of eight shards by its id, and list what the shards hold.
+
+    ``grown_shard`` shows where nine shards would put the document.
+    """
+    assigned = assign_shards(read_corpus_table(spark, data_dir, "documents"), SHARDS)
+    path = f"{table_folder(spark, 'shards')}/rows"
+    write_shards(assigned, path)
+    written = spark.read.schema(assigned.schema).parquet(path)
     text = F.coalesce("text", F.lit(""))
-    manifest = read_corpus_table(spark, data_dir, "documents").select(
+    return written.select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
-    grown = shard_of(F.col("doc_id"), SHARDS + 1)
-    return assign_shards(manifest, SHARDS).withColumn("grown_shard", grown)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,19 @@ def test_the_shard_manifest_describes_each_text(spark, data_dir):
         assert row.grown_shard in (row.shard, 8)
 
 
+def test_the_shard_manifest_is_read_from_shards_of_whole_documents(spark, frame, tmp_path):
+    rows = [(n, text, "en", "web", n) for n, text in enumerate(corpora.ODD_TEXTS)]
+    for name, part in {"full": rows, "empty": []}.items():
+        docs = frame(part, queries.SCHEMAS["documents"])
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+    assert queries.document_shards(spark, str(tmp_path / "empty")).collect() == []
+
+    manifest = queries.document_shards(spark, str(tmp_path / "full"))
+    folders = {Path(file).parent.name for file in manifest.inputFiles()}
+    assert folders == {f"shard={row.shard}" for row in manifest.collect()}
+    assert sorted(spark.read.parquet(*manifest.inputFiles()).select(docs.columns).collect()) == rows
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
     # The password is made up for this test.
     password = "9c1f7e2b4a6d8035ce"
