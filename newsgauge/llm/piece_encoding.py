@@ -49,9 +49,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Replace the text of each row by ``ids``, its array of piece ids.
 
-    The ids are those that SentencePiece gives. The one exception is a run of more than 1,024 bytes
-    in which every two neighbours occur together in some piece: it is encoded in parts of that size,
-    which may choose other pieces at the cuts but decodes to the same text.
+    The ids are those that SentencePiece gives, also within unbroken runs of any length.
 
     Whole texts of any length are encoded, and null and empty texts give no ids. Every row comes
     back, repeated ones too, and an empty table stays empty. Other columns pass through unless they

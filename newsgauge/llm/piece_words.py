@@ -1,7 +1,8 @@
 """Cutting texts into words that a SentencePiece model encodes independently of each other.
 
 A cut is made only at a border that no piece can join, so it never changes an id. The more such
-borders are found, the fewer distinct words have to go through the lattice.
+borders are found, the fewer distinct words have to go through the lattice. A word that is still too
+long for it is cut between two pieces of its own best segmentation, which keeps that segmentation.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ MAX_WORD_BYTES = 1024
 _NEVER = np.iinfo(np.int32).max
 # Any normalization other than marking spaces changes this text.
 _NORMALIZATION_PROBE = " A  \tﬁ e\u0301 "
+# Fields appended to a serialized model override its own. These clear the normalizer's character map
+# and switch off its leading space and its squeezing of spaces.
+_NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class Joint(NamedTuple):
@@ -61,22 +65,34 @@ class WordSplitter:
         runs = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
 
         # The finer and costlier test is made on the distinct runs only.
-        offsets, words = arrays.cut_texts(runs.dictionary, self._word_starts(runs.dictionary))
+        is_start = self._with_short_words(runs.dictionary, self._word_starts(runs.dictionary))
+        offsets, words = arrays.cut_texts(runs.dictionary, is_start)
         codes = pa.ListArray.from_arrays(offsets, words.indices).take(runs.indices)
         ends = codes.offsets.to_numpy()[arrays.offsets_of(np.concatenate(sizes))]
         return np.diff(ends), codes.flatten().to_numpy(), words.dictionary
 
     def _run_starts(self, texts: pa.Array) -> np.ndarray:
-        """Mark the bytes that no piece joins to their predecessor, and cut overlong runs."""
-        data, offsets = arrays.raw_bytes(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = (self._earliest == _NEVER).take(_pairs(data)) & _starts_character(data[1:])
+        """Mark the bytes that no piece joins to their predecessor."""
+        data, _ = arrays.raw_bytes(texts)
+        is_start = np.zeros(len(data), bool)
+        is_start[1:] = (self._earliest == _NEVER).take(_pairs(data)) & _starts_character(data[1:])
+        return is_start
+
+    def _with_short_words(self, runs: pa.Array, is_start: np.ndarray) -> np.ndarray:
+        """Within overlong words, also mark a border between pieces about every ``MAX_WORD_BYTES``.
+
+        Such a border can depend on letters at any distance, so the model reads the whole word.
+        """
+        data, offsets = arrays.raw_bytes(runs)
+        is_start = np.append(is_start, True)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
-        for run in np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES):
-            start, end = starts[run : run + 2]
-            characters = np.flatnonzero(_starts_character(data[start:end]))
-            is_start[start + characters[1:][np.diff(characters // MAX_WORD_BYTES) > 0]] = True
+        overlong = np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES)
+        if len(overlong):
+            model = SentencePieceProcessor(model_proto=self._definition + _NO_NORMALIZATION)
+            for start, end in zip(starts[overlong], starts[overlong + 1]):
+                borders = _piece_starts(data[start:end], model)
+                is_start[start + borders[1:][np.diff(borders // MAX_WORD_BYTES) > 0]] = True
         return is_start[:-1]
 
     def _word_starts(self, runs: pa.Array) -> np.ndarray:
@@ -104,6 +120,18 @@ class WordSplitter:
         return np.append(False, ~can_join & _starts_character(data[1:]))
 
 
+def _piece_starts(word: np.ndarray, model: SentencePieceProcessor) -> np.ndarray:
+    """The bytes of a normalized word at which both a piece and a character start."""
+    sizes = [
+        1 if model.is_byte(one) else len(model.id_to_piece(one).replace(SPACE_MARK, " ").encode())
+        for one in model.encode(word.tobytes().decode())
+    ]
+    if sum(sizes) != len(word):
+        raise ValueError("the model's pieces do not spell the word that they encode")
+    starts = arrays.offsets_of(sizes)[:-1]
+    return starts[_starts_character(word[starts])]
+
+
 def _pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
