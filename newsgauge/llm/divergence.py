@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from newsgauge.cluster import spread
 from newsgauge.functions.arrays import count_pairs
 from newsgauge.llm.text_stats import BASE_FIELDS, base_statistics
-from newsgauge.llm.texts import CHARACTER_CLASSES, Words, class_counts, map_slices, slices
+from newsgauge.llm.texts import CHARACTER_CLASSES, Words, class_counts, slices
 
 UNDETERMINED_LANGUAGE = "und"
 
@@ -66,9 +66,9 @@ def fit_profiles(
     """Count the reference histograms of each language over the whole corpus.
 
     Texts that fail the base rules or are full of symbols add nothing. A null language is counted
-    as 'und'. The ``max_languages`` largest languages of at least ``min_words`` get a profile.
+    as 'und'. Every language of at least ``min_words`` gets a profile. Profiles are sent to every
+    task, so more than ``max_languages`` of them raise a ``ValueError``.
     """
-    language = F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED_LANGUAGE))
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "item")
 
     def histogram(kind: str, size: int) -> Column:
@@ -76,7 +76,7 @@ def fit_profiles(
         return F.map_from_entries(F.collect_list(F.when(wanted, F.struct("item", "count"))))
 
     profiles = (
-        spread(docs.select(F.col(text).alias("text"), language.alias("lang")))
+        spread(docs.select(F.col(text).alias("text"), _language(lang).alias("lang")))
         .mapInArrow(_tallies, _TALLY_FIELDS)
         .groupBy("lang", "kind", "item")
         .agg(F.sum("count").alias("count"))
@@ -91,9 +91,12 @@ def fit_profiles(
         )
         .where(F.col("n_words") >= min_words)
         .orderBy(F.desc("n_words"), "lang")
-        .limit(max_languages)
+        .limit(max_languages + 1)
+        .collect()
     )
-    return [LanguageProfile(**row.asDict()) for row in profiles.collect()]
+    if len(profiles) > max_languages:
+        raise ValueError(f"over {max_languages:,} languages need a profile; raise max_languages")
+    return [LanguageProfile(**row.asDict()) for row in profiles]
 
 
 def measure_divergence(
@@ -103,19 +106,22 @@ def measure_divergence(
     *,
     id_column: str = "doc_id",
     text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """One row per input row: its id, its base statistics, both distances, and ``kept``.
 
     A text is compared with its nearest profile, ``reference_lang``, so a wrong or missing language
     tag does it no harm; the earlier profile wins a tie. It is kept if it passes the base rules and
     both limits. A distance is null, and its test skipped, if the text is too short for it or there
-    is no profile.
+    is no profile. Both tests are also skipped if the text's ``lang`` (null counts as 'und') has no
+    profile: its distances are reported, but may only show that its language is another one.
 
     Whole texts of any length are read. Null and empty texts have no words and fail the base rules.
     Repeated rows get equal answers, an empty table stays empty, and other columns are ignored.
     """
-    verdict = _verdict(F.col(text), profiles, limits).alias("verdict")
-    judged = spread(docs.select(id_column, text)).select(F.col(id_column).alias("id"), verdict)
+    verdict = _verdict(F.col(text), _language(lang), profiles, limits).alias("verdict")
+    rows = spread(docs.select(id_column, text, lang))
+    judged = rows.select(F.col(id_column).alias("id"), verdict)
     return judged.select(F.col("id").alias(id_column), "verdict.*")
 
 
@@ -125,9 +131,10 @@ def drop_divergent(
     limits: DivergenceLimits = DivergenceLimits(),
     *,
     text: str = "text",
+    lang: str = "lang",
 ) -> DataFrame:
     """The rows that ``measure_divergence`` keeps, with all their columns unchanged."""
-    return spread(docs).where(_verdict(F.col(text), profiles, limits)["kept"])
+    return spread(docs).where(_verdict(F.col(text), _language(lang), profiles, limits)["kept"])
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -176,16 +183,27 @@ def _tally(texts: pa.Array, langs: pa.DictionaryArray) -> Iterator[pa.RecordBatc
     yield rows("class", codes, pa.array(CHARACTER_CLASSES).take(classes), sums[codes, classes + 1])
 
 
-def _verdict(text: Column, profiles: Sequence[LanguageProfile], limits: DivergenceLimits) -> Column:
+def _language(lang: str) -> Column:
+    return F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED_LANGUAGE))
+
+
+def _verdict(
+    text: Column, language: Column, profiles: Sequence[LanguageProfile], limits: DivergenceLimits
+) -> Column:
     @F.arrow_udf(f"{BASE_FIELDS}, {_VERDICT_FIELDS}")
-    def divergence(texts: pa.Array) -> pa.Array:
-        return map_slices(lambda part: _judge(part, profiles, limits), texts)
+    def divergence(texts: pa.Array, has_profile: pa.Array) -> pa.Array:
+        flags = np.asarray(has_profile)
+        parts = ((part, flags[first : first + len(part)]) for first, part in slices(texts))
+        return pa.concat_arrays([_judge(*part, profiles, limits) for part in parts])
 
-    return divergence(text)
+    return divergence(text, language.isin([profile.lang for profile in profiles]))
 
 
 def _judge(
-    texts: pa.Array, profiles: Sequence[LanguageProfile], limits: DivergenceLimits
+    texts: pa.Array,
+    has_profile: np.ndarray,
+    profiles: Sequence[LanguageProfile],
+    limits: DivergenceLimits,
 ) -> pa.StructArray:
     words, classes = Words(texts), class_counts(texts)
     forms, n_chars = _word_forms(words), classes.sum(axis=1)
@@ -211,7 +229,7 @@ def _judge(
         "reference_lang": pa.array(nearest, pa.string(), mask=skip_chars & skip_words),
         "char_distance": pa.array(by_chars, mask=skip_chars),
         "word_distance": pa.array(by_words, mask=skip_words),
-        "kept": (oddness <= 1) & ~fields["base_failed"],
+        "kept": ((oddness <= 1) | ~has_profile) & ~fields["base_failed"],
     }
     return pa.record_batch(fields).to_struct_array()
 

@@ -118,6 +118,24 @@ def test_the_filter_keeps_columns_and_repeated_rows(documents, profiles):
     assert corpora.in_order(filtered.collect()) == corpora.in_order(expected.collect())
 
 
+def test_a_language_without_a_profile_meets_only_the_base_rules(documents, profiles):
+    # This Greek is made up for the test.
+    greek = str.maketrans(string.ascii_lowercase, "αβγδεζηθικλμνξοπρστυφχψωάέ")
+    text = corpora.prose(200, 0).lower().translate(greek)
+    rows = [(0, text, "el"), (1, text, None), (2, text, "en"), (3, text[:9], "el")]
+    docs = documents(rows, SCHEMA)
+    found = sorted(measure_divergence(docs, profiles).collect())
+    assert [row.kept for row in found] == [True, True, False, False]
+    assert sorted(row.doc_id for row in drop_divergent(docs, profiles).collect()) == [0, 1]
+
+
+def test_too_many_languages_are_refused(documents):
+    docs = documents(ROWS, SCHEMA)
+    assert len(fit_profiles(docs, max_languages=2)) == 2
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_profiles(docs, max_languages=1)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, corpora.junk(50, 0), "en")]])
 def test_without_profiles_only_the_base_rules_apply(documents, rows):
     docs = documents(rows, SCHEMA)
