@@ -26,7 +26,7 @@ _NEVER = np.iinfo(np.int32).max
 _NORMALIZATION_PROBE = " A  \tﬁ e\u0301 "
 # Fields appended to a serialized model override its own. These clear the normalizer's character map
 # and switch off its leading space and its squeezing of spaces.
-_NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class Joint(NamedTuple):
@@ -58,7 +58,7 @@ class WordSplitter:
         """The number of words in each text, the code of every word, and the distinct words."""
         model, sizes, parts = SentencePieceProcessor(model_proto=self._definition), [], []
         for _, part in arrays.slices(texts):
-            normalized = _normalize(part, model)
+            normalized = normalize(part, model)
             offsets, found = arrays.cut_texts(normalized, self._run_starts(normalized))
             sizes.append(np.diff(offsets))
             parts.append(found)
@@ -89,7 +89,7 @@ class WordSplitter:
         starts = np.flatnonzero(is_start)
         overlong = np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES)
         if len(overlong):
-            model = SentencePieceProcessor(model_proto=self._definition + _NO_NORMALIZATION)
+            model = SentencePieceProcessor(model_proto=self._definition + NO_NORMALIZATION)
             for start, end in zip(starts[overlong], starts[overlong + 1]):
                 borders = _piece_starts(data[start:end], model)
                 is_start[start + borders[1:][np.diff(borders // MAX_WORD_BYTES) > 0]] = True
@@ -140,7 +140,7 @@ def _starts_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 
 
-def _normalize(texts: pa.Array, model: SentencePieceProcessor) -> pa.Array:
+def normalize(texts: pa.Array, model: SentencePieceProcessor) -> pa.Array:
     """Normalize as the model does, but leave spaces as spaces."""
     if model.normalize(_NORMALIZATION_PROBE).replace(SPACE_MARK, " ") == f" {_NORMALIZATION_PROBE}":
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import table_folder
+from newsgauge.cluster import materialize, table_folder
 from newsgauge.llm.divergence import fit_profiles, measure_divergence
 from newsgauge.llm.exact_dedup import find_exact_duplicates
 from newsgauge.llm.host_reputation import judge_urls
@@ -20,6 +20,7 @@ from newsgauge.llm.piece_model import PieceModel
 from newsgauge.llm.secret_scan import SecretScanner, find_candidates, fit_dictionary
 from newsgauge.llm.sharding import assign_shards, shard_of, write_shards
 from newsgauge.llm.shingles import Similarity
+from newsgauge.llm.token_alignment import LINK_BYTES, align_tokens, count_links, score_links
 from newsgauge.llm.urls import UrlRule
 from newsgauge.sources.tables import table_path
 
@@ -161,3 +162,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the passages of 50 words or more that earlier ones hold."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "removed_words", "passages", "text")
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and weigh its links.
+
+    The groups are given by their SHA-256, which is empty for a document without tokens.
+    """
+    files = (tokenizer_file(name, tokenizer_dir) for name in (PACKING_TOKENIZER, PIECE_MODEL))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(docs, *files, ["groups", "links"]).withColumn("groups_sha256", digest)
+    aligned = materialize(aligned.drop("groups"), "aligned-tokens")
+    n_links = (F.octet_length("links") / LINK_BYTES).cast("long").alias("n_links")
+    sizes = "doc_id", "n_a", "n_b", "n_groups", n_links
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select(*sizes, "n_best", "count_sum", "groups_sha256", "n_overlaps")

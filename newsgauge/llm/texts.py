@@ -50,16 +50,19 @@ SLICE_BYTES = 1024 * 1024
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a batch into runs of whole texts, so that working memory does not follow its size.
-
-    Each run comes with the number of its first row. Nulls become empty texts.
-    """
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+def row_ranges(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole values, so that working memory does not follow its size."""
+    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy() + 1)
     total = int(ends[-1]) if len(ends) else 0
     marks = np.linspace(0, total, -(-total // max_bytes) + 1)
-    for first, end in pairwise(np.unique(np.searchsorted(ends, marks, "right"))):
-        yield int(first), texts[first:end].fill_null("").cast(pa.string())
+    for first, end in pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist()):
+        yield slice(first, end)
+
+
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of each of the ``row_ranges``, with the number of its first row; null is empty."""
+    for part in row_ranges(texts, max_bytes):
+        yield part.start, texts[part].fill_null("").cast(pa.string())
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
@@ -72,6 +75,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def index_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes[i]`` numbers from each ``starts[i]`` on, end to end."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, end to end and without a copy, and the offsets of the texts."""
     _, offsets, data = texts.buffers()

@@ -27,11 +27,13 @@ class WordwiseEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A byte-level tokenizer never merges across the start of a word or the end of a run of letters,
-    so texts are cut there and the parts are remembered. Other tokenizers get whole texts.
+    so texts are cut there and the parts are remembered. Other tokenizers get whole texts. With
+    ``specials_as_text``, the string of a special token is encoded like any other text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _is_plain_byte_level(self._tokenizer)
