@@ -105,7 +105,8 @@ class PieceTokens:
         places[places < 0] = len(self._words) + np.arange(len(unknown))
         firsts = range(0, len(unknown), _WORDS_PER_CALL)
         calls = (unknown.slice(first, _WORDS_PER_CALL).to_pylist() for first in firsts)
-        encoded = [pa.array(self._model.encode(one, num_threads=1), self._ids.type) for one in calls]
+        lists = (self._model.encode(call, num_threads=1) for call in calls)
+        encoded = [pa.array(ids, self._ids.type) for ids in lists]
         self._words = pa.concat_arrays([self._words, unknown])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)

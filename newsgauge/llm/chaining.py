@@ -5,13 +5,11 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import product
 from typing import NamedTuple
 
-# An extension goes on past a difference of up to _MAX_SKIP words if enough words agree after it.
-_MAX_SKIP = 3
+# An edit is made up for by so many words. An extension ends when it falls so far below its best.
 _AGREEMENT_PER_EDIT = 3
-_SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=max)[1:]
+_X_DROP = 6
 
 
 class Match(NamedTuple):
@@ -91,6 +89,9 @@ def find_chains(
 ) -> Iterator[list[Match]]:
     """Deal all matches into chains, best first. A chain ends at a gap of over ``max_gap`` words."""
     matches = sorted(matches)
+    if len(matches) == 1:
+        yield matches
+        return
     scores, parents = chain_scores(matches, bonus, gap_cost)
     used = {-1}
     for index in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
@@ -108,7 +109,7 @@ def _gap(earlier: Match, later: Match) -> int:
 
 
 def align_chain(
-    chain: Sequence[Match], words: list[str], source: list[str], max_edits: int
+    chain: Sequence[Match], words: Sequence, source: Sequence, max_edits: int
 ) -> Iterator[Alignment]:
     """Confirm a chain on the words, align its gaps, and extend it at both ends.
 
@@ -136,7 +137,7 @@ def align_chain(
         first, edits = index + 1, 0
 
 
-def edit_distance(words: list[str], source: list[str]) -> int:
+def edit_distance(words: Sequence, source: Sequence) -> int:
     """The fewest insertions, deletions and replacements of words that make two lists equal."""
     head = _agreement(words, source, 0, 0, 1)
     words, source = words[head:], source[head:]
@@ -151,7 +152,7 @@ def edit_distance(words: list[str], source: list[str]) -> int:
     return costs[-1]
 
 
-def _agreement(words: list[str], source: list[str], here: int, there: int, step: int) -> int:
+def _agreement(words: Sequence, source: Sequence, here: int, there: int, step: int) -> int:
     """How many words agree from two positions on, in the direction of ``step``."""
     count = 0
     while 0 <= here < len(words) and 0 <= there < len(source) and words[here] == source[there]:
@@ -159,18 +160,27 @@ def _agreement(words: list[str], source: list[str], here: int, there: int, step:
     return count
 
 
-def _extend(
-    words: list[str], source: list[str], here: int, there: int, step: int
-) -> tuple[int, int]:
-    """How many more words follow the source from two positions on, and with how many edits."""
-    ours = theirs = _agreement(words, source, here, there, step)
-    edits = 0
-    while True:
-        for skip, source_skip in _SKIPS:
-            cost = max(skip, source_skip)
-            resumed = here + step * (ours + skip), there + step * (theirs + source_skip)
-            if (run := _agreement(words, source, *resumed, step)) >= _AGREEMENT_PER_EDIT * cost:
-                ours, theirs, edits = ours + skip + run, theirs + source_skip + run, edits + cost
-                break
-        else:
-            return ours, edits
+def _extend(words: Sequence, source: Sequence, here: int, there: int, step: int) -> tuple[int, int]:
+    """How many more words follow the source from two positions on, and with how many edits.
+
+    This is greedy X-drop alignment (Zhang et al., 2000): with each further edit, every diagonal
+    that is not far below the best score slides on as long as the words agree.
+    """
+    best_score = _agreement(words, source, here, there, step)
+    reached, best, edits = {0: best_score}, (best_score, 0), 0
+    while reached:
+        edits, starts = edits + 1, {}
+        for shift, ours in reached.items():
+            for next_shift, start in ((shift, ours + 1), (shift - 1, ours + 1), (shift + 1, ours)):
+                if start > starts.get(next_shift, -1):
+                    starts[next_shift] = start
+        reached = {}
+        for shift, ours in starts.items():
+            resumed = here + step * ours, there + step * (ours + shift)
+            ours += _agreement(words, source, *resumed, step)
+            score = ours + shift / 2 - _AGREEMENT_PER_EDIT * edits
+            if score > best_score:
+                best_score, best = score, (ours, edits)
+            if score >= best_score - _X_DROP:
+                reached[shift] = ours
+    return best

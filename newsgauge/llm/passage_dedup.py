@@ -1,78 +1,56 @@
 """Removing passages that repeat across documents, verbatim or lightly edited.
 
-Seeds are word k-mers chosen by winnowing (Schleimer et al., 2003). Each seed is joined to its first
-occurrence in the corpus, so a passage that a million documents share makes a million matches and
-not their pairs. The matches of a document with one source are chained in order, and each chain is
-aligned on the words themselves. Only the excerpts around chains are ever brought together.
+Every word k-mer is a seed, and is joined to its first occurrence in the corpus, so a passage that a
+million documents share makes a million matches and not their pairs. The matches of a document with
+one source are chained in order, and each chain is aligned word by word. Only the excerpts around
+chains are ever brought together.
 
-A first occurrence may hold only a part of a passage. Where shared seeds run on for a passage's
-length and words are still left, all earlier holders of both ends of that span are aligned as well.
+A first occurrence may hold only a part of a passage. Where repeated seeds run on for a passage's
+length and words are still left, other holders are chained and aligned in the same way.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import replace
 from itertools import chain as concatenated
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from newsgauge.cluster import Scratch, materialize, spread
+from newsgauge.cluster import Scratch, materialize
+from newsgauge.functions.arrays import flatten
 from newsgauge.llm import frames
+from newsgauge.llm import texts as arrays
 from newsgauge.llm.chaining import Match, align_chain, find_chains
-from newsgauge.llm.texts import WORD, Words, slices, times_seen_before
-
-_MATCH = pa.struct({"start": pa.int32(), "source_start": pa.int32(), "length": pa.int32()})
-_ALIGNMENT = pa.struct({"start": pa.int32(), "end": pa.int32(), "edits": pa.int32()})
-# Seeds outweigh their texts, so they are divided by hash and shuffled one part after the other.
-_SEED_PARTS = 3
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage. All lengths are in words.
-
-    A seed has ``seed_words`` words, and one of every ``window`` consecutive k-mers is a seed.
-    Chains pay ``gap_cost`` per skipped word and never skip more than ``max_gap``. A passage goes on
-    across up to ``max_edits`` changes between two matches, and needs ``min_words`` in all.
-
-    The defaults follow from the lowest identity that is sure to be seeded, 7 in 8: a passage with
-    every eighth word edited keeps runs of only seven words, so each such run must be a seed.
-    """
-
-    min_words: int = 50
-    seed_words: int = 7
-    window: int = 1
-    gap_cost: float = 0.25
-    max_gap: int = 48
-    max_edits: int = 6
-
-    def __post_init__(self) -> None:
-        if not 0 < self.window < self.seed_words <= self.min_words - self.window + 1:
-            raise ValueError("seeds must overlap, and the shortest passage must hold a window")
-
-    @property
-    def min_run(self) -> int:
-        """So many unchanged words in a row are sure to share a seed with their source."""
-        return self.seed_words + self.window - 1
-
-    @property
-    def max_step(self) -> int:
-        """How far apart the shared seeds on either side of one edited word can start."""
-        return self.min_run + self.window
-
-    @property
-    def span_distances(self) -> range:
-        """Every seed of a passage lies between two shared ones that start so far apart."""
-        least = self.min_words - self.seed_words - 2 * (self.window - 1)
-        return range(max(least, 0), max(least, 0) + self.max_step)
+from newsgauge.llm.open_spans import anchors_of_round, open_spans, span_holders
+from newsgauge.llm.passage_rules import PassageRules
+from newsgauge.llm.seed_join import (
+    WORD_BYTES,
+    Seeds,
+    code_words,
+    join_first_occurrences,
+    word_hashes,
+)
+from newsgauge.llm.texts import WORD
+
+# An excerpt has ``size`` words from ``first`` on. ``matches`` are packed triples within the two.
+_CHAINS = pa.schema(
+    dict.fromkeys(["id", "source_id"], pa.int64())
+    | dict.fromkeys(["first", "source_first", "size", "source_size"], pa.int32())
+    | {"matches": pa.binary()}
+)
+_STRETCHES = pa.schema(
+    {"id": pa.int64(), "start": pa.int32(), "words": pa.binary(), "is_held": pa.binary()}
+)
+_ALIGNMENTS = pa.schema(
+    dict.fromkeys(["id", "source_id"], pa.int64())
+    | dict.fromkeys(["start", "end", "edits"], pa.int32())
+)
 
 
 def find_repeated_passages(
@@ -82,36 +60,30 @@ def find_repeated_passages(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row per passage that documents with smaller ids already hold.
+    """One row per passage that a document with a smaller id, an integer, already holds.
 
     The columns are the id, ``start`` and ``end`` in words from 0, ``source_id`` and ``identity``.
-    Overlapping alignments make one passage, named after the source of the longest; ``identity`` is
-    that alignment's share of unchanged words. The first holder of a passage is not reported, and
-    neither are repeats within one document.
+    Every reported word lies in an alignment of at least ``rules.min_words`` with one source. Such
+    alignments make one passage where they overlap. It is named after the source of the longest, on
+    a tie the smallest id and then the fewest edits; ``identity`` is that alignment's share of
+    unchanged words. The first holder of a passage is not reported, nor are repeats within one text.
 
     A passage is found, whichever earlier document holds it, if it is verbatim or consists of runs
-    of at least ``rules.min_run`` unchanged words with one edited word between them. Denser edits
-    are followed as far as an alignment carries. With a ``window`` above 1, up to ``window - 1``
-    words at an end of a passage can be missed.
+    of at least ``rules.seed_words`` unchanged words with one edited word between them. Denser edits
+    are followed as far as an alignment carries. Words are compared by 32-bit hashes.
 
     Whole texts of any length are searched. Null and empty texts and rows with a null id take no
     part. Rows that share an id are one document, and should have the same text. An empty table
     gives an empty result, and other columns are ignored.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).dropna()
-    with frames.phases(docs.sparkSession) as scratch:
-        parts = (_shared_seeds(rows, rules, part, scratch) for part in range(_SEED_PARTS))
-        shared = reduce(DataFrame.unionByName, parts)
-        anchors = _one_per_position(shared.where("id != source_id"))
-        with_first = _align_anchors(anchors, rows, rules, scratch)
-
-        dense = scratch.store(_in_long_stretches(shared, rules), "stretches")
-        spans = scratch.store(_open_spans(dense, _passages(with_first, rules), rules), "open-spans")
-        # Only the ends of a span are anchors, so an excerpt must reach from one to the other.
-        wide = replace(rules, max_gap=max(rules.max_gap, rules.span_distances[-1]))
-        with_others = _align_anchors(_other_holders(spans, dense, rules), rows, wide, scratch)
-        passages = _passages(with_first.unionByName(with_others), rules)
-        return materialize(passages.withColumnRenamed("id", id_column), "passages")
+    spark = docs.sparkSession
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+    with frames.phases(spark) as scratch:
+        coded = scratch.store(code_words(rows.dropna()), "words")
+        chains, stretches = _match_first_holders(coded, rules, scratch)
+        alignments = scratch.store(_align(chains, coded, rules), "alignments")
+        alignments = _add_other_holders(alignments, stretches, coded, rules, scratch)
+        return materialize(_passages(alignments).withColumnRenamed("id", id_column), "passages")
 
 
 def remove_repeated_passages(
@@ -155,262 +127,172 @@ def remove_repeated_passages(
     return frames.unpacked(cleaned, text, "removed_words", "passages")
 
 
-def _shared_seeds(rows: DataFrame, rules: PassageRules, part: int, scratch: Scratch) -> DataFrame:
-    """The seeds of one part that several documents hold, each with its first occurrence."""
-    seeds = _seeds(spread(rows), rules, part).withColumn("salt", frames.salt_of("id"))
-    with Scratch(rows.sparkSession) as short_lived:
-        sources = short_lived.store(_first_occurrences(seeds), "seed-sources")
-        shared = seeds.join(frames.copy_per_salt(sources), ["seed", "salt"])
-        return scratch.store(shared.drop("salt"), "shared-seeds")
-
-
-def _seeds(rows: DataFrame, rules: PassageRules, part: int) -> DataFrame:
-    """The ``seed`` and ``position`` of every k-mer that has the least hash of some window.
-
-    A k-mer's n-th occurrence in a text is a seed of its own, so that copies of repetitive text
-    match along one diagonal. In case no earlier text has n of them, it also gets the seed of the
-    first occurrence as a fallback. ``is_plain`` marks the seeds that the words alone decide.
-    """
-    schema = StructType([rows.schema["id"]])
-    schema.add("position", "integer").add("seed", "long").add("is_fallback", "boolean")
-    schema.add("is_plain", "boolean")
-
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in slices(batch["text"]):
-                owners, positions, seeds, *flags = _winnow(Words(texts), rules)
-                in_part = np.flatnonzero(seeds % _SEED_PARTS == part)
-                owners, *columns = (one[in_part] for one in (owners, positions, seeds, *flags))
-                ids = batch["id"].take(first + owners)
-                yield pa.record_batch([ids, *columns], names=schema.names)
-
-    return rows.mapInArrow(winnow, schema)
-
-
-def _winnow(words: Words, rules: PassageRules) -> tuple[np.ndarray, ...]:
-    """The row, position, hash, fallback flag and plain flag of each seed."""
-    starts, hashes = words.windows(rules.seed_words)
-    chosen = _window_minima(hashes, words.rows[starts], rules.window)
-    rows, hashes = words.rows[starts[chosen]], hashes[chosen].view(np.int64)
-    positions = (starts[chosen] - words.offsets[rows]).astype(np.int32)
-
-    repeats = times_seen_before(rows, pa.array(hashes))
-    both = np.append(np.arange(len(rows)), np.flatnonzero(repeats))
-    seeds = np.append(hashes + repeats, hashes[repeats > 0])
-    is_fallback = np.arange(len(both)) >= len(rows)
-    return rows[both], positions[both], seeds, is_fallback, seeds == hashes[both]
-
-
-def _window_minima(hashes: np.ndarray, rows: np.ndarray, window: int) -> np.ndarray:
-    chosen = np.zeros(len(hashes), bool)
-    if len(hashes) >= window:
-        least = sliding_window_view(hashes, window).argmin(axis=1)
-        within_text = np.flatnonzero(rows[: len(least)] == rows[window - 1 :])
-        chosen[within_text + least[within_text]] = True
-        # Inside a run of one repeated word all k-mers tie, and one seed per window is enough.
-        is_tied = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1]) & chosen[1:] & chosen[:-1]
-        inner = 1 + np.flatnonzero(is_tied[1:] & is_tied[:-1])
-        chosen[inner] = (inner - np.searchsorted(rows, rows[inner])) % window == 0
-    return chosen
-
-
-def _first_occurrences(seeds: DataFrame) -> DataFrame:
-    """Where each seed that several documents hold occurs first."""
-    return (
-        seeds.where(~F.col("is_fallback"))
-        .groupBy("seed")
-        .agg(
-            F.min("id").alias("source_id"),
-            F.min_by("position", "id").alias("source_position"),
-            frames.salts_in_group(F.col("salt")).alias("salts"),
-            F.count("*").alias("count"),
-        )
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-
-
-def _one_per_position(anchors: DataFrame) -> DataFrame:
-    """Drop the fallback of a k-mer whose own seed has a source."""
-    in_order = Window.partitionBy("id").orderBy("position", "is_fallback")
-    step = F.col("position") - F.lag("position").over(in_order)
-    return (
-        anchors.select("id", "position", "is_fallback", "source_id", "source_position")
-        .withColumn("step", step)
-        .where(~F.col("step").eqNullSafe(0))
-    )
-
-
-def _in_long_stretches(shared: DataFrame, rules: PassageRules) -> DataFrame:
-    """The shared seeds that follow each other closely for the length of a passage's source."""
-    in_order = Window.partitionBy("id").orderBy("position")
-    stretch = Window.partitionBy("id", "stretch")
-    step = F.col("position") - F.lag("position").over(in_order)
-    return (
-        shared.where("is_plain")
-        .select("id", "position", "seed", (F.col("source_id") < F.col("id")).alias("is_repeat"))
-        .withColumn("step", step)
-        .withColumn("stretch", F.count_if(F.col("step") > rules.max_step).over(in_order))
-        .withColumn("length", F.max("position").over(stretch) - F.min("position").over(stretch))
-        .where(F.col("length") >= _source_distances(rules)[0])
-        .where(~F.col("step").eqNullSafe(0))
-        .drop("step", "length")
-    )
-
-
-def _source_distances(rules: PassageRules) -> range:
-    """How far apart the ends of a span can be in its source, after added and dropped words."""
-    own = rules.span_distances
-    drift = own[-1] // rules.min_run + 1
-    return range(max(own.start - drift, 0), own.stop + drift)
-
-
-def _spans(firsts: DataFrame, lasts: DataFrame, distances: range) -> DataFrame:
-    """Pair each first seed with each ``last_seed`` of its stretch at one of the distances."""
-    ahead = F.sequence(F.col("position") + distances[0], F.col("position") + distances[-1])
-    lasts = lasts.selectExpr("id", "stretch", "position AS last", "seed AS last_seed")
-    return firsts.withColumn("last", F.explode(ahead)).join(lasts, ["id", "stretch", "last"])
-
-
-def _open_spans(dense: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """The spans between two repeated seeds that lie within none of the passages."""
-    repeats = dense.where("is_repeat")
-    borders = passages.select("id", F.col("start").alias("position"), "end")
-    reach = F.max("end").over(Window.partitionBy("id").orderBy("position"))
-    firsts = (
-        repeats.unionByName(borders, allowMissingColumns=True)
-        .withColumn("last_covered", F.coalesce(reach, F.lit(0)) - rules.seed_words)
-        .where(F.col("seed").isNotNull())
-        .where(F.col("position") + rules.span_distances[-1] > F.col("last_covered"))
-    )
-    spans = _spans(firsts, repeats, rules.span_distances).where("last > last_covered")
-    return spans.select("id", "position", "last", "seed", "last_seed")
-
-
-def _other_holders(spans: DataFrame, dense: DataFrame, rules: PassageRules) -> DataFrame:
-    """Anchors at both ends of each span, in every earlier document that holds both."""
-
-    def holders_of(column: str) -> DataFrame:
-        wanted = spans.select(F.col(column).alias("seed")).distinct()
-        return dense.join(frames.broadcast_if_small(wanted), "seed", "left_semi")
-
-    def anchor(end: str) -> Column:
-        in_source = F.col(f"source_{end}").alias("source_position")
-        return F.struct(F.col(end).alias("position"), in_source)
-
-    held = _spans(holders_of("seed"), holders_of("last_seed"), _source_distances(rules)).selectExpr(
-        "seed", "last_seed", "id AS source_id", "position AS source_position", "last AS source_last"
-    )
-    return (
-        spans.join(held, ["seed", "last_seed"])
-        .where("source_id < id")
-        .select("id", "source_id", F.inline(F.array(anchor("position"), anchor("last"))))
-        .distinct()
-    )
-
-
-def _align_anchors(
-    anchors: DataFrame, rows: DataFrame, rules: PassageRules, scratch: Scratch
+def _match_first_holders(
+    coded: DataFrame, rules: PassageRules, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each text's chains with the first holders of its seeds, and its stretches of such seeds."""
+
+    def read_block(
+        docs: pa.Table, seeds: Seeds, source_ids: np.ndarray, source_positions: np.ndarray
+    ) -> pa.Table:
+        ids = docs["id"].to_numpy()[seeds.row]
+        is_held = source_ids < ids
+        anchors = (one[is_held] for one in (ids, source_ids, seeds.position, source_positions))
+        is_repeat = is_held | (source_positions != seeds.position)
+        found = _chains(*anchors, rules), _stretches(docs, seeds, is_repeat, is_held, rules)
+        return pa.concat_tables(found, promote_options="default")
+
+    schema = from_arrow_schema(pa.unify_schemas([_CHAINS, _STRETCHES]))
+    with Scratch(coded.sparkSession) as answers:
+        both = join_first_occurrences(coded, rules.seed_words, read_block, schema, answers)
+        both = scratch.store(both, "first-matches")
+    chains, stretches = both.where("start IS NULL"), both.where("start IS NOT NULL")
+    return chains.select(_CHAINS.names), stretches.select(_STRETCHES.names)
+
+
+def _add_other_holders(
+    alignments: DataFrame,
+    stretches: DataFrame,
+    coded: DataFrame,
+    rules: PassageRules,
+    scratch: Scratch,
 ) -> DataFrame:
-    """Chain the anchors, and align each chain on the words."""
-    chains = scratch.store(_chains(anchors, rules), "chains")
-    with Scratch(rows.sparkSession) as short_lived:
-        excerpts = _with_excerpts(chains, rows, rules, short_lived)
-        return scratch.store(_alignments(excerpts, rules), "alignments")
-
-
-def _chains(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """One row per ``chain`` of matches between a document and a source."""
-
-    def chain_pair(starts: np.ndarray, source_starts: np.ndarray) -> list[list[Match]]:
-        matches = _matches(starts, source_starts, rules.seed_words)
-        return list(find_chains(matches, rules.seed_words - 1, rules.gap_cost, rules.max_gap))
-
-    @F.arrow_udf("array<array<struct<start: int, source_start: int, length: int>>>")
-    def collinear_chains(starts: pa.Array, source_starts: pa.Array) -> pa.Array:
-        pairs = zip(*(side.to_numpy(zero_copy_only=False) for side in (starts, source_starts)))
-        return pa.array([chain_pair(*pair) for pair in pairs], pa.list_(pa.list_(_MATCH)))
-
-    pairs = anchors.groupBy("id", "source_id").agg(
-        F.collect_list(F.struct("position", "source_position")).alias("anchors")
-    )
-    found = collinear_chains("anchors.position", "anchors.source_position")
-    return pairs.select("id", "source_id", F.explode(found).alias("chain"))
-
-
-def _matches(starts: np.ndarray, source_starts: np.ndarray, seed_words: int) -> list[Match]:
-    """Fuse touching seeds on one diagonal. A match ends with the first word of its last seed."""
-    order = np.lexsort((starts, source_starts - starts))
-    starts, shifts = starts[order], (source_starts - starts)[order]
-    breaks = np.flatnonzero((np.diff(shifts) != 0) | (np.diff(starts) > seed_words)).tolist()
-    starts, shifts = starts.tolist(), shifts.tolist()
-    runs = zip([0, *(last + 1 for last in breaks)], [*breaks, len(starts) - 1])
-    return [
-        Match(starts[first], starts[first] + shifts[first], starts[last] - starts[first] + 1)
-        for first, last in runs
-    ]
-
-
-def _excerpt_start(side: str, rules: PassageRules) -> Column:
-    """The first word of a chain's excerpt; ``side`` is 'start' or 'source_start'."""
-    return F.greatest(F.col("chain")[0][side] - rules.max_gap, F.lit(0))
+    """Align the open spans with more holders in each round, until none of either is left."""
+    spans = scratch.store(open_spans(stretches, _passages(alignments), rules), "open-spans")
+    if spans.isEmpty():
+        return alignments
+    holders = span_holders(stretches, spans, rules, scratch)
+    # Only the ends of a span are anchors, so a chain must reach from one to the other.
+    wide = replace(rules, max_gap=max(rules.max_gap, rules.source_distances[-1]))
+    for number in sorted(holders.agg(F.collect_set("round")).first()[0]):
+        anchors = anchors_of_round(spans, holders, number)
+        chains = scratch.store(_chain_anchors(anchors, wide), "chains")
+        if chains.isEmpty():
+            continue
+        alignments = alignments.union(scratch.store(_align(chains, coded, rules), "alignments"))
+        spans = scratch.store(_outside(spans, _passages(alignments), rules), "open-spans")
+        if spans.isEmpty():
+            break
+    return alignments
+
+
+def _stretches(
+    docs: pa.Table, seeds: Seeds, is_repeat: np.ndarray, is_held: np.ndarray, rules: PassageRules
+) -> pa.Table:
+    """The parts in which repeated seeds follow each other closely for the length of a source."""
+    repeats = np.flatnonzero(is_repeat)
+    is_break = (np.diff(repeats) > rules.max_step) | (np.diff(seeds.row[repeats]) != 0)
+    firsts, lasts = (repeats[side] for side in _runs(is_break, len(repeats)))
+    is_long = lasts - firsts >= rules.source_distances[0]
+    firsts, sizes = firsts[is_long], (lasts - firsts + 1)[is_long]
+
+    def cut(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        ends = values.itemsize * arrays.offsets_of(counts)
+        return arrays.from_bytes(values[arrays.index_ranges(starts, counts)], ends, pa.binary())
+
+    (words, offsets), rows = word_hashes(docs["words"]), seeds.row[firsts]
+    own = cut(words, offsets[rows] + seeds.position[firsts], sizes + rules.seed_words - 1)
+    columns = [docs["id"].take(rows), seeds.position[firsts], own, cut(is_held, firsts, sizes)]
+    return pa.table(columns, schema=_STRETCHES)
+
+
+def _runs(is_break: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last index of each run among ``count`` items, given the breaks between them."""
+    borders = np.flatnonzero(np.concatenate([[True], is_break, [True]])[: count + 1])
+    return borders[:-1], borders[1:] - 1
+
+
+def _chain_anchors(anchors: DataFrame, rules: PassageRules) -> DataFrame:
+    """Chain rows of ``id``, ``source_id``, ``position`` and ``source_position``."""
+
+    def chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places = flatten(batch["places"])
+            ids = (batch[name].to_numpy()[rows] for name in ("id", "source_id"))
+            yield from _chains(*ids, *map(np.asarray, places.flatten()), rules).to_batches()
 
+    places = F.collect_list(F.struct("position", "source_position")).alias("places")
+    pairs = anchors.groupBy("id", "source_id").agg(places)
+    return pairs.mapInArrow(chain_pairs, from_arrow_schema(_CHAINS))
 
-def _with_excerpts(
-    chains: DataFrame, rows: DataFrame, rules: PassageRules, scratch: Scratch
-) -> DataFrame:
-    """Store the chains with the words around them in both texts. No whole text is ever copied."""
 
-    def bounds(side: str) -> dict[str, Column]:
-        start, last = _excerpt_start(side, rules), F.element_at("chain", -1)
-        end = last[side] + last["length"] + rules.seed_words + rules.max_gap
-        return {"first": start + 1, "size": end - start}
+def _chains(
+    ids: np.ndarray,
+    source_ids: np.ndarray,
+    positions: np.ndarray,
+    source_positions: np.ndarray,
+    rules: PassageRules,
+) -> pa.Table:
+    """Fuse touching seeds on one diagonal into matches, and chain those of each pair of texts.
 
-    def with_excerpt(wanted: DataFrame, key: str, name: str) -> DataFrame:
-        ids = frames.broadcast_if_small(wanted.select(key).distinct())
-        texts = rows.withColumnRenamed("id", key).join(ids, key)
-        once = texts.groupBy(key).agg(F.min("text").alias("text"))
-        words = once.select(key, F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-        excerpt = F.array_join(F.slice("words", "first", "size"), " ")
-        return wanted.join(words, key).withColumn(name, excerpt).drop("words")
+    A match ends with the first word of its last seed, so that matches around an edit never overlap.
+    """
+    keys = np.array([positions, source_positions - positions, source_ids, ids])
+    keys = keys[:, np.lexsort(keys)]
+    is_break = np.diff(keys[1:]).any(axis=0) | (np.diff(keys[0]) > rules.seed_words)
+    firsts, lasts = _runs(is_break, len(ids))
+    starts, shifts, source_ids, ids = keys[:, firsts]
+    triples = np.column_stack([starts, starts + shifts, keys[0, lasts] - starts + 1]).tolist()
+
+    owners, chains = [], []
+    for first, last in zip(*_runs(np.diff([source_ids, ids]).any(axis=0), len(ids))):
+        matches = list(map(Match._make, triples[first : last + 1]))
+        for chain in find_chains(matches, rules.seed_words - 1, rules.gap_cost, rules.max_gap):
+            owners.append(first)
+            chains.append(chain)
+
+    sizes = np.array([len(chain) for chain in chains], int)
+    offsets = arrays.offsets_of(sizes)
+    matches = np.array([*concatenated.from_iterable(chains)], np.int32).reshape(-1, 3)
+    heads, tails = matches[offsets[:-1]], matches[offsets[1:] - 1]
+    begins = np.maximum(heads[:, :2] - rules.reach, 0)
+    lengths = tails[:, :2] + tails[:, 2:] + rules.seed_words + rules.reach - begins
+    matches[:, :2] -= np.repeat(begins, sizes, axis=0)
+    packed = arrays.from_bytes(matches.ravel(), 3 * matches.itemsize * offsets, pa.binary())
+    columns = [ids[owners], source_ids[owners], *begins.T, *lengths.T, packed]
+    return pa.table(columns, schema=_CHAINS)
+
+
+def _with_excerpts(chains: DataFrame, coded: DataFrame) -> DataFrame:
+    """Add the words around each chain in both texts."""
+
+    def with_excerpt(wanted: DataFrame, side: str) -> DataFrame:
+        key, first, size = (f"{side}{name}" for name in ("id", "first", "size"))
+        ids = frames.broadcast_if_small(chains.select(key).distinct())
+        texts = coded.select(F.col("id").alias(key), "words").join(ids, key, "left_semi").distinct()
+        excerpt = F.substring("words", F.col(first) * WORD_BYTES + 1, F.col(size) * WORD_BYTES)
+        return wanted.join(texts, key).withColumn(f"{side}excerpt", excerpt).drop("words")
 
     # An excerpt that many chains need from one source is cut only once.
-    place = ["source_id", "first", "size"]
-    chains = chains.withColumns({"salt": frames.salt_of("id"), **bounds("source_start")})
-    sources = chains.groupBy(*place).agg(frames.salts_in_group(F.col("salt")).alias("salts"))
-    sources = frames.copy_per_salt(with_excerpt(sources, "source_id", "source_excerpt"))
-    with Scratch(rows.sparkSession) as short_lived:
-        chains = chains.join(sources, [*place, "salt"]).drop("salt").withColumns(bounds("start"))
-        chains = with_excerpt(short_lived.store(chains, "source-excerpts"), "id", "excerpt")
-        return scratch.store(chains.drop("first", "size"), "excerpts")
-
-
-def _alignments(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Align each chain within its excerpts, and give the positions in the whole text."""
-
-    @F.arrow_udf("array<struct<start: int, end: int, edits: int>>")
-    def align(chains: pa.Array, own_excerpts: pa.Array, source_excerpts: pa.Array) -> pa.Array:
-        aligned = []
-        for matches, *sides in zip(chains.to_pylist(), own_excerpts, source_excerpts):
-            words, source = (side.as_py().split(" ") for side in sides)
-            matches = [Match(**match) for match in matches]
-            aligned.append(list(align_chain(matches, words, source, rules.max_edits)))
-        return pa.array(aligned, pa.list_(_ALIGNMENT))
-
-    def within_excerpts(match: Column) -> Column:
-        for side in ("start", "source_start"):
-            match = match.withField(side, match[side] - _excerpt_start(side, rules))
-        return match
-
-    aligned = align(F.transform("chain", within_excerpts), "excerpt", "source_excerpt")
-    offset = _excerpt_start("start", rules).alias("offset")
-    return excerpts.select("id", "source_id", offset, F.inline(aligned)).withColumns(
-        {name: F.col(name) + F.col("offset") for name in ("start", "end")}
-    )
+    place = ["source_id", "source_first", "source_size"]
+    salted = chains.withColumn("salt", frames.salt_of("id"))
+    sources = salted.groupBy(*place).agg(frames.salts_in_group(F.col("salt")).alias("salts"))
+    sources = frames.copy_per_salt(with_excerpt(sources, "source_"))
+    return with_excerpt(salted.join(sources, [*place, "salt"]), "")
 
 
-def _passages(alignments: DataFrame, rules: PassageRules) -> DataFrame:
-    """Merge a document's overlapping alignments, and keep what is long enough."""
+def _align(chains: DataFrame, coded: DataFrame, rules: PassageRules) -> DataFrame:
+    """Align each chain within its excerpts, and keep the alignments that are passages."""
+    names = ["id", "source_id", "first", "matches", "excerpt", "source_excerpt"]
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for own, source_id, first, *packed in zip(*batch.to_pydict().values()):
+                numbers, words, source = (memoryview(one).cast("i") for one in packed)
+                matches = list(map(Match, numbers[::3], numbers[1::3], numbers[2::3]))
+                for start, end, edits in align_chain(matches, words, source, rules.max_edits):
+                    if end - start >= rules.min_words:
+                        found.append((own, source_id, first + start, first + end, edits))
+            if found:
+                yield pa.record_batch(list(zip(*found)), schema=_ALIGNMENTS)
+
+    excerpts = _with_excerpts(chains, coded).select(names)
+    return excerpts.mapInArrow(align, from_arrow_schema(_ALIGNMENTS))
+
+
+def _passages(alignments: DataFrame) -> DataFrame:
+    """Merge a document's overlapping alignments."""
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     length = F.col("end") - F.col("start")
@@ -422,13 +304,18 @@ def _passages(alignments: DataFrame, rules: PassageRules) -> DataFrame:
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.min(F.struct(-length, "source_id", identity)).alias("longest"),
+            F.min(F.struct(-length, "source_id", "edits", identity)).alias("longest"),
         )
-        .where(length >= rules.min_words)
         .select("id", "start", "end", "longest.source_id", "longest.identity")
     )
 
 
+def _outside(spans: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
+    """The spans that lie within no passage."""
+    covers = f"id = owner AND start <= position AND last + {rules.seed_words} <= end"
+    return spans.join(passages.withColumnRenamed("id", "owner"), F.expr(covers), "left_anti")
+
+
 def _cut(text: str | None, starts: list[int], ends: list[int]) -> str | None:
     if text is None:
         return None

@@ -3,11 +3,14 @@
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsgauge.llm import frames
+from newsgauge.llm import frames, passage_dedup, seed_join
 from newsgauge.llm.chaining import Match, align_chain, chain_scores, edit_distance, find_chains
+from newsgauge.llm.packets import Post
 from newsgauge.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm import corpora
 
@@ -65,7 +68,27 @@ def test_alignment_by_example():
     assert list(align_chain(chain, words, source, max_edits=6)) == [(2, 19, 3)]
 
 
-def test_every_repeated_window_is_found_and_nothing_else(documents):
+def test_packets_reach_their_addresses_through_relays(spark):
+    post = Post({"value": np.int64}, lambda entries: entries["value"] % 50, 50, fan_out=4)
+
+    def send(batches):
+        for batch in batches:
+            for sender in batch["id"].to_pylist():
+                sent = post.pack({"value": np.arange(200) + 200 * sender}, sender)
+                assert len(sent) <= 4
+                yield sent
+
+    def receive(packets):
+        values = sorted(post.unpack(packets)["value"])
+        return pa.table({"address": packets["station"][:1], "values": [values]})
+
+    delivered = post.deliver(spark.range(30).mapInArrow(send, post.schema))
+    found = delivered.applyInArrow(receive, "address long, values array<long>").collect()
+    assert sorted(found) == [(address, list(range(address, 6000, 50))) for address in range(50)]
+
+
+def test_every_repeated_window_is_found_and_nothing_else(documents, monkeypatch):
+    monkeypatch.setattr(seed_join, "_BLOCK_BYTES", 20_000)
     draw, texts = random.Random(0), []
     passages = [corpora.words(size, size) for size in (20, 49, 50, 51, 80, 400, 3000)]
     for number in range(120):
@@ -84,7 +107,7 @@ def test_every_repeated_window_is_found_and_nothing_else(documents):
     assert all(row.source_id < row.doc_id and row.identity == 1 for row in found)
 
 
-def test_edited_and_pieced_passages_are_cut_from_later_texts(documents, monkeypatch):
+def test_edited_passages_are_cut_from_later_texts_and_pieced_ones_stay(documents, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     passage, pieced = own_words(120, "w"), own_words(70, "p")
     fuzzy = passage[:5] + ["changed"] + passage[6:50] + ["two", "more"] + passage[50:90]
@@ -102,7 +125,7 @@ def test_edited_and_pieced_passages_are_cut_from_later_texts(documents, monkeypa
     assert cleaned.columns == ["doc_id", *corpora.CLASHING_NAMES, *added]
 
     found = cleaned.select("doc_id", *added).collect()
-    changed = {11: ("Before\té  after\n", 121), 14: ("", 70), 20: ("", 9000)}
+    changed = {11: ("Before\té  after\n", 121), 20: ("", 9000)}
     expected = [(doc_id, *changed.get(doc_id, (text, 0))) for doc_id, text in rows]
     assert corpora.in_order([row[:3] for row in found]) == corpora.in_order(expected)
     passages = {row.doc_id: row.passages for row in found}
@@ -150,5 +173,63 @@ def test_a_very_long_text_may_borrow_from_thousands_of_sources(documents):
     assert sorted(found.collect()) == [(4000, 100 * n, 100 * n + 100, n, 1) for n in range(4000)]
 
 
+def test_a_text_of_overlapping_phrases_from_many_sources_stays(documents):
+    whole = own_words(55, "w")
+    assert spans(documents, [*(whole[at : at + 7] for at in range(0, 49, 6)), whole]) == []
+
+
+def test_of_equally_long_alignments_the_smallest_source_is_named(documents):
+    whole = own_words(90, "w")
+    assert spans(documents, [whole[30:], whole[:60], whole]) == [(2, 0, 90, 0)]
+
+
+def test_a_copy_of_a_text_that_repeats_its_own_lines_goes_whole(documents):
+    lines = [own_words(9, name) for name in "abc"]
+    text = [word for line in random.Random(0).choices(lines, k=300) for word in line]
+    assert spans(documents, [text, text]) == [(1, 0, 2700, 0)]
+
+
+def test_chains_grow_in_step_with_the_holders_of_a_notice(documents, monkeypatch):
+    counts, align = [], passage_dedup._align
+
+    def counting(chains, *others):
+        counts.append(chains.count())
+        return align(chains, *others)
+
+    monkeypatch.setattr(passage_dedup, "_align", counting)
+    left, right = own_words(30, "l"), own_words(30, "r")
+    texts = [left, right, *([*left, f"name{number}", *right] for number in range(1000))]
+    assert spans(documents, texts) == [(number, 0, 61, 2) for number in range(3, 1002)]
+    assert sum(counts) <= 3 * len(texts)
+
+
+def local_alignment(words, source):
+    """The words of the best Smith-Waterman alignment, if they make a passage."""
+    above, best = [(0, 0)] * (len(source) + 1), (0, 0, 0)
+    for end, word in enumerate(words, start=1):
+        row = [(0, end)]
+        for place, other in enumerate(source):
+            ways = (above[place], 1 if word == other else -2), (above[place + 1], -2), (row[-1], -2)
+            row.append(max((0, end), *((score + gain, start) for (score, start), gain in ways)))
+        above, best = row, max(best, (*max(row), end))
+    return range(*best[1:]) if best[2] - best[1] >= 50 else range(0)
+
+
+def test_randomly_edited_passages_agree_with_a_full_alignment(documents):
+    draw, texts, expected = random.Random(1), [], set()
+    for rate, size, _ in product((0.02, 0.05, 0.1, 0.15), (45, 60, 120, 200), range(6)):
+        number, copy = len(texts), []
+        source = corpora.words(size, number)
+        for at, word in enumerate(source):
+            edits = [], [f"new{at}"], [word, f"new{at}"]
+            copy += draw.choice(edits) if draw.random() < rate else [word]
+        texts += [source, corpora.words(30, f"{number}a") + copy + corpora.words(30, f"{number}b")]
+        expected.update((number + 1, at) for at in local_alignment(texts[-1], source))
+    found = {(row[0], at) for row in spans(documents, texts) for at in range(*row[1:3])}
+    recall, precision = (len(found & expected) / len(side) for side in (expected, found))
+    print(f"recall {recall:.4f}, precision {precision:.4f}")
+    assert recall > 0.97 and precision > 0.99
+
+
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).count() == 0
