@@ -139,6 +139,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of its input files the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def bytes_per_core(rows: DataFrame) -> float:
     """Spark's rough estimate, from file sizes, of each core's share of the rows."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -165,8 +170,7 @@ def in_larger_tasks(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     scanned = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    tasks = math.ceil(scanned / (_SPLITS_PER_LARGER_TASK * split_bytes))
+    tasks = math.ceil(scanned / (_SPLITS_PER_LARGER_TASK * split_bytes(spark)))
     return rows.coalesce(min(max(tasks, parallelism(spark)), _MAX_TASKS))
 
 

@@ -13,10 +13,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import parallelism
+from newsgauge.cluster import MAX_BROADCAST_ROWS, collect_bounded, parallelism, split_bytes
 
 _BUCKETS_PER_TASK = 4
 _MAX_BUCKETS = 16_384
+_MARKS_PER_BUCKET = 256
 
 
 def fit_buckets(rows: DataFrame, column: str) -> Bucketizer:
@@ -30,6 +31,27 @@ def fit_buckets(rows: DataFrame, column: str) -> Bucketizer:
     return Bucketizer(splits=splits, inputCol=column, outputCol="bucket", handleInvalid="keep")
 
 
+def in_task_sized_buckets(rows: DataFrame, column: str, size: Column) -> tuple[DataFrame, int]:
+    """Add ``bucket``, an ascending range of a finite column, and tell how many buckets there are.
+
+    A bucket holds about one input split by ``size``, a row's bytes, so ``repartitionById`` can give
+    each its own task. Bytes are marked at random, and a cut follows every so many marks.
+    """
+    spark, total = rows.sparkSession, rows.agg(F.sum(size)).first()[0] or 1
+    count = max(total / split_bytes(spark), spark.sparkContext.defaultParallelism)
+    marks_per_byte = _MARKS_PER_BUCKET * min(count, MAX_BROADCAST_ROWS / 2) / total
+    chance = F.pmod(F.xxhash64(column), F.lit(2**32)) / 2**32
+    marks = F.array_repeat(column, F.floor(size * marks_per_byte + chance).cast("int"))
+    marked = rows.select(F.explode(marks).alias(column))
+    ranked = number_rows(fit_buckets(marked, column).transform(marked), [], [column], "rank")
+    cuts = ranked.where(F.col("rank") % _MARKS_PER_BUCKET == 0).select(column)
+    cuts = collect_bounded(cuts, MAX_BROADCAST_ROWS, "bucket borders")[column].to_pylist()
+
+    splits = sorted({-math.inf, 0.0, math.inf}.union(cuts))
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol="bucket").transform(rows)
+    return ranged.withColumn("bucket", F.col("bucket").cast("int")), len(splits) - 1
+
+
 def sum_before(amount: Column, window: WindowSpec) -> Column:
     """The sum of ``amount`` over the earlier rows of an ordered window."""
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
