@@ -22,7 +22,7 @@ from newsgauge.cluster import materialize, spread
 from newsgauge.llm import texts as arrays
 from newsgauge.llm.hilbert import CurveOrder
 from newsgauge.llm.token_ids import WordwiseEncoder
-from newsgauge.operators.ranking import fit_buckets, sum_before
+from newsgauge.operators.ranking import in_task_sized_buckets, sum_before
 
 ID_BYTES = 4
 
@@ -128,14 +128,15 @@ def _with_positions(encoded: DataFrame) -> DataFrame:
     """Sort by ranges of the curve, and add ``position``: the tokens of all earlier documents."""
     place = F.col("curve_key") * _TIE_BREAKS + F.pmod(F.xxhash64("id"), F.lit(_TIE_BREAKS))
     placed = encoded.withColumn("place", place.cast("double"))
-    ranged = fit_buckets(placed, "place").transform(placed)
+    ranged, ranges = in_task_sized_buckets(placed, "place", F.col("doc_tokens") * ID_BYTES)
 
-    # There is one row per range here, and ``fit_buckets`` bounds their number.
+    # There is one row per range here, and ``in_task_sized_buckets`` bounds their number.
     totals = ranged.groupBy("bucket").agg(F.sum("doc_tokens").alias("tokens"))
     earlier = sum_before(F.col("tokens"), Window.orderBy("bucket")).alias("earlier")
     in_order = Window.partitionBy("bucket").orderBy("place", "id", "ids")
     return (
-        ranged.withColumn("within", sum_before(F.col("doc_tokens"), in_order))
+        ranged.repartitionById(ranges, "bucket")
+        .withColumn("within", sum_before(F.col("doc_tokens"), in_order))
         .join(F.broadcast(totals.select("bucket", earlier)), "bucket")
         .withColumn("position", F.col("earlier") + F.col("within"))
     )

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsgauge.llm.hilbert import CurveOrder, hilbert_index
@@ -88,5 +89,13 @@ def test_partitioning_changes_no_piece(documents, pieces, configure):
     assert corpora.in_order(pack(documents(ROWS[::-1])).collect()) == expected
 
 
+def test_no_task_gets_much_more_than_a_split_of_ids(documents, configure):
+    configure("spark.sql.files.maxPartitionBytes", 40_000)
+    texts = [corpora.prose(5, n) for n in range(2000)] + [corpora.prose(300, "hot", "de")] * 200
+    pieces = pack(documents(enumerate(texts)))
+    tasks = pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.length("ids"))).collect()
+    assert len(tasks) > 15 and max(size for _, size in tasks) < 50_000
+
+
 def test_an_empty_table_gives_no_pieces(documents):
     assert pack(documents([])).count() == 0
