@@ -3,6 +3,9 @@
 Prose in one language has a steady mix of character classes and of that language's most common
 words. Menus, shouting, symbol noise and word lists do not. Both histograms of a document are
 compared with the language's by Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint).
+
+A text in a language without a profile cannot be told from junk by its letters or words. It is held
+against the shape that prose has in any language: its shares of letters, capitals, digits and signs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,14 @@ from newsgauge.llm.texts import CHARACTER_CLASSES, Words, class_counts, slices
 
 UNDETERMINED_LANGUAGE = "und"
 
-_VERDICT_FIELDS = "reference_lang string, char_distance double, word_distance double, kept boolean"
+# Typical characters per thousand, in scripts with and without spaces between words. The first bin
+# has all small letters, and the others are the character classes from 'capital' on.
+PROSE_SHAPES = ((800, 15, 2, 158, 20, 5, 0, 0), (900, 2, 5, 20, 3, 70, 0, 0))
+
+_VERDICT_FIELDS = (
+    "reference_lang string, char_distance double, word_distance double, shape_distance double, "
+    "kept boolean"
+)
 _TALLY_FIELDS = "lang string, kind string, item string, count long"
 _MAX_REFERENCE_SYMBOLS_PER_WORD = 0.1
 
@@ -44,12 +54,14 @@ class DivergenceLimits:
     """The largest distances that pass, and the lengths below which a test is skipped.
 
     A short text strays from its language by chance alone, so only the distance beyond that of a
-    random sample of its length counts. Each limit holds when the other distance is zero; a text
-    that is odd in both ways must stay within the ellipse between them.
+    random sample of its length counts. Each of the first two holds when the other distance is zero; a text
+    that is odd in both ways must stay within the ellipse between them. The distance from the
+    nearest of ``PROSE_SHAPES`` stands alone.
     """
 
     max_char_distance: float = 0.27
     max_word_distance: float = 0.32
+    max_shape_distance: float = 0.2
     min_chars: int = 150
     min_words: int = 25
 
@@ -65,9 +77,10 @@ def fit_profiles(
 ) -> list[LanguageProfile]:
     """Count the reference histograms of each language over the whole corpus.
 
-    Texts that fail the base rules or are full of symbols add nothing. A null language is counted
-    as 'und'. Every language of at least ``min_words`` gets a profile. Profiles are sent to every
-    task, so more than ``max_languages`` of them raise a ``ValueError``.
+    Texts that fail the base rules, are full of symbols or lack the shape of prose add nothing, so
+    junk never becomes a reference. Case and subtags do not matter ('en-US' is 'en'), and a null or
+    empty tag is 'und'. Every language of at least ``min_words`` gets a profile. Profiles are sent
+    to every task, so more than ``max_languages`` of them raise a ``ValueError``.
     """
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "item")
 
@@ -108,13 +121,13 @@ def measure_divergence(
     text: str = "text",
     lang: str = "lang",
 ) -> DataFrame:
-    """One row per input row: its id, its base statistics, both distances, and ``kept``.
+    """One row per input row: its id, its base statistics, the distances, and ``kept``.
 
     A text is compared with its nearest profile, ``reference_lang``, so a wrong or missing language
     tag does it no harm; the earlier profile wins a tie. It is kept if it passes the base rules and
     both limits. A distance is null, and its test skipped, if the text is too short for it or there
-    is no profile. Both tests are also skipped if the text's ``lang`` (null counts as 'und') has no
-    profile: its distances are reported, but may only show that its language is another one.
+    is no profile. A text that is near no profile may be in another language, if its ``lang`` is
+    null or has no profile. It is then kept only if ``shape_distance`` is within its limit.
 
     Whole texts of any length are read. Null and empty texts have no words and fail the base rules.
     Repeated rows get equal answers, an empty table stays empty, and other columns are ignored.
@@ -168,7 +181,8 @@ def _tally(texts: pa.Array, langs: pa.DictionaryArray) -> Iterator[pa.RecordBatc
     words, lang_codes = Words(texts), langs.indices.to_numpy().astype(np.int64)
     base = base_statistics(texts, words)
     few_symbols = base["n_symbols"] <= _MAX_REFERENCE_SYMBOLS_PER_WORD * words.counts
-    sound = few_symbols & ~base["base_failed"]
+    classes = class_counts(texts)
+    sound = few_symbols & ~base["base_failed"] & _shape_test(classes, DivergenceLimits())[1]
 
     forms, counted = _word_forms(words).dictionary_encode(), sound[words.rows]
     form_codes = forms.indices.to_numpy()[words.codes[counted]]
@@ -177,14 +191,15 @@ def _tally(texts: pa.Array, langs: pa.DictionaryArray) -> Iterator[pa.RecordBatc
     yield rows("word", codes, items, counts).filter(pc.not_equal(items, ""))
 
     sums = np.zeros((len(langs.dictionary), 1 + len(CHARACTER_CLASSES)), np.int64)
-    np.add.at(sums, lang_codes[sound], np.column_stack([words.counts, class_counts(texts)])[sound])
+    np.add.at(sums, lang_codes[sound], np.column_stack([words.counts, classes])[sound])
     yield rows("total", np.arange(len(sums)), pa.repeat("", len(sums)), sums[:, 0])
     codes, classes = np.nonzero(sums[:, 1:])
     yield rows("class", codes, pa.array(CHARACTER_CLASSES).take(classes), sums[codes, classes + 1])
 
 
 def _language(lang: str) -> Column:
-    return F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED_LANGUAGE))
+    primary = F.regexp_substr(F.lower(F.col(lang).cast("string")), F.lit(r"[^\s_-]+"))
+    return F.coalesce(primary, F.lit(UNDETERMINED_LANGUAGE))
 
 
 def _verdict(
@@ -196,7 +211,8 @@ def _verdict(
         parts = ((part, flags[first : first + len(part)]) for first, part in slices(texts))
         return pa.concat_arrays([_judge(*part, profiles, limits) for part in parts])
 
-    return divergence(text, language.isin([profile.lang for profile in profiles]))
+    profiled = {profile.lang for profile in profiles} - {UNDETERMINED_LANGUAGE}
+    return divergence(text, language.isin(sorted(profiled)))
 
 
 def _judge(
@@ -223,17 +239,29 @@ def _judge(
     odd_chars = np.where(skip_chars, 0, _beyond_chance(by_chars, len(CHARACTER_CLASSES), n_chars))
     odd_words = np.where(skip_words, 0, _beyond_chance(by_words, word_bins, words.counts))
     oddness = np.hypot(odd_chars / limits.max_char_distance, odd_words / limits.max_word_distance)
+    is_near = (oddness <= 1) & bool(profiles)
+    by_shape, has_shape = _shape_test(classes, limits)
 
     fields = base_statistics(texts, words)
     fields |= {
         "reference_lang": pa.array(nearest, pa.string(), mask=skip_chars & skip_words),
         "char_distance": pa.array(by_chars, mask=skip_chars),
         "word_distance": pa.array(by_words, mask=skip_words),
-        "kept": ((oddness <= 1) | ~has_profile) & ~fields["base_failed"],
+        "shape_distance": pa.array(by_shape, mask=n_chars < max(limits.min_chars, 1)),
+        "kept": (is_near | has_shape & ~has_profile) & ~fields["base_failed"],
     }
     return pa.record_batch(fields).to_struct_array()
 
 
+def _shape_test(classes: np.ndarray, limits: DivergenceLimits) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distance from the nearest shape of prose, and whether it passes."""
+    small_letters, others = np.split(classes, [CHARACTER_CLASSES.index("capital")], axis=1)
+    shapes, n_chars = np.column_stack([small_letters.sum(axis=1), others]), classes.sum(axis=1)
+    distance = np.min([jensen_shannon_distance(shapes, np.array(one)) for one in PROSE_SHAPES], 0)
+    is_near = _beyond_chance(distance, shapes.shape[1], n_chars) <= limits.max_shape_distance
+    return distance, is_near | (n_chars < limits.min_chars)
+
+
 def _word_distance(words: Words, forms: pa.Array, profile: LanguageProfile) -> np.ndarray:
     """Compare histograms that have a bin for each common word and one for all other words."""
     common = sorted(profile.common_words)

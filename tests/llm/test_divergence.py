@@ -118,7 +118,7 @@ def test_the_filter_keeps_columns_and_repeated_rows(documents, profiles):
     assert corpora.in_order(filtered.collect()) == corpora.in_order(expected.collect())
 
 
-def test_a_language_without_a_profile_meets_only_the_base_rules(documents, profiles):
+def test_prose_in_a_language_without_a_profile_stays(documents, profiles):
     # This Greek is made up for the test.
     greek = str.maketrans(string.ascii_lowercase, "αβγδεζηθικλμνξοπρστυφχψωάέ")
     text = corpora.prose(200, 0).lower().translate(greek)
@@ -129,6 +129,16 @@ def test_a_language_without_a_profile_meets_only_the_base_rules(documents, profi
     assert sorted(row.doc_id for row in drop_divergent(docs, profiles).collect()) == [0, 1]
 
 
+@pytest.mark.parametrize("copies", [1, 10])
+def test_junk_goes_under_any_tag_however_many_words_that_tag_has(documents, copies):
+    tags = [None, "", "EN", "en-US", "xx"]
+    junk = [(None, corpora.junk(200, n), tag) for tag in tags for n in range(4 * copies)]
+    prose = [(0, corpora.prose(200, n), tag) for tag in tags for n in range(copies)]
+    docs = documents(ROWS[:80] + junk + prose, SCHEMA)
+    found = measure_divergence(docs, fit_profiles(docs)).collect()
+    assert [row.kept for row in found] == [row.doc_id is not None for row in found]
+
+
 def test_too_many_languages_are_refused(documents):
     docs = documents(ROWS, SCHEMA)
     assert len(fit_profiles(docs, max_languages=2)) == 2
@@ -137,8 +147,8 @@ def test_too_many_languages_are_refused(documents):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, corpora.junk(50, 0), "en")]])
-def test_without_profiles_only_the_base_rules_apply(documents, rows):
+def test_without_profiles_junk_still_goes(documents, rows):
     docs = documents(rows, SCHEMA)
     assert fit_profiles(docs) == []
     found = sorted(measure_divergence(docs, []).select("doc_id", "kept", "char_distance").collect())
-    assert found == [(1, False, None), (2, True, None)][: len(rows)]
+    assert found == [(1, False, None), (2, False, None)][: len(rows)]
