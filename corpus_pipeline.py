@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. The operators' docstrings say what happens to
-nulls, empty texts and repeated rows; an empty table passes through every stage.
+but the last return the columns that they were given, extra ones of any name included. Every stage
+reads whole texts of any length, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,33 +16,52 @@ from newsgauge.llm.exact_dedup import drop_exact_duplicates
 from newsgauge.llm.near_dedup import drop_near_duplicates
 from newsgauge.llm.packing import pack_documents
 from newsgauge.llm.queries import PACKING_TOKENIZER, read_corpus_table, tokenizer_file
-from newsgauge.llm.secret_scan import SecretScanner, find_candidates, fit_dictionary
+from newsgauge.llm.secret_scan import SecretScanner
 from newsgauge.llm.shingles import Similarity
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike prose in any language."""
+    """Drop documents that are too short, too repetitive, or unlike prose in any language.
+
+    Null and empty texts go. A null ``lang`` means an unknown language, and other nulls do not
+    matter. Repeated rows stay or go together.
+    """
     return drop_divergent(docs, fit_profiles(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents whose texts differ in spacing at most."""
+    """Keep the first of the documents whose texts differ in spacing at most.
+
+    A null text equals an empty one. Of repeated rows one stays, and nulls elsewhere do not matter.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep the first of each group that is linked by sharing 80% of its five-word shingles.
+
+    Rows with a null id and texts without words link with nothing and stay. Rows that share an id
+    stay or go together.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask keys, tokens and passwords. Every document stays, and ``n_chars`` follows its text."""
-    scanner = SecretScanner.fit(find_candidates(docs, path="source"), fit_dictionary(docs))
+    """Mask keys, tokens and passwords. Every document stays, and ``n_chars`` follows its text.
+
+    Null and empty texts stay as they are, repeated rows are masked alike, and a null ``source``
+    counts as an empty path.
+    """
+    scanner = SecretScanner.for_corpus(docs, path="source")
     return scanner.redact(docs, path="source").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of 1,024-token sequences."""
+    """Cut the documents' token ids into the pieces of 1,024-token sequences.
+
+    A null or empty text is the end token alone. Repeated rows and rows with a null id are each
+    packed, and documents at the same place of the curve follow a hash of their id.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,13 +39,13 @@ class Forest:
         *,
         max_per_class: int = 5000,
         trees: int = 25,
-        depth: int = 7,
+        depth: int = 9,
         seed: int = 42,
     ) -> Forest:
         """Learn ``label`` (0 or 1) from the array ``features``, with both classes weighted alike.
 
         Equal examples count once, and a repeatable sample of at most ``max_per_class`` of each
-        class is used. With only one class the forest always votes for it; with none, for 1.
+        class is used. Without examples of both, a ``ValueError`` is raised.
         """
         with frames.phases(examples.sparkSession) as scratch:
             distinct = scratch.store(examples.select("label", "features").distinct(), "examples")
@@ -58,7 +58,7 @@ class Forest:
             sample = scratch.store(sample, "sample")
             sizes = dict(sample.groupBy("label").count().collect())
             if len(sizes) < 2:
-                return cls((float(next(iter(sizes), 1)),))
+                raise ValueError("a forest needs examples of both classes")
 
             size = F.when(F.col("label") == 1, sizes[1]).otherwise(sizes[0])
             copies = F.ceil(_MIN_CLASS_ROWS / size)
@@ -71,24 +71,41 @@ class Forest:
             learner = RandomForestClassifier(
                 numTrees=trees, maxDepth=depth, seed=seed, weightCol="weight"
             )
-            grown = learner.fit(training).trees
-        return cls(tuple(_read_tree(tree._java_obj.rootNode()) for tree in grown))
+            return cls.of_model(learner.fit(training))
 
-    def vote(self, features: Column) -> Column:
-        """The share of trees that vote for class 1. Each tree reads ``features`` several times."""
-        return sum(_tree_vote(tree, features) for tree in self.trees) / len(self.trees)
+    @classmethod
+    def of_model(cls, model: RandomForestClassificationModel) -> Forest:
+        """The trees of an MLlib forest over continuous features."""
+        described = (tree.toDebugString.splitlines()[1:] for tree in model.trees)
+        return cls(tuple(_read_tree(map(str.split, lines)) for lines in described))
+
+    @classmethod
+    def of_lists(cls, trees: list) -> Forest:
+        """The forest whose ``trees`` were written as JSON."""
+
+        def node(value: list | float) -> Split | float:
+            return Split(*value[:2], *map(node, value[2:])) if isinstance(value, list) else value
+
+        return cls(tuple(map(node, trees)))
+
+    def votes(self, examples: str) -> Column:
+        """For each array of features in the named array, the share of trees that vote for 1."""
+        total = " + ".join(map(_case_expression, self.trees))
+        return F.expr(f"transform({examples}, features -> ({total}) / {len(self.trees)})")
 
 
-def _read_tree(node: JavaObject) -> Split | float:
-    if node.getClass().getSimpleName() == "LeafNode":
-        return node.prediction()
-    split = node.split()
-    children = _read_tree(node.leftChild()), _read_tree(node.rightChild())
-    return Split(split.featureIndex(), split.threshold(), *children)
+def _read_tree(lines: Iterator[list[str]]) -> Split | float:
+    """Read lines like ``If (feature 3 <= 0.5)``, ``Else (feature 3 > 0.5)`` and ``Predict: 1.0``."""
+    words = next(lines)
+    if words[0] == "Predict:":
+        return float(words[1])
+    at_most, _, above = _read_tree(lines), next(lines), _read_tree(lines)
+    return Split(int(words[2]), float(words[4].rstrip(")")), at_most, above)
 
 
-def _tree_vote(tree: Split | float, features: Column) -> Column:
+def _case_expression(tree: Split | float) -> str:
     if not isinstance(tree, Split):
-        return F.lit(tree)
-    at_most, above = _tree_vote(tree.at_most, features), _tree_vote(tree.above, features)
-    return F.when(features[tree.feature] <= tree.threshold, at_most).otherwise(above)
+        return f"{tree:.0f}"
+    at_most, above = _case_expression(tree.at_most), _case_expression(tree.above)
+    test = f"features[{tree.feature:d}] <= {float(tree.threshold)!r}D"
+    return f"CASE WHEN {test} THEN {at_most} ELSE {above} END"

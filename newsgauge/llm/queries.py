@@ -17,7 +17,7 @@ from newsgauge.llm.packing import pack_documents
 from newsgauge.llm.passage_dedup import remove_repeated_passages
 from newsgauge.llm.piece_encoding import encode_pieces
 from newsgauge.llm.piece_model import PieceModel
-from newsgauge.llm.secret_scan import SecretScanner, find_candidates, fit_dictionary
+from newsgauge.llm.secret_scan import SecretScanner
 from newsgauge.llm.sharding import assign_shards, shard_of, write_shards
 from newsgauge.llm.shingles import Similarity
 from newsgauge.llm.token_alignment import LINK_BYTES, align_tokens, count_links, score_links
@@ -76,8 +76,9 @@ def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by its distance from its language's profile."""
     docs = read_corpus_table(spark, data_dir, "documents")
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    distances = ["char_distance", "word_distance", "shape_distance"]
     return measure_divergence(docs, fit_profiles(docs)).select(
-        "doc_id", *base, "kept", "reference_lang", "char_distance", "word_distance"
+        "doc_id", *base, "kept", "reference_lang", *distances
     )
 
 
@@ -100,10 +101,10 @@ def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and mask the secrets of every document, with its source as the path.
 
-    The tables hold no reviewed findings, so the forest learns from the corpus's evident ones.
+    The tables hold no reviewed findings, so the forest learns from the built-in and evident ones.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    scanner = SecretScanner.fit(find_candidates(docs, path="source"), fit_dictionary(docs))
+    scanner = SecretScanner.for_corpus(docs, path="source")
     return scanner.scan(docs, path="source").select(
         "doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "text"
     )

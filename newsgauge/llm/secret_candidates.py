@@ -34,10 +34,19 @@ CANDIDATE = (
 # The published prefixes of widely used access keys and tokens.
 _KNOWN_FORMAT = (
     r"\A(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}"
-    r"|xox[abprs]-[\w-]{10,}|[sr]k_live_\w{16,}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ[\w.-]+)\z"
-    r"|\A-----BEGIN"
+    r"|xox[abprs]-[\w-]{10,}|[sr]k_live_\w{16,}|AIza[\w-]{35}|eyJ[\w-]+\.eyJ[\w.-]+"
+    r"|(?:sk-|hf_|npm_)[A-Za-z0-9]{32,})\z|\A-----BEGIN"
 )
-_PLACEHOLDER = r"(?i)example|your[_-]|changeme|placeholder|redacted|dummy|x{6}|\*{4}|\A[$<{%\[]"
+_PLACEHOLDER = (
+    r"(?i)example|your[_-]|[_-]here\z|replace[_-]|changeme|placeholder|redacted|dummy|x{6}|\*{4}"
+    r"|\A[$<{%\[]"
+)
+_REFERENCE = r"\A[a-z_]+(?:\.[A-Za-z_]+)+(?:\z|[\[(])|\A\w+\("
+# The most frequent pairs of letters in English.
+_COMMON_PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve "
+    "co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur"
+).split()
 _UUID = r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _SAMPLE_PATH = r"(?i)test|spec|fixture|mock|example|sample|docs?/|readme|\.md\z|\.lock\z"
 _SETTINGS_PATH = r"(?i)\.env|conf|settings|secret|credential|\.(?:ya?ml|ini|toml|properties|pem)\z"
@@ -83,11 +92,16 @@ def features(candidate: Column, dictionary: Collection[str]) -> Column:
         rate(r"(.)(?=\1)"),
         rate(r"\d"),
         rate(r"[A-Z]"),
+        rate(r"(?i)[aeiouy](?=[a-z&&[^aeiouy]])"),
+        rate(f"(?i)(?={'|'.join(_COMMON_PAIRS)})."),
         covered_characters(value, dictionary) / length,
-        value.rlike(_PLACEHOLDER),
+        value.rlike(_KNOWN_FORMAT),
+        value.rlike(f"{_REFERENCE}|{_PLACEHOLDER}"),
+        value.rlike(_UUID),
         path.rlike(_SAMPLE_PATH),
         path.rlike(_SETTINGS_PATH),
         before.rlike(rf"{_CREDENTIAL}\W{{0,6}}\z|{_URL_USER}\z"),
+        before.rlike(rf"(?i:pass\w*|pwd)\W{{0,6}}\z|{_URL_USER}\z"),
         before.rlike(rf"{_ASSIGNS}\z"),
         before.rlike(rf"{_HARMLESS}\W{{0,6}}\z"),
         F.regexp_count(F.concat_ws(" ", before, after), F.lit(_CREDENTIAL)),

@@ -7,18 +7,23 @@ real secrets. Scanning and redacting happen within each row, so no text is shuff
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.cluster import spread
+from newsgauge.cluster import Scratch, spread
 from newsgauge.llm import frames
 from newsgauge.llm import secret_candidates as candidates
 from newsgauge.llm.forest import Forest
+from newsgauge.llm.secret_examples import example_lines
+from newsgauge.sources import files
 
 MASK = "[SECRET]"
 
+_FINDING = ["value", "before", "after", "path", "is_secret"]
+
 
 def fit_dictionary(docs: DataFrame, *, text: str = "text", size: int = 2000) -> tuple[str, ...]:
     """The ``size`` most frequent lower-case words of three to eight letters in all texts."""
@@ -43,8 +48,7 @@ def find_candidates(
     """One row per candidate, for review: id, ``value``, ``before``, ``after`` and ``path``.
 
     ``is_secret`` is filled in where the form leaves little doubt, such as a known key format or a
-    placeholder, and is null elsewhere. Those labels can train a first scanner, and reviewed ones
-    should replace them as they come in.
+    placeholder, and is null elsewhere.
     """
     rows = _with_candidates(docs, text, path)
     # An inner explode would make Spark match the patterns once more, to filter the rows first.
@@ -71,8 +75,8 @@ class SecretScanner:
     ) -> SecretScanner:
         """Learn from rows like those of ``find_candidates`` whose ``is_secret`` is not null.
 
-        The forest is grown on at most ``max_per_class`` secrets and as many false positives. If
-        only one kind is labelled, every candidate is taken for that kind; if none is, for a secret.
+        The forest is grown on at most ``max_per_class`` secrets and as many false positives.
+        Findings of only one kind, or none, raise a ``ValueError``.
         """
         candidate = F.struct("value", "before", "after", "path")
         examples = findings.where(F.col("is_secret").isNotNull()).select(
@@ -81,13 +85,49 @@ class SecretScanner:
         )
         return cls(dictionary, Forest.fit(examples, max_per_class=max_per_class))
 
+    @classmethod
+    def for_corpus(
+        cls,
+        docs: DataFrame,
+        reviewed: DataFrame | None = None,
+        *,
+        text: str = "text",
+        path: str | None = None,
+    ) -> SecretScanner:
+        """Learn from the built-in examples, the corpus's evident findings and any reviewed ones.
+
+        The examples hold both kinds, so this works for every corpus, also an empty one.
+        """
+        origin = F.col(path) if path else F.lit("")
+        docs = docs.select(F.lit(0).alias("doc_id"), F.col(text).alias("text"), origin.alias("path"))
+        with Scratch(docs.sparkSession) as scratch:
+            lines = scratch.store(example_lines(docs.sparkSession), "secret-examples")
+            examples = find_candidates(lines, id_column="secret", path="path")
+            findings = examples.withColumn("is_secret", F.col("secret").eqNullSafe(F.col("value")))
+            for more in (find_candidates(docs, path="path"), reviewed):
+                if more is not None:
+                    findings = findings.select(_FINDING).union(more.select(_FINDING))
+            return cls.fit(findings, fit_dictionary(docs))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the scanner to a new JSON file. It holds none of the findings that trained it."""
+        fields = {"dictionary": self.dictionary, "threshold": self.threshold}
+        files.write_text(spark, path, json.dumps(fields | {"trees": self.forest.trees}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SecretScanner:
+        """Read what ``save`` wrote."""
+        saved = json.loads(files.read_text(spark, path))
+        return cls(tuple(saved["dictionary"]), Forest.of_lists(saved["trees"]), saved["threshold"])
+
     def scan(self, docs: DataFrame, *, text: str = "text", path: str | None = None) -> DataFrame:
         """Replace each secret in the text by ``MASK``, and add ``n_candidates`` and ``secrets``.
 
         ``secrets`` lists the ``start`` (from 0, in characters of the original text), ``length`` and
         ``score`` of each. Whole texts of any length are scanned. Null and empty texts stay as they
         are, with no findings, and a null path counts as empty. Every row comes back, repeated ones
-        too. Other columns pass through unless they are named like an added one.
+        too, and an empty table stays empty. Other columns pass through unless they are named like
+        an added one.
         """
         described = F.transform("candidates", lambda one: candidates.features(one, self.dictionary))
         shown = F.zip_with(
@@ -98,7 +138,8 @@ class SecretScanner:
         parts = F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value))
         scanned = (
             _with_candidates(docs, text, path)
-            .withColumn("scores", F.transform(described, lambda one: self.forest.vote(one)))
+            .withColumn("described", described)
+            .withColumn("scores", self.forest.votes("described"))
             .select(
                 "row",
                 F.when(F.col("row")[text].isNotNull(), F.array_join(parts, "")).alias(text),
@@ -116,20 +157,21 @@ class SecretScanner:
         return frames.unpacked(self.scan(rows, path="path").select(masked))
 
     def _secrets(self) -> Column:
-        """Walk along gaps and values to find where each accepted candidate starts."""
-
-        def step(state: Column, part: Column) -> Column:
-            start, length = state["end"] + F.length(part["gaps"]), F.length(part["values"])
-            score = part["scores"]
-            secret = F.struct(start.alias("start"), length.alias("length"), score.alias("score"))
-            found = F.when(score >= self.threshold, F.concat(state["found"], F.array(secret)))
-            found = found.otherwise(state["found"])
-            return F.struct((start + length).alias("end"), found.alias("found"))
-
-        none = F.array().cast("array<struct<start: int, length: int, score: double>>")
-        parts = F.slice(F.arrays_zip("gaps", "values", "scores"), 1, F.size("values"))
-        walked = F.aggregate(parts, F.struct(F.lit(0).alias("end"), none.alias("found")), step)
-        return walked["found"]
+        """Where each accepted candidate starts, from running sums that double their reach."""
+
+        def doubled(sums: Column, power: Column) -> Column:
+            back, none = F.call_function("shiftleft", F.lit(1), power), F.lit(0)
+            return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), none))
+
+        def secret(part: Column) -> Column:
+            length = F.length(part["values"]).alias("length")
+            start = (part["ends"] - F.length(part["values"])).alias("start")
+            return F.struct(start, length, part["scores"].alias("score"))
+
+        sizes = F.zip_with("gaps", "values", lambda gap, value: F.length(gap) + F.length(value))
+        powers = F.sequence(F.lit(0), F.length(F.bin(F.size("values"))) - 1)
+        parts = F.arrays_zip(F.aggregate(powers, sizes, doubled).alias("ends"), "values", "scores")
+        return F.transform(F.filter(parts, lambda part: part["scores"] >= self.threshold), secret)
 
 
 def _with_candidates(docs: DataFrame, text: str, path: str | None) -> DataFrame:
