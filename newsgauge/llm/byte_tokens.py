@@ -16,11 +16,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from newsgauge.llm import texts as arrays
-from newsgauge.llm.piece_words import NO_NORMALIZATION, SPACE_MARK, normalize
+from newsgauge.llm.piece_words import SPACE_MARK, normalize
 from newsgauge.llm.token_ids import WordwiseEncoder
 
 _MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 4096
+# Fields appended to a serialized model override its own. These clear the normalizer's character map
+# and switch off its leading space and its squeezing of spaces.
+_NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 # In a byte-level vocabulary these bytes stand for themselves. The others become U+0100 and so on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
@@ -67,7 +70,7 @@ class PieceTokens:
 
     def __init__(self, definition: bytes):
         self._normalizer = SentencePieceProcessor(model_proto=definition)
-        self._model = SentencePieceProcessor(model_proto=definition + NO_NORMALIZATION)
+        self._model = SentencePieceProcessor(model_proto=definition + _NO_NORMALIZATION)
         self.spellings = pa.array([self._spell(one) for one in range(len(self._model))])
 
         data, offsets = arrays.raw_bytes(self.spellings)

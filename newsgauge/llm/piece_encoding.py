@@ -34,6 +34,8 @@ from newsgauge.llm.piece_words import WordSplitter
 from newsgauge.llm.texts import offsets_of, slices
 
 _BLOCK_BYTES = 8 * 1024 * 1024
+# No longer word is broadcast, so a bound on the number of words is one on their size.
+_MAX_SENT_BYTES = 32
 # The lattices of so many words fit a task's memory, so grouping their edges needs no sort.
 _WORDS_PER_TASK = 5000
 _GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 6000}
@@ -73,10 +75,11 @@ def encode_pieces(
             lexicon = segment_words(words.repartition(tasks, "word"), model)
             lexicon = scratch.store(lexicon, "lexicon")
 
-        widespread = lexicon.where(F.col("count") >= least).select("word", "ids")
+        is_widespread = (F.col("count") >= least) & (F.octet_length("word") <= _MAX_SENT_BYTES)
+        widespread = lexicon.where(is_widespread).select("word", "ids")
         widespread = collect_bounded(widespread, max_broadcast_words, "widespread words")
         widespread = spark.sparkContext.broadcast(widespread)
-        rare = lexicon.where(F.col("count") < least)
+        rare = lexicon.where(~is_widespread)
         answers = _rare_words(blocks, widespread).join(rare, "word").select("block", "code", "ids")
         answers = materialize(answers, "rare-words")
 

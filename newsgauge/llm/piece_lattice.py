@@ -20,22 +20,35 @@ from newsgauge.llm.piece_model import RANK_STEP, PieceModel
 _UNKNOWN_PENALTY = 10.0
 # An edge is known by its span: end * 2**_SPAN_BITS + start.
 _SPAN_BITS = 12
+# A fold copies its state at every step, so a longer word is folded part by part.
+_PART_CHARACTERS = 128
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to a table of distinct, non-empty ``word`` of under 4,096 characters.
+    """Add ``ids`` to a table of distinct, non-empty ``word`` of any length.
 
-    If the table is partitioned by ``word``, no edge is shuffled. A character that is no piece
-    becomes the pieces of its UTF-8 bytes. The piece table is bounded when the model is made.
+    If the table is partitioned by ``word``, only the edges of words with several parts are
+    shuffled. A character that is no piece becomes the pieces of its UTF-8 bytes. The piece table is
+    bounded when the model is made.
     """
-    pieces = words.sparkSession.createDataFrame(model.table())
-    longest = max(map(len, model.pieces.values()))
+    word, edges = F.col("word"), F.col("edges")
+    is_one_part = F.length(word) <= _PART_CHARACTERS
+    path = _path(edges, _chosen(_fold(edges, _start(model), F.lit(0), model), model))
+    ids = _ids(word, edges, path, model).alias("ids")
+    short = _lattices(words.where(is_one_part), model).select(*words.columns, ids)
+    return short.unionByName(_segment_in_parts(words.where(~is_one_part), model))
+
+
+def _lattices(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``edges`` of each ``word``, ordered by their end and then their start."""
+    pieces = words.sparkSession.createDataFrame(model.table)
     start, end = F.col("start"), F.col("end")
     edge = F.struct(_span(start, end).alias("span"), start, end, *pieces.drop("piece").columns)
     edges = F.array_sort(F.collect_list("edge"), lambda one, other: one["span"] - other["span"])
-    lattices = (
+    earliest = F.greatest(end - model.longest, F.lit(0))
+    return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", F.substring("word", start + 1, end - start))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
@@ -44,9 +57,57 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy(*words.columns)
         .agg(edges.alias("edges"))
     )
-    edges, unknown_score = F.col("edges"), min(model.scores.values()) - _UNKNOWN_PENALTY
-    chosen = _allowed_edges(edges) if model.by_merges else _best_edges(edges, unknown_score)
-    return lattices.select(*words.columns, _trace_back(edges, chosen, model).alias("ids"))
+
+
+def _segment_in_parts(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Fold over the parts of each word, carrying the state from one part to the next.
+
+    A part starts with the end of the one before, twice as long as a piece can be. The edges that
+    the state refers to are thus the last of one lattice and the last in that overlap of the next.
+    Equal parts share a lattice, so a run of one sign costs little however long it is.
+    """
+    overlap, parts = 2 * model.longest, F.col("parts")
+
+    def overlapping(own: Column) -> Column:
+        ends = F.array_prepend(F.transform(own, lambda one: F.right(one, F.lit(overlap))), "")
+        return F.array_compact(F.zip_with(ends, own, lambda end, one: F.concat(end, one)))
+
+    def forward(states: Column, part: Column) -> Column:
+        def continued(edges: Column) -> Column:
+            reach = F.when(F.size(states) > 1, overlap).otherwise(0)
+            known = F.size(F.filter(edges, lambda edge: edge["end"] <= reach))
+            carried = F.slice(F.element_at(states, -1), -reach - 1, reach + 1)
+            state = _once(known, lambda n: _fold(edges, _shifted(carried, n, model), n, model))
+            return _shifted(state, -F.size(edges), model)
+
+        return F.array_append(states, _once(F.col("lattices")[part], continued))
+
+    def backward(found: Column, step: Column) -> Column:
+        def traced(edges: Column) -> Column:
+            chosen = _chosen(_shifted(step["state"], F.size(edges), model), model)
+            first = F.when(step["number"] > 0, overlap + 2).otherwise(2)
+            own = F.slice(chosen, first, F.size(chosen) - found["taken"] - first + 1)
+
+            def extended(path: Column) -> Column:
+                ids = F.array_prepend(found["ids"], _ids(step["part"], edges, path, model))
+                return F.struct(ids.alias("ids"), (overlap - edges[path[0]]["start"]).alias("taken"))
+
+            return _once(_path(edges, own), extended)
+
+        return _once(F.col("lattices")[step["part"]], traced)
+
+    states = F.slice(F.aggregate(parts, F.array(_start(model)), forward), 2, F.size(parts))
+    numbers = F.sequence(F.lit(0), F.size(parts) - 1)
+    steps = F.arrays_zip(parts.alias("part"), states.alias("state"), numbers.alias("number"))
+    nothing = F.struct(F.array().cast("array<array<int>>").alias("ids"), F.lit(0).alias("taken"))
+    ids = F.flatten(F.aggregate(F.reverse(steps), nothing, backward)["ids"])
+
+    cut = F.regexp_extract_all("word", F.lit(f"(?s).{{1,{max(_PART_CHARACTERS, overlap)}}}"), 0)
+    keyed = words.withColumns({"key": F.sha2("word", 256), "parts": _once(cut, overlapping)})
+    distinct = keyed.select("key", F.explode(parts).alias("word")).distinct()
+    by_part = F.map_from_entries(F.collect_list(F.struct("word", "edges"))).alias("lattices")
+    lattices = _lattices(distinct, model).groupBy("key").agg(by_part)
+    return keyed.join(lattices.hint("merge"), "key").select(*words.columns, ids.alias("ids"))
 
 
 def _span(start: Column, end: Column) -> Column:
@@ -58,23 +119,48 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _best_edges(edges: Column, unknown_score: float) -> Column:
-    """For each position, the index of the last edge on the path of highest score."""
+def _start(model: PieceModel) -> Column:
+    """The state before the first edge. A state has an entry for each position that it has passed."""
+    return F.array(F.lit(-1) if model.by_merges else _scored(F.lit(0), F.lit(-1)))
+
+
+def _fold(edges: Column, state: Column, first: Column, model: PieceModel) -> Column:
+    """Advance a state over the edges from index ``first`` on."""
+    indexes = F.sequence(first, F.size(edges) - 1)
+    if model.by_merges:
+        return _allowed_edges(edges, indexes, state)
+    return _best_edges(edges, indexes, state, min(model.scores.values()) - _UNKNOWN_PENALTY)
+
+
+def _chosen(state: Column, model: PieceModel) -> Column:
+    """For each position, the index of the last edge on the best path to it."""
+    return state if model.by_merges else state["edge"]
+
 
-    def path(score: Column, index: Column) -> Column:
-        return F.struct(score.cast("float").alias("score"), index.alias("edge"))
+def _shifted(state: Column, by: Column, model: PieceModel) -> Column:
+    """The same state for edges that are numbered higher."""
+    if model.by_merges:
+        return F.transform(state, lambda index: index + by)
+    return F.transform(state, lambda path: _scored(path["score"], path["edge"] + by))
+
+
+def _scored(score: Column, index: Column) -> Column:
+    return F.struct(score.cast("float").alias("score"), index.alias("edge"))
+
+
+def _best_edges(edges: Column, indexes: Column, state: Column, unknown_score: float) -> Column:
+    """For each position, the highest score of a path and the index of its last edge."""
 
     def relax(paths: Column, index: Column) -> Column:
         edge = edges[index]
         score = paths[edge["start"]]["score"] + F.coalesce(edge["score"], F.lit(unknown_score))
-        better = F.array_append(F.slice(paths, 1, edge["end"]), path(score, index))
+        better = F.array_append(F.slice(paths, 1, edge["end"]), _scored(score, index))
         return F.when(F.get(paths, edge["end"])["score"] >= score, paths).otherwise(better)
 
-    start = F.array(path(F.lit(0), F.lit(-1)))
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), start, relax)["edge"]
+    return F.aggregate(indexes, state, relax)
 
 
-def _allowed_edges(edges: Column) -> Column:
+def _allowed_edges(edges: Column, indexes: Column, state: Column) -> Column:
     """For each position, the index of the last edge on the one path without a forbidden step."""
 
     def fold(rank_of: Column) -> Column:
@@ -89,7 +175,7 @@ def _allowed_edges(edges: Column) -> Column:
                 .otherwise(F.array_append(chosen, index))
             )
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), F.lit([-1]), relax)
+        return F.aggregate(indexes, state, relax)
 
     return _once(F.map_from_arrays(edges["span"], edges["rank"]), fold)
 
@@ -109,22 +195,25 @@ def _merges_across(previous: Column, edge: Column, rank_of: Column) -> Column:
     return _once(previous["end"], at)
 
 
-def _trace_back(edges: Column, chosen: Column, model: PieceModel) -> Column:
-    """Follow the chosen edges from the end of the word to its start, and list their ids."""
+def _path(edges: Column, chosen: Column) -> Column:
+    """Follow the chosen edges back from the last one, and list their indexes from left to right."""
 
     def follow(path: Column, index: Column) -> Column:
         joins = (F.size(path) == 0) | (F.get(edges, index)["end"] == edges[path[0]]["start"])
         return F.when(joins, F.array_prepend(path, index)).otherwise(path)
 
+    return F.aggregate(F.reverse(chosen), F.array().cast("array<int>"), follow)
+
+
+def _ids(word: Column, edges: Column, path: Column, model: PieceModel) -> Column:
     def with_bytes(index: Column) -> Column:
         edge = edges[index]
-        codes = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
+        codes = F.regexp_extract_all(F.hex(F.substring(word, edge["end"], 1)), F.lit(".."), 0)
         as_bytes = F.transform(
             codes, lambda code: F.conv(code, 16, 10).cast("int") + model.first_byte_id
         )
         return F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"]))
 
-    path = F.aggregate(F.reverse(chosen), F.array().cast("array<int>"), follow)
     spelled_out = F.flatten(F.transform(path, with_bytes))
     ids = F.transform(path, lambda index: edges[index]["id"])
     return _once(ids, lambda ids: F.when(F.exists(ids, F.isnull), spelled_out).otherwise(ids))

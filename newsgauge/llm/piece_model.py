@@ -70,6 +70,12 @@ class PieceModel:
         replayed = {one: _replay_merges(piece, ranks) for one, piece in self.pieces.items()}
         return {one: merges for one, merges in replayed.items() if merges is not None}
 
+    @cached_property
+    def longest(self) -> int:
+        """The most characters in one piece."""
+        return max(map(len, self.pieces.values()))
+
+    @cached_property
     def table(self) -> pa.Table:
         """One row per ``piece`` that can occur, with its ``id`` and its ``score``.
 
