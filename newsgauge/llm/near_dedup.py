@@ -8,8 +8,8 @@ never listed:
    near copies of any size in linear work.
 3. Where a bucket still holds several components, nodes are set aside if too few of their shingles
    occur in another component for any link. This settles texts that only share boilerplate.
-4. The remaining nodes outside a bucket's largest component are compared with the whole bucket, in
-   tiles of bounded size.
+4. The remaining nodes outside a bucket's largest component meet the whole bucket in tiles of
+   bounded size. There, exact filters leave each pair to at most one comparison in all bands.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,6 +30,10 @@ from newsgauge.llm.circulant_minhash import CirculantMinHash, bands_needed
 from newsgauge.llm.components import connected_components
 from newsgauge.llm.shingles import Similarity
 from newsgauge.llm.texts import WORD, map_slices, offsets_of
+from newsgauge.llm.tiles import link_tile
+
+# What a node takes up in a tile besides its shingles, which also bounds a tile's rows.
+_ROW_BYTES = 512
 
 
 def find_near_duplicates(
@@ -39,14 +44,16 @@ def find_near_duplicates(
     text: str = "text",
     band_rows: int = 5,
     miss_chance: float = 1e-6,
-    block_bytes: int = 128 * 1024,
+    block_bytes: int = 512 * 1024,
     seed: int = 42,
+    comparisons: Accumulator | None = None,
 ) -> DataFrame:
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links of alike texts lead to, and that row is kept.
     Every link is confirmed on the full shingle sets of whole texts. There are enough bands that a
     pair right at the threshold shares no bucket with a chance of at most ``miss_chance``.
+    ``comparisons`` counts the pairs that tiles compare; many are a sign of templated pages.
 
     Null, empty and blank texts link with nothing and are kept. So are rows with a null id, whose
     component is null. Repeated rows get equal answers; different texts that share an id may pool
@@ -55,23 +62,19 @@ def find_near_duplicates(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     bands = bands_needed(similarity.threshold, band_rows, miss_chance)
     sketch = _sketch(F.col("text"), similarity, bands, band_rows, seed).alias("sketch")
-    sketches = spread(rows).select("id", F.octet_length("text").alias("bytes"), sketch)
+    sketches = spread(rows).select("id", sketch)
 
     with frames.phases(docs.sparkSession) as scratch:
-        sketches = scratch.store(sketches.select("id", "bytes", "sketch.*"), "sketches")
+        sketches = scratch.store(sketches.select("id", "sketch.*"), "sketches")
         sketches = sketches.withColumn("salt", frames.salt_of("id"))
         can_link = F.col("id").isNotNull() & (F.col("size") > 0)
         nodes = (
             sketches.where(can_link)
             .groupBy("digest", "size", "buckets")
-            .agg(
-                F.min("id").alias("node"),
-                F.max("bytes").alias("bytes"),
-                frames.salts_in_group(F.col("salt")).alias("salts"),
-            )
+            .agg(F.min("id").alias("node"), frames.salts_in_group(F.col("salt")).alias("salts"))
         )
         nodes = scratch.store(nodes, "shingle-sets")
-        components = _link_nodes(nodes, rows, similarity, block_bytes, scratch)
+        components = _link_nodes(nodes, rows, similarity, block_bytes, comparisons, scratch)
 
         sets = _with_component(nodes, components).select("digest", "salts", "component")
         linked = sketches.where(can_link).join(frames.copy_per_salt(sets), ["digest", "salt"])
@@ -126,10 +129,15 @@ def _sketch(text: Column, similarity: Similarity, bands: int, band_rows: int, se
 
 
 def _link_nodes(
-    nodes: DataFrame, rows: DataFrame, similarity: Similarity, block_bytes: int, scratch: Scratch
+    nodes: DataFrame,
+    rows: DataFrame,
+    similarity: Similarity,
+    block_bytes: int,
+    comparisons: Accumulator | None,
+    scratch: Scratch,
 ) -> DataFrame:
     members = frames.with_group_values(
-        nodes.select("node", "size", "bytes", F.explode("buckets").alias("bucket")),
+        nodes.select("node", "size", F.explode("buckets").alias("bucket")),
         "bucket",
         "node",
         F.min("node").alias("leader"),
@@ -140,17 +148,22 @@ def _link_nodes(
     involved = members.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     texts = rows.toDF("node", "text").join(frames.broadcast_if_small(involved), "node", "left_semi")
     texts = scratch.store(texts.where(F.col("text").rlike(WORD)).distinct(), "candidate-texts")
-    components = connected_components(_links_to_leaders(members, texts, similarity), scratch)
+    links = _confirmed(members.select("node", "leader"), texts, similarity)
+    components = connected_components(links, scratch)
 
-    crowded = members.where(F.col("count") > 2).select("bucket", "node", "size", "bytes")
+    crowded = members.where(F.col("count") > 2).select("bucket", "node", "size")
     undecided = _in_mixed_buckets(_with_component(crowded, components))
     undecided = scratch.store(undecided, "mixed-buckets")
     if undecided.isEmpty():
         return components
     hopeful = _sharing_enough(undecided, texts, similarity, scratch)
     undecided = scratch.store(undecided.join(hopeful, "node", "left_semi"), "open-buckets")
-    links = scratch.store(_links_in_tiles(undecided, texts, similarity, block_bytes), "links")
-    return components if links.isEmpty() else connected_components(components.union(links), scratch)
+    sets = hopeful.join(nodes.select("node", "buckets"), "node")
+    links = _links_in_tiles(undecided, sets, similarity, block_bytes, comparisons)
+    links = scratch.store(links, "links")
+    if links.isEmpty():
+        return components
+    return connected_components(components.union(_confirmed(links, texts, similarity)), scratch)
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -158,8 +171,9 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select("node", "leader").distinct().join(texts, "node")
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of nodes that are alike by their words themselves, not by hashes."""
+    pairs = pairs.toDF("node", "leader").distinct().join(texts, "node")
     leaders = texts.toDF("leader", "leader_text")
     pairs = salted_join(pairs, leaders, "leader", F.col("node"), "inner")
 
@@ -185,7 +199,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _sharing_enough(
     members: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The nodes that have enough shingles in other components to be alike to one of theirs."""
+    """The nodes with enough ``shingles`` in other components to be alike to one of theirs."""
 
     def hashed_sets(part: pa.Array) -> pa.ListArray:
         sets = list(similarity.hashed_sets(part))
@@ -198,46 +212,62 @@ def _sharing_enough(
 
     nodes = frames.broadcast_if_small(members.select("node", "component", "size").distinct())
     sets = texts.join(nodes, "node").withColumn("shingles", shingle_hashes("text")).drop("text")
-    shingles = scratch.store(sets, "shingles").withColumn("shingle", F.explode("shingles"))
+    sets = scratch.store(sets, "shingles")
+    shingles = sets.withColumn("shingle", F.explode("shingles"))
     shared = frames.with_group_values(
         shingles.drop("shingles"), "shingle", "node", _spans_components(), having=F.col("mixed")
     )
     counts = shared.groupBy("node", "size").count()
-    return counts.where(similarity.reaches(F.col("count"), F.col("size"))).select("node")
+    hopeful = counts.where(similarity.reaches(F.col("count"), F.col("size"))).select("node")
+    return scratch.store(sets.select("node", "shingles").join(hopeful, "node"), "open-sets")
 
 
 def _links_in_tiles(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
+    members: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    block_bytes: int,
+    comparisons: Accumulator | None,
 ) -> DataFrame:
-    """Compare the nodes outside each bucket's largest component with all nodes of the bucket."""
+    """Bring the nodes outside each bucket's largest component together with all of the bucket."""
     members = members.withColumn("salt", frames.salt_of("node"))
+    weight = F.sum(8 * F.col("size") + _ROW_BYTES).alias("bytes")
     buckets = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("bytes").alias("bytes"), frames.salts_in_group(F.col("salt")).alias("salts"))
+        .agg(weight, frames.salts_in_group(F.col("salt")).alias("salts"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("bytes", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("outer_blocks"),
-            F.ceil(F.sum("bytes") / block_bytes).alias("all_blocks"),
+            F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("left_blocks"),
+            F.ceil(F.sum("bytes") / block_bytes).alias("right_blocks"),
             F.bit_or("salts").alias("salts"),
         )
-        .where(F.col("outer_blocks") > 0)
+        .where(F.col("left_blocks") > 0)
     )
-    members = members.join(frames.copy_per_salt(buckets), ["bucket", "salt"]).join(texts, "node")
-
-    def side(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        # Both sides come from one table, and a cogroup needs columns that it can tell apart.
-        return rows.select(
-            *(F.col(name).alias(name) for name in ("bucket", "component", "text")),
-            F.pmod(F.xxhash64("node", "bucket"), F.col(f"{own}_blocks")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_blocks") - 1)).alias(opposite),
-        )
 
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        return similarity.joining_links(left, right)
-
-    outer = side(members.where("component != largest"), "outer", "all")
-    whole = side(members, "all", "outer")
-    tile, node = ("bucket", "outer", "all"), members.schema["node"].dataType
-    schema = StructType().add("node", node).add("other", node)
-    return outer.groupBy(*tile).cogroup(whole.groupBy(*tile)).applyInArrow(compare, schema)
+    def tiles(own: str, opposite: str) -> Column:
+        block = F.pmod(F.xxhash64("node", "bucket"), F.col(f"{own}_blocks"))
+
+        def tile(facing: Column) -> Column:
+            blocks = {own: block, opposite: facing}
+            sides = (blocks[side].alias(side) for side in ("left", "right"))
+            return F.struct(*sides, F.lit(own == "left").alias("is_left"))
+
+        return F.transform(F.sequence(F.lit(0), F.col(f"{opposite}_blocks") - 1), tile)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        links, compared = link_tile(tile, similarity)
+        if comparisons is not None:
+            comparisons.add(compared)
+        return links
+
+    outer, on_right = F.col("component") != F.col("largest"), tiles("right", "left")
+    places = F.when(outer, F.concat(tiles("left", "right"), on_right)).otherwise(on_right)
+    node = members.schema["node"].dataType
+    return (
+        members.join(frames.copy_per_salt(buckets), ["bucket", "salt"])
+        .join(sets, "node")
+        .select(*sets.columns, "bucket", "component", outer.alias("outer"), F.inline(places))
+        .groupBy("bucket", "left", "right")
+        .applyInArrow(compare, StructType().add("node", node).add("other", node))
+    )

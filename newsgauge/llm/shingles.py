@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from typing import TypeVar
 
 import numpy as np
@@ -33,8 +34,15 @@ class Similarity:
 
     def reaches(self, part: Count, whole: Count) -> Count:
         """Whether ``part / whole`` is at least the threshold, decided in whole numbers."""
-        share = Fraction(self.threshold).limit_denominator(1_000_000)
-        return part * share.denominator >= whole * share.numerator
+        return part * self._share.denominator >= whole * self._share.numerator
+
+    def prefix_size(self, size: np.ndarray) -> np.ndarray:
+        """Under any one order, the first so many shingles of two alike sets have one in common."""
+        return size + -size * self._share.numerator // self._share.denominator + 1
+
+    @cached_property
+    def _share(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def shingles(self, text: str) -> set[tuple[bytes, ...]]:
         """The shingles themselves, for exact comparison."""
@@ -59,37 +67,3 @@ class Similarity:
         ours, theirs = self.shingles(left), self.shingles(right)
         shared = len(ours & theirs)
         return shared > 0 and self.reaches(shared, len(ours) + len(theirs) - shared)
-
-    def joining_links(self, left: pa.Table, right: pa.Table) -> pa.Table:
-        """Compare two blocks of ``text`` exactly, and link the ``component`` of alike texts.
-
-        A link between components that are already joined is left out, so there are fewer links
-        than rows.
-        """
-        both = pa.concat_tables(side.select(["component", "text"]) for side in (left, right))
-        components = both["component"].combine_chunks().dictionary_encode()
-        joined = components.indices.to_numpy().copy()
-        links = []
-        for row, alike in enumerate(self._alike_rows(left["text"], right["text"])):
-            for other in np.setdiff1d(joined[len(left) :][alike], joined[row]):
-                links.append((joined[row], other))
-                joined[joined == other] = joined[row]
-        ends = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table([components.dictionary.take(end) for end in ends.T], ["node", "other"])
-
-    def _alike_rows(self, left: pa.ChunkedArray, right: pa.ChunkedArray) -> Iterator[np.ndarray]:
-        if not len(left) or not len(right):
-            return
-        numbers: dict[tuple[bytes, ...], int] = {}
-
-        def numbered(text: str) -> list[int]:
-            return [numbers.setdefault(shingle, len(numbers)) for shingle in self.shingles(text)]
-
-        ours, theirs = ([numbered(text) for text in side.to_pylist()] for side in (left, right))
-        sizes = np.array([len(shingles) for shingles in theirs])
-        owners, all_theirs = np.repeat(np.arange(len(theirs)), sizes), np.concatenate(theirs)
-        for shingles in ours:
-            is_ours = np.zeros(len(numbers), bool)
-            is_ours[shingles] = True
-            shared = np.bincount(owners[is_ours[all_theirs]], minlength=len(theirs))
-            yield self.reaches(shared, len(shingles) + sizes - shared)

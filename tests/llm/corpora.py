@@ -72,6 +72,13 @@ def junk(count: int, seed: int) -> str:
     return "\n".join(" ".join(spoiled[at : at + 30]) for at in range(0, len(spoiled), 30))
 
 
+def templated_page(seed: object) -> str:
+    """The same 200 words, but for ten fields that each take one of four values."""
+    draw, template = random.Random(str(seed)), words(200, "template")
+    template[10::20] = [f"field{at}value{draw.randrange(4)}" for at in range(10)]
+    return " ".join(template)
+
+
 def split_words(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return re.findall(r"[^ \t-\r]+", text or "")

@@ -100,6 +100,15 @@ def test_large_groups_and_boilerplate_are_settled_without_tiles(documents, monke
     assert compared == [0]
 
 
+def test_templated_pages_are_compared_once_at_most(spark, documents):
+    texts = [corpora.templated_page(number) for number in range(400)]
+    comparisons = spark.sparkContext.accumulator(0)
+    found = find_near_duplicates(documents(enumerate(texts)), comparisons=comparisons)
+    expected = all_pairs(texts, 5, Fraction(4, 5))
+    assert sorted(found.collect()) == expected and not all(kept for *_, kept in expected)
+    assert 0 < comparisons.value < len(texts) ** 2 / 2
+
+
 def test_one_document_of_each_group_stays_with_its_columns(documents, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     first, second = (edited(corpora.words(200, 0), 1, seed) for seed in (1, 2))
