@@ -10,10 +10,12 @@ growing size, so that a span costs few alignments if many of its holders would c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import Scratch
@@ -25,15 +27,24 @@ from newsgauge.llm.seed_join import WORD_BYTES, Seeds, seeds_of, word_hashes
 
 _ROUND_GROWTH = 16
 _SLICE_BYTES = 128 * 1024
-_SPANS = "id long, position int, last int, ends long, content long, end_seeds array<long>"
+_SPANS = "id long, position int, last int, head int, tail int, ends long, content long, "
+_SPANS += "end_seeds array<long>"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+class Holders(NamedTuple):
+    """The first ``source`` of each ``content``, and all those of two ``ends`` with their ``round``."""
+
+    verbatim: DataFrame
+    by_ends: DataFrame
+
+
 def open_spans(stretches: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
     """The open spans: the seeds at ``position`` and ``last``, and hashes of these and all words.
 
     A stretch has an ``id``, its ``start``, its ``words``, and one byte per seed in ``is_held`` that
-    tells whether an earlier document holds it.
+    tells whether an earlier document holds it. Where an end lies in a run of one word or phrase,
+    ``head`` or ``tail`` is its innermost echo, so all spans around one such place are alike there.
     """
     covered = passages.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     start, end = F.col("start"), F.col("start") + F.length("words") / WORD_BYTES
@@ -52,15 +63,15 @@ def open_spans(stretches: DataFrame, passages: DataFrame, rules: PassageRules) -
             firsts, lasts = _pairs(seeds, is_held, is_held, rules.span_distances)
             places, open_before = _open_words(part, seeds)
             is_open = open_before[places[lasts] + rules.seed_words] > open_before[places[firsts]]
-            yield _span_rows(part, seeds, firsts[is_open], lasts[is_open])
+            yield _span_rows(part, seeds, firsts[is_open], lasts[is_open], rules)
 
     return unexplained.mapInArrow(list_open, _SPANS)
 
 
 def span_holders(
     stretches: DataFrame, spans: DataFrame, rules: PassageRules, scratch: Scratch
-) -> DataFrame:
-    """The first holder of each wording between the ends of some span, with its ``round``.
+) -> Holders:
+    """The first holder of each wording between the ends of some span.
 
     The earliest holder of two ends is in round 0. The others are dealt by a hash of their id, such
     that about ``16 ** r`` of them come up until round r.
@@ -80,7 +91,7 @@ def span_holders(
             places = np.searchsorted(seeds.row, rows) + wanted.field("at").to_numpy()
             sides[places] = wanted.field("sides")
             pairs = _pairs(seeds, sides & 1 > 0, sides & 2 > 0, rules.source_distances)
-            yield _span_rows(part, seeds, *pairs)
+            yield _span_rows(part, seeds, *pairs, rules)
 
     distinct = stretches.groupBy("words").agg(F.min(F.struct("id", "start")).alias("first"))
     distinct = scratch.store(distinct.select("first.*", "words"), "distinct-stretches")
@@ -94,36 +105,50 @@ def span_holders(
     held = distinct.join(wanted, ["id", "start"]).mapInArrow(list_spans, _SPANS)
     askers = scratch.store(spans.groupBy("ends").agg(F.max("id").alias("last_asker")), "ends")
     held = frames.look_up(held, askers, "ends", F.col("id"), "inner").where("id < last_asker")
-    source = F.min(F.struct("id", "position", "last")).alias("source")
+    source = F.min(F.struct("id", "position", "last", "head", "tail")).alias("source")
     wordings = scratch.store(held.groupBy("ends", "content").agg(source), "wordings")
 
-    totals = F.count("*").alias("count"), F.min("source.id").alias("earliest")
-    share = F.pmod(F.xxhash64("source.id"), F.lit(2**32)) / 2**32
-    by_lot = F.ceil(F.log(float(_ROUND_GROWTH), F.greatest(share * F.col("count"), F.lit(2))))
-    number = F.when(F.col("source.id") == F.col("earliest"), 0).otherwise(by_lot)
-    counted = frames.with_group_values(wordings, "ends", "content", *totals)
-    dealt = counted.select("ends", "content", "source", number.alias("round"))
-    return scratch.store(dealt, "holders")
+    in_holder = Window.partitionBy("ends", "source.id").orderBy("source")
+    lot = F.pmod(F.xxhash64("source.id", F.row_number().over(in_holder)), F.lit(2**32)) / 2**32
+    totals = F.count("*").alias("count"), F.min("source").alias("earliest")
+    places = wordings.select("ends", F.col("source").dropFields("position", "last").alias("source"))
+    counted = frames.with_group_values(places.distinct(), "ends", "source", *totals)
+    by_lot = F.ceil(F.log(float(_ROUND_GROWTH), F.greatest(lot * F.col("count"), F.lit(2))))
+    number = F.when(F.col("source") == F.col("earliest"), 0).otherwise(by_lot)
+    dealt = counted.select("ends", "source", number.alias("round"))
+    return Holders(wordings.select("content", "source"), scratch.store(dealt, "holders"))
 
 
-def anchors_of_round(spans: DataFrame, holders: DataFrame, number: int) -> DataFrame:
-    """Both ends of each span in its earlier holders of one round; verbatim ones come first."""
+def with_earlier_holder(spans: DataFrame, holders: Holders) -> DataFrame:
+    """The spans that some holder can close, with the source of those that are held ``verbatim``."""
+    earliest = holders.by_ends.where("round = 0").selectExpr("ends", "source.id AS earliest")
+    spans = frames.look_up(spans, earliest, "ends", F.col("id"), "inner").where("earliest < id")
+    spans = frames.look_up(spans, holders.verbatim, "content", F.col("id"), "left")
+    verbatim = F.when(F.col("source.id") < F.col("id"), F.col("source")).alias("verbatim")
+    return spans.select("id", "position", "last", "head", "tail", "ends", verbatim)
 
-    def paired(key: str, chosen: DataFrame) -> DataFrame:
-        return frames.look_up(spans, chosen.select(key, "source"), key, F.col("id"), "inner")
 
-    pairs = paired("ends", holders.where(F.col("round") == number))
-    if number == 0:
-        pairs = pairs.unionByName(paired("content", holders))
-    both_ends = (
-        F.struct(F.col(end).alias("position"), F.col("source")[end].alias("source_position"))
-        for end in ("position", "last")
-    )
-    return (
-        pairs.where("source.id < id")
-        .select("id", F.col("source.id").alias("source_id"), F.inline(F.array(*both_ends)))
-        .distinct()
+def anchors_of_round(
+    spans: DataFrame, holders: Holders, number: int, rules: PassageRules
+) -> DataFrame:
+    """Both ends of each span in its earlier holders of one round.
+
+    A span that an earlier text holds verbatim is anchored there alone, all along its length.
+    """
+    along = (
+        F.array_append(F.sequence(first, last, F.lit(rules.seed_words)), F.col(last))
+        for first, last in (("position", "last"), ("verbatim.position", "verbatim.last"))
     )
+    # A longer span that is held verbatim is covered by the shortest ones within it.
+    shortest = spans.where(F.col("last") - F.col("position") == rules.span_distances[0])
+    copied = shortest.select("id", "verbatim.id", F.inline(F.arrays_zip(*along)))
+
+    places = spans.where("verbatim IS NULL").select("id", "ends", "head", "tail").distinct()
+    chosen = holders.by_ends.where(F.col("round") == number)
+    pairs = frames.look_up(places, chosen, "ends", F.col("id"), "inner").where("source.id < id")
+    ends = F.arrays_zip(F.array("head", "tail"), F.array("source.head", "source.tail"))
+    edited = pairs.select("id", "source.id", F.inline(ends))
+    return copied.union(edited).toDF("id", "source_id", "position", "source_position").distinct()
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +167,14 @@ def _pairs(
     return firsts[fits], lasts[fits]
 
 
+def _tiling(spans: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """Of spans with the same words that overlap in a text, keep the few that cover all of them."""
+    ids, positions, contents = (spans[name].to_numpy() for name in ("id", "position", "content"))
+    places = arrays.mix(ids.view(np.uint64)) + (positions // rules.min_words).astype(np.uint64)
+    keys = pd.Series(arrays.mix(places) ^ contents.view(np.uint64))
+    return spans.filter(~(keys.duplicated() & keys.duplicated(keep="last")).to_numpy())
+
+
 def _open_words(stretches: pa.RecordBatch, seeds: Seeds) -> tuple[np.ndarray, np.ndarray]:
     """Where each seed starts among all words, and how many words before each place are open."""
     _, offsets = word_hashes(stretches["words"])
@@ -154,24 +187,28 @@ def _open_words(stretches: pa.RecordBatch, seeds: Seeds) -> tuple[np.ndarray, np
 
 
 def _span_rows(
-    stretches: pa.RecordBatch, seeds: Seeds, firsts: np.ndarray, lasts: np.ndarray
+    stretches: pa.RecordBatch,
+    seeds: Seeds,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    rules: PassageRules,
 ) -> pa.RecordBatch:
     """The spans between some seeds. Their contents are hashed by differences of one running sum."""
     hashes = seeds.hash.view(np.uint64)
     bases = _MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)
     powers, inverses = (np.cumprod(np.full(len(hashes), base, np.uint64)) for base in bases)
     sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
-    content = (sums[lasts + 1] - sums[firsts]) * inverses[firsts]
-    owners = seeds.row[firsts]
-    starts = stretches["start"].to_numpy()[owners]
+
+    first_echo, last_echo = seeds.echoes(rules.max_step)
+    inner = last_echo[firsts], first_echo[lasts]
+    heads, tails = np.where(inner[0] < inner[1], inner, [firsts, lasts])
+    positions = (stretches["start"].to_numpy()[seeds.row] + seeds.position).astype(np.int32)
+    places = {"position": firsts, "last": lasts, "head": heads, "tail": tails}
+
     end_seeds = np.column_stack([seeds.hash[firsts], seeds.hash[lasts]]).ravel()
-    return pa.record_batch(
-        {
-            "id": stretches["id"].take(owners),
-            "position": (starts + seeds.position[firsts]).astype(np.int32),
-            "last": (starts + seeds.position[lasts]).astype(np.int32),
-            "ends": (arrays.mix(hashes[firsts]) + hashes[lasts]).view(np.int64),
-            "content": content.view(np.int64),
-            "end_seeds": pa.ListArray.from_arrays(2 * np.arange(len(firsts) + 1), end_seeds),
-        }
-    )
+    columns = {"id": stretches["id"].take(seeds.row[firsts])}
+    columns |= {name: positions[indexes] for name, indexes in places.items()}
+    columns["ends"] = (arrays.mix(hashes[firsts]) + hashes[lasts]).view(np.int64)
+    columns["content"] = ((sums[lasts + 1] - sums[firsts]) * inverses[firsts]).view(np.int64)
+    columns["end_seeds"] = pa.ListArray.from_arrays(2 * np.arange(len(firsts) + 1), end_seeds)
+    return _tiling(pa.record_batch(columns), rules)

@@ -27,7 +27,7 @@ from newsgauge.functions.arrays import flatten
 from newsgauge.llm import frames
 from newsgauge.llm import texts as arrays
 from newsgauge.llm.chaining import Match, align_chain, find_chains
-from newsgauge.llm.open_spans import anchors_of_round, open_spans, span_holders
+from newsgauge.llm.open_spans import anchors_of_round, open_spans, span_holders, with_earlier_holder
 from newsgauge.llm.passage_rules import PassageRules
 from newsgauge.llm.seed_join import (
     WORD_BYTES,
@@ -70,7 +70,8 @@ def find_repeated_passages(
 
     A passage is found, whichever earlier document holds it, if it is verbatim or consists of runs
     of at least ``rules.seed_words`` unchanged words with one edited word between them. Denser edits
-    are followed as far as an alignment carries. Words are compared by 32-bit hashes.
+    are followed as far as an alignment carries, and so are edits inside a run that only repeats a
+    few words. Words are compared by 32-bit hashes.
 
     Whole texts of any length are searched. Null and empty texts and rows with a null id take no
     part. Rows that share an id are one document, and should have the same text. An empty table
@@ -136,9 +137,12 @@ def _match_first_holders(
         docs: pa.Table, seeds: Seeds, source_ids: np.ndarray, source_positions: np.ndarray
     ) -> pa.Table:
         ids = docs["id"].to_numpy()[seeds.row]
-        is_held = source_ids < ids
-        anchors = (one[is_held] for one in (ids, source_ids, seeds.position, source_positions))
-        is_repeat = is_held | (source_positions != seeds.position)
+        is_held, (first_echo, last_echo) = source_ids < ids, seeds.echoes(rules.max_step)
+        # In a run of one word or phrase, all echoes would point to one place, each on a diagonal of
+        # its own. The run's start is its anchor, and what that leaves of it becomes open spans.
+        chosen = np.flatnonzero(is_held & (first_echo == np.arange(len(ids))))
+        anchors = (one[chosen] for one in (ids, source_ids, seeds.position, source_positions))
+        is_repeat = is_held | (first_echo != last_echo) | (source_positions != seeds.position)
         found = _chains(*anchors, rules), _stretches(docs, seeds, is_repeat, is_held, rules)
         return pa.concat_tables(found, promote_options="default")
 
@@ -162,10 +166,11 @@ def _add_other_holders(
     if spans.isEmpty():
         return alignments
     holders = span_holders(stretches, spans, rules, scratch)
+    spans = scratch.store(with_earlier_holder(spans, holders), "open-spans")
     # Only the ends of a span are anchors, so a chain must reach from one to the other.
     wide = replace(rules, max_gap=max(rules.max_gap, rules.source_distances[-1]))
-    for number in sorted(holders.agg(F.collect_set("round")).first()[0]):
-        anchors = anchors_of_round(spans, holders, number)
+    for number in sorted(holders.by_ends.agg(F.collect_set("round")).first()[0]):
+        anchors = anchors_of_round(spans, holders, number, rules)
         chains = scratch.store(_chain_anchors(anchors, wide), "chains")
         if chains.isEmpty():
             continue

@@ -43,6 +43,20 @@ class Seeds(NamedTuple):
     position: np.ndarray
     hash: np.ndarray
 
+    def echoes(self, max_period: int) -> np.ndarray:
+        """For each seed, the first and last of the equal ones that recur closely around it."""
+        ends = np.tile(np.arange(len(self.hash)), (2, 1))
+        for period in range(1, max_period + 1):
+            earlier = np.flatnonzero(self.hash[period:] == self.hash[:-period])
+            earlier = earlier[self.row[earlier] == self.row[earlier + period]]
+            ends[0, earlier + period], ends[1, earlier] = earlier, earlier + period
+        for links in ends:
+            moving = np.flatnonzero(links[links] != links)
+            while len(moving):
+                links[moving] = links[links[moving]]
+                moving = moving[links[links[moving]] != links[moving]]
+        return ends
+
 
 # Takes a block's documents, their seeds, and the id and position of each seed's first occurrence.
 BlockReader = Callable[[pa.Table, Seeds, np.ndarray, np.ndarray], pa.Table]

@@ -189,7 +189,8 @@ def test_a_copy_of_a_text_that_repeats_its_own_lines_goes_whole(documents):
     assert spans(documents, [text, text]) == [(1, 0, 2700, 0)]
 
 
-def test_chains_grow_in_step_with_the_holders_of_a_notice(documents, monkeypatch):
+@pytest.fixture
+def chain_counts(monkeypatch):
     counts, align = [], passage_dedup._align
 
     def counting(chains, *others):
@@ -197,10 +198,22 @@ def test_chains_grow_in_step_with_the_holders_of_a_notice(documents, monkeypatch
         return align(chains, *others)
 
     monkeypatch.setattr(passage_dedup, "_align", counting)
+    return counts
+
+
+def test_runs_of_one_word_go_whole_with_few_chains(documents, chain_counts):
+    stuffed = ["buy"] * 5000
+    stuffed[100::100] = own_words(49, "w")
+    texts = [["buy"] * 9, ["buy"] * 50, ["buy"] * 3000, stuffed]
+    assert [row[:3] for row in spans(documents, texts)] == [(2, 0, 3000), (3, 0, 5000)]
+    assert sum(chain_counts) < 4000
+
+
+def test_chains_grow_in_step_with_the_holders_of_a_notice(documents, chain_counts):
     left, right = own_words(30, "l"), own_words(30, "r")
     texts = [left, right, *([*left, f"name{number}", *right] for number in range(1000))]
     assert spans(documents, texts) == [(number, 0, 61, 2) for number in range(3, 1002)]
-    assert sum(counts) <= 3 * len(texts)
+    assert sum(chain_counts) <= 3 * len(texts)
 
 
 def local_alignment(words, source):
