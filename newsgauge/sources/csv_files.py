@@ -15,6 +15,7 @@ from newsgauge.sources.csv_records import read_records
 
 # Where an article came from: its file's name within the source, and its place there from 1.
 ORIGIN_COLUMNS = ("source_file", "record_no")
+DELIVERED_ID = "delivered_id"
 
 _RESERVED_COLUMNS = ("", "label", *ORIGIN_COLUMNS)
 _MAX_DISTINCT_HEADERS = 10_000
@@ -44,7 +45,9 @@ class LoadedSource(NamedTuple):
     skipped: DataFrame
 
 
-def read_csv_source(spark: SparkSession, path: str, schema: str | None = None) -> LoadedSource:
+def read_csv_source(
+    spark: SparkSession, path: str, schema: str | None = None, id_column: str | None = None
+) -> LoadedSource:
     """Read a file or folder of articles, each file by its own header.
 
     Absent cells and columns are null, and so are cells that only mark a missing value. Without a
@@ -52,39 +55,52 @@ def read_csv_source(spark: SparkSession, path: str, schema: str | None = None) -
     a 'missing_column' (title or text), and each 'long_record' with more cells than its header. A
     source that consists of one unusable file is an error.
 
-    Unless every file has a ``doc_id`` column, ids are made from the order of the file names and
-    the record numbers. They are the same wherever the source lies and however it is read. Files
-    are streamed but never split, so deliver a large source as many files.
+    Every article gets a ``doc_id`` from the order of the file names and its record number, which is
+    the same wherever the source lies and however it is read. A delivered column of that name is
+    kept as the text ``delivered_id``, whatever it holds. To use delivered ids instead, name their
+    ``id_column``; unless they are all whole numbers and all differ, a ``ValueError`` is raised.
+
+    Files are streamed but never split, so deliver a large source as many files.
     """
-    records = read_records(spark, path)
-    records = records.withColumn("names", F.transform(cells(F.col("header")), unquote))
-    is_header = F.col("record_no") == 0
+    names = F.transform(cells(F.col("header")), unquote)
+    listed, records = (rows.withColumn("names", names) for rows in read_records(spark, path))
     is_usable = F.coalesce((_place("title") >= 0) & (_place("text") >= 0), F.lit(False))
 
-    usable = records.where(is_header & is_usable).groupBy("names").agg(F.min("file_no"))
-    usable = collect_bounded(usable.toDF("names", "first"), _MAX_DISTINCT_HEADERS, "headers")
+    usable = listed.where(is_usable).groupBy("names").agg(F.min("file_no").alias("first"))
+    usable = collect_bounded(usable, _MAX_DISTINCT_HEADERS, "headers")
     headers = usable.sort_by("first")["names"].to_pylist()
     if not headers and files.is_file(spark, path):
         raise ValueError(f"{path} lacks the column text or title")
 
-    split = records.where(~is_header).withColumn("cells", cells(F.col("record")))
+    split = records.withColumn("cells", cells(F.col("record")))
     fits = F.size("cells") <= F.size("names")
     columns = {name: _cell(name).cast(kind) for name, kind in _columns(headers, schema).items()}
     numbered = F.shiftleft("file_no", 32) + F.col("record_no") - 1
-    has_ids = all("doc_id" in names for names in headers)
-    columns["doc_id"] = _cell("doc_id").cast("long") if has_ids else numbered
+    columns["doc_id"] = _cell(id_column).try_cast("long") if id_column else numbered
+    if id_column != "doc_id" and any("doc_id" in names for names in headers):
+        columns[DELIVERED_ID] = _cell("doc_id")
     articles = filter_computed(split, is_usable & fits).select(
         *(value.alias(name) for name, value in columns.items()), *ORIGIN_COLUMNS
     )
+    if id_column:
+        _check_ids(articles, f"{path}: the column {id_column}")
 
     fault = F.when(F.col("header").isNull(), "empty").otherwise("missing_column")
-    bad_files = records.where(is_header & ~is_usable).select("source_file", fault.alias("reason"))
+    bad_files = listed.where(~is_usable).select("source_file", fault.alias("reason"))
     long_records = filter_computed(split, is_usable & ~fits).select(
         *ORIGIN_COLUMNS, F.lit("long_record").alias("reason"), "record"
     )
     return LoadedSource(articles, long_records.unionByName(bad_files, allowMissingColumns=True))
 
 
+def _check_ids(articles: DataFrame, what: str) -> None:
+    place = F.max(F.struct(*ORIGIN_COLUMNS)).alias("place")
+    uses = articles.groupBy("doc_id").agg(F.count("*").alias("count"), place)
+    if bad := uses.where("doc_id IS NULL OR count > 1").orderBy("place").first():
+        fault = "no whole number" if bad.doc_id is None else f"the id {bad.doc_id} again"
+        raise ValueError(f"{what} has {fault} in record {bad.place[1]} of {bad.place[0]}")
+
+
 def _place(name: str) -> Column:
     """Where the header has a column, from 0; -1 if it lacks it."""
     return (F.array_position("names", name) - 1).cast("int")

@@ -47,10 +47,11 @@ _STORED_BYTES_PER_FILE = 64 * 1024 * 1024
 
 
 class CsvSource(NamedTuple):
-    """A CSV file or folder with the articles of one class, and optionally its schema."""
+    """A CSV file or folder with the articles of one class, as ``read_csv_source`` takes it."""
 
     path: str
     schema: str | None = None
+    id_column: str | None = None
 
 
 @releasing_tables()

@@ -3,15 +3,19 @@
 import csv
 import io
 import itertools
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from newsgauge.functions.csv_text import MISSING_MARKERS
 from newsgauge.operators.corpus import tag_label
 from newsgauge.operators.sampling import stratified_split
+from newsgauge.sources import csv_records
 from newsgauge.sources.csv_files import ORIGIN_COLUMNS, read_csv_source, write_csv
 from newsgauge.sources.deliveries import ARTICLE_COLUMNS, delivered_articles
 from newsgauge.sources.tables import SCHEMAS
@@ -34,8 +38,8 @@ def present(cell):
     return None if cell in MISSING_MARKERS else cell
 
 
-def read_csv_articles(spark, path, schema=None):
-    return read_csv_source(spark, path, schema).articles.drop(*ORIGIN_COLUMNS)
+def read_csv_articles(spark, path, schema=None, id_column=None):
+    return read_csv_source(spark, path, schema, id_column).articles.drop(*ORIGIN_COLUMNS)
 
 
 def test_every_awkward_cell_survives_a_round_trip(spark, frame, tmp_path):
@@ -45,7 +49,7 @@ def test_every_awkward_cell_survives_a_round_trip(spark, frame, tmp_path):
     write_csv(frame(rows, schema), path)
     expected = [(n, present(title), present(text)) for n, title, text in rows]
     for declared in (schema, None):
-        assert sorted(read_csv_articles(spark, path, declared).collect()) == expected
+        assert sorted(read_csv_articles(spark, path, declared, "doc_id").collect()) == expected
 
 
 def test_a_source_without_ids_is_numbered_in_file_order(spark, tmp_path):
@@ -74,6 +78,7 @@ def test_each_file_is_read_by_its_own_header_and_misfits_are_reported(spark, tmp
         "more/b.csv": '\ufeffsite,text,title\r\n5" disk,"i\r\n\r\nj",k\r\n',
         "empty.csv": "",
         "blank.csv": "\r\n\n",
+        "marked.csv": "\ufeff\n\ntext,title\r\nn,o\n\r\np,\"q\r\"\n",
         "other.csv": "title,Text\nl,m\n",
     }
     (tmp_path / "more").mkdir()
@@ -84,6 +89,8 @@ def test_each_file_is_read_by_its_own_header_and_misfits_are_reported(spark, tmp
         ("d", "e", None, None, "a b.csv", 1),
         ("f", "g", "h", None, "a b.csv", 3),
         ("k", "i\r\n\r\nj", None, '5" disk', "more/b.csv", 1),
+        ("o", "n", None, None, "marked.csv", 1),
+        ("q\r", "p", None, None, "marked.csv", 2),
     ]
     assert sorted(skipped.collect()) == [
         ("a b.csv", 2, "long_record", "way,too,long,"),
@@ -94,10 +101,11 @@ def test_each_file_is_read_by_its_own_header_and_misfits_are_reported(spark, tmp
     assert not any(name.endswith(".csv") for name in articles.inputFiles() + skipped.inputFiles())
 
 
-def test_ids_and_split_do_not_depend_on_place_or_partitioning(spark, tmp_path, monkeypatch):
+def test_ids_and_split_do_not_depend_on_place_or_partitioning(spark, tmp_path, monkeypatch, configure):
     found = []
-    for place, task_bytes in [("here", 32), ("there", 2**24)]:
-        monkeypatch.setattr("newsgauge.sources.csv_records._TASK_BYTES", task_bytes)
+    for place, limit in [("here", 32), ("there", 2**27)]:
+        configure("spark.sql.files.maxPartitionBytes", limit * 100)
+        monkeypatch.setattr(csv_records, "_MAX_BROADCAST_BYTES", limit)
         (tmp_path / place).mkdir()
         for number in range(12):
             content = "title,text\n" + 'a,"same\ntext"\n' * (10 * number)
@@ -108,6 +116,39 @@ def test_ids_and_split_do_not_depend_on_place_or_partitioning(spark, tmp_path, m
     assert len({row.doc_id for row in found[0]}) == 660
 
 
+@pytest.mark.parametrize(
+    ("pattern", "fault"), [("", "no whole number"), ("{}", "the id 0 again"), ("A-{}", "no whole")]
+)
+def test_delivered_ids_are_kept_as_text_unless_they_are_named(spark, tmp_path, pattern, fault):
+    records = "".join(f"{pattern.format(number)},same,text\n" for number in range(5))
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text(f"doc_id,title,text\n{records}")
+    rows = stratified_split(tag_label(read_csv_articles(spark, str(tmp_path)), 0)).collect()
+    assert Counter(row.split for row in rows) == {"train": 80, "test": 20}
+    assert len({row.doc_id for row in rows}) == 100
+    assert {row.delivered_id for row in rows} == {pattern.format(n) or None for n in range(5)}
+    with pytest.raises(ValueError, match=fault):
+        read_csv_source(spark, str(tmp_path), id_column="doc_id")
+
+
+def test_a_large_file_enlarges_no_other_task(spark, tmp_path, configure, plan):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    configure("spark.sql.files.openCostInBytes", 1)
+    for name, records in {"large": 50_000, **dict.fromkeys(range(12), 250)}.items():
+        (tmp_path / f"{name}.csv").write_text("title,text\n" + "a,b\n" * records)
+    scanned = csv_records._scan(spark, str(tmp_path))
+    tasks = sorted(size for _, size in scanned.groupBy(F.spark_partition_id()).count().collect())
+    assert tasks[-1] == 50_001 and tasks[-2] <= 1000
+    assert "Python" not in plan(scanned) and "Arrow" not in plan(scanned)
+
+
+def test_a_quote_that_is_never_closed_cannot_fill_the_memory(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_CELL_CHARACTERS", 1000)
+    (tmp_path / "broken.csv").write_text('title,text\n"open,x\n' + "a,b\n" * 1000)
+    with pytest.raises(Py4JJavaError, match="broken.csv"):
+        read_csv_source(spark, str(tmp_path))
+
+
 @settings(max_examples=10, deadline=None)
 @given(delivered=st.lists(files, min_size=10, max_size=15))
 def test_files_give_back_what_was_written(spark, frame, tmp_path_factory, delivered):
