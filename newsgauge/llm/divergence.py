@@ -54,9 +54,9 @@ class DivergenceLimits:
     """The largest distances that pass, and the lengths below which a test is skipped.
 
     A short text strays from its language by chance alone, so only the distance beyond that of a
-    random sample of its length counts. Each of the first two holds when the other distance is zero; a text
-    that is odd in both ways must stay within the ellipse between them. The distance from the
-    nearest of ``PROSE_SHAPES`` stands alone.
+    random sample of its length counts. Each of the first two limits holds when the other distance
+    is zero; a text that is odd in both ways must stay within the ellipse between them. The distance
+    from the nearest of ``PROSE_SHAPES`` stands alone.
     """
 
     max_char_distance: float = 0.27

@@ -95,7 +95,7 @@ class Forest:
 
 
 def _read_tree(lines: Iterator[list[str]]) -> Split | float:
-    """Read lines like ``If (feature 3 <= 0.5)``, ``Else (feature 3 > 0.5)`` and ``Predict: 1.0``."""
+    """Read lines like ``If (feature 3 <= 0.5)``, its ``Else``, and ``Predict: 1.0``."""
     words = next(lines)
     if words[0] == "Predict:":
         return float(words[1])

@@ -82,7 +82,8 @@ def judge_urls(
     of bad pages is above ``max_bad_rate`` with the given confidence, and allowed otherwise.
 
     Every row comes back, repeated ones too, and an empty table gives an empty result. A null URL
-    has an empty host and path. Input columns that are named like an added one are replaced.
+    has an empty host and path, and a URL of any length is read whole. Input columns that are named
+    like an added one are replaced.
     """
     reputation = host_reputation(
         pages, url=url, outcome=outcome, confidence=confidence, public_suffixes=public_suffixes

@@ -33,7 +33,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class Holders(NamedTuple):
-    """The first ``source`` of each ``content``, and all those of two ``ends`` with their ``round``."""
+    """The first ``source`` of each ``content``, and all those of two ``ends``, by ``round``."""
 
     verbatim: DataFrame
     by_ends: DataFrame

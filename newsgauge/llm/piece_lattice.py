@@ -90,7 +90,8 @@ def _segment_in_parts(words: DataFrame, model: PieceModel) -> DataFrame:
 
             def extended(path: Column) -> Column:
                 ids = F.array_prepend(found["ids"], _ids(step["part"], edges, path, model))
-                return F.struct(ids.alias("ids"), (overlap - edges[path[0]]["start"]).alias("taken"))
+                taken = overlap - edges[path[0]]["start"]
+                return F.struct(ids.alias("ids"), taken.alias("taken"))
 
             return _once(_path(edges, own), extended)
 
@@ -120,7 +121,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _start(model: PieceModel) -> Column:
-    """The state before the first edge. A state has an entry for each position that it has passed."""
+    """The state before the first edge. A state has an entry for each position passed."""
     return F.array(F.lit(-1) if model.by_merges else _scored(F.lit(0), F.lit(-1)))
 
 

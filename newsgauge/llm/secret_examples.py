@@ -124,7 +124,7 @@ def example_lines(spark: SparkSession, per_kind: int = 200, seed: int = 1) -> Da
     ]
     lines = [(text, F.col(secret)) for text, secret in with_secret]
     lines += [(text, F.lit(None).cast("string")) for text in harmless]
-    kinds = F.array(*(F.struct(text.alias("core"), secret.alias("secret")) for text, secret in lines))
+    kinds = F.array(*(F.struct(text.alias("core"), one.alias("secret")) for text, one in lines))
     before, after = (
         draw.one_of([F.lit(None), F.array_join(words(4), " "), draw.word(["my key is", "and the"])])
         for _ in range(2)

@@ -98,8 +98,8 @@ class SecretScanner:
 
         The examples hold both kinds, so this works for every corpus, also an empty one.
         """
-        origin = F.col(path) if path else F.lit("")
-        docs = docs.select(F.lit(0).alias("doc_id"), F.col(text).alias("text"), origin.alias("path"))
+        origin = (F.col(path) if path else F.lit("")).alias("path")
+        docs = docs.select(F.lit(0).alias("doc_id"), F.col(text).alias("text"), origin)
         with Scratch(docs.sparkSession) as scratch:
             lines = scratch.store(example_lines(docs.sparkSession), "secret-examples")
             examples = find_candidates(lines, id_column="secret", path="path")

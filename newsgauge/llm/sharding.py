@@ -62,7 +62,8 @@ def assign_shards(
     meets in one task.
 
     Null is a key like any other, repeated rows get neighbouring slots, and an empty table stays
-    empty. Other columns pass through, except that ``shard`` and ``slot`` are replaced.
+    empty. Other columns pass through unread, so null, empty and very long texts stay as they are;
+    only ``shard`` and ``slot`` are replaced.
     """
     ranges = max(_GROUPS_PER_TASK * parallelism(rows.sparkSession) // shards, 1)
     order = F.xxhash64(F.lit("slot"), F.col(id_column).cast("string"))

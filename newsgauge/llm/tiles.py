@@ -51,7 +51,8 @@ def _undecided_pairs(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray
     )
     sizes = tile["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
     left, right = np.flatnonzero(is_left)[:, None], np.flatnonzero(~is_left)
-    is_open = (components[left] != components[right]) & (~outer[right] | (nodes[left] < nodes[right]))
+    is_open = components[left] != components[right]
+    is_open &= ~outer[right] | (nodes[left] < nodes[right])
     is_open &= similarity.reaches(sizes[left], sizes[right])
     is_open &= similarity.reaches(sizes[right], sizes[left])
 

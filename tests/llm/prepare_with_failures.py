@@ -1,14 +1,17 @@
-"""Runs the operators that use Python on input whose every task fails at its first attempt."""
+"""Runs the operators on input whose every task fails at its first attempt."""
 
 from pyspark import TaskContext
 
 from newsgauge.llm.divergence import fit_profiles, measure_divergence
+from newsgauge.llm.fingerprints import Fingerprinter
+from newsgauge.llm.merkle import build_manifest, fold_proof, leaf_digest
 from newsgauge.llm.near_dedup import find_near_duplicates
 from newsgauge.llm.packing import pack_documents
 from newsgauge.llm.passage_dedup import find_repeated_passages
 from newsgauge.llm.piece_encoding import encode_pieces
 from newsgauge.llm.piece_model import PieceModel
 from newsgauge.llm.queries import PACKING_TOKENIZER, PIECE_MODEL, tokenizer_file
+from newsgauge.llm.token_alignment import align_tokens
 from newsgauge.session import build_session
 from tests import samples
 from tests.llm import corpora
@@ -34,3 +37,9 @@ if __name__ == "__main__":
     assert pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).where("start = 0").count() == 20
     model = PieceModel.load(tokenizer_file(PIECE_MODEL))
     assert encode_pieces(docs, model, verify=True).where("round_trip").count() == 20
+    files = map(tokenizer_file, (PACKING_TOKENIZER, PIECE_MODEL))
+    assert align_tokens(docs, *files).where("n_groups >= 200").count() == 20
+    assert docs.select(Fingerprinter().fingerprint("text")).distinct().count() == 10
+    leaves = docs.select("doc_id", "lang", leaf_digest("text").alias("leaf"))
+    manifest = build_manifest(leaves, group="lang")
+    assert manifest.where(fold_proof("leaf") == manifest.root).count() == 20

@@ -1,14 +1,17 @@
 """The ready-made corpus jobs on the sample tables, and the pipeline on planted cases."""
 
 import os
+import re
 import subprocess
 import sys
 import zlib
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -16,6 +19,7 @@ from newsgauge.llm import queries, queries_sql
 from newsgauge.llm.secret_scan import MASK
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm import corpora
+from tests.llm.test_near_dedup import all_pairs
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +32,60 @@ def column(folder, table, key, name):
     return dict(zip(rows[key].to_pylist(), rows[name].to_pylist()))
 
 
+@pytest.fixture(scope="module")
+def small():
+    """The smallest sample folder, and its texts by ascending id."""
+    folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return folder, dict(sorted(column(folder, "documents", "doc_id", "text").items()))
+
+
+def test_assigned_tokens_are_masked_and_no_word_is(spark, small):
+    folder, texts = small
+    rows = queries.secret_findings(spark, folder).collect()
+    assert sorted(row.doc_id for row in rows) == list(texts) and any(row.secrets for row in rows)
+    for row in rows:
+        assert row.text == re.sub(r'(?<=token = ")[0-9a-f]{40}', MASK, texts[row.doc_id])
+
+
+def test_the_listed_pieces_hold_each_documents_ids(spark, small):
+    folder, texts = small
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.PACKING_TOKENIZER))
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: [*one.ids, 0] for doc_id, one in zip(texts, encoded)}
+    pieces = queries.packed_pieces(spark, folder).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        own = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(own)
+
+
+def test_near_duplicates_are_those_of_all_pairs(spark, small):
+    folder, texts = small
+    ids, plain = list(texts), all_pairs(list(texts.values()), 3, Fraction(85, 100))
+    expected = [(ids[n], size, ids[component], kept) for n, size, component, kept in plain]
+    assert sorted(queries.near_duplicates(spark, folder).collect()) == expected
+
+
+def test_piece_ids_are_those_of_sentencepiece(spark, small):
+    folder, texts = small
+    stock = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
+    found = {row.doc_id: row.ids for row in queries.piece_ids(spark, folder).collect()}
+    assert found == {doc_id: stock.encode(text) for doc_id, text in texts.items()}
+
+
+def test_every_window_that_an_earlier_document_holds_is_removed(spark, small):
+    folder, texts = small
+    rows, first = sorted(queries.repeated_passages(spark, folder).collect()), {}
+    assert [row.doc_id for row in rows] == list(texts) and any(row.passages for row in rows)
+    for row in rows:
+        words = corpora.split_words(texts[row.doc_id])
+        gone = {at for passage in row.passages for at in range(passage.start, passage.end)}
+        assert corpora.split_words(row.text) == [w for at, w in enumerate(words) if at not in gone]
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), row.doc_id) < row.doc_id:
+                assert gone.issuperset(range(at, at + 50))
+
+
 def test_exact_duplicates_match_their_statement(spark, data_dir):
     expected = run_sql(queries_sql.EXACT_DUPLICATES, data_dir)
     assert_same_rows(queries.exact_duplicates(spark, data_dir), expected)
@@ -100,6 +158,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, frame, tmp_path):
     assert packed == dict(enumerate([*clean, leaky.replace(password, MASK)]))
 
 
+def test_each_cleaning_stage_alone_passes_odd_rows_and_extra_columns(spark, documents):
+    texts = [corpora.prose(200, 0), None, "", "x" * 20_000]
+    sizes = [None if text is None else len(text) for text in texts]
+    rows = [(n, text, None, None, sizes[n]) for n, text in enumerate(texts)]
+    docs = documents([*rows, rows[0]], queries.SCHEMAS["documents"])
+    survivors = [[0, 0], [0, 1, 3], [0, 0, 1, 2, 3], [0, 0, 1, 2, 3]]
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, survivors):
+        found = corpora.in_order(stage(spark, docs, "").collect())
+        assert found == [(*rows[n], *corpora.CLASHING_NAMES) for n in kept]
+
+
 def test_an_empty_table_with_extra_columns_passes_every_stage(spark, documents):
     docs = documents([], queries.SCHEMAS["documents"])
     *cleaning, (_, packing) = corpus_pipeline.STAGES

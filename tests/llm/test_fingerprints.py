@@ -33,11 +33,13 @@ def plain_phrases(text):
     levels = [level]
     while len(level) > (len(levels) > 1):
         runs = [list(run) for _, run in groupby(level, lambda phrase: phrase[2])]
-        colours = names = [(run[0][2] + (len(run) - 1) * 0x9E3779B97F4A7C15) % 2**64 for run in runs]
+        names = [(run[0][2] + (len(run) - 1) * 0x9E3779B97F4A7C15) % 2**64 for run in runs]
+        colours = names
         for _ in range(4):
             colours = toss(colours)
         assert max(colours) < 6 and all(left != right for left, right in pairwise(colours))
-        peaks = [at for at in range(2, len(runs) - 1) if colours[at] == max(colours[at - 1 : at + 2])]
+        inner = range(2, len(runs) - 1)
+        peaks = [at for at in inner if colours[at] == max(colours[at - 1 : at + 2])]
         level = []
         for first, end in pairwise([0, *peaks, len(runs)]):
             parts = enumerate(names[first:end], start=1)
@@ -101,7 +103,7 @@ def test_likeness_is_the_share_of_common_phrases(documents):
     sets = [[plain_names(text)[1] for text in pair] for pair in pairs]
     for size in (8, 10_000):
         smallest = [set(sorted(one | other)[:size]) for one, other in sets]
-        expected = [len(least.intersection(*both)) / len(least) for least, both in zip(smallest, sets)]
+        expected = [len(low.intersection(*both)) / len(low) for low, both in zip(smallest, sets)]
         assert likeness(documents, pairs, Fingerprinter(size)) == pytest.approx(expected)
 
 

@@ -97,3 +97,57 @@ def test_verdicts_borrow_from_the_domain_and_yield_to_rules(documents, monkeypat
 def test_without_evidence_everything_is_allowed(frame, rows):
     judged = judge_urls(frame(rows, PAGES)).select("verdict", "bad_rate")
     assert judged.collect() == [("allow", 0.5)] * len(rows)
+
+
+def plain_posteriors(counts):
+    """Alpha and beta by path from the root, given the (bad, total) counts of each path."""
+    if () in counts:
+        bad, total = counts[()]
+        return {(): (bad + 1, total - bad + 1)}
+    families = {path[:-1]: [] for path in counts}
+    for path, (bad, total) in counts.items():
+        families[path[:-1]] += [(bad, total)] if total else []
+
+    excess = room = 0
+    for family in (family for family in families.values() if len(family) > 1):
+        all_bad, size = map(sum, zip(*family))
+        rate = all_bad / size
+        variance = rate * (1 - rate) * size / (size - 1)
+        spread = sum(total * (bad / total - rate) ** 2 for bad, total in family)
+        excess += spread - variance * (len(family) - 1)
+        room += variance * (size - sum(total**2 for _, total in family) / size - len(family) + 1)
+    correlation = min(max(excess / room, 0.001), 0.5) if room else 0.1
+
+    def discounted(bad, total):
+        return np.array([bad, total]) / (1 + max(total - 1, 0) * correlation)
+
+    sums = {up: sum((discounted(*one) for one in own), np.zeros(2)) for up, own in families.items()}
+    parents, result = plain_posteriors(sums), {}
+    for path, (bad, total) in counts.items():
+        alpha, beta = parents[path[:-1]]
+        others_bad, others = np.array([alpha, alpha + beta]) - discounted(bad, total)
+        strength = (1 - correlation) * others / (1 + correlation * others)
+        prior_bad = strength * others_bad / others
+        result[path] = prior_bad + bad, strength - prior_bad + total - bad
+    return result
+
+
+def test_posteriors_match_a_plain_recursion(frame):
+    draw, counts = random.Random(3), {}
+    for suffix, base in {"com": 0.1, "net": 0.5, "org": 0.3}.items():
+        for domain, lean in enumerate(draw.uniform(0, 0.3) for _ in range(6)):
+            for host in range(draw.randint(1, 5)):
+                total, rate = draw.choice([0, 1, 5, 60]), base + lean + draw.uniform(0, 0.2)
+                bad = sum(draw.random() < rate for _ in range(total))
+                counts[suffix, f"d{domain}", f"h{host}"] = bad, total
+    hosts = {".".join(path[::-1]): path for path in counts}
+    listed = (pages(host, bad, size - bad, 1) for host, (bad, size) in zip(hosts, counts.values()))
+    found = host_reputation(frame([page for own in listed for page in own], PAGES)).collect()
+
+    expected = plain_posteriors(counts)
+    assert len(found) == len(counts)
+    for row in found:
+        alpha, beta = expected[hosts[row.host]]
+        drawn = np.random.default_rng(0).beta(alpha, beta, 50_000)
+        assert row.bad_rate == pytest.approx(alpha / (alpha + beta))
+        assert row.bad_rate_bound == pytest.approx(np.quantile(drawn, 0.05), abs=0.01)

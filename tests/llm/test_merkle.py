@@ -33,7 +33,7 @@ def test_trees_of_every_size_get_their_proofs(documents, monkeypatch, fanout, lo
 
 
 def test_nulls_ties_repeats_and_a_hot_source_have_their_places(documents):
-    sources = [None, "", "Z", "a", "é", "￿", "\U0001f525"]
+    sources = [None, "", "Z", "a", "é", "\uffff", "\U0001f525"]
     rows = [(n, source, text) for source in sources for n, text in enumerate(corpora.ODD_TEXTS)]
     rows += [(None, None, None), (None, "a", "x"), (3, "a", "same key"), *[(-5, "Z", "again")] * 40]
     rows += [(n, "hot", str(n)) for n in range(4097)]

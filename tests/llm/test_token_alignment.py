@@ -24,7 +24,7 @@ A, B = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1]
 A.encode_special_tokens = True
 
 PARTS = [" ", "  ", "\n", "\t", "the", "'s", "é", "日本", "\U0001f525", "12", ".", "\xa0", "<s>"]
-PARTS += ["<|endoftext|>", "<0x41>", "\x00", "ing", "　", "\x1f"]
+PARTS += ["<|endoftext|>", "<0x41>", "\x00", "ing", "\u3000", "\x1f"]
 
 
 def piece_bytes(one):
