@@ -11,6 +11,7 @@ from collections.abc import Callable
 import numpy as np
 
 _MEMORY = 25
+_BOWLS = 10
 _SUFFICIENT_DECREASE = 1e-4
 # A point has settled once the next step would move a typical coordinate by less than this.
 _SETTLED_STEP = 2e-4
@@ -25,14 +26,14 @@ class Lbfgs:
     """Minimizes a positive convex function, and proves how close to the minimum it has come.
 
     Evaluate the function at ``trial`` and call ``advance`` until ``converged`` or ``stalled``.
-    ``point`` and ``value`` hold the best result so far.
+    ``point`` and ``value`` hold the best result so far, and ``lower_bound`` the best proof.
     """
 
     def __init__(self, start: np.ndarray, tolerance: float):
         self.point = self.trial = start
         self.value = np.inf
         self._tolerance = tolerance
-        self._lower_bound = 0.0
+        self.lower_bound = 0.0
         self._is_settled = False
         self._idle_steps = 0
         self._gradient: np.ndarray | None = None
@@ -41,9 +42,9 @@ class Lbfgs:
     @property
     def excess(self) -> float:
         """A proven bound on how far ``value`` lies above the minimum, as a share of the minimum."""
-        if self._lower_bound <= 0:
+        if self.lower_bound <= 0:
             return np.inf
-        return max(self.value / self._lower_bound - 1, _ROUNDING)
+        return max(self.value / self.lower_bound - 1, _ROUNDING)
 
     @property
     def is_proven(self) -> bool:
@@ -60,22 +61,30 @@ class Lbfgs:
         """Whether the value is proven, and the point has come to rest as well."""
         return self.is_proven and (self._is_settled or self.stalled)
 
+    def change_function(self, lower_bound: float = 0.0) -> None:
+        """Go on with a similar function, from the same place and with the curvature seen so far."""
+        if self.converged:
+            self.trial = self.point
+        self.value, self.lower_bound, self._gradient = np.inf, lower_bound, None
+        self._idle_steps = 0
+
     def advance(
         self,
         value: float,
         gradient: np.ndarray,
         precondition: Preconditioner,
-        gap: float | None = None,
+        lower_bound: float | None = None,
     ) -> None:
         """Take in the value and gradient at ``trial``, and choose the next trial point.
 
-        The minimum must lie no more than ``gap`` below the value. The default, half the squared
-        gradient, is right for a function that includes half the squared length of its argument.
+        The minimum must not lie below ``lower_bound``. The default is right for a function that
+        includes half the squared length of its argument.
         """
-        lower_bound = value - (_dot(gradient, gradient) / 2 if gap is None else gap)
-        gain = max(self.value - value, lower_bound - self._lower_bound)
+        if lower_bound is None:
+            lower_bound = value - _dot(gradient, gradient) / 2
+        gain = max(self.value - value, lower_bound - self.lower_bound)
         self._idle_steps = 0 if gain > _ROUNDING * value else self._idle_steps + 1
-        self._lower_bound = max(self._lower_bound, lower_bound)
+        self.lower_bound = max(self.lower_bound, lower_bound)
 
         if self._gradient is not None:
             move, change = self.trial - self.point, gradient - self._gradient
@@ -110,6 +119,40 @@ class Lbfgs:
         return step
 
 
+class QuadraticBounds:
+    """Lower bounds on a convex function plus half the squared length of its argument.
+
+    Each gradient gives a bowl that lies below the function, and so does every average of bowls
+    (Drusvyatskiy, Fazel and Roy, 2018). The best average proves a minimum sooner than any one bowl.
+    """
+
+    def __init__(self):
+        self._centres: deque[np.ndarray] = deque(maxlen=_BOWLS)
+        self._floors: deque[float] = deque(maxlen=_BOWLS)
+        self._distances = np.zeros((0, 0))
+
+    def add(self, point: np.ndarray, value: float, gradient: np.ndarray) -> float:
+        """Take in an evaluation, and return a lower bound on the minimum."""
+        self._centres.append(point - gradient)
+        self._floors.append(value - _dot(gradient, gradient) / 2)
+        offsets = (centre - self._centres[-1] for centre in self._centres)
+        self._distances = np.pad(self._distances[1 - _BOWLS :, 1 - _BOWLS :], (0, 1))
+        self._distances[-1] = self._distances[:, -1] = [_dot(one, one) for one in offsets]
+
+        floors, distances = np.array(self._floors), self._distances
+        while len(floors) > 1:
+            system = np.pad(distances / 2, (0, 1), constant_values=1)
+            system[-1, -1] = 0
+            wanted = np.append(floors.max() - floors, 1)
+            shares = np.linalg.lstsq(system, wanted, rcond=None)[0][:-1]
+            if shares.min() > 0:
+                shares /= shares.sum()
+                return max(shares @ floors + shares @ distances @ shares / 4, *self._floors)
+            kept = np.arange(len(floors)) != shares.argmin()
+            floors, distances = floors[kept], distances[np.ix_(kept, kept)]
+        return max(self._floors)
+
+
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
     # Waking the BLAS threads takes longer than a product of this size.
     return float(np.einsum("i,i", left, right))

@@ -3,12 +3,18 @@
 MLlib has no squared hinge loss and fits one model at a time. Here every pass computes the
 gradients of all unfinished fits, so a cross-validation or a search over costs reads the data
 about as often as a single fit does.
+
+Most passes do not read all examples. Fits start on samples that grow fourfold, each from the result
+and curvature of the one before. While samples are small, that is also a path of growing cost. Later
+an SVM works on its active set, the rows near or inside the margin. No loss is negative, so a lower
+bound that is proven on some rows holds for all, and every result is confirmed on all of them.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
@@ -19,16 +25,29 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import FeatureRows
 from newsgauge.functions.verdicts import FAKE, REAL
-from newsgauge.operators.lbfgs import Lbfgs, Preconditioner
+from newsgauge.operators.lbfgs import Lbfgs, Preconditioner, QuadraticBounds
 from newsgauge.operators.scoring import MAX_BROADCAST_COEFFICIENTS, LinearModel
 from newsgauge.operators.training_set import Measure, TrainingSet
 
 # How far above its minimum, relatively, the objective of a finished fit is proven to lie at most.
 TOLERANCE = 1e-5
 
-# The share of the Hessian's diagonal used for scaling. Terms are correlated, and the full
-# diagonal overcorrects (Hsia, Chiang and Lin, 2018).
-_DIAGONAL_SHARE = 0.2
+# The least and the greatest share of the Hessian's diagonal used for scaling. The full diagonal
+# overcorrects (Hsia, Chiang and Lin, 2018), the more so the fewer rows have curvature per term.
+_DIAGONAL_SHARES = 0.04, 0.2
+
+_SAMPLE_GROWTH = 4
+_MIN_SAMPLE_ROWS = 20_000
+_MAX_SAMPLE_PASSES = 12
+# A sample's minimum is only worth finding up to this excess for each term per row.
+_SAMPLE_EXCESS = 0.05
+
+# An active set pays off once it is small and the margins are steady. It takes in those up to
+# 1 + slack, and is checked on all rows whenever its excess has fallen by the given factor.
+_MAX_ACTIVE_SHARE = 0.4
+_MAX_SCREENED_EXCESS = 0.1
+_FIRST_SLACK = 0.25
+_GAIN_BETWEEN_CHECKS = 30
 
 # Every task sends back whole gradients, so a further task must have this much more to read.
 _WEIGHTS_PER_GRADIENT_ENTRY = 20
@@ -49,7 +68,14 @@ class LossSums(NamedTuple):
 
 
 class NotConverged(RuntimeError):
-    """A fit stalled or used up its iterations before it was proven to be near its minimum."""
+    """A fit stalled or used up its iterations before it was proven to be near its minimum.
+
+    ``models`` holds the results of all fits of the call; the others were finished first.
+    """
+
+    def __init__(self, message: str, models: Sequence[LinearModel] = ()):
+        super().__init__(message)
+        self.models = list(models)
 
 
 @dataclass(frozen=True)
@@ -97,10 +123,6 @@ class LinearSvm:
         shortfall = np.maximum(0, 1 - signed_margins)
         return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
 
-    def duality_gap(self, gradient: np.ndarray, sums: LossSums) -> float:
-        """How far above its minimum the objective can be. Every parameter is penalized here."""
-        return (gradient**2).sum() / 2
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -123,32 +145,108 @@ def fit_linear(examples: DataFrame, width: int, fits: Sequence[Fit]) -> list[Lin
 def training_passes(
     examples: DataFrame, width: int, fits: Sequence[Fit]
 ) -> Iterator[list[LinearModel]]:
-    """Yield the best models so far after every pass, until all fits have converged.
+    """Yield the best models so far after every pass over all rows, until all fits have converged.
 
-    Their details hold ``cost``, ``objective``, ``iterations``, the proven relative ``excess`` over
-    the minimum, and ``converged`` (0 or 1). A fit that cannot get there raises NotConverged.
+    Their details hold ``cost``, ``objective``, ``iterations``, the ``passes`` that read all rows,
+    the proven relative ``excess`` over the minimum, and ``converged`` (0 or 1). If a fit cannot get
+    there, NotConverged is raised once the others have.
     """
     if len(fits) * width > MAX_BROADCAST_COEFFICIENTS:
         raise ValueError("too many coefficients to broadcast; train fewer models at a time")
     uses_folds = any(fit.held_out_fold is not None for fit in fits)
     fold = F.col("fold") if uses_folds else F.lit(0)
-    with TrainingSet(examples.select("label", "features", fold.alias("fold"))) as training_set:
-        nonzeros, mean, variance = _term_moments(training_set, width)
-        tasks = 2 + nonzeros // (_WEIGHTS_PER_GRADIENT_ENTRY * (width + 1))
-        searches = [_Search(fit, mean, variance) for fit in fits]
-        unfinished = searches
+    with TrainingSet(examples.select("label", "features", fold.alias("fold"))) as all_rows:
+        moments = _term_moments(all_rows, width)
+        unfinished = searches = [_Search(fit, moments) for fit in fits]
+        _start_on_samples(all_rows, [one for one in searches if one.fit.start is None], moments)
         while unfinished:
-            measure = _loss_sums([search.fit for search in unfinished])
-            totals = training_set.total(measure, [search.trial for search in unfinished], tasks)
-            for search, sums in zip(unfinished, totals):
-                search.advance(sums)
-            yield [search.model() for search in searches]
-            unfinished = [search for search in unfinished if search.needs_another_pass()]
-
-
-def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of weights in all examples, and the mean and variance of each term's weight."""
-
+            _advance(all_rows, unfinished, moments.weights)
+            for search in unfinished:
+                search.confirm()
+            yield [search.model for search in searches]
+            unfinished = [search for search in unfinished if not search.has_ended]
+            if unfinished and all(search.has_small_active_set for search in unfinished):
+                _work_on_active_set(all_rows, unfinished, moments)
+    if failures := [search.failure for search in searches if search.failure]:
+        raise NotConverged("; ".join(failures), [search.model for search in searches])
+
+
+class _Moments(NamedTuple):
+    """The numbers of examples and of their weights, and the mean and variance of each term."""
+
+    rows: int
+    weights: int
+    mean: np.ndarray
+    variance: np.ndarray
+
+
+def _advance(rows: TrainingSet, searches: Sequence[_Search], weights: float) -> None:
+    """One pass over rows that hold about so many weights."""
+    tasks = 2 + int(weights) // (_WEIGHTS_PER_GRADIENT_ENTRY * len(searches[0].trial))
+    measure = _loss_sums([search.fit for search in searches])
+    totals = rows.total(measure, [search.trial for search in searches], tasks)
+    if not totals.size:
+        totals = np.zeros((len(searches), len(LossSums._fields) + len(searches[0].trial)))
+    for search, sums in zip(searches, totals):
+        search.advance(sums)
+
+
+def _start_on_samples(all_rows: TrainingSet, searches: list[_Search], moments: _Moments) -> None:
+    """Solve ever larger samples, each as exactly as its size is worth (Mokhtari et al., 2016)."""
+    with ExitStack() as caches:
+        samples, rows, share = [], all_rows, 1 / _SAMPLE_GROWTH
+        while searches and share * moments.rows >= _MIN_SAMPLE_ROWS:
+            rows = caches.enter_context(rows.subset(_is_sampled, share))
+            samples.append((rows, share))
+            share /= _SAMPLE_GROWTH
+        for rows, share in reversed(samples):
+            rows_per_term = share * moments.rows / (len(moments.mean) + 1)
+            goals = dict.fromkeys(searches, _SAMPLE_EXCESS / rows_per_term)
+            # A sample stands for all rows only as far as it is too large to be overfitted.
+            copies = np.clip(rows_per_term, 1, 1 / share)
+            _work_on(rows, goals, share * moments.weights, _MAX_SAMPLE_PASSES, copies)
+
+
+def _work_on_active_set(all_rows: TrainingSet, searches: list[_Search], moments: _Moments) -> None:
+    """Go on without the rows that are safely beyond the margin of every unfinished SVM."""
+    limits = [search.screen() for search in searches]
+    goals = {search: search.excess / _GAIN_BETWEEN_CHECKS for search in searches}
+    with all_rows.subset(_is_near_margin, limits) as active:
+        _work_on(active, goals, _MAX_ACTIVE_SHARE * moments.weights)
+
+
+def _work_on(
+    rows: TrainingSet,
+    goals: dict[_Search, float],
+    weights: float,
+    max_passes: float = np.inf,
+    copies: float = 1.0,
+) -> None:
+    """Advance each search on some rows, counted ``copies`` times, until it meets its goal there."""
+    for search in goals:
+        search.turn_to_part(copies)
+    passes = 0
+    while passes < max_passes and (busy := [one for one in goals if one.is_short_of(goals[one])]):
+        _advance(rows, busy, weights)
+        passes += 1
+    for search in goals:
+        search.turn_to_all()
+
+
+def _is_sampled(examples: pa.RecordBatch, share: float) -> np.ndarray:
+    """Draw rows by a hash of their terms, so that a lost part of a sample is drawn alike again."""
+    rows = FeatureRows(examples["features"])
+    sums = np.append(0, np.cumsum((rows.term_ids + 1) ** 2))[np.append(0, np.cumsum(rows.sizes))]
+    return np.diff(sums).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) < share * 2.0**64
+
+
+def _is_near_margin(examples: pa.RecordBatch, limits: list[tuple[np.ndarray, float]]) -> np.ndarray:
+    rows, signs = FeatureRows(examples["features"]), 2.0 * np.asarray(examples["label"]) - 1
+    near = [signs * (rows.sum_per_document(point) + point[-1]) < limit for point, limit in limits]
+    return np.any(near, axis=0)
+
+
+def _term_moments(training_set: TrainingSet, width: int) -> _Moments:
     def power_sums(examples: pa.RecordBatch, _: None) -> np.ndarray:
         rows = FeatureRows(examples["features"])
         documents = np.repeat(np.arange(len(examples)), rows.sizes)
@@ -161,7 +259,8 @@ def _term_moments(training_set: TrainingSet, width: int) -> tuple[int, np.ndarra
     if not totals.size:
         raise ValueError("training needs examples of both labels")
     mean, mean_square = totals[1:, :-1] / totals[1:, -1:]
-    return int(totals[0, :-1].sum()), mean, np.maximum(mean_square - mean**2, 0)
+    variance = np.maximum(mean_square - mean**2, 0)
+    return _Moments(int(totals[0, -1]), int(totals[0, :-1].sum()), mean, variance)
 
 
 def _loss_sums(fits: Sequence[Fit]) -> Measure:
@@ -191,12 +290,18 @@ def _loss_sums(fits: Sequence[Fit]) -> Measure:
 
 
 class _Search:
-    """The progress of one fit. A point holds the coefficients followed by the intercept."""
+    """The progress of one fit. A point holds the coefficients followed by the intercept.
 
-    def __init__(self, fit: Fit, mean: np.ndarray, variance: np.ndarray):
-        start = fit.start or LinearModel(np.zeros(len(mean)), 0.0)
-        self.fit, self._mean, self._variance = fit, mean, variance
+    ``model`` is the best point that a pass over all rows has confirmed.
+    """
+
+    def __init__(self, fit: Fit, moments: _Moments):
+        self.fit, self._moments = fit, moments
+        self.model = start = fit.start or LinearModel(np.zeros(len(moments.mean)), 0.0)
         self._lbfgs = Lbfgs(np.append(start.coef, start.intercept), fit.trainer.tolerance)
+        self._bounds, self._lower_bound = QuadraticBounds(), 0.0
+        self._sums: LossSums | None = None
+        self._slack, self._copies, self._passes = _FIRST_SLACK, 1.0, 0
         # The first pass only evaluates the start.
         self._iterations = int(start.details.get("iterations", 0)) - 1
 
@@ -204,54 +309,108 @@ class _Search:
     def trial(self) -> np.ndarray:
         return self._lbfgs.trial
 
-    def needs_another_pass(self) -> bool:
-        lbfgs, trainer = self._lbfgs, self.fit.trainer
-        if not lbfgs.stalled and self._iterations < trainer.max_iterations:
-            return not lbfgs.converged
-        if not lbfgs.is_proven:
-            ending = "stalled" if lbfgs.stalled else "reached its iteration limit"
-            raise NotConverged(f"{trainer} {ending} with a proven excess of {lbfgs.excess:.2g}")
-        return False
+    @property
+    def excess(self) -> float:
+        return self._lbfgs.excess
+
+    @property
+    def has_ended(self) -> bool:
+        return self._lbfgs.converged or self._lbfgs.stalled or self._iterations_left <= 0
+
+    @property
+    def failure(self) -> str | None:
+        if self.model.details["converged"]:
+            return None
+        ending = "stalled" if self._lbfgs.stalled else "reached its iteration limit"
+        return f"{self.fit.trainer} {ending} with a proven excess of {self.excess:.2g}"
+
+    @property
+    def has_small_active_set(self) -> bool:
+        if not isinstance(self.fit.trainer, LinearSvm) or self.excess > _MAX_SCREENED_EXCESS:
+            return False
+        is_far = self.excess > _GAIN_BETWEEN_CHECKS * self.fit.trainer.tolerance
+        rows = self._sums.fake + self._sums.real
+        return is_far and self._curved_rows <= _MAX_ACTIVE_SHARE * rows
+
+    def is_short_of(self, goal: float) -> bool:
+        """Whether to go on with a part of the rows. The last iteration is kept for all of them."""
+        lacks_a_label = self._sums is not None and not (self._sums.fake and self._sums.real)
+        is_stuck = self.has_ended or lacks_a_label or self._iterations_left <= 1
+        is_last_goal = goal <= _GAIN_BETWEEN_CHECKS * self.fit.trainer.tolerance
+        return not is_stuck and (is_last_goal or self.excess > goal)
+
+    def screen(self) -> tuple[np.ndarray, float]:
+        """The point and the margin that choose an active set. Applying them reads all rows."""
+        self._passes += 1
+        return self._lbfgs.point, 1 + self._slack
+
+    def turn_to_part(self, copies: float) -> None:
+        self._lower_bound, self._copies = self._lbfgs.lower_bound, copies
+        self._bounds, self._sums = QuadraticBounds(), None
+        self._lbfgs.change_function()
+
+    def turn_to_all(self) -> None:
+        """What was proven on a part holds for all rows, unless its rows counted more than once."""
+        if self._copies == 1:
+            self._lower_bound = max(self._lower_bound, self._lbfgs.lower_bound)
+        else:
+            self._bounds, self._copies = QuadraticBounds(), 1.0
+        self._lbfgs.change_function(self._lower_bound)
 
     def advance(self, totals: np.ndarray) -> None:
-        trainer = self.fit.trainer
-        count = len(LossSums._fields)
-        sums, loss_gradient = LossSums(*totals[:count]), totals[count:]
-        if not (sums.fake and sums.real):
-            raise ValueError("training needs examples of both labels")
+        trainer, count, totals = self.fit.trainer, len(LossSums._fields), self._copies * totals
+        self._sums = sums = LossSums(*totals[:count])
         penalized = self.trial.copy()
         penalized[-1] *= trainer.penalizes_intercept
-        gradient = penalized + trainer.cost * loss_gradient
-        self._lbfgs.advance(
-            (penalized**2).sum() / 2 + trainer.cost * sums.loss,
-            gradient,
-            self._preconditioner(_DIAGONAL_SHARE * trainer.cost * sums.curvature),
-            trainer.duality_gap(gradient, sums),
-        )
+        value = (penalized**2).sum() / 2 + trainer.cost * sums.loss
+        gradient = penalized + trainer.cost * totals[count:]
+        if trainer.penalizes_intercept:
+            lower_bound = self._bounds.add(self.trial, value, gradient)
+        else:
+            lower_bound = value - trainer.duality_gap(gradient, sums)
+        if sums.fake and sums.real:
+            self._lbfgs.advance(value, gradient, self._preconditioner(), lower_bound)
         self._iterations += 1
 
-    def _preconditioner(self, curvature: float) -> Preconditioner:
+    def confirm(self) -> None:
+        """Take note of a pass over all rows. If an active set has led astray, widen the next."""
+        if not (self._sums.fake and self._sums.real):
+            raise ValueError("training needs examples of both labels")
+        lbfgs, best = self._lbfgs, self.model
+        if self._passes and lbfgs.value > best.details["objective"] and not lbfgs.is_proven:
+            self._slack *= 2
+        else:
+            proof = {"objective": lbfgs.value, "excess": lbfgs.excess, "converged": lbfgs.is_proven}
+            best = LinearModel(lbfgs.point[:-1], float(lbfgs.point[-1]), proof)
+        self._passes += 1
+        effort = {"iterations": self._iterations, "passes": self._passes}
+        details = {"cost": self.fit.trainer.cost, **best.details, **effort}
+        details = {name: float(value) for name, value in details.items()}
+        self.model = LinearModel(best.coef, best.intercept, details)
+
+    @property
+    def _iterations_left(self) -> int:
+        return self.fit.trainer.max_iterations - self._iterations
+
+    @property
+    def _curved_rows(self) -> float:
+        """The rows whose loss bends: those inside an SVM's margin, and all for logistic loss."""
+        if isinstance(self.fit.trainer, LinearSvm):
+            return self._sums.curvature / 2
+        return self._sums.fake + self._sums.real
+
+    def _preconditioner(self) -> Preconditioner:
         """Search as if the features were centred and scaled, without changing the objective.
 
         Weights are never negative, so raw features all move with the intercept. Undoing that
         saves about three passes in four.
         """
+        (least, most), (*_, mean, variance) = _DIAGONAL_SHARES, self._moments
+        share = np.clip(most * self._curved_rows / len(self.trial), least, most)
+        curvature = share * self.fit.trainer.cost * self._sums.curvature
 
         def precondition(vector: np.ndarray) -> np.ndarray:
-            coef = (vector[:-1] - self._mean * vector[-1]) / (1 + curvature * self._variance)
-            return np.append(coef, vector[-1] / (1 + curvature) - (self._mean * coef).sum())
+            coef = (vector[:-1] - mean * vector[-1]) / (1 + curvature * variance)
+            return np.append(coef, vector[-1] / (1 + curvature) - (mean * coef).sum())
 
         return precondition
-
-    def model(self) -> LinearModel:
-        details = {
-            "cost": self.fit.trainer.cost,
-            "objective": self._lbfgs.value,
-            "iterations": self._iterations,
-            "excess": self._lbfgs.excess,
-            "converged": self._lbfgs.is_proven,
-        }
-        point = self._lbfgs.point
-        return LinearModel(
-            point[:-1], float(point[-1]), {name: float(value) for name, value in details.items()}
-        )

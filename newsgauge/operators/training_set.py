@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -16,6 +18,8 @@ from newsgauge.cluster import parallelism
 
 # Computes an array of fixed shape (rows, length) from a batch of examples and a shared argument.
 Measure = Callable[[pa.RecordBatch, Any], np.ndarray]
+# Tells, from the same two, which rows of the batch to keep.
+Choice = Callable[[pa.RecordBatch, Any], np.ndarray]
 
 _PARTIAL_SUMS = "row long, part long, sums binary"
 
@@ -44,6 +48,23 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
+    @contextmanager
+    def subset(self, choose: Choice, argument: Any) -> Iterator[TrainingSet]:
+        """The chosen examples in a cache of their own, which their first pass fills."""
+        shared = self._spark.sparkContext.broadcast(argument)
+
+        def keep_chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chosen = (rows.filter(choose(rows, shared.value)) for rows in _unpack(batches))
+            return _pack(_joined(chosen))
+
+        part = copy.copy(self)
+        part._blocks = self._blocks.mapInArrow(keep_chosen, self._blocks.schema)
+        try:
+            with part:
+                yield part
+        finally:
+            shared.destroy()
+
     def total(self, measure: Measure, argument: Any, max_tasks: float = math.inf) -> np.ndarray:
         """The sum of ``measure`` over all batches; an empty array if there are no examples.
 
@@ -87,6 +108,18 @@ class TrainingSet:
         return table
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put small batches together, since every block costs a whole gradient."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if (size := size + batch.nbytes) >= _BLOCK_BYTES // 2:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = math.ceil(len(batch) / math.ceil(batch.nbytes / _BLOCK_BYTES))

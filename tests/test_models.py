@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml import classification
@@ -10,11 +11,13 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import materialize
+from newsgauge.operators import linear
 from newsgauge.operators.linear import (
     Fit,
     LinearSvm,
     LogisticRegression,
     NotConverged,
+    fit_linear,
     training_passes,
 )
 from newsgauge.operators.multiclass import predict_classes
@@ -172,6 +175,54 @@ def test_an_unproven_fit_is_an_error(features, trainer, ending):
         fit_model(features.examples, features.vectorizer.width, trainer)
 
 
+def test_one_failing_fit_does_not_cost_the_others(features):
+    fits = [Fit(LinearSvm(max_iterations=2)), Fit(LogisticRegression())]
+    with pytest.raises(NotConverged) as failure:
+        fit_linear(features.examples, features.vectorizer.width, fits)
+    assert [model.details["converged"] for model in failure.value.models] == [0, 1]
+
+
+def drawn_examples(spark, count, width=300):
+    """Made-up rows of ten terms, whose labels follow a hidden model with some noise."""
+    draw = np.random.default_rng(0)
+    hidden = draw.normal(size=width)
+    term_ids = np.sort(draw.random((count, width)).argpartition(10)[:, :10]).astype(np.int32)
+    dense = np.zeros((count, width + 1))
+    np.put_along_axis(dense, term_ids, 0.1**0.5, axis=1)
+    dense[:, -1] = 1
+    labels = (dense[:, :-1] @ hidden + 0.1 * draw.normal(size=count) > 0).astype(np.int32)
+    lists = term_ids.ravel(), np.full(term_ids.size, 0.1**0.5)
+    lists = [pa.ListArray.from_arrays(10 * np.arange(count + 1), values) for values in lists]
+    rows = {"label": labels, "features": pa.StructArray.from_arrays(lists, ["term_ids", "weights"])}
+    return spark.createDataFrame(pa.table(rows)), dense * (2 * labels - 1)[:, None]
+
+
+def test_logistic_passes_stay_level_as_the_rows_grow_tenfold(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MIN_SAMPLE_ROWS", 1000)
+    tables = (drawn_examples(spark, count)[0] for count in (2000, 20_000))
+    few, many = (fit_model(rows, 300, LogisticRegression()).details["passes"] for rows in tables)
+    assert many <= few
+
+
+@pytest.mark.parametrize("slack", [0.25, 0.001])
+def test_an_active_set_ends_at_the_minimum_of_all_rows(spark, monkeypatch, slack):
+    monkeypatch.setattr(linear, "_MIN_SAMPLE_ROWS", 1000)
+    monkeypatch.setattr(linear, "_FIRST_SLACK", slack)
+    examples, signed = drawn_examples(spark, 4000)
+    model = fit_model(examples, 300, LinearSvm(cost=10))
+
+    def objective(point):
+        return point @ point / 2 + 10 * (np.maximum(1 - signed @ point, 0) ** 2).sum()
+
+    exact = found = np.append(model.coef, model.intercept)
+    for _ in range(10):
+        active = signed[signed @ exact < 1]
+        exact = np.linalg.solve(np.eye(301) / 20 + active.T @ active, active.sum(axis=0))
+    assert model.details["objective"] == pytest.approx(objective(found), rel=1e-10)
+    assert objective(found) / objective(exact) - 1 <= model.details["excess"] <= 1e-5
+    assert model.details["passes"] < model.details["iterations"] - linear._MAX_SAMPLE_PASSES
+
+
 def test_the_proven_excess_holds_after_every_pass(features):
     trainers = [LogisticRegression(), LogisticRegression(cost=500), LinearSvm()]
     examples, minima = weighted(ROWS), []
