@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextvars
 import math
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
@@ -52,13 +52,13 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into shared scratch space and continue from there.
 
-    The copy outlives any executor, and later passes read only the columns they need. It stays
-    until the enclosing ``releasing_tables`` block ends, or else the application.
+    The copy outlives any executor, and later passes read only the columns and partitions they need.
+    It stays until the enclosing ``releasing_tables`` block ends, or else the application.
     """
-    return _write_and_read(rows, table_folder(rows.sparkSession, name))
+    return _write_and_read(rows, table_folder(rows.sparkSession, name), partition_by)
 
 
 @contextmanager
@@ -80,8 +80,8 @@ def _remove_scratch_folder(spark: SparkSession, folder: str) -> None:
     system.cancelDeleteOnExit(location)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", compression="zstd")
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,32 @@ def term_totals(documents: DataFrame, max_words: int = BIGRAMS.max_words) -> Dat
     return sum_term_totals(partial_term_totals(documents, max_words))
 
 
+def term_history(periods: Mapping[str, DataFrame], settings: TermSettings = BIGRAMS) -> DataFrame:
+    """Count each period's documents once, and list every term's totals by ``periods``.
+
+    Terms that are too rare for a vocabulary even in all periods together are left out.
+    """
+    counted = (
+        partial_term_totals(documents, settings.max_words).withColumn("period", F.lit(name))
+        for name, documents in periods.items()
+    )
+    per_period = reduce(DataFrame.union, counted).groupBy("term", "period")
+    per_period = per_period.agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+    listed = F.collect_list(F.struct("period", "df", "cf")).alias("periods")
+    history = per_period.groupBy("term").agg(listed, F.sum("df").alias("df"))
+    return history.where(F.col("df") >= settings.min_documents).drop("df")
+
+
+def totals_before(history: DataFrame, period: str) -> DataFrame:
+    """The term totals of all earlier periods of a ``term_history``, without a shuffle."""
+    earlier = F.filter("periods", lambda one: one["period"] < period)
+
+    def total(name: str) -> Column:
+        return F.aggregate(earlier[name], F.lit(0).cast("long"), lambda known, more: known + more)
+
+    return history.select("term", total("df").alias("df"), total("cf").alias("cf"))
+
+
 def top_candidates(totals: DataFrame, places: int) -> DataFrame:
     """The ``places`` rows of highest cf and their ties, found from a histogram of cf."""
     frequencies = totals.groupBy("cf").count().orderBy(F.desc("cf")).limit(places)
