@@ -93,8 +93,8 @@ def _cleaner(spark: SparkSession, options: argparse.Namespace) -> Cleaner:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     workflow = Workflow(
         Workspace(spark, options.workspace),
-        CsvSource(options.fake),
-        CsvSource(options.real),
+        CsvSource(options.fake, id_column=options.id_column),
+        CsvSource(options.real, id_column=options.id_column),
         _cleaner(spark, options) if _names_word_lists(options) else None,
         TermSettings(options.max_words, options.min_documents, options.max_terms),
         options.seed,
@@ -105,7 +105,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
     models = [options.model]
     if options.workspace:
-        release = load_release(spark, Workspace(spark, options.workspace).release_path, models)
+        release = load_release(spark, Workspace(spark, options.workspace).path_in_service(), models)
     else:
         release = read_release(spark, options.data, models)
     if options.input:
@@ -145,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
     run.add_argument("--fake", required=True, help="CSV file or folder of fake articles")
     run.add_argument("--real", required=True, help="CSV file or folder of real articles")
+    run.add_argument("--id-column", help="a column of unique whole numbers to use as doc_id")
     run.add_argument("--workspace", required=True, help="folder for tables, models and reports")
     language = run.add_mutually_exclusive_group()
     language.add_argument("--word-lists", help="folder with the three word list tables")

@@ -146,7 +146,7 @@ def backtest_by_month(
     """
     month = F.left(publication_day(F.col("published")).cast("string"), F.lit(7)).alias("month")
     corpus = inputs.corpus(spark, data_dir).select("label", "clean_text", month)
-    corpus = materialize(corpus, "corpus")
+    corpus = materialize(corpus, "corpus", partition_by=["month"])
     undated = F.count_if(F.col("month").isNull()).alias("undated")
     counts = corpus.agg(F.count("*").alias("articles"), undated)
     Workspace(spark, output_dir).summarize(undated_articles=counts)
@@ -159,11 +159,11 @@ def promote_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     A workspace that serves no release yet starts with the data folder's saved one.
     """
     workspace = Workspace(spark, output_dir)
-    if Versions(spark, workspace.release_path).complete():
-        serving = load_release(spark, workspace.release_path, [SVM])
+    if Versions(spark, workspace.path_in_service()).complete():
+        serving = load_release(spark, workspace.path_in_service(), [SVM])
     else:
         serving = read_release(spark, data_dir, [SVM])
-        save_release(serving, workspace.release_path)
+        save_release(serving, workspace.serving_path)
     split = stratified_split(inputs.stored_corpus(spark, data_dir, serving.cleaner))
     return promotion.challenge_release(workspace, serving, split)
 

@@ -27,10 +27,11 @@ def challenge_release(
 ) -> DataFrame:
     """Train a candidate SVM, and let it replace ``serving`` if its F1 on the test side is higher.
 
-    ``serving`` is the workspace's release, and ``split`` a stored corpus that it has cleaned. The
+    ``serving`` is the release in service, and ``split`` a stored corpus that it has cleaned. The
     decision is reported. Vocabulary and model are replaced in one step, and not at all if the
-    candidate loses, ties or fails. Returns each article's margin under the old release, the
-    candidate, and the release that is finally in service as reloaded, beside the decision.
+    candidate loses, ties or fails. The release of the workspace's own run stays, since its features
+    belong to it. Returns each article's margin under the old release, the candidate, and the
+    release that is finally in service as reloaded, beside the decision.
     """
     train = side(split, TRAIN)
     vectorizer = Vectorizer.fit(train)
@@ -46,9 +47,9 @@ def challenge_release(
     decision = [F.lit(value).alias(name) for name, value in decision.items()]
 
     if promoted:
-        save_release(candidate, workspace.release_path)
+        save_release(candidate, workspace.serving_path)
     workspace.summarize(**{DECISION_REPORT: workspace.spark.range(1).select(*decision)})
-    served = _svm_margin(load_release(workspace.spark, workspace.release_path, [SVM]))
+    served = _svm_margin(load_release(workspace.spark, workspace.path_in_service(), [SVM]))
     served = served.alias("served_margin")
     return scores.select(*ARTICLE_KEY, "split", *_CONTENDERS, served, *decision)
 

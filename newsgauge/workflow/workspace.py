@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.cluster import concurrently, scratch_folder
-from newsgauge.sources.versions import Table
+from newsgauge.sources.versions import Table, Versions
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +23,12 @@ class Workspace:
         self.root = root or scratch_folder(spark, "workspace")
         self.features_path = f"{self.root}/features"
         self.release_path = f"{self.root}/release"
+        self.serving_path = f"{self.root}/serving"
+
+    def path_in_service(self) -> str:
+        """Where the release that gives verdicts lies: a promoted one, or else the run's own."""
+        is_promoted = Versions(self.spark, self.serving_path).complete()
+        return self.serving_path if is_promoted else self.release_path
 
     def table(self, name: str) -> Table:
         """A Parquet table for later steps and other jobs to read."""

@@ -245,10 +245,10 @@ def test_each_month_is_judged_by_a_fit_to_the_earlier_ones(spark, data_dir, corp
 
 
 def test_a_candidate_enters_service_only_if_it_is_better(spark, data_dir, corpus, train, tmp_path):
-    path = Workspace(spark, str(tmp_path)).release_path
+    workspace = Workspace(spark, str(tmp_path))
     saved = read_release(spark, data_dir, [SVM])
     always_real = {SVM: LinearModel(np.zeros(saved.vectorizer.width), 1.0)}
-    save_release(dataclasses.replace(saved, models=always_real), path)
+    save_release(dataclasses.replace(saved, models=always_real), workspace.release_path)
 
     idf = brute_force.fit_idf(list(train.values()))
     model = brute_force.exact_fit(weighted(train, idf), idf, hinge=True, cost=1)
@@ -263,7 +263,8 @@ def test_a_candidate_enters_service_only_if_it_is_better(spark, data_dir, corpus
     tie = training.promote_release(spark, data_dir, str(tmp_path)).first()
     assert tie.saved_f1 == tie.candidate_f1 and not tie.promoted
     assert tie.served_margin == tie.saved_margin
-    assert len(Versions(spark, path).complete()) == 2
+    for path in (workspace.release_path, workspace.serving_path):
+        assert len(Versions(spark, path).complete()) == 1
 
 
 def test_calibrated_probabilities_minimize_the_cross_entropy(spark, data_dir):

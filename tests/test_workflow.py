@@ -2,6 +2,7 @@
 
 import csv
 import dataclasses
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from newsgauge import cli
 from newsgauge.operators.cleaning import Cleaner
-from newsgauge.operators.sampling import shuffle_rows
-from newsgauge.operators.scoring import MODEL_NAMES, SVM
+from newsgauge.operators.sampling import shuffle_rows, stratified_split
+from newsgauge.operators.scoring import MODEL_NAMES, SVM, LinearModel
 from newsgauge.sources.feature_store import load_examples
 from newsgauge.sources.releases import load_release
 from newsgauge.sources.tables import table_path
 from newsgauge.workflow import audits, steps
+from newsgauge.workflow.promotion import challenge_release
 from newsgauge.workflow.runner import RUN_REPORT, STEPS, StepFailed, Workflow
 from newsgauge.workflow.workspace import Workspace
 from tests import brute_force, samples
@@ -102,6 +104,26 @@ def test_new_texts_are_classified_with_the_saved_release(spark, finished, tmp_pa
     assert [row.verdict for row in sorted(spark.read.parquet(output).collect())] == ["FAKE", "REAL"]
 
 
+def test_every_article_is_traced_from_its_record_to_its_outcome(finished):
+    rows = audits.trace_articles(finished, "source_file", "record_no").collect()
+    assert len({(row.source_file, row.record_no) for row in rows}) == len(rows) == 200
+    for row in rows:
+        assert row.in_errors == (row.split == "test" and (row.margin > 0) != row.label)
+
+
+def test_a_run_can_be_judged_again_after_a_promotion(spark, finished, workflow):
+    workspace = workflow.workspace
+    shutil.copytree(finished.root, workspace.root, dirs_exist_ok=True)
+    own = load_release(spark, workspace.release_path)
+    poor = dataclasses.replace(own, models={SVM: LinearModel(0 * own.models[SVM].coef, -1.0)})
+    split = stratified_split(workspace.table(steps.CLEANED).read(), seed=7)
+    assert challenge_release(workspace, poor, split).first().promoted
+    assert workspace.path_in_service() == workspace.serving_path
+
+    workflow.run(["evaluate_models"])
+    assert sorted(report(workspace, steps.SUMMARY)) == sorted(report(finished, steps.SUMMARY))
+
+
 def test_reports_are_shown_and_jobs_exported(spark, finished, data_dir, tmp_path, capsys):
     cli.main(["--quiet", "report", steps.SUMMARY, f"--workspace={finished.root}"])
     assert SVM in capsys.readouterr().out
