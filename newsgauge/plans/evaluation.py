@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.cluster import materialize, releasing_tables
 from newsgauge.operators import errors, inspection
 from newsgauge.operators.corpus import ARTICLE_KEY
 from newsgauge.operators.scoring import LOGISTIC, SVM, score, score_models
+from newsgauge.operators.shapley import term_importance
 from newsgauge.plans import inputs
 from newsgauge.sources.releases import read_release
 from newsgauge.workflow import steps
@@ -62,3 +64,11 @@ def publisher_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the saved models lean on datelines, from scoring with and without them."""
     articles = inputs.articles(spark, data_dir)
     return inspection.dateline_effect(articles, read_release(spark, data_dir))
+
+
+@releasing_tables()
+def shapley_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's terms, ranked by their mean absolute Shapley value over the corpus."""
+    release = read_release(spark, data_dir)
+    examples = inputs.released_features(spark, data_dir, release).select("features")
+    return term_importance(materialize(examples, "features"), release.vectorizer, release.models)

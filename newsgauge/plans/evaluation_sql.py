@@ -68,3 +68,23 @@ JOIN (SELECT model, label - 2 AS label, doc_id, predicted AS later FROM scores)
     USING (model, label, doc_id)
 WHERE clean_text <> '' GROUP BY ALL""",
 )
+
+TERM_IMPORTANCE = statement(
+    _SCORED,
+    """
+means AS (
+    SELECT term, (SELECT count(*) FROM corpus) AS n, count(weight) AS holders,
+           coalesce(sum(weight), 0) / (SELECT count(*) FROM corpus) AS mean_weight
+    FROM vocabulary LEFT JOIN weights USING (term) GROUP BY term),
+deviations AS (
+    SELECT term, mean_weight, unnest((SELECT list(model) FROM saved_models)) AS model,
+           (coalesce(present, 0) + (n - holders) * mean_weight) / n AS deviation
+    FROM (SELECT means.*, sum(abs(weight - mean_weight)) AS present
+          FROM means LEFT JOIN weights USING (term) GROUP BY ALL)),
+bases AS (SELECT model, avg(margin) AS base_margin FROM usable GROUP BY model)""",
+    """
+SELECT model, term, mean_weight, abs(coalesce(coef, 0)) * deviation AS importance, base_margin,
+       (row_number() OVER (PARTITION BY model ORDER BY round(importance, 9) DESC, term))::INT
+           AS rank
+FROM deviations JOIN bases USING (model) LEFT JOIN saved_coefficients USING (model, term)""",
+)

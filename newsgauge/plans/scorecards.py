@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsgauge.operators import metrics, roc, sketches
+from newsgauge.operators import metrics, roc, significance, sketches
 from newsgauge.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC curve, reduced to a few hundred exact points for plotting."""
     return sketches.roc_outline(_scores(spark, data_dir))
+
+
+def paired_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether the lead on the articles they share is more than chance."""
+    return significance.paired_tests(_scores(spark, data_dir))

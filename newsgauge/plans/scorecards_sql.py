@@ -108,3 +108,25 @@ MODEL_SUMMARY = statement(
 SELECT *, row_number() OVER (ORDER BY f1 DESC, roc_auc DESC NULLS LAST, model)::INT AS rank
 FROM summary""",
 )
+
+PAIRED_TESTS = statement(
+    _USABLE,
+    """
+judged AS (
+    SELECT sample_id, model, bool_and((margin > 0)::INT = label) AS is_right
+    FROM usable GROUP BY ALL),
+pairs AS (
+    SELECT a.model AS model_a, b.model AS model_b, count(*) AS shared,
+           count(*) FILTER (a.is_right > b.is_right) AS only_a_right,
+           count(*) FILTER (a.is_right < b.is_right) AS only_b_right,
+           only_a_right + only_b_right AS n, least(only_a_right, only_b_right) AS k
+    FROM judged a JOIN judged b USING (sample_id) WHERE a.model < b.model GROUP BY 1, 2),
+chances AS (
+    SELECT *, exp(lgamma(n + 1) - lgamma(heads + 1) - lgamma(n - heads + 1) - n * ln(2)) AS chance
+    FROM (SELECT *, unnest(range(k + 1)) AS heads FROM pairs))""",
+    """
+SELECT model_a, model_b, shared, only_a_right, only_b_right,
+       (only_a_right - only_b_right) / shared AS accuracy_gap,
+       greatest(least(2 * sum(chance), 1), 1e-300) AS p_value
+FROM chances GROUP BY ALL""",
+)
