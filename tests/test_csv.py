@@ -101,7 +101,9 @@ def test_each_file_is_read_by_its_own_header_and_misfits_are_reported(spark, tmp
     assert not any(name.endswith(".csv") for name in articles.inputFiles() + skipped.inputFiles())
 
 
-def test_ids_and_split_do_not_depend_on_place_or_partitioning(spark, tmp_path, monkeypatch, configure):
+def test_ids_and_split_do_not_depend_on_place_or_partitioning(
+    spark, tmp_path, monkeypatch, configure
+):
     found = []
     for place, limit in [("here", 32), ("there", 2**27)]:
         configure("spark.sql.files.maxPartitionBytes", limit * 100)
