@@ -10,7 +10,6 @@ growing size, so that a span costs few alignments if many of its holders would c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,24 +26,21 @@ from newsgauge.llm.seed_join import WORD_BYTES, Seeds, seeds_of, word_hashes
 
 _ROUND_GROWTH = 16
 _SLICE_BYTES = 128 * 1024
-_SPANS = "id long, position int, last int, head int, tail int, ends long, content long, "
-_SPANS += "end_seeds array<long>"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
-
-class Holders(NamedTuple):
-    """The first ``source`` of each ``content``, and all those of two ``ends``, by ``round``."""
-
-    verbatim: DataFrame
-    by_ends: DataFrame
+# A span runs from the seed at ``position`` to that at ``last``, and is anchored at ``head`` and
+# ``tail``. Its ``key`` is the hash of its ``content`` or of its two ``end_seeds``.
+_SPANS = (
+    "id long, position int, last int, head int, tail int, key long, content long, "
+    "end_seeds array<long>"
+)
 
 
 def open_spans(stretches: DataFrame, passages: DataFrame, rules: PassageRules) -> DataFrame:
-    """The open spans: the seeds at ``position`` and ``last``, and hashes of these and all words.
+    """The open spans between seeds that earlier documents hold.
 
     A stretch has an ``id``, its ``start``, its ``words``, and one byte per seed in ``is_held`` that
-    tells whether an earlier document holds it. Where an end lies in a run of one word or phrase,
-    ``head`` or ``tail`` is its innermost echo, so all spans around one such place are alike there.
+    tells whether an earlier document holds it.
     """
     covered = passages.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
     start, end = F.col("start"), F.col("start") + F.length("words") / WORD_BYTES
@@ -63,17 +59,17 @@ def open_spans(stretches: DataFrame, passages: DataFrame, rules: PassageRules) -
             firsts, lasts = _pairs(seeds, is_held, is_held, rules.span_distances)
             places, open_before = _open_words(part, seeds)
             is_open = open_before[places[lasts] + rules.seed_words] > open_before[places[firsts]]
-            yield _span_rows(part, seeds, firsts[is_open], lasts[is_open], rules)
+            yield _span_rows(part, seeds, firsts[is_open], lasts[is_open], is_held, rules)
 
     return unexplained.mapInArrow(list_open, _SPANS)
 
 
 def span_holders(
     stretches: DataFrame, spans: DataFrame, rules: PassageRules, scratch: Scratch
-) -> Holders:
-    """The first holder of each wording between the ends of some span.
+) -> DataFrame:
+    """For the ``key`` of each span, the first ``source`` of each wording, with its ``round``.
 
-    The earliest holder of two ends is in round 0. The others are dealt by a hash of their id, such
+    The earliest holder of a key is in round 0. The others are dealt by a hash of their id, such
     that about ``16 ** r`` of them come up until round r.
     """
 
@@ -91,64 +87,59 @@ def span_holders(
             places = np.searchsorted(seeds.row, rows) + wanted.field("at").to_numpy()
             sides[places] = wanted.field("sides")
             pairs = _pairs(seeds, sides & 1 > 0, sides & 2 > 0, rules.source_distances)
-            yield _span_rows(part, seeds, *pairs, rules)
+            yield _span_rows(part, seeds, *pairs, np.ones(len(sides), bool), rules)
 
     distinct = stretches.groupBy("words").agg(F.min(F.struct("id", "start")).alias("first"))
-    distinct = scratch.store(distinct.select("first.*", "words"), "distinct-stretches")
     ends = spans.select(F.posexplode("end_seeds").alias("side", "seed"))
     ends = ends.groupBy("seed").agg(F.bit_or(F.col("side") + 1).alias("sides"))
+    keys = spans.groupBy("key").agg(F.max("id").alias("last_asker"))
+    distinct = scratch.store(distinct.select("first.*", "words"), "distinct-stretches")
+
     seeds = distinct.mapInArrow(list_seeds, "id long, start int, at long, seed long")
     wanted = frames.look_up(seeds, scratch.store(ends, "end-seeds"), "seed", F.col("id"), "inner")
     places = F.collect_list(F.struct("at", "sides")).alias("wanted")
-    wanted = wanted.groupBy("id", "start").agg(places)
-
-    held = distinct.join(wanted, ["id", "start"]).mapInArrow(list_spans, _SPANS)
-    askers = scratch.store(spans.groupBy("ends").agg(F.max("id").alias("last_asker")), "ends")
-    held = frames.look_up(held, askers, "ends", F.col("id"), "inner").where("id < last_asker")
-    source = F.min(F.struct("id", "position", "last", "head", "tail")).alias("source")
-    wordings = scratch.store(held.groupBy("ends", "content").agg(source), "wordings")
-
-    in_holder = Window.partitionBy("ends", "source.id").orderBy("source")
+    held = distinct.join(wanted.groupBy("id", "start").agg(places), ["id", "start"])
+    held = held.mapInArrow(list_spans, _SPANS)
+    held = frames.look_up(held, scratch.store(keys, "keys"), "key", F.col("id"), "inner")
+    source = F.min(F.struct("id", "head", "tail")).alias("source")
+    wordings = held.where("id < last_asker").groupBy("key", "content").agg(source)
+    wordings = scratch.store(wordings, "wordings")
+
+    in_holder = Window.partitionBy("key", "source.id").orderBy("source")
     lot = F.pmod(F.xxhash64("source.id", F.row_number().over(in_holder)), F.lit(2**32)) / 2**32
     totals = F.count("*").alias("count"), F.min("source").alias("earliest")
-    places = wordings.select("ends", F.col("source").dropFields("position", "last").alias("source"))
-    counted = frames.with_group_values(places.distinct(), "ends", "source", *totals)
+    counted = frames.with_group_values(wordings, "key", "content", *totals)
     by_lot = F.ceil(F.log(float(_ROUND_GROWTH), F.greatest(lot * F.col("count"), F.lit(2))))
     number = F.when(F.col("source") == F.col("earliest"), 0).otherwise(by_lot)
-    dealt = counted.select("ends", "source", number.alias("round"))
-    return Holders(wordings.select("content", "source"), scratch.store(dealt, "holders"))
+    return scratch.store(counted.select("key", "source", number.alias("round")), "holders")
 
 
-def with_earlier_holder(spans: DataFrame, holders: Holders) -> DataFrame:
-    """The spans that some holder can close, with the source of those that are held ``verbatim``."""
-    earliest = holders.by_ends.where("round = 0").selectExpr("ends", "source.id AS earliest")
-    spans = frames.look_up(spans, earliest, "ends", F.col("id"), "inner").where("earliest < id")
-    spans = frames.look_up(spans, holders.verbatim, "content", F.col("id"), "left")
-    verbatim = F.when(F.col("source.id") < F.col("id"), F.col("source")).alias("verbatim")
-    return spans.select("id", "position", "last", "head", "tail", "ends", verbatim)
+def with_earlier_holder(spans: DataFrame, holders: DataFrame) -> DataFrame:
+    """The spans that some holder may close."""
+    earliest = holders.where("round = 0").selectExpr("key", "source.id AS earliest")
+    spans = frames.look_up(spans, earliest, "key", F.col("id"), "inner")
+    return spans.where("earliest < id").drop("earliest", "end_seeds")
 
 
-def anchors_of_round(
-    spans: DataFrame, holders: Holders, number: int, rules: PassageRules
-) -> DataFrame:
-    """Both ends of each span in its earlier holders of one round.
+def anchors_of_round(spans: DataFrame, holders: DataFrame, number: int) -> DataFrame:
+    """Per ``id`` and ``source_id``, the ``anchors`` of the spans in their holders of one round.
 
-    A span that an earlier text holds verbatim is anchored there alone, all along its length.
+    An anchor is a ``position``, a ``source_position`` and the ``count`` of seeds shared from there.
     """
-    along = (
-        F.array_append(F.sequence(first, last, F.lit(rules.seed_words)), F.col(last))
-        for first, last in (("position", "last"), ("verbatim.position", "verbatim.last"))
+    chosen = holders.where(F.col("round") == number)
+    pairs = frames.look_up(spans, chosen, "key", F.col("id"), "inner")
+
+    def anchor(end: str, count: Column) -> Column:
+        places = F.col(end).alias("position"), F.col("source")[end].alias("source_position")
+        return F.struct(*places, count.alias("count"))
+
+    shared = F.when(F.col("key") == F.col("content"), F.col("tail") - F.col("head")).otherwise(1)
+    both_ends = F.array(anchor("head", shared), anchor("tail", F.lit(1)))
+    return (
+        pairs.where("source.id < id")
+        .groupBy("id", F.col("source.id").alias("source_id"))
+        .agg(F.flatten(F.collect_list(both_ends)).alias("anchors"))
     )
-    # A longer span that is held verbatim is covered by the shortest ones within it.
-    shortest = spans.where(F.col("last") - F.col("position") == rules.span_distances[0])
-    copied = shortest.select("id", "verbatim.id", F.inline(F.arrays_zip(*along)))
-
-    places = spans.where("verbatim IS NULL").select("id", "ends", "head", "tail").distinct()
-    chosen = holders.by_ends.where(F.col("round") == number)
-    pairs = frames.look_up(places, chosen, "ends", F.col("id"), "inner").where("source.id < id")
-    ends = F.arrays_zip(F.array("head", "tail"), F.array("source.head", "source.tail"))
-    edited = pairs.select("id", "source.id", F.inline(ends))
-    return copied.union(edited).toDF("id", "source_id", "position", "source_position").distinct()
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,14 +158,6 @@ def _pairs(
     return firsts[fits], lasts[fits]
 
 
-def _tiling(spans: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
-    """Of spans with the same words that overlap in a text, keep the few that cover all of them."""
-    ids, positions, contents = (spans[name].to_numpy() for name in ("id", "position", "content"))
-    places = arrays.mix(ids.view(np.uint64)) + (positions // rules.min_words).astype(np.uint64)
-    keys = pd.Series(arrays.mix(places) ^ contents.view(np.uint64))
-    return spans.filter(~(keys.duplicated() & keys.duplicated(keep="last")).to_numpy())
-
-
 def _open_words(stretches: pa.RecordBatch, seeds: Seeds) -> tuple[np.ndarray, np.ndarray]:
     """Where each seed starts among all words, and how many words before each place are open."""
     _, offsets = word_hashes(stretches["words"])
@@ -191,24 +174,43 @@ def _span_rows(
     seeds: Seeds,
     firsts: np.ndarray,
     lasts: np.ndarray,
+    is_shared: np.ndarray,
     rules: PassageRules,
 ) -> pa.RecordBatch:
-    """The spans between some seeds. Their contents are hashed by differences of one running sum."""
-    hashes = seeds.hash.view(np.uint64)
+    """The spans between some seeds by their ends, and the shortest gapless ones by content too.
+
+    Where an end lies in a run of one word or phrase, its innermost echo is the anchor, and all
+    spans around that place become one. Wholly inside such a run, the shortest spans stand for all.
+    """
+    first_echo, last_echo = seeds.echoes(rules.seed_words)
+    is_run = last_echo[firsts] >= first_echo[lasts]
+    heads, tails = np.where(is_run, [firsts, lasts], [last_echo[firsts], first_echo[lasts]])
+    spans = pd.DataFrame({"position": firsts, "last": lasts, "head": heads, "tail": tails})
+    is_shortest, gaps = lasts - firsts == rules.span_distances[0], arrays.offsets_of(~is_shared)
+    places = spans[is_shortest | ~is_run].groupby(["head", "tail"], as_index=False)
+    by_ends = places.agg({"position": "min", "last": "max"})
+    whole = spans[is_shortest & (gaps[firsts] == gaps[lasts])]
+    whole = whole.assign(head=whole["position"], tail=whole["last"])
+    spans = {name: np.append(by_ends[name], whole[name]) for name in by_ends}
+
+    # Contents are hashed by differences of one running sum.
+    hashes, firsts, lasts = seeds.hash.view(np.uint64), spans["position"], spans["last"]
     bases = _MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)
     powers, inverses = (np.cumprod(np.full(len(hashes), base, np.uint64)) for base in bases)
     sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    contents = (sums[lasts + 1] - sums[firsts]) * inverses[firsts]
+    ends = arrays.mix(hashes[firsts]) + hashes[lasts]
+    keys = np.append(ends[: len(by_ends)], contents[len(by_ends) :])
 
-    first_echo, last_echo = seeds.echoes(rules.max_step)
-    inner = last_echo[firsts], first_echo[lasts]
-    heads, tails = np.where(inner[0] < inner[1], inner, [firsts, lasts])
     positions = (stretches["start"].to_numpy()[seeds.row] + seeds.position).astype(np.int32)
-    places = {"position": firsts, "last": lasts, "head": heads, "tail": tails}
-
     end_seeds = np.column_stack([seeds.hash[firsts], seeds.hash[lasts]]).ravel()
-    columns = {"id": stretches["id"].take(seeds.row[firsts])}
-    columns |= {name: positions[indexes] for name, indexes in places.items()}
-    columns["ends"] = (arrays.mix(hashes[firsts]) + hashes[lasts]).view(np.int64)
-    columns["content"] = ((sums[lasts + 1] - sums[firsts]) * inverses[firsts]).view(np.int64)
+    columns = {"id": stretches["id"].to_numpy()[seeds.row[firsts]]}
+    columns |= {name: positions[spans[name]] for name in ("position", "last", "head", "tail")}
+    columns |= {"key": keys.view(np.int64), "content": contents.view(np.int64)}
     columns["end_seeds"] = pa.ListArray.from_arrays(2 * np.arange(len(firsts) + 1), end_seeds)
-    return _tiling(pa.record_batch(columns), rules)
+
+    # Of equal spans that start close together, the first and the last cover all.
+    nearby = (seeds.row[firsts] << 32 | columns["position"] // rules.min_words).view(np.uint64)
+    alike = pd.Series(arrays.mix(arrays.mix(nearby) + keys) + contents)
+    is_inner = alike.duplicated() & alike.duplicated(keep="last")
+    return pa.record_batch(columns).filter(~is_inner.to_numpy())

@@ -17,6 +17,7 @@ from dataclasses import replace
 from itertools import chain as concatenated
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,10 +138,8 @@ def _match_first_holders(
         docs: pa.Table, seeds: Seeds, source_ids: np.ndarray, source_positions: np.ndarray
     ) -> pa.Table:
         ids = docs["id"].to_numpy()[seeds.row]
-        is_held, (first_echo, last_echo) = source_ids < ids, seeds.echoes(rules.max_step)
-        # In a run of one word or phrase, all echoes would point to one place, each on a diagonal of
-        # its own. The run's start is its anchor, and what that leaves of it becomes open spans.
-        chosen = np.flatnonzero(is_held & (first_echo == np.arange(len(ids))))
+        is_held, (first_echo, last_echo) = source_ids < ids, seeds.echoes(rules.seed_words)
+        chosen = np.flatnonzero(is_held & _is_anchor(first_echo, last_echo, rules))
         anchors = (one[chosen] for one in (ids, source_ids, seeds.position, source_positions))
         is_repeat = is_held | (first_echo != last_echo) | (source_positions != seeds.position)
         found = _chains(*anchors, rules), _stretches(docs, seeds, is_repeat, is_held, rules)
@@ -154,6 +153,20 @@ def _match_first_holders(
     return chains.select(_CHAINS.names), stretches.select(_STRETCHES.names)
 
 
+def _is_anchor(first_echo: np.ndarray, last_echo: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Mark every seed, but in a run of one word or phrase only one per passage length.
+
+    All echoes point to one place, each on a diagonal of its own. Alignments from the run's start
+    and from these echoes cover the same words as those from all of them.
+    """
+    is_anchor = first_echo == np.arange(len(first_echo))
+    echoes = np.flatnonzero(~is_anchor)
+    lengths_left = (last_echo[echoes] - echoes) // max(rules.span_distances[0], 1)
+    is_last = ~pd.Series(last_echo[echoes] << 32 | lengths_left).duplicated(keep="last").to_numpy()
+    is_anchor[echoes] = is_last & (lengths_left > 0)
+    return is_anchor
+
+
 def _add_other_holders(
     alignments: DataFrame,
     stretches: DataFrame,
@@ -169,15 +182,17 @@ def _add_other_holders(
     spans = scratch.store(with_earlier_holder(spans, holders), "open-spans")
     # Only the ends of a span are anchors, so a chain must reach from one to the other.
     wide = replace(rules, max_gap=max(rules.max_gap, rules.source_distances[-1]))
-    for number in sorted(holders.by_ends.agg(F.collect_set("round")).first()[0]):
-        anchors = anchors_of_round(spans, holders, number, rules)
-        chains = scratch.store(_chain_anchors(anchors, wide), "chains")
-        if chains.isEmpty():
-            continue
-        alignments = alignments.union(scratch.store(_align(chains, coded, rules), "alignments"))
-        spans = scratch.store(_outside(spans, _passages(alignments), rules), "open-spans")
+    last_round = holders.agg(F.max("round")).first()[0] or 0
+    for number in range(last_round + 1):
         if spans.isEmpty():
             break
+        chains = _chain_anchors(anchors_of_round(spans, holders, number), wide)
+        if (chains := scratch.store(chains, "chains")).isEmpty():
+            continue
+        more = scratch.store(_align(chains, coded, rules), "alignments")
+        alignments = alignments.union(more)
+        if number < last_round and not more.isEmpty():
+            spans = scratch.store(_outside(spans, _passages(alignments), rules), "open-spans")
     return alignments
 
 
@@ -207,17 +222,17 @@ def _runs(is_break: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return borders[:-1], borders[1:] - 1
 
 
-def _chain_anchors(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """Chain rows of ``id``, ``source_id``, ``position`` and ``source_position``."""
+def _chain_anchors(pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """Chain the result of ``anchors_of_round``."""
 
     def chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places = flatten(batch["places"])
-            ids = (batch[name].to_numpy()[rows] for name in ("id", "source_id"))
-            yield from _chains(*ids, *map(np.asarray, places.flatten()), rules).to_batches()
+            rows, anchors = flatten(batch["anchors"])
+            *starts, counts = map(np.asarray, anchors.flatten())
+            ids = (np.repeat(batch[name].to_numpy()[rows], counts) for name in ("id", "source_id"))
+            positions = (arrays.index_ranges(side, counts) for side in starts)
+            yield from _chains(*ids, *positions, rules).to_batches()
 
-    places = F.collect_list(F.struct("position", "source_position")).alias("places")
-    pairs = anchors.groupBy("id", "source_id").agg(places)
     return pairs.mapInArrow(chain_pairs, from_arrow_schema(_CHAINS))
 
 
@@ -260,11 +275,14 @@ def _chains(
 
 def _with_excerpts(chains: DataFrame, coded: DataFrame) -> DataFrame:
     """Add the words around each chain in both texts."""
+    involved = chains.select(F.explode(F.array("id", "source_id")).alias("id"))
+    if frames.is_small(involved):
+        coded = coded.join(F.broadcast(involved), "id", "left_semi")
+    once = coded.groupBy("id").agg(F.min("words").alias("words"))
 
     def with_excerpt(wanted: DataFrame, side: str) -> DataFrame:
         key, first, size = (f"{side}{name}" for name in ("id", "first", "size"))
-        ids = frames.broadcast_if_small(chains.select(key).distinct())
-        texts = coded.select(F.col("id").alias(key), "words").join(ids, key, "left_semi").distinct()
+        texts = once.withColumnRenamed("id", key)
         excerpt = F.substring("words", F.col(first) * WORD_BYTES + 1, F.col(size) * WORD_BYTES)
         return wanted.join(texts, key).withColumn(f"{side}excerpt", excerpt).drop("words")
 
