@@ -5,7 +5,7 @@ words. Menus, shouting, symbol noise and word lists do not. Both histograms of a
 compared with the language's by Jensen-Shannon distance, which runs from 0 (equal) to 1 (disjoint).
 
 A text in a language without a profile cannot be told from junk by its letters or words. It is held
-against the shape that prose has in any language: its shares of letters, capitals, digits and signs.
+against the shape that prose has in any language: its shares of vowels, capitals, digits and signs.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ from newsgauge.llm.texts import CHARACTER_CLASSES, Words, class_counts, slices
 
 UNDETERMINED_LANGUAGE = "und"
 
-# Typical characters per thousand, in scripts with and without spaces between words. The first bin
-# has all small letters, and the others are the character classes from 'capital' on.
-PROSE_SHAPES = ((800, 15, 2, 158, 20, 5, 0, 0), (900, 2, 5, 20, 3, 70, 0, 0))
+# Typical characters per thousand, in scripts with and without spaces between words. The bins are
+# vowels, consonants, and the character classes from 'capital' on.
+PROSE_SHAPES = ((320, 480, 15, 2, 158, 20, 5, 0, 0), (360, 540, 2, 5, 20, 3, 70, 0, 0))
+_VOWEL_SHARE = 0.4
 
 _VERDICT_FIELDS = (
     "reference_lang string, char_distance double, word_distance double, shape_distance double, "
@@ -61,7 +62,7 @@ class DivergenceLimits:
 
     max_char_distance: float = 0.27
     max_word_distance: float = 0.32
-    max_shape_distance: float = 0.2
+    max_shape_distance: float = 0.18
     min_chars: int = 150
     min_words: int = 25
 
@@ -255,8 +256,11 @@ def _judge(
 
 def _shape_test(classes: np.ndarray, limits: DivergenceLimits) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distance from the nearest shape of prose, and whether it passes."""
-    small_letters, others = np.split(classes, [CHARACTER_CLASSES.index("capital")], axis=1)
-    shapes, n_chars = np.column_stack([small_letters.sum(axis=1), others]), classes.sum(axis=1)
+    vowels, consonants, foreign, *others = classes.T
+    # A letter beyond a-z counts as whichever of the two kinds the text is short of.
+    letters = vowels + consonants + foreign
+    vowels = np.clip(_VOWEL_SHARE * letters, vowels, vowels + foreign)
+    shapes, n_chars = np.column_stack([vowels, letters - vowels, *others]), classes.sum(axis=1)
     distance = np.min([jensen_shannon_distance(shapes, np.array(one)) for one in PROSE_SHAPES], 0)
     is_near = _beyond_chance(distance, shapes.shape[1], n_chars) <= limits.max_shape_distance
     return distance, is_near | (n_chars < limits.min_chars)

@@ -39,10 +39,10 @@ def small():
     return folder, dict(sorted(column(folder, "documents", "doc_id", "text").items()))
 
 
-def test_assigned_tokens_are_masked_and_no_word_is(spark, small):
-    folder, texts = small
-    rows = queries.secret_findings(spark, folder).collect()
-    assert sorted(row.doc_id for row in rows) == list(texts) and any(row.secrets for row in rows)
+def test_assigned_tokens_are_masked_and_no_word_is(spark, samples):
+    texts = column(samples, "documents", "doc_id", "text")
+    rows = queries.secret_findings(spark, samples).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.secrets for row in rows)
     for row in rows:
         assert row.text == re.sub(r'(?<=token = ")[0-9a-f]{40}', MASK, texts[row.doc_id])
 

@@ -133,6 +133,10 @@ def test_prose_in_a_language_without_a_profile_stays(documents, profiles):
 def test_junk_goes_under_any_tag_however_many_words_that_tag_has(documents, copies):
     tags = [None, "", "EN", "en-US", "xx"]
     junk = [(None, corpora.junk(200, n), tag) for tag in tags for n in range(4 * copies)]
+    draw = random.Random(copies)
+    for tag in tags * copies:
+        noise = ("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(200))
+        junk.append((None, " ".join(noise), tag))
     prose = [(0, corpora.prose(200, n), tag) for tag in tags for n in range(copies)]
     docs = documents(ROWS[:80] + junk + prose, SCHEMA)
     found = measure_divergence(docs, fit_profiles(docs)).collect()
