@@ -6,8 +6,6 @@ Both kinds read a text with one space before it, as SentencePiece models do by t
 from __future__ import annotations
 
 from itertools import count
-from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +27,9 @@ _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
 
-class TokenizerFile(NamedTuple):
-    """The content of a ``tokenizers`` JSON file or of a SentencePiece model."""
-
-    content: bytes
-    is_json: bool
-
-    @classmethod
-    def read(cls, path: str) -> TokenizerFile:
-        """Read the file where the job is submitted. Its ending tells the kind."""
-        return cls(Path(path).read_bytes(), path.endswith(".json"))
-
-    def open(self) -> ByteLevelTokens | PieceTokens:
-        """A tokenizer that remembers the words it has met."""
-        return ByteLevelTokens(self.content.decode()) if self.is_json else PieceTokens(self.content)
+def open_tokenizer(name: str, content: bytes) -> ByteLevelTokens | PieceTokens:
+    """The tokenizer of a ``tokenizers`` JSON file or a SentencePiece model, as its name tells."""
+    return ByteLevelTokens(content.decode()) if name.endswith(".json") else PieceTokens(content)
 
 
 class ByteLevelTokens:

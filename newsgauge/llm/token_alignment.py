@@ -8,6 +8,7 @@ ends at the same byte is a link, and the links cut both sides into groups with e
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 from newsgauge.cluster import MAX_BROADCAST_ROWS, collect_bounded, spread
 from newsgauge.llm import frames
 from newsgauge.llm import texts as arrays
-from newsgauge.llm.byte_tokens import TokenizerFile, with_leading_space
+from newsgauge.llm.byte_tokens import open_tokenizer, with_leading_space
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_overlaps")
 OUTPUTS = {
@@ -50,7 +51,8 @@ def align_tokens(
 ) -> DataFrame:
     """One row per document: its id, the numbers in ``COUNTS``, and the chosen ``outputs``.
 
-    Each file is a byte-level ``tokenizers`` file or a SentencePiece model. The outputs are:
+    Each file is a byte-level ``tokenizers`` file or a SentencePiece model, and is read where the
+    job is submitted. The outputs are:
 
     - ``a_ids`` and ``b_ids``: the tokens of a space and the whole text, without special tokens.
     - ``overlaps``: the places, from 0, of every two tokens that share a byte.
@@ -67,7 +69,7 @@ def align_tokens(
     rows = spread(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")))
     added = [f"{name} long" for name in COUNTS] + [f"{name} {OUTPUTS[name]}" for name in outputs]
     schema = StructType([rows.schema["id"], *StructType.fromDDL(", ".join(added))])
-    files = [TokenizerFile.read(path) for path in (a_file, b_file)]
+    files = [(path, Path(path).read_bytes()) for path in (a_file, b_file)]
     shared = docs.sparkSession.sparkContext.broadcast({"files": files})
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +139,8 @@ def _link_codes(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Aligner:
     """Two tokenizers, and the decimal form of every id before every separator."""
 
-    def __init__(self, *files: TokenizerFile):
-        self._tokenizers = [file.open() for file in files]
+    def __init__(self, *files: tuple[str, bytes]):
+        self._tokenizers = [open_tokenizer(*file) for file in files]
         ids = range(max(len(tokenizer.spellings) for tokenizer in self._tokenizers))
         self._numerals = pa.array([f"{one}{mark}" for one in ids for mark in _SEPARATORS])
 
