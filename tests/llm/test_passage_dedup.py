@@ -189,6 +189,23 @@ def test_a_copy_of_a_text_that_repeats_its_own_lines_goes_whole(documents):
     assert spans(documents, [text, text]) == [(1, 0, 2700, 0)]
 
 
+def test_no_window_is_missed_in_texts_stitched_from_few_lines_and_runs(documents):
+    draw, texts = random.Random(2), []
+    for family in range(30):
+        pool = [own_words(draw.choice([1, 2, 5, 8, 12, 30]), f"{family}p{n}") for n in range(4)]
+        for _ in range(8):
+            parts = (draw.choice(pool) * draw.choice([1, 1, 2, 9, 40]) for _ in range(6))
+            texts.append([word for part in parts for word in part[: draw.randint(20, 130)]])
+
+    first, expected = {}, set()
+    for number, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), number) != number:
+                expected.update((number, place) for place in range(at, at + 50))
+    found = {(row[0], at) for row in spans(documents, texts) for at in range(*row[1:3])}
+    assert len(expected) > 10_000 and sorted(expected - found) == []
+
+
 @pytest.fixture
 def chain_counts(monkeypatch):
     counts, align = [], passage_dedup._align

@@ -8,7 +8,6 @@ from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
