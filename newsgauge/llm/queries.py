@@ -20,7 +20,7 @@ from newsgauge.llm.piece_model import PieceModel
 from newsgauge.llm.secret_scan import SecretScanner
 from newsgauge.llm.sharding import assign_shards, shard_of, write_shards
 from newsgauge.llm.shingles import Similarity
-from newsgauge.llm.token_alignment import LINK_BYTES, align_tokens, count_links, score_links
+from newsgauge.llm.token_alignment import align_tokens, count_links, score_links
 from newsgauge.llm.urls import UrlRule
 from newsgauge.sources.tables import table_path
 
@@ -177,7 +177,6 @@ def aligned_tokens(
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     aligned = align_tokens(docs, *files, ["groups", "links"]).withColumn("groups_sha256", digest)
     aligned = materialize(aligned.drop("groups"), "aligned-tokens")
-    n_links = (F.octet_length("links") / LINK_BYTES).cast("long").alias("n_links")
-    sizes = "doc_id", "n_a", "n_b", "n_groups", n_links
+    sizes = "doc_id", "n_a", "n_b", "n_groups", "n_links"
     scored = score_links(aligned, count_links(aligned))
     return scored.select(*sizes, "n_best", "count_sum", "groups_sha256", "n_overlaps")

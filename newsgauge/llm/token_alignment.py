@@ -23,7 +23,7 @@ from newsgauge.llm import frames
 from newsgauge.llm import texts as arrays
 from newsgauge.llm.byte_tokens import open_tokenizer, with_leading_space
 
-COUNTS = ("n_a", "n_b", "n_groups", "n_overlaps")
+COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_overlaps")
 OUTPUTS = {
     "a_ids": "array<int>",
     "b_ids": "array<int>",
@@ -32,8 +32,8 @@ OUTPUTS = {
     "groups": "string",
     "links": "binary",
 }
-LINK_BYTES = 8
 
+_LINK_BYTES = 8
 _SLICE_BYTES = 2 * 1024 * 1024
 _MERGE_BYTES = 256 * 1024
 # What follows an id in ``groups``: within a side, after side A, after side B, and at the very end.
@@ -58,7 +58,8 @@ def align_tokens(
     - ``overlaps``: the places, from 0, of every two tokens that share a byte.
     - ``group_ends``: the places of the last two tokens of each group.
     - ``groups``: the ids by group, written like ``a1,a2|b1;a3|b2,b3``.
-    - ``links``: the last A and B id of each group, as 32-bit little-endian numbers.
+    - ``links``: the last A and B id of each group, as 32-bit little-endian numbers in one
+      Zstandard frame. Unpacked, they would be several times as large as the text.
 
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it. Texts
     of any length, repeated rows and rows with a null id are each aligned. An empty table stays
@@ -94,11 +95,14 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, counts = pc.value_counts(_link_codes(batch["links"])[0]).flatten()
-            a_ids, b_ids = pairs.to_numpy().view("<i4").reshape(-1, 2).T
+            counted = (pc.value_counts(codes) for codes, _ in _link_codes(*batch.columns))
+            table = pa.Table.from_struct_array(pa.concat_arrays(list(counted)))
+            sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            a_ids, b_ids = sums["values"].to_numpy().view("<i4").reshape(-1, 2).T
+            counts = sums["counts_sum"].to_numpy()
             yield pa.record_batch({"a_id": a_ids, "b_id": b_ids, "count": counts})
 
-    partial = aligned.select("links").mapInArrow(tally, "a_id int, b_id int, count long")
+    partial = aligned.select("links", "n_links").mapInArrow(tally, "a_id int, b_id int, count long")
     totals = partial.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return totals.withColumn("is_best", F.col("count") == highest)
@@ -115,25 +119,27 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     values = [np.append(table[name], 0).astype(np.int64) for name in ("is_best", "count")]
     shared = aligned.sparkSession.sparkContext.broadcast((codes, values))
 
-    def sum_slice(links: pa.Array) -> pa.Array:
+    def sum_slice(own: np.ndarray, offsets: np.ndarray) -> pa.Array:
         known, per_pair = shared.value
-        own, offsets = _link_codes(links)
         places = pc.index_in(own, pa.array(known)).fill_null(len(known)).to_numpy()
         sums = [np.diff(arrays.offsets_of(one[places])[offsets]) for one in per_pair]
         return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
     @F.arrow_udf("n_best long, count_sum long")
-    def link_sums(links: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sum_slice(links[part]) for part in arrays.row_ranges(links)])
+    def link_sums(links: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sum_slice(*part) for part in _link_codes(links, sizes)])
 
-    scored = frames.packed(aligned, link_sums("links").alias("sums")).select("row", "sums.*")
-    return frames.unpacked(scored, "n_best", "count_sum")
+    scored = frames.packed(aligned, link_sums("links", "n_links").alias("sums"))
+    return frames.unpacked(scored.select("row", "sums.*"), "n_best", "count_sum")
 
 
-def _link_codes(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All links as one number each, and the offsets of the documents among them."""
-    data, offsets = arrays.raw_bytes(links.cast(pa.binary()))
-    return data.view("<i8"), offsets // LINK_BYTES
+def _link_codes(links: pa.Array, sizes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of documents: their links as one number each, and their offsets among those."""
+    codec, sizes = pa.Codec("zstd"), sizes.to_numpy()
+    for part in arrays.row_ranges(links):
+        packed = zip(links[part].to_pylist(), (_LINK_BYTES * sizes[part]).tolist())
+        unpacked = b"".join(codec.decompress(frame, size) for frame, size in packed if size)
+        yield np.frombuffer(unpacked, "<i8"), arrays.offsets_of(sizes[part])
 
 
 class _Aligner:
@@ -154,6 +160,7 @@ class _Aligner:
                 is_spelled = pc.and_(pc.equal(a.spelled, wanted), pc.equal(b.spelled, wanted))
                 sides = (side.only(is_spelled) for side in (a, b))
                 yield first + part.start, _Alignment(*sides, self._numerals)
+            pa.default_memory_pool().release_unused()
 
 
 class _Side:
@@ -210,8 +217,10 @@ class _Alignment:
         self._link_offsets = np.searchsorted(linked, self._overlap_offsets)
 
     def counts(self) -> list[np.ndarray]:
-        offsets = self._a.offsets, self._b.offsets, self._link_offsets, self._overlap_offsets
-        return [np.diff(one) for one in offsets]
+        # Every group ends in exactly one link.
+        links = np.diff(self._link_offsets)
+        sides = (np.diff(side.offsets) for side in (self._a, self._b))
+        return [*sides, links, links, np.diff(self._overlap_offsets)]
 
     def a_ids(self) -> pa.Array:
         return self._a.lists
@@ -228,7 +237,8 @@ class _Alignment:
     def links(self) -> pa.Array:
         a_lasts, b_lasts = self._links
         pairs = np.column_stack([self._a.ids[a_lasts], self._b.ids[b_lasts]]).astype("<i4")
-        return arrays.from_bytes(pairs.ravel(), LINK_BYTES * self._link_offsets, pa.binary())
+        codec, per_text = pa.Codec("zstd"), np.split(pairs, self._link_offsets[1:-1])
+        return pa.array([codec.compress(own.tobytes(), asbytes=True) for own in per_text])
 
     def groups(self) -> pa.Array:
         a_codes, b_codes = (side.ids * len(_SEPARATORS) for side in (self._a, self._b))

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,6 +32,10 @@ def piece_bytes(one):
     return bytes([int(piece[1:-1], 16)]) if B.is_byte(one) else piece.replace("▁", " ").encode()
 
 
+def packed(pairs):
+    return pa.compress(b"".join(struct.pack("<ii", *pair) for pair in pairs), "zstd", asbytes=True)
+
+
 def plain_alignment(text):
     a, b = A.encode(f" {text}", add_special_tokens=False).ids, B.encode(text or "")
     if not text or b"".join(map(piece_bytes, b)) != f" {text}".encode():
@@ -44,14 +49,14 @@ def plain_alignment(text):
         ",".join(map(str, a[i0 + 1 : i + 1])) + "|" + ",".join(map(str, b[j0 + 1 : j + 1]))
         for (i0, j0), (i, j) in zip([(-1, -1), *ends], ends)
     )
-    links = b"".join(struct.pack("<ii", a[i], b[j]) for i, j in ends)
-    counts = len(a), len(b), len(ends), len(overlaps)
+    links = packed((a[i], b[j]) for i, j in ends)
+    counts = len(a), len(b), len(ends), len(set(a_ends) & set(b_ends)), len(overlaps)
     return *counts, a, b, overlaps, ends, ";".join(groups), links
 
 
 def assert_aligned_plainly(documents, rows):
     found = align_tokens(documents(rows), *FILES, list(OUTPUTS)).collect()
-    plain = [[*row[:7], *(list(map(tuple, one)) for one in row[7:9]), *row[9:]] for row in found]
+    plain = [[*row[:8], *([*map(tuple, one)] for one in row[8:10]), *row[10:]] for row in found]
     expected = [(doc_id, *plain_alignment(text)) for doc_id, text in rows]
     assert corpora.in_order(plain) == corpora.in_order(expected)
 
@@ -76,8 +81,8 @@ def test_either_kind_of_tokenizer_may_be_either_side(documents):
 
 def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(documents):
     def linked(*lists):
-        packed = (b"".join(struct.pack("<ii", *pair) for pair in pairs) for pairs in lists)
-        return documents(enumerate(packed), "doc_id long, links binary")
+        rows = ((number, packed(pairs), len(pairs)) for number, pairs in enumerate(lists))
+        return documents(rows, "doc_id long, links binary, n_links long")
 
     counts = count_links(linked([(1, 7), (1, 7), (2, 7)], [(2, 7), (3, 7), (1, 8)], []))
     expected = [(1, 7, 2, True), (1, 8, 1, True), (2, 7, 2, True), (3, 7, 1, False)]
@@ -91,20 +96,20 @@ def test_tables_without_rows_or_tokens_have_no_links(documents):
     for rows in ([], [(0, None), (1, "")]):
         aligned = align_tokens(documents(rows), *FILES, ["links"])
         scored = score_links(aligned, count_links(aligned))
-        assert sorted(scored.collect()) == [(doc_id, 0, 0, 0, 0, b"", 0, 0) for doc_id, _ in rows]
+        assert sorted(scored.drop("links").collect()) == [(doc_id, *[0] * 7) for doc_id, _ in rows]
 
 
 def test_the_job_weighs_links_by_the_whole_corpus(spark):
     folder = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = pq.read_table(folder / "documents.parquet").to_pylist()
     plain = {doc["doc_id"]: plain_alignment(doc["text"]) for doc in docs}
-    links = {doc_id: list(struct.iter_unpack("<ii", one[-1])) for doc_id, one in plain.items()}
+    links = {n: [(a[i], b[j]) for i, j in ends] for n, (*_, a, b, _, ends, _, _) in plain.items()}
     counts, highest = Counter(pair for own in links.values() for pair in own), Counter()
     for (_, b_id), count in counts.items():
         highest[b_id] = max(highest[b_id], count)
 
     expected = []
-    for doc_id, (n_a, n_b, n_groups, n_overlaps, *_, groups, _) in plain.items():
+    for doc_id, (n_a, n_b, n_groups, _, n_overlaps, *_, groups, _) in plain.items():
         own = links[doc_id]
         sums = sum(counts[pair] == highest[pair[1]] for pair in own), sum(map(counts.get, own))
         digest = groups and hashlib.sha256(groups.encode()).hexdigest()
