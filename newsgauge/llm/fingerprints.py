@@ -9,6 +9,7 @@ a few phrases of each level.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,8 +27,11 @@ from newsgauge.llm import texts as arrays
 ROOT_BYTES, NAME_BYTES = 8, 4
 
 _SLICE_BYTES = 128 * 1024
+_BLOCK_CHARACTERS = 128 * 1024
 # Four tosses take 64-bit names to six colours, so no phrase has more than eleven parts.
 _TOSSES = 4
+# A border depends on no more than this many runs to its left.
+_CONTEXT_RUNS = _TOSSES + 2
 _PLACE_WEIGHTS = arrays.mix(np.arange(1, 13, dtype=np.uint64)) | np.uint64(1)
 _RUN_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,23 +41,25 @@ class Fingerprinter:
     """Sketches a text by the ``size`` smallest names of its phrases from ``min_level`` up.
 
     A phrase of level n has about 2.7 ** n characters. Those of level 1 are shared by any two texts
-    of a language, so they say little.
+    of a language, so they say little. A text is parsed ``block`` characters at a time, which bounds
+    the working memory and does not affect the result.
     """
 
     size: int = 64
     min_level: int = 2
+    block: int = _BLOCK_CHARACTERS
 
     def __post_init__(self) -> None:
-        if self.size < 1:
-            raise ValueError("a fingerprint must hold at least one name")
+        if self.size < 1 or self.block < 1:
+            raise ValueError("a fingerprint must hold at least one name, and a block one character")
 
     def fingerprint(self, text: Column | str) -> Column:
         """The name of the whole text's root and then the sketch, as binary.
 
         Equal texts have equal fingerprints, and different ones differ in the root but for a chance
         of 2 ** -64. Null counts as empty. The root is itself a phrase, so no sketch is empty. A
-        text of any length is parsed whole, in about 60 bytes of memory for each character. Each
-        row is fingerprinted alone: nothing is shuffled, and other rows and columns do not matter.
+        text of any length is parsed whole. Each row is fingerprinted alone: nothing is shuffled,
+        and other rows and columns do not matter.
         """
 
         @F.arrow_udf("binary")
@@ -82,7 +88,17 @@ class Fingerprinter:
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         roots, keys = np.zeros(len(texts), np.uint64), []
-        for number, level in enumerate(_parse(texts)):
+        is_long = pc.greater(pc.utf8_length(texts), self.block)
+        for row in np.flatnonzero(is_long):
+            smallest = np.zeros(0, np.uint64)
+            for number, names in _parse_in_blocks(texts[row].as_py(), self.block):
+                if number >= self.min_level:
+                    own = _keyed(np.array([row]), names)
+                    own = own[own < smallest[-1]] if len(smallest) == self.size else own
+                    smallest = np.union1d(smallest, own)[: self.size]
+            (roots[row],) = names
+            keys.append(smallest)
+        for number, level in enumerate(_parse(pc.if_else(is_long, "", texts))):
             roots[level.rows] = level.names[level.offsets[:-1]]
             if number >= self.min_level:
                 keys.append(_keyed(np.repeat(level.rows, np.diff(level.offsets)), level.names))
@@ -144,10 +160,9 @@ class _Level(NamedTuple):
 def _parse(texts: pa.Array) -> Iterator[_Level]:
     """All levels from the characters up. A text takes part until it has become one phrase."""
     data, _ = arrays.raw_bytes(texts)
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(texts).to_numpy()
     rows = np.flatnonzero(lengths)
-    level = _Level(rows, arrays.offsets_of(lengths[rows]), points + np.uint64(1))
+    level = _Level(rows, arrays.offsets_of(lengths[rows]), _character_names(data.tobytes().decode()))
     while len(level.rows):
         yield level
         level = _level_above(level)
@@ -165,10 +180,7 @@ def _level_above(level: _Level) -> _Level:
     names, firsts = names[runs] + repeats * _RUN_WEIGHT, np.searchsorted(runs, firsts)
 
     starts = np.flatnonzero(_phrase_starts(names, firsts))
-    places = np.arange(len(names)) - np.repeat(starts, np.diff(starts, append=len(names)))
-    sums = np.cumsum(names * _PLACE_WEIGHTS.take(places, mode="wrap"))
-    ends = np.append(starts[1:], len(names)) - 1
-    names, first_parts = arrays.mix(np.diff(sums[ends], prepend=np.uint64(0))), runs[starts]
+    names, first_parts = _phrase_names(names, starts), runs[starts]
 
     sizes = np.diff(np.searchsorted(starts, firsts), append=len(starts))
     if not goes_on.all():
@@ -177,6 +189,54 @@ def _level_above(level: _Level) -> _Level:
     return _Level(level.rows[goes_on], arrays.offsets_of(sizes[goes_on]), names, first_parts)
 
 
+def _parse_in_blocks(text: str, block: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The levels and names of a long text's phrases, block by block. The root comes last."""
+    levels = defaultdict(_OpenLevel)
+    for first in range(0, len(text), block):
+        number, names = 0, _character_names(text[first : first + block])
+        while len(names):
+            yield number, names
+            names = levels[number].extend(names, is_last=first + block >= len(text))
+            number += 1
+
+
+class _OpenLevel:
+    """The last few runs of a level: those whose phrases may still change, and their context."""
+
+    def __init__(self):
+        self._names = self._counts = np.zeros(0, np.uint64)
+        self._context = 0
+
+    def extend(self, more: np.ndarray, is_last: bool) -> np.ndarray:
+        """Take in the next names, and return those of the level above that are now certain."""
+        names = np.append(self._names, more)
+        if is_last and len(names) == 1:
+            return names[:0]
+        runs = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        counts = np.add.reduceat(np.append(self._counts, np.ones_like(more)), runs)
+        folded = names[runs] + (counts - 1) * _RUN_WEIGHT
+
+        first = self._context
+        starts = np.flatnonzero(_phrase_starts(folded, np.array([0]))[first:])
+        # The last run may still grow, which can move the last border but not the one before it.
+        end = len(runs) if is_last else first + starts[max(len(starts) - 2, 0)]
+        kept = max(end - _CONTEXT_RUNS, 0)
+        self._names, self._counts, self._context = names[runs[kept:]], counts[kept:], end - kept
+        return _phrase_names(folded[first:end], starts[first + starts < end])
+
+
+def _character_names(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
+
+
+def _phrase_names(parts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Name each phrase by the names of its parts and their places in it."""
+    sizes = np.diff(starts, append=len(parts))
+    places = np.arange(len(parts)) - np.repeat(starts, sizes)
+    sums = np.cumsum(parts * _PLACE_WEIGHTS.take(places, mode="wrap"))
+    return arrays.mix(np.diff(sums[starts + sizes - 1], prepend=np.uint64(0)))
+
+
 def _phrase_starts(names: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """Mark the local maxima of a colouring in which neighbours differ, and each text's start.
 

@@ -1,8 +1,10 @@
 """The parsing against a symbol-by-symbol version, and the properties that make it useful."""
 
 import random
+import tracemalloc
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,30 @@ def test_fingerprints_hold_the_root_and_the_smallest_names(documents, texts):
         assert fingerprint == root.to_bytes(8, "big") + sketch
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 100])
+def test_parsing_in_blocks_changes_no_name(documents, texts, block):
+    draw = random.Random(block)
+    runs = "".join(draw.choice(["a", "b", "ab", "é "]) * draw.randint(1, 40) for _ in range(150))
+    texts = [text for text in texts if len(text or "") <= 2000 * block] + [runs, "x" * 999 + "y"]
+    sketch = Fingerprinter(size=10**6, min_level=1, block=block)
+    found = documents(enumerate(texts)).select("doc_id", sketch.fingerprint("text"))
+    for (_, fingerprint), text in zip(sorted(found.collect()), texts, strict=True):
+        root, names = plain_names(text, min_level=1)
+        every = b"".join(name.to_bytes(4, "big") for name in sorted(names))
+        assert fingerprint == root.to_bytes(8, "big") + every
+
+
+def test_a_very_long_text_needs_little_more_memory_than_itself():
+    text = corpora.prose(20_000, 5) * 40 + "x" * 3_000_000
+    tracemalloc.start()
+    try:
+        Fingerprinter()._sketch(pa.array([text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * len(text)
+
+
 def test_a_substring_has_the_same_inner_phrases_at_any_offset(documents):
     passage = corpora.prose(1500, "shared")
     leads = [corpora.prose(300, n)[: 97 * n] for n in range(12)]
