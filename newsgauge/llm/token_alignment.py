@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newsgauge.cluster import MAX_BROADCAST_ROWS, collect_bounded, spread
+from newsgauge.cluster import MAX_BROADCAST_ROWS, collect_if_small, materialize, salted_join, spread
 from newsgauge.llm import frames
 from newsgauge.llm import texts as arrays
 from newsgauge.llm.byte_tokens import open_tokenizer, with_leading_space
@@ -113,8 +113,14 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``n_best`` counts its links that are best, and ``count_sum`` adds up the counts of all. A pair
     that ``counts`` lacks adds nothing. Other columns pass through unless named like these two.
+    The counts are broadcast, or joined if very large vocabularies make them too many.
     """
-    table = collect_bounded(counts, MAX_BROADCAST_ROWS, "linked pairs of tokens")
+    table = collect_if_small(counts, MAX_BROADCAST_ROWS)
+    scored = _sums_by_join(aligned, counts) if table is None else _sums_by_broadcast(aligned, table)
+    return frames.unpacked(scored, "n_best", "count_sum")
+
+
+def _sums_by_broadcast(aligned: DataFrame, table: pa.Table) -> DataFrame:
     codes = np.column_stack([table["a_id"], table["b_id"]]).astype("<i4").view("<i8").ravel()
     values = [np.append(table[name], 0).astype(np.int64) for name in ("is_best", "count")]
     shared = aligned.sparkSession.sparkContext.broadcast((codes, values))
@@ -130,7 +136,34 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         return pa.concat_arrays([sum_slice(*part) for part in _link_codes(links, sizes)])
 
     scored = frames.packed(aligned, link_sums("links", "n_links").alias("sums"))
-    return frames.unpacked(scored.select("row", "sums.*"), "n_best", "count_sum")
+    return scored.select("row", "sums.*")
+
+
+def _sums_by_join(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join each document's distinct pairs, under a salt since some are in nearly all documents."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting = batch["serial"].to_numpy()
+            for codes, offsets in _link_codes(batch["links"], batch["n_links"]):
+                serials, waiting = np.split(waiting, [len(offsets) - 1])
+                links = pa.table({"serial": np.repeat(serials, np.diff(offsets)), "pair": codes})
+                groups = links.group_by(links.column_names, use_threads=False)
+                yield from groups.aggregate([([], "count_all")]).to_batches()
+
+    # Ids may be null or repeated, so each row gets a number, which storing makes final.
+    rows = frames.packed(aligned, F.monotonically_increasing_id().alias("serial"))
+    rows = materialize(rows, "numbered-links")
+    held = rows.select("serial", "row.links", "row.n_links")
+    held = held.mapInArrow(tally, "serial long, pair long, count_all long")
+    pair = (F.shiftleft(F.col("b_id").cast("long"), 32) + F.col("a_id")).alias("pair")
+    known = counts.select(pair, "count", "is_best")
+    times = F.col("count_all")
+    sums = salted_join(held, known, "pair", F.col("serial"), "inner").groupBy("serial").agg(
+        F.sum(F.when(F.col("is_best"), times)).alias("n_best"),
+        F.sum(F.col("count") * times).alias("count_sum"),
+    )
+    return rows.join(sums, "serial", "left").fillna(0, ["n_best", "count_sum"])
 
 
 def _link_codes(links: pa.Array, sizes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

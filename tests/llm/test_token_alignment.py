@@ -9,13 +9,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from newsgauge.llm import queries
+from newsgauge.llm import queries, token_alignment
 from newsgauge.llm.token_alignment import OUTPUTS, align_tokens, count_links, score_links
 from tests.llm import corpora
 
@@ -61,6 +62,12 @@ def assert_aligned_plainly(documents, rows):
     assert corpora.in_order(plain) == corpora.in_order(expected)
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def either_lookup(request, monkeypatch):
+    if request.param == "joined":
+        monkeypatch.setattr(token_alignment, "MAX_BROADCAST_ROWS", 1)
+
+
 def test_odd_repeated_and_long_texts_are_aligned_whole(documents):
     texts = [*corpora.ODD_TEXTS, "a ▁ mark", " lead and trail ", corpora.prose(100_000, 0, "de")]
     assert_aligned_plainly(documents, [*enumerate(texts), (3, texts[3]), (None, "no id")])
@@ -79,7 +86,7 @@ def test_either_kind_of_tokenizer_may_be_either_side(documents):
     assert [tuple(end) for end in one.group_ends] == [end[::-1] for end in other.group_ends]
 
 
-def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(documents):
+def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(documents, either_lookup):
     def linked(*lists):
         rows = ((number, packed(pairs), len(pairs)) for number, pairs in enumerate(lists))
         return documents(rows, "doc_id long, links binary, n_links long")
@@ -99,7 +106,7 @@ def test_tables_without_rows_or_tokens_have_no_links(documents):
         assert sorted(scored.drop("links").collect()) == [(doc_id, *[0] * 7) for doc_id, _ in rows]
 
 
-def test_the_job_weighs_links_by_the_whole_corpus(spark):
+def test_the_job_weighs_links_by_the_whole_corpus(spark, either_lookup):
     folder = Path(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = pq.read_table(folder / "documents.parquet").to_pylist()
     plain = {doc["doc_id"]: plain_alignment(doc["text"]) for doc in docs}
