@@ -60,7 +60,7 @@ def read_csv_source(
     kept as the text ``delivered_id``, whatever it holds. To use delivered ids instead, name their
     ``id_column``; unless they are all whole numbers and all differ, a ``ValueError`` is raised.
 
-    A source may be many files or a single very large one, which is then divided among tasks.
+    A source may be many files or a single very large one, which a cluster divides among its tasks.
     """
     names = F.transform(cells(F.col("header")), unquote)
     listed, records = (rows.withColumn("names", names) for rows in read_records(spark, path))
