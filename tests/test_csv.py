@@ -19,6 +19,7 @@ from newsgauge.sources import csv_records
 from newsgauge.sources.csv_files import ORIGIN_COLUMNS, read_csv_source, write_csv
 from newsgauge.sources.deliveries import ARTICLE_COLUMNS, delivered_articles
 from newsgauge.sources.tables import SCHEMAS
+from newsgauge.workflow import steps
 from newsgauge.workflow.intake import REJECTED_FILES, REJECTED_RECORDS, validate_deliveries
 from newsgauge.workflow.workspace import Workspace
 from tests import samples
@@ -144,6 +145,16 @@ def test_a_large_file_enlarges_no_other_task(spark, tmp_path, configure, plan):
     assert "Python" not in plan(scanned) and "Arrow" not in plan(scanned)
 
 
+def test_the_combined_table_has_files_in_proportion_to_its_sources(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "_STORED_BYTES_PER_FILE", 100_000)
+    path = tmp_path / "articles.csv"
+    path.write_text("title,text\n" + "".join(f"title {n},text {n}\n" for n in range(500)))
+    source = steps.CsvSource(str(path))
+    combined = steps.load_and_explore(Workspace(spark), source, source)
+    assert combined.count() == 1000
+    assert len(combined.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_a_quote_that_is_never_closed_cannot_fill_the_memory(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_CELL_CHARACTERS", 1000)
     (tmp_path / "broken.csv").write_text('title,text\n"open,x\n' + "a,b\n" * 1000)
