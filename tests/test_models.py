@@ -1,6 +1,7 @@
 """Training, checked against worked examples, exact solutions and MLlib."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -197,6 +198,24 @@ def drawn_examples(spark, count, width=300):
     return spark.createDataFrame(pa.table(rows)), dense * (2 * labels - 1)[:, None]
 
 
+@pytest.mark.parametrize("scale", [0.0, 50.0])
+def test_a_task_holds_one_gradient_per_fit_however_many_batches_it_reads(spark, scale):
+    examples, signed = drawn_examples(spark, 600)
+    batches = examples.withColumn("fold", F.lit(0)).toArrow().to_batches(100)
+    point = scale * signed.mean(axis=0) / np.abs(signed.mean(axis=0)).max()
+    points = [np.insert(point, -1, np.zeros(50_000))] * 6
+    measure = linear._loss_sums([Fit(LinearSvm())] * 6)
+    tracemalloc.start()
+    try:
+        sums = measure(iter(batches), points)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * sums.nbytes
+    gradient = np.insert(-2 * np.maximum(1 - signed @ point, 0) @ signed, -1, np.zeros(50_000))
+    np.testing.assert_allclose(sums[:, -len(gradient) :], [gradient] * 6, atol=1e-9)
+
+
 def test_logistic_passes_stay_level_as_the_rows_grow_tenfold(spark, monkeypatch):
     monkeypatch.setattr(linear, "_MIN_SAMPLE_ROWS", 1000)
     tables = (drawn_examples(spark, count)[0] for count in (2000, 20_000))
