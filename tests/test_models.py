@@ -216,6 +216,24 @@ def test_a_task_holds_one_gradient_per_fit_however_many_batches_it_reads(spark,
     np.testing.assert_allclose(sums[:, -len(gradient) :], [gradient] * 6, atol=1e-9)
 
 
+def test_wide_gradients_are_added_up_before_they_are_fetched(spark, monkeypatch):
+    examples, _ = drawn_examples(spark, 400)
+    examples = examples.withColumn("fold", F.lit(0)).repartition(4)
+    fetch, fetched = type(examples).toArrow, []
+
+    def recording(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    with TrainingSet(examples) as rows:
+        search = linear._Search(Fit(LinearSvm()), linear._term_moments(rows, 100_000))
+        monkeypatch.setattr(type(examples), "toArrow", recording)
+        linear._advance(rows, [search], weights=10**9)
+    search.confirm()
+    assert [len(table) for table in fetched] == [1]
+    assert search.model.details["objective"] == 400
+
+
 def test_logistic_passes_stay_level_as_the_rows_grow_tenfold(spark, monkeypatch):
     monkeypatch.setattr(linear, "_MIN_SAMPLE_ROWS", 1000)
     tables = (drawn_examples(spark, count)[0] for count in (2000, 20_000))
