@@ -6,15 +6,18 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsgauge import cluster
 from newsgauge.operators import errors, roc
+from newsgauge.operators.cleaning import Cleaner
 from newsgauge.operators.corpus import clean_articles
 from newsgauge.operators.sampling import stratified_folds, stratified_split
 from newsgauge.operators.scoring import score_models
-from newsgauge.operators.vocabulary import fit_vocabulary
+from newsgauge.operators.tfidf import Vectorizer
+from newsgauge.operators.vocabulary import fit_vocabulary, partial_term_totals
 from newsgauge.sources.deliveries import delivered_articles
 from newsgauge.sources.files import exists
 from newsgauge.sources.releases import read_release
@@ -101,6 +104,30 @@ def test_larger_tasks_still_grow_in_number_with_the_input(spark, tmp_path, confi
     assert tasks[1] > 3 * tasks[0]
 
 
+@pytest.mark.parametrize("step", ["cleaning", "counting", "weighting"])
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, frame, word_lists, step):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(1000, numPartitions=1).select(F.lit("word " * 2000).alias("clean_text"))
+    steps = {
+        "cleaning": lambda: Cleaner(word_lists),
+        "counting": lambda: partial_term_totals(texts, 2),
+        "weighting": lambda: Vectorizer(frame([("word", 1.0)], "term string, idf double")),
+    }
+    steps[step]()
+    rows, held = zip(*texts.mapInArrow(sizes, "rows long, bytes long").collect())
+    assert sum(rows) == 1000 and max(held) < 2_100_000
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    with cluster.session_settings(spark, {cluster.BATCH_SIZE_SETTING: "12345678"}):
+        cluster.limit_python_batches(spark)
+        assert spark.conf.get(cluster.BATCH_SIZE_SETTING) == "12345678"
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     stored = cluster.materialize(spark.range(3), "numbers")
     assert stored.count() == 3
