@@ -1,10 +1,14 @@
 """Terms, vocabularies and TF-IDF weights."""
 
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsgauge.functions.arrays import coded_terms_in, term_buckets
 from newsgauge.functions.text import lowercase, strip_accents
 from newsgauge.operators import vocabulary
 from newsgauge.operators.tfidf import Vectorizer
@@ -92,6 +96,30 @@ def test_screening_changes_no_vocabulary(documents, monkeypatch, texts, max_term
     assert_same_rows(fit_vocabulary(corpus, settings), direct)
 
 
+@pytest.mark.parametrize("texts", [ODD + TRAINING, TRAINING, ["ab"], [" ab\tx  cd\n"], [None]])
+def test_only_the_terms_of_chosen_buckets_are_spelled_out(texts):
+    batch, found = pa.array(texts, pa.string()), {}
+    weights = np.bincount(term_buckets(batch, 3, 7), minlength=7)
+    for bucket, weight in enumerate(weights):
+        rows, codes, terms, occurrences = coded_terms_in(batch, 3, np.arange(7) == bucket)
+        assert (len(codes), occurrences) == (weight, weights.sum())
+        found |= Counter(zip(rows, terms.take(codes).to_pylist()))
+    assert found == {
+        (row, term): count
+        for row, text in enumerate(texts)
+        for term, count in brute_force.count_terms(text, 3).items()
+    }
+
+
+def test_screening_finds_the_same_triples_across_batches(documents, monkeypatch, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    corpus = documents([text for *_, text in samples.labelled_texts(150)] + ODD * 3)
+    settings = TermSettings(max_words=3, max_terms=120)
+    direct = fit_vocabulary(corpus, settings).toArrow()
+    monkeypatch.setattr(vocabulary, "bytes_per_core", lambda _: 10**12)
+    assert_same_rows(fit_vocabulary(corpus, settings), direct)
+
+
 @pytest.mark.parametrize("max_words", [2, 3])
 def test_weights_match_brute_force(documents, configure, max_words):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
