@@ -1,5 +1,7 @@
 """Stop words and lemmas, by broadcast lookup and by join."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def test_odd_texts_and_every_inflection_match_brute_force(either_cleaner, frame)
     assert cleaned(either_cleaner, frame, texts) == [brute_force.clean(text) for text in texts]
 
 
+def test_markup_is_cleaned_without_handing_over_a_string_per_token(cleaner, frame, plan):
+    # Damaged markup, made up for this test.
+    parts = ["<", ">", "\n", " ", "Mice", "ab", "www.", "İ"]
+    texts = ["".join(mix) for mix in itertools.product(parts, repeat=4)]
+    assert cleaned(cleaner, frame, texts) == [brute_force.clean(text) for text in texts]
+    assert "[a-z]" not in plan(cleaner.clean(frame([("mice",)], "text string"), F.col("text")))
+
+
 def test_losses_add_up(either_cleaner, frame):
     rows = frame([(0, "The mice of a tower"), (0, "the"), (1, None)], "label int, text string")
     losses = cleaning_losses(rows, F.col("text"), either_cleaner)

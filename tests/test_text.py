@@ -1,5 +1,7 @@
 """The text rules. All texts are made up, many of them damaged on purpose."""
 
+import itertools
+import re
 import sys
 import unicodedata
 
@@ -79,6 +81,20 @@ def test_very_many_unclosed_tags_take_no_longer_than_other_text(frame):
     assert evaluate(frame, text.strip_tags, [f"<b>{junk}\n<i>{junk}"]) == [f" {junk}\n {junk}"]
 
 
+def test_a_text_is_cut_only_at_its_tags(frame):
+    junk = "<word " * 200_000
+    found = evaluate(frame, text.plain_pieces, ["One two <b>THREE http://x.example four", junk])
+    filled = [list(filter(None, pieces)) for pieces in found]
+    assert filled == [["one two ", "three   four"], [junk]]
+
+
+def test_a_url_is_cut_from_its_first_mark(frame):
+    marks = ["http", "www.", "w", "ht", " ", "\xa0"]
+    values = ["".join(mix) for mix in itertools.product(marks, repeat=4)]
+    expected = [re.sub(r"(?:http|www\.)\S+", " ", value) for value in values]
+    assert evaluate(frame, text.strip_urls, values) == expected
+
+
 def test_token_filters_keep_order_and_repeats(frame):
     def filtered(value):
         return text.drop_short_tokens(text.tokenize(value))
