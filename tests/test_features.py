@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsgauge.functions.arrays import coded_terms_in, term_buckets
+from newsgauge.functions.arrays import TermFinder, coded_terms_in, term_buckets
 from newsgauge.functions.text import lowercase, strip_accents
 from newsgauge.operators import vocabulary
 from newsgauge.operators.tfidf import Vectorizer
@@ -69,6 +69,21 @@ def test_overlong_vocabulary_entries_change_no_weight(documents, frame):
     assert dict(weights.select("term", "weight").collect()) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_words", [1, 2, 3])
+@pytest.mark.parametrize("texts", [ODD + TRAINING, ODD[:-1] + TRAINING, [None], []])
+def test_known_terms_are_found_even_if_their_starts_are_no_terms(texts, max_words):
+    terms = ["ab ab ab", "of war", "cd man", "ab  ab", "", None, "vote", "vote", "слово", "a_b 42"]
+    rows, term_ids, runs = TermFinder(pa.array(terms)).find(pa.array(texts, pa.string()), max_words)
+    counted = [brute_force.count_terms(text, max_words) for text in texts]
+    assert list(runs) == [sum(counts.values()) for counts in counted]
+    assert Counter(zip(rows, term_ids)) == {
+        (row, terms.index(term)): count
+        for row, counts in enumerate(counted)
+        for term, count in counts.items()
+        if term in terms
+    }
+
+
 def skewed_texts():
     draw, words = random.Random(3), [f"w{rank}" for rank in range(1, 3000)]
     shares = [1 / rank for rank in range(1, 3000)]
