@@ -234,6 +234,22 @@ def test_wide_gradients_are_added_up_before_they_are_fetched(spark, monkeypatch)
     assert search.model.details["objective"] == 400
 
 
+def test_wide_term_moments_are_added_up_before_they_are_fetched(spark, monkeypatch):
+    examples, _ = drawn_examples(spark, 400)
+    fetch, fetched = type(examples).toArrow, []
+
+    def recording(rows):
+        fetched.append(fetch(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(examples), "toArrow", recording)
+    with TrainingSet(examples.repartition(4)) as rows:
+        moments = linear._term_moments(rows, 100_000)
+    assert [len(table) for table in fetched] == [3]
+    assert (moments.rows, moments.weights) == (400, 4000)
+    assert moments.mean.sum() == pytest.approx(10 * 0.1**0.5)
+
+
 def test_logistic_passes_stay_level_as_the_rows_grow_tenfold(spark, monkeypatch):
     monkeypatch.setattr(linear, "_MIN_SAMPLE_ROWS", 1000)
     tables = (drawn_examples(spark, count)[0] for count in (2000, 20_000))
