@@ -126,6 +126,19 @@ def test_only_the_terms_of_chosen_buckets_are_spelled_out(texts):
     }
 
 
+def test_a_chosen_term_is_spelled_out_once_per_batch(monkeypatch):
+    join, spelled = pa.compute.binary_join_element_wise, []
+
+    def recording(*parts):
+        spelled.append(join(*parts))
+        return spelled[-1]
+
+    monkeypatch.setattr(pa.compute, "binary_join_element_wise", recording)
+    _, codes, terms, _ = coded_terms_in(pa.array(["ab cd " * 1000]), 3, np.ones(7, bool))
+    assert (len(codes), len(terms)) == (2000 + 1999 + 1998, 6)
+    assert max(map(len, spelled)) == 2
+
+
 def test_screening_finds_the_same_triples_across_batches(documents, monkeypatch, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     corpus = documents([text for *_, text in samples.labelled_texts(150)] + ODD * 3)
