@@ -102,6 +102,14 @@ def test_each_file_is_read_by_its_own_header_and_misfits_are_reported(spark, tmp
     assert not any(name.endswith(".csv") for name in articles.inputFiles() + skipped.inputFiles())
 
 
+def test_records_are_split_once_however_often_they_are_read(spark, tmp_path, plan):
+    (tmp_path / "articles.csv").write_text('title,text\n"é, ""ü""",b\n"c,""d""",e,\n')
+    articles, skipped = read_csv_source(spark, str(tmp_path))
+    assert "regexp_extract_all" not in plan(articles) + plan(skipped)
+    assert articles.select("title", "text").collect() == [('é, "ü"', "b")]
+    assert skipped.select("record_no", "record").collect() == [(2, '"c,""d""",e,')]
+
+
 def test_ids_and_split_do_not_depend_on_place_or_partitioning(
     spark, tmp_path, monkeypatch, configure
 ):
