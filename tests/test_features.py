@@ -185,3 +185,14 @@ def test_spellings_of_an_accent_give_one_term(documents):
 def test_an_unbounded_vocabulary_is_refused():
     with pytest.raises(ValueError, match="max_terms"):
         TermSettings(max_terms=10**9)
+
+
+@pytest.mark.parametrize("words, passed_on", [(5, 1), (1000, 10)])
+def test_a_task_adds_up_its_totals_in_bounded_memory(monkeypatch, words, passed_on):
+    monkeypatch.setattr(vocabulary, "_MAX_HELD_TOTALS", 100)
+    terms = [f"w{number % words}" for number in range(1000)]
+    batches = (pa.record_batch({"term": [term], "df": [1], "cf": [3]}) for term in terms)
+    merged = list(vocabulary._merged(batches))
+    assert len(merged) == passed_on and max(map(len, merged)) <= 100
+    expected = [{"term": term, "df": uses, "cf": 3 * uses} for term, uses in Counter(terms).items()]
+    assert pa.concat_batches(merged).to_pylist() == expected
