@@ -47,6 +47,17 @@ def test_white_space_is_exactly_what_python_splits_on(frame):
     assert evaluate(frame, text.tokenize, [everything]) == [everything.split()]
 
 
+def test_words_are_counted_without_a_string_for_each(frame, plan):
+    characters = (chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code < 0xE000)
+    values = ["x".join(characters), "", " \u2003", "\xa0a\x85", None, *samples.ODD_TEXTS]
+    expected = [len((value or "").split()) for value in values]
+    assert evaluate(frame, text.word_count, values) == expected
+    broken = frame([(b"a\xff b \xe2 c",)], "value binary").repartition(1)
+    counted = broken.select(text.word_count(F.col("value")))
+    assert counted.collect() == [(4,)]
+    assert "regexp_extract_all" not in plan(counted)
+
+
 def test_order_and_reach_of_the_rules(frame):
     expected = {
         "Read HTTPS://x.example/a?b=1 or www.x.example today": "read today",
