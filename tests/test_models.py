@@ -12,6 +12,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import materialize
+from newsgauge.functions.arrays import FeatureRows
 from newsgauge.operators import linear
 from newsgauge.operators.linear import (
     Fit,
@@ -304,3 +305,16 @@ def test_tied_and_absent_classes(frame, classes, expected):
     vectorizer = Vectorizer.fit(documents)
     predicted = predict_classes(vectorizer.transform(documents), vectorizer.width, ["n"])
     assert [tuple(row[1:]) for row in predicted.collect()] == [pytest.approx(expected)] * 3
+
+
+def test_a_batch_is_added_to_a_gradient_in_place():
+    features = [{"term_ids": [1, 7], "weights": [0.5, 0.25]}, {"term_ids": [7], "weights": [1.0]}]
+    rows, totals = FeatureRows(pa.array(features)), np.ones((1, 1_000_000))
+    tracemalloc.start()
+    try:
+        rows.add_per_term(np.array([[2.0, 3.0]]), totals)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < totals.nbytes / 10
+    assert (totals[0, 1], totals[0, 7], totals.sum()) == (2.0, 4.5, 1_000_004.5)
