@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsgauge.functions.arrays import TermFinder, coded_terms_in, term_buckets
+from newsgauge.functions.arrays import coded_terms_in, find_terms, index_terms, term_buckets
 from newsgauge.functions.text import lowercase, strip_accents
 from newsgauge.operators import vocabulary
 from newsgauge.operators.tfidf import Vectorizer
@@ -73,7 +73,8 @@ def test_overlong_vocabulary_entries_change_no_weight(documents, frame):
 @pytest.mark.parametrize("texts", [ODD + TRAINING, ODD[:-1] + TRAINING, [None], []])
 def test_known_terms_are_found_even_if_their_starts_are_no_terms(texts, max_words):
     terms = ["ab ab ab", "of war", "cd man", "ab  ab", "", None, "vote", "vote", "слово", "a_b 42"]
-    rows, term_ids, runs = TermFinder(pa.array(terms)).find(pa.array(texts, pa.string()), max_words)
+    index = index_terms(pa.array(terms), max_words)
+    rows, term_ids, runs = find_terms(pa.array(texts, pa.string()), index)
     counted = [brute_force.count_terms(text, max_words) for text in texts]
     assert list(runs) == [sum(counts.values()) for counts in counted]
     assert Counter(zip(rows, term_ids)) == {
