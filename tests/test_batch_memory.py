@@ -67,3 +67,13 @@ def test_slices_keep_every_row_whole_and_in_order(lengths):
     assert pa.concat_arrays(parts).equals(texts)
     assert all(len(part) == 1 or part.nbytes <= 2_500_000 for part in parts)
     assert len(list(arrays.slices(texts, table_bytes=10**7))) == 1
+
+
+def test_cleaning_a_large_batch(cleaner, frame, task_functions):
+    cleaner.clean(frame([("mice",)], "text string"), F.col("text"))
+    assert_level_memory(*task_functions, pa.array([[text or "", "boxes"] for text in TEXTS]))
+
+
+def test_lemmatizing_a_large_batch(cleaner, frame, task_functions):
+    cleaner.lemmatize(frame([("mice",)], "text string"), F.array("text"))
+    assert_level_memory(*task_functions, pa.array([(text or "").split() for text in TEXTS]))
