@@ -2,14 +2,17 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsgauge.functions import arrays
+from newsgauge.operators.scoring import LinearModel, margins
 from newsgauge.operators.tfidf import Vectorizer
 
 TEXTS = ["senate vote " * 300, None, "the mice claim towers " * 200, ""]
+FEATURES = [{"term_ids": list(range(size)), "weights": [0.03125] * size} for size in (900, 0, 7)]
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +80,8 @@ def test_cleaning_a_large_batch(cleaner, frame, task_functions):
 def test_lemmatizing_a_large_batch(cleaner, frame, task_functions):
     cleaner.lemmatize(frame([("mice",)], "text string"), F.array("text"))
     assert_level_memory(*task_functions, pa.array([(text or "").split() for text in TEXTS]))
+
+
+def test_scoring_a_large_batch(task_functions):
+    margins(F.col("features"), [LinearModel(np.arange(900.0), start) for start in (0.5, -1.0)])
+    assert_level_memory(*task_functions, pa.array(FEATURES))
