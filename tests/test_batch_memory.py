@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsgauge.functions import arrays
+from newsgauge.operators import vocabulary
 from newsgauge.operators.scoring import LinearModel, margins
 from newsgauge.operators.tfidf import Vectorizer
 
@@ -85,3 +86,29 @@ def test_lemmatizing_a_large_batch(cleaner, frame, task_functions):
 def test_scoring_a_large_batch(task_functions):
     margins(F.col("features"), [LinearModel(np.arange(900.0), start) for start in (0.5, -1.0)])
     assert_level_memory(*task_functions, pa.array(FEATURES))
+
+
+def counted_in_level_memory(count):
+    """What a task yields for a batch of 2 MB and for one of 20 MB, in about the same memory."""
+    batches = (pa.record_batch({"clean_text": TEXTS * copies}) for copies in (250, 2500))
+    (few, usual), (many, peak) = (traced(lambda one: list(count([one])), one) for one in batches)
+    assert peak < 2 * usual
+    return few, many
+
+
+def assert_tenfold_totals(few, many):
+    few, many = (pa.concat_batches(one).to_pandas().groupby("term").sum() for one in (few, many))
+    assert many.equals(10 * few)
+    assert many.df[vocabulary.WHOLE_CORPUS] == 10_000 and many.cf["senate vote"] == 750_000
+
+
+def test_screening_a_large_batch(frame, task_functions):
+    vocabulary._bucket_weights(frame([("vote",)], "clean_text string"), 2, 64)
+    counted = counted_in_level_memory(*task_functions)
+    few, many = (np.frombuffer(block["counts"][0].as_py(), np.int64) for (block,) in counted)
+    assert few.any() and list(many) == list(10 * few)
+
+
+def test_counting_the_chosen_terms_of_a_large_batch(frame, task_functions):
+    vocabulary._totals_in(frame([("vote",)], "clean_text string"), 2, np.ones(64, bool))
+    assert_tenfold_totals(*counted_in_level_memory(*task_functions))
