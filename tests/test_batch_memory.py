@@ -112,3 +112,8 @@ def test_screening_a_large_batch(frame, task_functions):
 def test_counting_the_chosen_terms_of_a_large_batch(frame, task_functions):
     vocabulary._totals_in(frame([("vote",)], "clean_text string"), 2, np.ones(64, bool))
     assert_tenfold_totals(*counted_in_level_memory(*task_functions))
+
+
+def test_counting_all_triples_of_a_large_batch(frame, task_functions):
+    vocabulary.partial_term_totals(frame([("vote",)], "clean_text string"), 3)
+    assert_tenfold_totals(*counted_in_level_memory(*task_functions))
