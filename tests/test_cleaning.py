@@ -2,10 +2,11 @@
 
 import itertools
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsgauge.operators.cleaning import Cleaner, cleaning_losses, drop_empty
+from newsgauge.operators.cleaning import Cleaner, _look_up, cleaning_losses, drop_empty
 from newsgauge.operators.lexicon import token_lemmas
 from newsgauge.sources.english import english_word_lists
 from tests import brute_force, samples
@@ -56,6 +57,21 @@ def test_markup_is_cleaned_without_handing_over_a_string_per_token(cleaner, fram
     assert "[a-z]" not in plan(cleaner.clean(frame([("mice",)], "text string"), F.col("text")))
 
 
+def test_a_token_is_looked_up_once_however_often_it_occurs(monkeypatch):
+    index_in, sought = pa.compute.index_in, []
+
+    def recording(tokens, listed):
+        sought.append(len(tokens))
+        return index_in(tokens, listed)
+
+    monkeypatch.setattr(pa.compute, "index_in", recording)
+    table = pa.table({"token": ["the", "mice"], "lemma": [None, "mouse"]})
+    found = _look_up(pa.array([["the", "mice", None, "ran"], [], None] * 100), table).to_pylist()
+    empty = {"text": "", "kept": 0, "changed": 0}
+    assert found == [{"text": "mouse ran", "kept": 2, "changed": 1}, empty, empty] * 100
+    assert sought == [4]
+
+
 def test_losses_add_up(either_cleaner, frame):
     rows = frame([(0, "The mice of a tower"), (0, "the"), (1, None)], "label int, text string")
     losses = cleaning_losses(rows, F.col("text"), either_cleaner)
