@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from newsgauge.functions.text import plain_pieces
 from newsgauge.operators.cleaning import Cleaner, _look_up, cleaning_losses, drop_empty
 from newsgauge.operators.lexicon import token_lemmas
 from newsgauge.sources.english import english_word_lists
@@ -57,6 +58,18 @@ def test_markup_is_cleaned_without_handing_over_a_string_per_token(cleaner, fram
     assert "[a-z]" not in plan(cleaner.clean(frame([("mice",)], "text string"), F.col("text")))
 
 
+def test_texts_without_markup_meet_no_pattern(frame, monkeypatch):
+    monkeypatch.setattr("newsgauge.functions.text.strip_urls", F.raise_error)
+    rows = frame([("Plain WORDS, café",), (None,)], "text string")
+    pieces = rows.select(plain_pieces(F.col("text"))).collect()
+    assert sorted(pieces) == [([""],), (["plain words, café"],)]
+
+
+def test_urls_are_removed_in_any_case(cleaner, frame):
+    texts = ["mice HTTP://A.example/towers boxes", "WwW.example mice", "http<b>mice <i>boxes"]
+    assert cleaned(cleaner, frame, texts) == ["mouse box", "mouse", "box"]
+
+
 def test_a_token_is_looked_up_once_however_often_it_occurs(monkeypatch):
     index_in, sought = pa.compute.index_in, []
 
