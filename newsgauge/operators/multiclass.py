@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.cluster import collect_bounded, materialize
-from newsgauge.functions.arrays import FeatureRows
+from newsgauge.functions.arrays import FeatureRows, in_slices
 from newsgauge.operators.naive_bayes import DOCUMENTS, NaiveBayes, class_sums
 
 # Scores this close to the highest count as tied with it.
@@ -60,7 +60,7 @@ def predict_classes(
 
         @F.arrow_udf(_CONTENDERS)
         def leading_classes(features: pa.Array) -> pa.Array:
-            return _contenders(FeatureRows(features), shared.value)
+            return in_slices(lambda part: _contenders(FeatureRows(part), shared.value), features)
 
         return examples.select(*key, leading_classes("features").alias("of")).select(*key, "of.*")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions import arrays
 from newsgauge.operators import vocabulary
+from newsgauge.operators.multiclass import predict_classes
 from newsgauge.operators.scoring import LinearModel, margins
 from newsgauge.operators.tfidf import Vectorizer
 
@@ -117,3 +118,11 @@ def test_counting_the_chosen_terms_of_a_large_batch(frame, task_functions):
 def test_counting_all_triples_of_a_large_batch(frame, task_functions):
     vocabulary.partial_term_totals(frame([("vote",)], "clean_text string"), 3)
     assert_tenfold_totals(*counted_in_level_memory(*task_functions))
+
+
+def test_predicting_classes_for_a_large_batch(spark, task_functions):
+    kind = pa.struct({"term_ids": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())})
+    features = pa.array(FEATURES, kind)
+    examples = pa.table({"n": [0, 1, 2], "class": ["a", None, "b"], "features": features})
+    predict_classes(spark.createDataFrame(examples), 900, ["n"])
+    assert_level_memory(*task_functions, features)
