@@ -126,3 +126,10 @@ def test_predicting_classes_for_a_large_batch(spark, task_functions):
     examples = pa.table({"n": [0, 1, 2], "class": ["a", None, "b"], "features": features})
     predict_classes(spark.createDataFrame(examples), 900, ["n"])
     assert_level_memory(*task_functions, features)
+
+
+def test_naming_the_terms_of_a_large_batch(vectorizer, task_functions):
+    vectorizer.term_names(F.col("term_ids"))
+    term_ids = pa.array([[0, 2] * 400, None, [], [1]], pa.list_(pa.int32()))
+    assert task_functions[0](term_ids[1:]).to_pylist() == [[], [], ["senate"]]
+    assert_level_memory(*task_functions, term_ids)
